@@ -1,0 +1,38 @@
+"""Submitting independent Spark actions side by side."""
+
+from __future__ import annotations
+
+import threading
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Generic, TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run the actions at once, so that one's small stages do not leave the cluster idle.
+
+    They inherit the caller's job group and tags. A failure is raised after all of them have ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
+class Once(Generic[Result]):
+    """An action that runs when its result is first asked for; callers on other threads wait and share it."""
+
+    def __init__(self, action: Callable[[], Result]) -> None:
+        self._action = action
+        self._lock = threading.Lock()
+        self._result: Result | None = None
+
+    def __call__(self) -> Result:
+        with self._lock:
+            if self._result is None:
+                self._result = self._action()
+            return self._result
