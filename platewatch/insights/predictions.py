@@ -20,11 +20,12 @@ def recall_class_predict(spark: SparkSession, data_dir: str, learn_before: int =
 
     The model sees only the words of reason and product, of classified recalls dated before ``learn_before``.
     """
+    feeds = Feeds(spark, data_dir)
     is_labelled = one_of("Classification", US_CLASS_SCORES)
     text = "concat_ws(' ', ReasonForRecall, ProductText)"
     recalls = pin(
         project(
-            fda_food_recalls(Feeds(spark, data_dir).read("fda_enforcement")),
+            fda_food_recalls(feeds.spread(feeds.read("fda_enforcement"), "row_id")),
             "RowId",
             Label=f"CASE WHEN {is_labelled} THEN Classification END",
             IsExample=f"({is_labelled} AND year(RecallDate) < {learn_before}) <=> true",
@@ -48,13 +49,14 @@ def reason_group_suggest(spark: SparkSession, data_dir: str, learn_before: int =
     whole words it sees their beginnings and ends, so that a misspelt keyword still points to its group.
     """
     feeds = Feeds(spark, data_dir)
-    per_text = stage_recalls(feeds).where("ReasonForRecall IS NOT NULL").groupBy("ReasonForRecall")
-    texts = per_text.agg(*named(Recalls="count(*)", FirstYear="year(min(RecallDate))"))
+    recalls = stage_recalls(feeds, "ReasonForRecall", "RecallDate").where("ReasonForRecall IS NOT NULL")
+    texts = recalls.groupBy("ReasonForRecall").agg(*named(Recalls="count(*)", FirstYear="year(min(RecallDate))"))
+    classified = classify_reasons(feeds.spread(texts, "ReasonForRecall"), feeds.keyword_rules)
     long_words = "filter(Words, word -> length(word) > 4)"
     affixes = f"flatten(transform({long_words}, word -> array(left(word, 4) || '-', '-' || right(word, 4))))"
     reasons = pin(
         project(
-            extend(classify_reasons(texts, feeds.keyword_rules), Words=words("ReasonForRecall")),
+            extend(classified, Words=words("ReasonForRecall")),
             "ReasonForRecall",
             "Recalls",
             Label="RecallGroup",

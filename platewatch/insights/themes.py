@@ -1,8 +1,9 @@
 """Themes among the reasons that no rule classifies, as starting points for new rules.
 
-A candidate keyword is a short phrase that occurs almost only in unclassified reasons, so a rule on it would
-hardly disturb existing classes. Each reason joins the theme of its best candidate. Phrases used by several
-agencies come first, because they name a problem rather than one agency's way of wording it.
+A candidate keyword is a short phrase that occurs mostly in unclassified reasons, so a rule on it would
+hardly disturb existing classes. Each reason joins the theme of its best candidate. Misspellings of a known
+keyword come first and share one theme. Next come phrases that several agencies use, because they name a
+problem rather than one agency's way of wording it.
 """
 
 from __future__ import annotations
@@ -18,87 +19,107 @@ from platewatch.operators.picking import commonest
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import SOURCES, stage_recalls
 from platewatch.storage.scratch import pin
-from platewatch.taxonomy.reasons import UNCLASSIFIED, classify_reasons
+from platewatch.taxonomy.reasons import HAZARD_SETS, UNCLASSIFIED, classify_reasons
 
 MOST_WORDS = 3
 LEAST_LENGTH = 4
 # Of the recalls whose reason holds a candidate keyword, at least this share is unclassified.
 LEAST_PRECISION = 0.6
+# Several words count as a set phrase once so many different reasons use them together.
+LEAST_REASONS_FOR_PHRASE = 3
+# Shorter keywords are one letter away from too many ordinary words to have their misspellings traced.
+LEAST_MISSPELT_LENGTH = 6
 KEYWORDS_PER_THEME = 5
 NO_THEME = "(no distinctive phrase)"
 
 # Runs of letters, and between them anything but a single space, which no phrase may span.
 _TOKENS = r"regexp_extract_all(lower(ReasonForRecall), r'\p{L}+|(?! \p{L})\P{L}+', 0)"
+_IS_WORDS = r"Phrase RLIKE r'^(\p{L}++ ?)++\z'"
 
 
 def _mentions(reasons: DataFrame) -> DataFrame:
-    """One row per reason and phrase in it that neither starts nor ends with a stop word."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    ends = [one_of(f"substring_index(Phrase, ' ', {side})", stop_words) for side in (1, -1)]
-    mentions = extend(extend(reasons, Tokens=_TOKENS), Phrase=f"explode({phrases('Tokens', MOST_WORDS)})")
-    is_usable = rf"length(Phrase) >= {LEAST_LENGTH} AND NOT ({' OR '.join(ends)}) AND Phrase RLIKE r'^(\p{{L}}++ ?)++\z'"
-    return mentions.where(is_usable).drop("Tokens")
+    """One row per reason and phrase in it."""
+    return extend(reasons, Phrase=f"explode({phrases('Tokens', MOST_WORDS)})").drop("Tokens")
 
 
 def _candidates(reasons: DataFrame) -> DataFrame:
     evidence = named(
         Unclassified=total("Recalls", "IsUnclassified"),
-        Everywhere=total("Recalls"),
+        Precision=f"{total('Recalls', 'IsUnclassified')} / sum(Recalls)",
+        Reasons="count_if(IsUnclassified)",
         Agencies="bit_count(bit_or(if(IsUnclassified, SourceBits, 0)))",
     )
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    dull_end = " OR ".join(one_of(f"substring_index(Phrase, ' ', {side})", stop_words) for side in (1, -1))
+    is_usable = f"length(Phrase) >= {LEAST_LENGTH} AND NOT ({dull_end}) AND {_IS_WORDS}"
     found = _mentions(reasons).groupBy("Phrase").agg(*evidence)
-    return project(
-        found.where(f"Unclassified >= {LEAST_PRECISION} * Everywhere"),
-        "Phrase",
-        "Agencies",
-        Precision="Unclassified / Everywhere",
-        WordsCovered="Unclassified * size(split(Phrase, ' '))",
+    words_covered = f"Unclassified * if(Reasons >= {LEAST_REASONS_FOR_PHRASE}, size(split(Phrase, ' ')), 1)"
+    candidates = found.where(f"Precision >= {LEAST_PRECISION} AND {is_usable}")
+    return extend(candidates, Strength=f"{words_covered} * Precision * Precision").drop("Reasons")
+
+
+def _with_themes(candidates: DataFrame, rules: DataFrame) -> DataFrame:
+    """Name each candidate's ``Theme``: the phrase itself or, if it is one edit away from a keyword, that.
+
+    Two such texts become equal when each loses at most one letter, so they meet in an equi-join.
+    """
+
+    def variants(text: str) -> str:
+        without_one = f"at -> overlay({text} PLACING '' FROM at FOR 1)"
+        return f"explode(array_distinct(transform(sequence(1, length({text}) + 1), {without_one})))"
+
+    keywords = rules.where(f"length(keyword) >= {LEAST_MISSPELT_LENGTH}")
+    (longest,) = keywords.selectExpr("coalesce(max(length(keyword)), 0)").first()
+    misspellings = (
+        project(candidates.where(f"length(Phrase) <= {longest + 1}"), "Phrase", Variant=variants("Phrase"))
+        .join(project(keywords, "rule_id", "keyword", Variant=variants("keyword")), "Variant")
+        .where("levenshtein(Phrase, keyword) = 1 AND NOT contains(Phrase, keyword)")
+        .groupBy("Phrase")
+        .agg(*named(Meant="min_by(keyword, rule_id)"))
     )
+    return extend(candidates.join(misspellings, "Phrase", "left"), Theme="coalesce(Meant || ' (misspelt)', Phrase)")
 
 
-def _assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unclassified reason with its ``Theme``, that phrase's ``Precision`` and all its ``Candidates``."""
-    feeds = Feeds(spark, data_dir)
+def _assign(feeds: Feeds) -> DataFrame:
+    """Each unclassified reason with its ``Theme`` and all its ``Candidates``."""
     source_bit = f"shiftleft(1, int(array_position(array{SOURCES}, Source)))"
-    per_text = stage_recalls(feeds).where("ReasonForRecall IS NOT NULL").groupBy("ReasonForRecall")
-    texts = per_text.agg(*named(Recalls="count(*)", SourceBits=f"bit_or({source_bit})"))
-    classified = classify_reasons(texts, feeds.keyword_rules)
-    reasons = pin(project(classified, *texts.columns, IsUnclassified=f"RecallCategory = '{UNCLASSIFIED}'"))
-
-    unclassified = reasons.where("IsUnclassified").select("ReasonForRecall", "Recalls")
-    candidates = Lookup(pin(_candidates(reasons)), ["Phrase"])
-    offers = look_up(_mentions(unclassified), candidates, spread_by=["ReasonForRecall"]).where("Agencies IS NOT NULL")
+    recalls = stage_recalls(feeds, "Source", "ReasonForRecall").where("ReasonForRecall IS NOT NULL")
+    texts = recalls.groupBy("ReasonForRecall").agg(*named(Recalls="count(*)", SourceBits=f"bit_or({source_bit})"))
+    classified = classify_reasons(feeds.spread(texts, "ReasonForRecall"), feeds.keyword_rules)
+    is_unclassified = f"RecallCategory = '{UNCLASSIFIED}'"
+    reasons = pin(project(classified, *texts.columns, IsUnclassified=is_unclassified, Tokens=_TOKENS))
+
+    candidates = pin(_with_themes(pin(_candidates(reasons)), feeds.keyword_rules.of(HAZARD_SETS)))
+    unclassified = reasons.where("IsUnclassified").select("ReasonForRecall", "Recalls", "Tokens")
+    offers = look_up(_mentions(unclassified), Lookup(candidates, ["Phrase"]), spread_by=["ReasonForRecall"])
+    preference = "struct(Meant IS NULL, -Agencies, -Strength, length(Phrase), Phrase)"
     choices = named(
-        Best="min_by(struct(Phrase, Precision), nvl2(Phrase, struct(-Agencies, -WordsCovered, Phrase), NULL))",
-        Candidates="collect_list(Phrase)",
+        Theme=f"coalesce(min_by(Theme, nvl2(Theme, {preference}, NULL)), '{NO_THEME}')",
+        Candidates="collect_list(nvl2(Theme, struct(Phrase, Theme AS Names, Unclassified), NULL))",
     )
-    chosen = union_all([offers, unclassified]).groupBy("ReasonForRecall", "Recalls").agg(*choices)
-    return extend(chosen, Theme=f"coalesce(Best.Phrase, '{NO_THEME}')", Precision="Best.Precision").drop("Best")
+    with_the_unmatched = union_all([offers.where("Theme IS NOT NULL"), unclassified.drop("Tokens")])
+    return with_the_unmatched.groupBy("ReasonForRecall", "Recalls").agg(*choices)
 
 
 def _keywords(assigned: DataFrame) -> DataFrame:
-    """Per theme, the candidates that cover most of its recalls, its own phrase first."""
-    offered = project(assigned, "Theme", "Recalls", Keyword="explode(Candidates)")
-    covered = offered.groupBy("Theme", "Keyword").agg(*named(Recalls=total("Recalls")))
-    place = "row_number() OVER (PARTITION BY Theme ORDER BY Keyword = Theme DESC, Recalls DESC, Keyword)"
-    best = extend(covered, Place=place).where(f"Place <= {KEYWORDS_PER_THEME}")
-    in_order = "array_join(sort_array(collect_list(struct(Place, Keyword))).Keyword, ', ')"
+    """Per theme, the phrases that name it, then others that occur mainly in it, by the recalls they cover."""
+    offered = assigned.selectExpr("Theme", "Recalls", "inline(Candidates)")
+    covered = offered.groupBy("Theme", "Phrase", "Names", "Unclassified").agg(*named(Recalls=total("Recalls")))
+    typical = covered.where("Names = Theme OR 2 * Recalls > Unclassified")
+    place = "row_number() OVER (PARTITION BY Theme ORDER BY Names = Theme DESC, Recalls DESC, length(Phrase), Phrase)"
+    best = extend(typical, Place=place).where(f"Place <= {KEYWORDS_PER_THEME}")
+    in_order = "array_join(sort_array(collect_list(struct(Place, Phrase))).Phrase, ', ')"
     return best.groupBy("Theme").agg(*named(CandidateKeywords=in_order))
 
 
 def unclassified_reason_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per theme: its candidate keywords, its size and its commonest reason."""
-    assigned = pin(_assign(spark, data_dir))
-    figures = named(
-        Reasons="count(*)",
-        Recalls=total("Recalls"),
-        Precision="max(Precision)",
-        ExampleReason=commonest("ReasonForRecall", "Recalls"),
-    )
-    themes = assigned.groupBy("Theme").agg(*figures).join(_keywords(assigned), "Theme", "left")
-    return themes.select("Theme", "CandidateKeywords", "Reasons", "Recalls", "Precision", "ExampleReason")
+    """One row per theme, largest first: its candidate keywords, its size and its commonest reason."""
+    assigned = pin(_assign(Feeds(spark, data_dir)))
+    figures = named(Reasons="count(*)", Recalls=total("Recalls"), ExampleReason=commonest("ReasonForRecall", "Recalls"))
+    themes = _keywords(assigned).join(assigned.groupBy("Theme").agg(*figures), "Theme", "right")
+    return themes.orderBy(["Recalls", "Theme"], ascending=[False, True])
 
 
 def unclassified_reasons_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unclassified reason with its theme, to see what a rule on that phrase would catch."""
-    return _assign(spark, data_dir).select("Theme", "ReasonForRecall", "Recalls")
+    """Every unclassified reason with its theme, to see what a new rule would have to catch."""
+    return _assign(Feeds(spark, data_dir)).select("Theme", "ReasonForRecall", "Recalls")

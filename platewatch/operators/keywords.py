@@ -62,8 +62,11 @@ def winner(hits: str, rule_set: str) -> str:
 
 
 def _with_word_edges(text: str) -> str:
-    """Put a bar at both ends and on both sides of each separator, so that plain search finds whole words."""
-    return f"concat('|', regexp_replace({text}, r'[^{WORD_CHARACTERS}]', '|$0|'), '|')"
+    """Mark both ends and both sides of each separator, so that a plain search finds only whole words.
+
+    The mark is a capital letter, which no lower-cased text contains.
+    """
+    return f"concat('X', regexp_replace({text}, r'[^{WORD_CHARACTERS}]', 'X$0X'), 'X')"
 
 
 def _automaton_search(rules: list[Row]) -> Callable[[Column], Column]:

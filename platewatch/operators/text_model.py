@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.columns import constant, extend, project
@@ -39,7 +39,7 @@ class TextClassifier:
         )
         self._model = learner.fit(self._vectorizer.transform(numbered))
 
-    def _label_list(self):
+    def _label_list(self) -> Column:
         return constant(self.labels, "array<string>")
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from platewatch.functions.columns import named, project, union_all
 from platewatch.functions.text import is_present, or_default
 from platewatch.plans.page_ingest import first_records
 from platewatch.sources.feeds import Feeds
-from platewatch.sources.pages import page_entries
+from platewatch.sources.pages import read_entries
 from platewatch.sources.schemas import texts
 from platewatch.storage.scratch import pin, scratch_folder
 from platewatch.storage.versions import VersionedTable
@@ -46,11 +46,15 @@ class NotifiedSet:
 
     def read(self) -> DataFrame:
         """The column ``RecallNumber``."""
-        return self._saved.read() if self._saved.exists() else self._initial
+        return self._saved.read() if self._saved.parts() else self._initial
 
     def add(self, alerts: DataFrame) -> None:
-        """Save the set with the alerts' numbers in it."""
-        self._saved.write(self.read().union(alerts.select("RecallNumber")).distinct())
+        """Save the set with the alerts' numbers in it. After the first save only new numbers are written."""
+        numbers = alerts.select("RecallNumber")
+        if self._saved.parts():
+            self._saved.append(numbers.distinct().join(self.read(), "RecallNumber", "left_anti"))
+        else:
+            self._saved.replace(self._initial.union(numbers).distinct())
 
 
 class AlertTable:
@@ -61,19 +65,19 @@ class AlertTable:
 
     def read(self) -> DataFrame:
         """One row per alert."""
-        return self._table.read_all()
+        return self._table.read()
 
     def raise_new(self, records: DataFrame, notified: NotifiedSet) -> DataFrame:
         """Append and return the alerts for those ``records``, one per number, that have had none."""
         known = notified.read().union(self.read().select("RecallNumber"))
         alerts = pin(project(records, **ALERT_FIELDS).join(known, "RecallNumber", "left_anti"))
         if not alerts.isEmpty():
-            self._table.write(alerts)
+            self._table.append(alerts)
         return alerts
 
 
 def _class_i_records(feeds: Feeds) -> DataFrame:
-    return first_records(page_entries(feeds.read("fda_pages"))).where(IS_CLASS_I)
+    return first_records(read_entries(feeds)).where(IS_CLASS_I)
 
 
 def raise_alerts(spark: SparkSession, input_dir: str, state_dir: str, alert_dir: str) -> DataFrame:

@@ -20,11 +20,11 @@ LOADED_COMPANIES = {**GOLD_SCHEMAS["dim_company"], "LoadNumber": "int"}
 def add_companies(enforcement: DataFrame, table_dir: str, load_number: int) -> DataFrame:
     """Append the firms that the dimension in ``table_dir`` lacks, without rewriting it; return all members."""
     table = VersionedTable(enforcement.sparkSession, table_dir, LOADED_COMPANIES)
-    known = table.read_all()
+    known = table.read()
     (last_key,) = known.selectExpr("coalesce(max(CompanyKey), 0)").first()
     newcomers = company_members(fda_food_recalls(enforcement)).join(known, "CompanyName", "left_anti")
-    table.write(extend(build_company(newcomers, first_key=last_key + 1), LoadNumber=str(load_number)))
-    return table.read_all()
+    table.append(extend(build_company(newcomers, first_key=last_key + 1), LoadNumber=str(load_number)))
+    return table.read()
 
 
 def load_companies(spark: SparkSession, input_dir: str, table_dir: str, load_number: int) -> DataFrame:

@@ -9,7 +9,7 @@ from platewatch.operators.changes import compare
 from platewatch.operators.picking import last_rows
 from platewatch.plans.page_ingest import numbered_records
 from platewatch.sources.feeds import Feeds
-from platewatch.sources.pages import IS_NUMBERED, PAGE_ORDER, page_entries
+from platewatch.sources.pages import IS_NUMBERED, PAGE_ORDER, read_entries
 from platewatch.sources.schemas import ENFORCEMENT_RECORD
 from platewatch.storage.scratch import scratch_folder
 from platewatch.storage.versions import VersionedTable
@@ -25,13 +25,13 @@ def upsert_pages(spark: SparkSession, input_dir: str, table_dir: str) -> DataFra
     """
     feeds = Feeds(spark, input_dir)
     table = VersionedTable(spark, table_dir, CURRENT_RECORDS)
-    if not table.exists():
+    if not table.parts():
         bulk = feeds.read("fda_enforcement").where(IS_NUMBERED).select("row_id", *ENFORCEMENT_RECORD)
-        table.write(extend(last_rows(bulk, ["recall_number"], ["row_id"]), change="'inserted'"))
-    paged = numbered_records(page_entries(feeds.read("fda_pages")))
+        table.replace(extend(last_rows(bulk, ["recall_number"], ["row_id"]), change="'inserted'"))
+    paged = numbered_records(read_entries(feeds))
     updates = last_rows(paged, ["recall_number"], PAGE_ORDER).drop(*PAGE_ORDER)
     changes = compare(table.read(), updates, "recall_number", when_absent="kept")
-    table.write(extend(changes, record="coalesce(new, old)").select("recall_number", "record.*", "change"))
+    table.replace(extend(changes, record="coalesce(new, old)").select("recall_number", "record.*", "change"))
     return table.read()
 
 

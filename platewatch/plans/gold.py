@@ -7,15 +7,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import parameter_table, project, union_all
+from platewatch.functions.columns import extend, parameter_table
 from platewatch.operators.concurrency import run_together
 from platewatch.plans.builds import scratch_star, write_adverse_events, write_species, write_star, write_yearly_summary
 from platewatch.quality.sql_script import run_quality_script
-from platewatch.quality.validation import validate_star
+from platewatch.quality.validation import table_sizes, validate_star
 from platewatch.storage import files
 from platewatch.storage.scratch import scratch_folder
 from platewatch.storage.tables import is_complete, swap_in
 from platewatch.warehouse.catalog import VIEW_INPUTS, register_tables, register_views
+from platewatch.warehouse.model import StoredWarehouse
 from platewatch.warehouse.schemas import GOLD_TABLES
 
 log = logging.getLogger(__name__)
@@ -33,13 +34,12 @@ def publish(spark: SparkSession, staging_dir: str, gold_dir: str) -> DataFrame:
             staged[name] = partial(spark.read.parquet, path)
         else:
             log.warning("%s is not staged in %s; its gold copy stays as it is", name, staging_dir)
-    published = swap_in(spark, run_together(spark, staged), gold_dir)
-    counts = [project(rows, TableName=f"'{name}'", Rows="1") for name, rows in published.items()]
-    listed = parameter_table(spark, ["TableName", "Rows"], [(name, 0 if name in staged else None) for name in GOLD_TABLES])
-    tables = union_all([*counts, project(listed, "TableName", Rows="int(Rows)")]).groupBy("TableName").sum("Rows")
-    return project(
-        tables.toDF("TableName", "Rows"), "TableName", Status="nvl2(Rows, 'published', 'skipped')", RowCount="Rows"
-    )
+    swap_in(spark, run_together(spark, staged), gold_dir)
+    statuses = [(name, "published" if name in staged else "skipped") for name in GOLD_TABLES]
+    listed = parameter_table(spark, ["TableName", "Status"], statuses)
+    if not staged:
+        return extend(listed, RowCount="bigint(NULL)")
+    return listed.join(table_sizes(StoredWarehouse(spark, gold_dir), list(staged)), "TableName", "left")
 
 
 def refresh_catalog(spark: SparkSession, gold_dir: str) -> DataFrame:

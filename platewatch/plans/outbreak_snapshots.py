@@ -77,7 +77,7 @@ def apply_snapshot(table: VersionedTable, snapshot: DataFrame) -> DataFrame:
     """Insert, update and delete the stored outbreaks to match a snapshot; return what happened to each."""
     changes = pin(compare(table.read(), distinct_outbreaks(snapshot), "cdcid", when_absent="deleted"))
     if not changes.where("change <> 'unchanged'").isEmpty():
-        table.write(changes.where("change <> 'deleted'").select("cdcid", "new.*"))
+        table.replace(changes.where("change <> 'deleted'").select("cdcid", "new.*"))
     return project(
         changes,
         OutbreakID="cdcid",
@@ -108,5 +108,5 @@ def cdc_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = Feeds(spark, data_dir).read("cdc_outbreaks")
     newest, previous = newest_snapshots(reports, 2)
     table = VersionedTable(spark, scratch_folder(spark, "outbreaks"), OUTBREAK_RECORD)
-    table.write(distinct_outbreaks(reports.where(previous)))
+    table.replace(distinct_outbreaks(reports.where(previous)))
     return apply_snapshot(table, reports.where(newest))

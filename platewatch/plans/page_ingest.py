@@ -12,7 +12,7 @@ from platewatch.operators.concurrency import run_together
 from platewatch.operators.picking import first_rows
 from platewatch.sources.feeds import Feeds
 from platewatch.sources.formats import Csv
-from platewatch.sources.pages import IS_NUMBERED, IS_RECORD, IS_UNREADABLE, PAGE_ORDER, page_entries
+from platewatch.sources.pages import IS_NUMBERED, IS_RECORD, IS_UNREADABLE, PAGE_ORDER, read_entries
 from platewatch.sources.schemas import ENFORCEMENT_RECORD
 from platewatch.storage import files
 from platewatch.storage.scratch import pin, scratch_folder
@@ -44,7 +44,7 @@ def set_aside(entries: DataFrame) -> DataFrame:
 
 def ingest_pages(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the clean table as Parquet and CSV, and what was set aside beside it; return the table."""
-    entries = pin(page_entries(Feeds(spark, input_dir).read("fda_pages")))
+    entries = pin(read_entries(Feeds(spark, input_dir)))
 
     def export() -> DataFrame:
         table = write_table(with_dates(first_records(entries)), files.child(output_dir, "enforcement"))
@@ -62,9 +62,10 @@ def fda_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fda_pages_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed page is usable and what it brings, so that failed pages can be fetched again."""
-    entries = page_entries(Feeds(spark, data_dir).read("fda_pages"))
-    numbers = pin(project(entries, "position", "recall_number", PageId="page_id", FileName="file_name", Status="status"))
-    pages = numbers.groupBy("PageId", "FileName", "Status").agg(
+    entries = read_entries(Feeds(spark, data_dir))
+    page = {"PageId": "page_id", "FileName": "file_name", "Status": "status"}
+    numbers = pin(project(entries, "position", "recall_number", **page))
+    pages = numbers.groupBy(*page).agg(
         *named(RecordCount=f"count_if({IS_RECORD})", Unnumbered=f"count_if({IS_RECORD} AND NOT {IS_NUMBERED})")
     )
     debuts = numbers.where(IS_NUMBERED).groupBy("recall_number").agg(*named(PageId="min(PageId)"))

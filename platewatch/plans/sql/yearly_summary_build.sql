@@ -13,5 +13,6 @@ WITH counted AS (
         AND try_cast(c1 AS DOUBLE) > 0
     QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name)
 )
-SELECT row_number() OVER (ORDER BY Year, Source, RecallCategory, RecallGroup, RecallSubgroup)::INT AS YearlySummaryKey, *
+SELECT row_number() OVER (ORDER BY Year, Source, RecallCategory, RecallGroup, RecallSubgroup)::INT AS YearlySummaryKey,
+    *
 FROM counted QUALIFY Year BETWEEN 2012 AND 2025

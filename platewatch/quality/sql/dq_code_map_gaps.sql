@@ -1,0 +1,13 @@
+-- uses: country_names_harmonized, adverse_events, recalls_in_feed_order
+WITH sought(MapName, Code, n) AS (
+    SELECT 'country', upper(regexp_replace(RawName, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), Mentions
+    FROM country_names_harmonized WHERE Country IS NOT NULL AND RawName NOT LIKE '%,%'
+    UNION ALL SELECT 'industry', IndustryCategory, 1 FROM adverse_events
+    UNION ALL SELECT 'product_type',
+        lower(regexp_replace(coalesce(Species, Category), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), 1
+    FROM recalls_in_feed_order
+)
+SELECT MapName, s.Code, sum(n)::BIGINT AS Mentions
+FROM sought s
+    ANTI JOIN code_maps m ON map_name = MapName AND s.Code = if(map_name = 'product_type', lower(m.code), m.code)
+WHERE s.Code NOT IN ('', 'None', 'nan') GROUP BY ALL

@@ -2,7 +2,8 @@
 WITH links(FactTable, KeyColumn, keys, members) AS (
     SELECT 'fact_recalls', 'GeographyKey', list(GeographyKey), (SELECT list(GeographyKey) FROM dim_geography)
     FROM fact_recalls UNION ALL
-    SELECT 'fact_recalls', 'OriginGeographyKey', list(OriginGeographyKey), (SELECT list(GeographyKey) FROM dim_geography)
+    SELECT 'fact_recalls', 'OriginGeographyKey', list(OriginGeographyKey),
+        (SELECT list(GeographyKey) FROM dim_geography)
     FROM fact_recalls UNION ALL
     SELECT 'fact_recalls', 'ClassificationKey', list(ClassificationKey),
         (SELECT list(ClassificationKey) FROM dim_classification)

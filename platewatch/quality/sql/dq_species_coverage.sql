@@ -1,0 +1,10 @@
+-- uses: species_by_year, recalls_fsis
+WITH delivered AS (
+    SELECT year(RecallDate)::INT AS Year, coalesce(s.Species, 'Not listed') AS Species, count(DISTINCT RecallID) AS n
+    FROM recalls_fsis r LEFT JOIN (SELECT DISTINCT Species FROM species_by_year) s
+        ON list_contains(regexp_extract_all(lower(s.Species), '[a-z]+'), lower(r.Species))
+    WHERE year(RecallDate) BETWEEN 2012 AND 2024 GROUP BY 1, 2
+)
+SELECT Year, Species, coalesce(RecallCount, 0) AS PublishedRecalls, PoundsRecalled AS PublishedPounds,
+    coalesce(n, 0) AS DeliveredRecalls, DeliveredRecalls - PublishedRecalls AS Difference
+FROM species_by_year FULL JOIN delivered USING (Year, Species)

@@ -15,13 +15,16 @@ from platewatch.warehouse.model import StoredWarehouse, Warehouse
 from platewatch.warehouse.schemas import RELATIONSHIPS, STAR_TABLES, key_of
 
 TOP_ITEMS = 15
-_RANKED_SECTIONS = ("state", "category")
+_RANKED = ("state", "category")
 _CHECKED_KEYS = ("GeographyKey", "ClassificationKey")
 
 
 def table_sizes(warehouse: Warehouse, tables: Sequence[str], **key_figures: str) -> DataFrame:
     """``TableName`` and ``RowCount`` of each table, plus any named aggregates over its own ``Key``."""
-    keys = [project(warehouse.table(name), TableName=f"'{name}'", Key=f"bigint({key_of(name)})", Rows="1") for name in tables]
+    keys = [
+        project(warehouse.table(name), TableName=f"'{name}'", Key=f"bigint({key_of(name)})", Rows="1")
+        for name in tables
+    ]
     every_table = parameter_table(warehouse.spark, ["TableName"], [[name] for name in tables])
     return union_all([*keys, every_table]).groupBy("TableName").agg(*named(RowCount=total("Rows"), **key_figures))
 
@@ -41,8 +44,8 @@ def _distributions(warehouse: Warehouse) -> DataFrame:
         'category', ProductCategory, Recalls) AS (Section, Item, Value)"""
     per_item = counts.selectExpr(items).where("Item IS NOT NULL").groupBy("Section", "Item")
     values = pin(per_item.agg(*named(Value=total("Value"))))
-    ranked = [leading(values.where(f"Section = '{name}'"), TOP_ITEMS, by="Value", ties="Item") for name in _RANKED_SECTIONS]
-    return union_all([values.where(f"Section NOT IN {_RANKED_SECTIONS}"), *ranked])
+    ranked = [leading(values.where(f"Section = '{name}'"), TOP_ITEMS, by="Value", ties="Item") for name in _RANKED]
+    return union_all([values.where(f"Section NOT IN {_RANKED}"), *ranked])
 
 
 def _health(warehouse: Warehouse) -> DataFrame:

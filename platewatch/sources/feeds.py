@@ -21,6 +21,9 @@ OPTIONAL_FEEDS = frozenset(
     {"rasff_hist", "rasff_current", "uk_alerts", "cdc_outbreaks", "fsis_sheets", "notified_recalls"}
 )
 
+_TINY_BYTES = 2 << 20
+_ROW_GROUP_BYTES = 128 << 20
+
 
 class Feeds:
     """A folder that holds each feed as ``NAME.parquet`` or, in the agency's own format, under ``NAME``."""
@@ -28,6 +31,7 @@ class Feeds:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._paths_read: set[str] = set()
 
     def parquet_path(self, name: str) -> str:
         """Where the Parquet form of a feed is looked for."""
@@ -37,6 +41,7 @@ class Feeds:
         """One feed under its declared schema."""
         schema = FEED_SCHEMAS[name]
         if files.exists(self.spark, self.parquet_path(name)):
+            self._paths_read.add(self.parquet_path(name))
             return read_table(self.spark, self.parquet_path(name), schema)
         if name in SOURCE_FORMATS and files.exists(self.spark, files.child(self.folder, name)):
             return self.read_landed(name)
@@ -49,6 +54,16 @@ class Feeds:
         """One feed from its files in the agency's own format."""
         return SOURCE_FORMATS[name].read(self.spark, files.child(self.folder, name), FEED_SCHEMAS[name])
 
+    def spread(self, rows: DataFrame, key: str) -> DataFrame:
+        """Put rows read from these feeds on all cores, ahead of costly per-row work.
+
+        A Parquet row group is read by one task, so a mid-sized input would leave most cores idle. A tiny
+        input is not worth a shuffle and a large one needs none.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        size = sum(files.size(self.spark, path) for path in tuple(self._paths_read))
+        return rows.repartition(cores, key) if _TINY_BYTES < size < cores * _ROW_GROUP_BYTES / 4 else rows
+
     @cached_property
     def code_maps(self) -> CodeMaps:
         """The lookup settings."""

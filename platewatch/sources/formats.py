@@ -16,17 +16,24 @@ RECORDS_PER_DOCUMENT = 1000
 
 @dataclass(frozen=True)
 class Csv:
-    """RFC 4180 files in which an unquoted empty field is null and a quoted one is empty text."""
+    """Files with doubled quotes, in which an unquoted empty field is null and a quoted one is empty text.
+
+    Without a header, lines must end in a line feed, and a U+FEFF that opens a file is a byte order mark.
+    """
 
     header: bool = True
 
     def _options(self) -> dict[str, str | bool]:
-        return {
+        options = {
             "header": self.header,
             "escape": '"',
+            # Left at its default, this makes the reader drop NUL characters from quoted fields.
+            "charToEscapeQuoteEscaping": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
+        # The reader guesses line ends from the first break, which without a header may lie inside a field.
+        return options if self.header else {**options, "lineSep": "\n"}
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the rows, replacing earlier output."""

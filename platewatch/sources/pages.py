@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from platewatch.functions.columns import extend, project
 from platewatch.functions.json_text import listed_objects, opens_with, whole_value
 from platewatch.functions.text import is_present
+from platewatch.sources.feeds import Feeds
 from platewatch.sources.schemas import ENFORCEMENT_RECORD
 from platewatch.storage.tables import ddl
 
@@ -42,3 +43,8 @@ def page_entries(pages: DataFrame) -> DataFrame:
     judged = project(listed, "page_id", "file_name", "records", status=status)
     entries = judged.selectExpr("page_id", "file_name", "status", "posexplode_outer(records) AS (position, record)")
     return entries.select("page_id", "file_name", "status", "position", "record.*")
+
+
+def read_entries(feeds: Feeds) -> DataFrame:
+    """The entries of all landed pages."""
+    return page_entries(feeds.spread(feeds.read("fda_pages"), "page_id"))

@@ -42,14 +42,19 @@ def _unless_listed(country: str) -> str:
     return f"CASE WHEN NOT contains({country}, ',') THEN {country} END"
 
 
-def country_names_harmonized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country spelling in the feeds with its name, region and number of mentions."""
-    feeds = Feeds(spark, data_dir)
-    mentions = union_all(
+def country_mentions(feeds: Feeds) -> DataFrame:
+    """Every non-null text of every country column, as ``RawName``."""
+    texts = union_all(
         project(feeds.read(feed), RawName=f"explode(array({', '.join(columns)}))")
         for feed, columns in COUNTRY_COLUMNS.items()
     )
-    spellings = mentions.where("RawName IS NOT NULL").groupBy("RawName").agg(*named(Mentions="count(*)"))
+    return texts.where("RawName IS NOT NULL")
+
+
+def country_names_harmonized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country spelling in the feeds with its name, region and number of mentions."""
+    feeds = Feeds(spark, data_dir)
+    spellings = country_mentions(feeds).groupBy("RawName").agg(*named(Mentions="count(*)"))
     countries = with_country_name(spellings, feeds.code_maps, "RawName", "Country")
     located = with_region(countries, feeds.code_maps, _unless_listed("Country"), "Region")
     return located.select("RawName", "Country", "Region", "Mentions")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.columns import extend, one_of, recode, union_all
 from platewatch.sources.feeds import Feeds
-from platewatch.staging.eu import stage_rasff
+from platewatch.staging.eu import food_notifications, stage_rasff
 from platewatch.staging.uk import stage_uk
-from platewatch.staging.us import stage_fda, stage_fsis
+from platewatch.staging.us import fda_food_recalls, stage_fda, stage_fsis
 from platewatch.storage import files
 from platewatch.storage.scratch import scratch_folder
 from platewatch.storage.tables import write_table
@@ -40,15 +40,18 @@ HARMONIZED_COLUMNS = (
 )
 
 
-def stage_recalls(feeds: Feeds) -> DataFrame:
+def stage_recalls(feeds: Feeds, *columns: str) -> DataFrame:
     """The harmonised columns, ``FeedRank``, and what single sources add about products and firms.
 
-    The result is a union of projections: a caller pays only for the columns and sources that it uses.
+    The result is a union of projections, so a query reads only the feeds and fields that it uses. Naming
+    the ``columns`` also spares it the country settings unless they are needed.
     """
-    fda = stage_fda(feeds.read("fda_enforcement"), feeds.code_maps)
-    fsis = stage_fsis(feeds.read("fsis_recalls"))
-    rasff = stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current"), feeds.code_maps)
-    uk = stage_uk(feeds.read("uk_alerts"))
+    enforcement, hist, current = map(feeds.read, ("fda_enforcement", "rasff_hist", "rasff_current"))
+    if columns and {"Country", "OriginCountry"}.isdisjoint(columns):
+        fda, rasff = fda_food_recalls(enforcement), food_notifications(hist, current)
+    else:
+        fda, rasff = stage_fda(enforcement, feeds.code_maps), stage_rasff(hist, current, feeds.code_maps)
+    fsis, uk = stage_fsis(feeds.read("fsis_recalls")), stage_uk(feeds.read("uk_alerts"))
     recalls = union_all(
         [
             extend(fda, Source="'FDA'", Feed="'fda_enforcement'", Country="'United States'"),
@@ -57,12 +60,13 @@ def stage_recalls(feeds: Feeds) -> DataFrame:
             extend(uk, Source="'UK_FSA'", Feed="'uk_alerts'", Country="'United Kingdom'", EventID="RecallID"),
         ]
     )
-    return extend(recalls, FeedRank=recode("Feed", {feed: rank for rank, feed in enumerate(RECALL_FEEDS)}))
+    ranked = extend(recalls, FeedRank=recode("Feed", {feed: rank for rank, feed in enumerate(RECALL_FEEDS)}))
+    return ranked.select(*columns) if columns else ranked
 
 
 def write_harmonized(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the silver table ``recalls_harmonized``, replacing earlier output, and return it."""
-    recalls = stage_recalls(Feeds(spark, input_dir)).select(*HARMONIZED_COLUMNS)
+    recalls = stage_recalls(Feeds(spark, input_dir), *HARMONIZED_COLUMNS)
     return write_table(recalls, files.child(output_dir, "recalls_harmonized"))
 
 

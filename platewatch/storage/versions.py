@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.storage import files
 from platewatch.storage.tables import Schema, ddl, empty_table
 
-_VERSION = re.compile(r"v(?P<number>\d{8})(?:-(?P<label>.+))?")
+_VERSION = re.compile(r"v(?P<number>\d{8})-(?P<kind>whole|added)(?:-(?P<label>.+))?")
 _COMMITTED = "_COMMITTED"
 
 
@@ -19,7 +17,7 @@ class VersionedTable:
     """A table whose every write goes to a new folder and counts only once a marker follows it.
 
     Nothing is overwritten or renamed, so a stop at any moment leaves the earlier state readable, also
-    on object stores. There must be one writer at a time.
+    on object stores. Folders older than the newest whole one may be expired. One job writes at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema) -> None:
@@ -27,27 +25,32 @@ class VersionedTable:
         self.folder = folder
         self.schema = schema
 
-    def exists(self) -> bool:
-        """Whether any write has been committed."""
-        return any(self._committed())
+    def parts(self) -> list[str]:
+        """The folders that make up the table: its last whole version and what was appended since."""
+        return [files.child(self.folder, version.string) for version in reversed(self._live())]
 
     def read(self) -> DataFrame:
-        """The rows of the newest committed version; none before the first write."""
-        return self._read(list(islice(self._committed(), 1)))
-
-    def read_all(self) -> DataFrame:
-        """The rows of all committed versions, for tables to which each write adds."""
-        return self._read(list(self._committed()))
+        """The committed rows; none before the first write."""
+        parts = self.parts()
+        if not parts:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*parts)
 
     def label(self) -> str | None:
-        """The label that the newest committed version was written with."""
-        newest = next(self._committed(), None)
-        return newest and newest["label"]
+        """The label of the newest committed write."""
+        return next((version["label"] for version in self._live()), None)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Commit ``rows`` as the whole table. They may be computed from its present rows."""
+        self._commit(rows, "whole", label)
 
-    def write(self, rows: DataFrame, label: str | None = None) -> None:
-        """Commit ``rows`` as the next version."""
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Commit ``rows`` in addition to the present ones."""
+        self._commit(rows, "added", label)
+
+    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         number = 1 + max((int(version["number"]) for version in self._versions()), default=0)
-        path = files.child(self.folder, f"v{number:08d}" + (f"-{label}" if label else ""))
+        path = files.child(self.folder, f"v{number:08d}-{kind}" + (f"-{label}" if label else ""))
         rows.select(*self.schema).write.parquet(path)
         files.touch(self.spark, files.child(path, _COMMITTED))
 
@@ -56,13 +59,11 @@ class VersionedTable:
         names = reversed(files.entries(self.spark, self.folder))
         return [version for version in map(_VERSION.fullmatch, names) if version]
 
-    def _committed(self) -> Iterator[re.Match]:
+    def _live(self) -> list[re.Match]:
+        live = []
         for version in self._versions():
             if files.exists(self.spark, files.child(self.folder, version.string, _COMMITTED)):
-                yield version
-
-    def _read(self, versions: list[re.Match]) -> DataFrame:
-        if not versions:
-            return empty_table(self.spark, self.schema)
-        paths = [files.child(self.folder, version.string) for version in versions]
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+                live.append(version)
+                if version["kind"] == "whole":
+                    break
+        return live

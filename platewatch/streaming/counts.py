@@ -8,20 +8,20 @@ from platewatch.functions.columns import extend, named, project
 from platewatch.quality.warehouse_checks import missing_status
 from platewatch.sources.feeds import Feeds
 from platewatch.sources.pages import IS_NUMBERED
+from platewatch.sources.schemas import texts
 from platewatch.staging.adverse import stage_adverse_reports
 from platewatch.staging.us import FDA_RECALL_DATE, fda_food_recalls
 from platewatch.storage.scratch import scratch_folder
 from platewatch.streaming.arrivals import first_arrivals, replayed_stream
-from platewatch.streaming.sinks import add_counts, keep_table
+from platewatch.streaming.sinks import count_table, drain, output_table
 from platewatch.taxonomy.reasons import classify_reasons
 from platewatch.warehouse.facts import with_report_date_key
 
-_REASON_MONTH = {"Year": "int", "Month": "int", "RecallCategory": "string", "RecallGroup": "string"}
-REASON_COUNTS = {**_REASON_MONTH, "RecallCount": "bigint", "ClassI_Count": "bigint"}
+_MONTH = {"Year": "int", "Month": "int"}
+REASON_COUNTS = count_table({**_MONTH, **texts("RecallCategory", "RecallGroup")}, ["RecallCount", "ClassI_Count"])
 
-_REPORT_MONTH = {"Year": "int", "Month": "int", "ProductType": "string"}
 _REPORT_MEASURES = {"Reports": "true", "Hospitalizations": "HasHospitalization", "Deaths": "HasDeath"}
-REPORT_COUNTS = {**_REPORT_MONTH, **dict.fromkeys(_REPORT_MEASURES, "bigint")}
+REPORT_COUNTS = count_table({**_MONTH, **texts("ProductType")}, list(_REPORT_MEASURES))
 
 WEEKLY_QUALITY = {
     "WeekStart": "date",
@@ -33,7 +33,7 @@ WEEKLY_QUALITY = {
 def count_reasons_on_arrival(enforcement: DataFrame, feeds: Feeds, output_dir: str) -> DataFrame:
     """Classify food recalls as they land and keep their monthly counts per reason; return the counts."""
 
-    def merge(stored: DataFrame, batch: DataFrame, _batch_id: int) -> DataFrame:
+    def count(batch: DataFrame, batch_id: int) -> None:
         increments = extend(
             classify_reasons(batch, feeds.keyword_rules),
             Year="year(RecallDate)",
@@ -41,18 +41,19 @@ def count_reasons_on_arrival(enforcement: DataFrame, feeds: Feeds, output_dir: s
             RecallCount="1L",
             ClassI_Count="if(Classification = 'Class I', 1L, 0L)",
         )
-        return add_counts(stored, increments, list(_REASON_MONTH))
+        REASON_COUNTS.merge(output_dir, increments, batch_id)
 
     dated = fda_food_recalls(enforcement).where("RecallDate IS NOT NULL")
-    return keep_table(dated.select("RecallDate", "Classification", "ReasonForRecall"), output_dir, REASON_COUNTS, merge)
+    drain(dated.select("RecallDate", "Classification", "ReasonForRecall"), output_dir, count)
+    return REASON_COUNTS.read(feeds.spark, output_dir)
 
 
 def count_reports_on_arrival(reports: DataFrame, feeds: Feeds, output_dir: str) -> DataFrame:
     """Keep monthly counts of distinct consumer reports, however often each arrives; return the counts."""
 
-    def merge(stored: DataFrame, batch: DataFrame, _batch_id: int) -> DataFrame:
+    def count(batch: DataFrame, batch_id: int) -> None:
         increments = extend(batch, **{name: f"if(Measure = '{name}', 1L, 0L)" for name in _REPORT_MEASURES})
-        return add_counts(stored, increments, list(_REPORT_MONTH))
+        REPORT_COUNTS.merge(output_dir, increments, batch_id)
 
     staged = with_report_date_key(stage_adverse_reports(reports, feeds.code_maps))
     # A repeat may add an outcome that the first copy lacked, so each measure has its own first arrival.
@@ -60,10 +61,12 @@ def count_reports_on_arrival(reports: DataFrame, feeds: Feeds, output_dir: str)
     claims = project(
         staged.where("ReportNumber IS NOT NULL AND DateKey IS NOT NULL"),
         "ReportNumber",
-        *_REPORT_MONTH,
+        "ProductType",
+        *_MONTH,
         Measure=f"explode(array({measures}))",
     )
-    return keep_table(first_arrivals(claims.where("Measure IS NOT NULL")), output_dir, REPORT_COUNTS, merge, "update")
+    drain(first_arrivals(claims.where("Measure IS NOT NULL")), output_dir, count, "update")
+    return REPORT_COUNTS.read(feeds.spark, output_dir)
 
 
 def check_weeks_on_arrival(enforcement: DataFrame, output_dir: str) -> DataFrame:
@@ -75,7 +78,9 @@ def check_weeks_on_arrival(enforcement: DataFrame, output_dir: str) -> DataFrame
     )
     weeks = enforcement.groupBy(*named(WeekStart="date_sub(date(landed_at), weekday(landed_at))")).agg(*figures)
     rated = extend(weeks, Status=missing_status("greatest(MissingNumbers, MissingDates)", "Records"))
-    return keep_table(rated, output_dir, WEEKLY_QUALITY, lambda _stored, all_weeks, _batch_id: all_weeks, "complete")
+    table = output_table(enforcement.sparkSession, output_dir, WEEKLY_QUALITY)
+    drain(rated, output_dir, lambda all_weeks, _batch_id: table.replace(all_weeks), "complete")
+    return table.read()
 
 
 def stream_monthly_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.columns import extend
+from platewatch.operators.concurrency import run_together
 from platewatch.operators.picking import first_rows
 from platewatch.plans.page_ingest import DATE_FIELDS, numbered_records, set_aside, with_dates
 from platewatch.sources.feeds import Feeds
@@ -14,28 +17,36 @@ from platewatch.storage import files
 from platewatch.storage.scratch import pin, scratch_folder
 from platewatch.storage.tables import write_table
 from platewatch.streaming.arrivals import replayed_stream
-from platewatch.streaming.sinks import keep_table
+from platewatch.streaming.sinks import MergedTable, drain
 
 # A record is stored with its place in fetch order, so that a late but earlier page can still replace it.
-SIGHTED_RECORDS = {
-    **ENFORCEMENT_RECORD,
-    **dict.fromkeys(DATE_FIELDS, "date"),
-    "sightings": "bigint",
-    "page_id": "bigint",
-    "position": "int",
-}
-
-
-def ingest_on_arrival(pages: DataFrame, output_dir: str) -> DataFrame:
+SIGHTED_RECORDS = MergedTable(
+    schema={
+        **ENFORCEMENT_RECORD,
+        **dict.fromkeys(DATE_FIELDS, "date"),
+        "sightings": "bigint",
+        "page_id": "bigint",
+        "position": "int",
+    },
+    combine=partial(first_rows, keys=["recall_number"], order=PAGE_ORDER, summed=["sightings"]),
+)
+
+
+def ingest_on_arrival(pages: DataFrame, output_dir: str, table: MergedTable = SIGHTED_RECORDS) -> DataFrame:
     """Keep each recall number's first record and its number of ``sightings``; return the table."""
 
-    def merge(stored: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    def ingest(batch: DataFrame, batch_id: int) -> None:
         entries = pin(page_entries(batch))
-        write_table(set_aside(entries), files.child(output_dir, "set_aside", f"batch={batch_id}"))
+        rejects_dir = files.child(output_dir, "set_aside", f"batch={batch_id}")
         sighted = extend(with_dates(numbered_records(entries)), sightings="1L")
-        return first_rows(stored.unionByName(sighted), ["recall_number"], PAGE_ORDER, summed=["sightings"])
-
-    return keep_table(pages, output_dir, SIGHTED_RECORDS, merge).drop(*PAGE_ORDER)
+        writes = {
+            "rejects": partial(write_table, set_aside(entries), rejects_dir),
+            "records": partial(table.merge, output_dir, sighted, batch_id),
+        }
+        run_together(batch.sparkSession, writes)
+
+    drain(pages, output_dir, ingest)
+    return table.read(pages.sparkSession, output_dir).drop(*PAGE_ORDER)
 
 
 def stream_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,6 @@ from platewatch.storage import files
 from platewatch.storage.tables import Schema
 from platewatch.storage.versions import VersionedTable
 
-# From the stored rows, a batch and its id to the table's next rows.
-Merge = Callable[[DataFrame, DataFrame, int], DataFrame]
-
 
 def drain(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Hand every batch that has landed to ``handle``. After a stop, the last one may be handed over again."""
@@ -21,30 +19,54 @@ def drain(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int],
     writer.trigger(availableNow=True).foreachBatch(handle).start().awaitTermination()
 
 
-def current_table(spark: SparkSession, output_dir: str, schema: Schema) -> VersionedTable:
+def output_table(spark: SparkSession, output_dir: str, schema: Schema) -> VersionedTable:
     """The table that a streaming job keeps in its output folder."""
     return VersionedTable(spark, files.child(output_dir, "table"), schema)
 
 
-def keep_table(stream: DataFrame, output_dir: str, schema: Schema, merge: Merge, mode: str = "append") -> DataFrame:
-    """Merge every batch into the job's table and return the table.
+@dataclass(frozen=True)
+class MergedTable:
+    """A keyed table into which batches are merged by ``combine``, an aggregation that can be done in any order.
 
-    A version carries the id of its batch, so a batch that is handed over again is recognised.
+    A table below ``small_bytes`` is rewritten with every batch. To a larger one the combined batch is
+    appended, and the rewrite waits until the additions reach ``added_share`` of its size or ``most_parts``
+    folders. A batch then costs in proportion to itself rather than to the table.
     """
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        table, label = current_table(batch.sparkSession, output_dir, schema), f"batch{batch_id}"
+    schema: Schema
+    combine: Callable[[DataFrame], DataFrame]
+    small_bytes: int = 1 << 30
+    added_share: float = 0.25
+    most_parts: int = 500
+
+    def merge(self, output_dir: str, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch's rows, unless the table already holds that batch."""
+        spark, label = rows.sparkSession, f"batch{batch_id}"
+        table = output_table(spark, output_dir, self.schema)
+        incoming = rows.select(*self.schema)
         if table.label() == label:
-            # The stream's own state advances only if the batch is computed.
-            batch.write.format("noop").mode("overwrite").save()
+            # A stream's own state advances only if the batch is computed.
+            incoming.write.format("noop").mode("overwrite").save()
+        elif self._is_due_for_rewrite([files.size(spark, part) for part in table.parts()]):
+            table.replace(self.combine(table.read().union(incoming)), label)
         else:
-            table.write(merge(table.read(), batch, batch_id), label)
+            table.append(self.combine(incoming), label)
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The table with all batches merged."""
+        table = output_table(spark, output_dir, self.schema)
+        return self.combine(table.read()).select(*self.schema) if len(table.parts()) > 1 else table.read()
+
+    def _is_due_for_rewrite(self, sizes: Sequence[int]) -> bool:
+        if not sizes or sum(sizes) < self.small_bytes:
+            return True
+        return sum(sizes[1:]) >= self.added_share * sizes[0] or len(sizes) >= self.most_parts
+
 
-    drain(stream, output_dir, commit, mode)
-    return current_table(stream.sparkSession, output_dir, schema).read()
+def count_table(keys: Schema, counts: Sequence[str]) -> MergedTable:
+    """A table of counts per key, to which each batch adds."""
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
 
-def add_counts(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up, per key, all other columns of the stored counts and of the increments."""
-    sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-    return stored.unionByName(increments.select(*stored.columns)).groupBy(*keys).agg(*sums)
+    return MergedTable({**keys, **dict.fromkeys(counts, "bigint")}, add_up)

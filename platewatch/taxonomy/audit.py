@@ -15,7 +15,7 @@ def rule_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each reason keyword hits and how often it wins its set, to find dead and shadowed rules."""
     feeds = Feeds(spark, data_dir)
     rules = feeds.keyword_rules
-    reasons = stage_recalls(feeds).groupBy("ReasonForRecall").agg(*named(Recalls="count(*)"))
+    reasons = stage_recalls(feeds, "ReasonForRecall").groupBy("ReasonForRecall").agg(*named(Recalls="count(*)"))
     searched = rules.with_hits(reasons, "ReasonForRecall", REASON_SETS, "hits")
     hits = searched.selectExpr("Recalls", "hits.rule_set AS sets_hit", "posexplode_outer(hits) AS (place, hit)")
     is_first_of_set = "array_position(sets_hit, hit.rule_set) = place + 1"
@@ -35,7 +35,7 @@ def reason_whole_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recalls whose class would change if hazard keywords had to be whole words ('lead' in 'misleading')."""
     feeds = Feeds(spark, data_dir)
     rules = feeds.keyword_rules
-    rows = stage_recalls(feeds).select("Feed", "RowId", "ReasonForRecall")
+    rows = feeds.spread(stage_recalls(feeds, "Feed", "RowId", "ReasonForRecall"), "RowId")
     rows = rules.with_hits(rows, "ReasonForRecall", REASON_SETS, "anywhere")
     rows = rules.with_hits(rows, "ReasonForRecall", HAZARD_SETS, "as_words", whole_words=True)
     rows = with_decision(rows, "loose", hazard_hits="anywhere", cue_hits="anywhere")

@@ -11,6 +11,8 @@ from platewatch.operators.keywords import KeywordRules, winner
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
 
+CATEGORY_INPUTS = ("Source", "ProductText", "Description", "Species", "Category")
+
 
 def with_product_category(recalls: DataFrame, rules: KeywordRules) -> DataFrame:
     """Add ``ProductCategory`` to staged recalls: the source's own if it has one, else by keyword."""
@@ -35,6 +37,7 @@ def with_product_type(rows: DataFrame, rules: KeywordRules, maps: CodeMaps) -> D
 def products_categorized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category and broad type of every recall that names a product."""
     feeds = Feeds(spark, data_dir)
-    categorized = with_product_category(stage_recalls(feeds).where("ProductText IS NOT NULL"), feeds.keyword_rules)
+    recalls = stage_recalls(feeds, "Feed", "RowId", *CATEGORY_INPUTS)
+    categorized = with_product_category(recalls.where("ProductText IS NOT NULL"), feeds.keyword_rules)
     narrow = categorized.select("Feed", "RowId", "ProductCategory")
     return with_product_type(narrow, feeds.keyword_rules, feeds.code_maps)

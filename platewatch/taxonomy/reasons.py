@@ -93,5 +93,5 @@ def with_pathogen(rows: DataFrame, rules: KeywordRules, text: str, into: str) ->
 def recall_reasons_classified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recall's place in the three-level reason taxonomy."""
     feeds = Feeds(spark, data_dir)
-    reasons = stage_recalls(feeds).select("Feed", "RowId", "ReasonForRecall")
+    reasons = stage_recalls(feeds, "Feed", "RowId", "ReasonForRecall")
     return classify_reasons(reasons, feeds.keyword_rules).drop("ReasonForRecall")

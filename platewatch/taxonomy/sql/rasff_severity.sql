@@ -3,7 +3,8 @@ WITH entries(place, entry, score) AS (
     VALUES (1, 'alert notification', 9), (2, 'border rejection notification', 6),
         (3, 'information notification for attention', 5), (4, 'information notification for follow-up', 4),
         (5, 'non-compliance notification', 5), (6, 'alert', 9), (7, 'border rejection', 6),
-        (8, 'information for attention', 5), (9, 'information for follow-up', 4), (10, 'information', 3), (11, 'news', 2)
+        (8, 'information for attention', 5), (9, 'information for follow-up', 4),
+        (10, 'information', 3), (11, 'news', 2)
 ), kinds AS (
     SELECT coalesce(Classification, 'unknown') AS kind, coalesce(RiskDecision, 'unknown') AS risk, count(*) AS n
     FROM recalls_rasff GROUP BY ALL

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from platewatch.functions.columns import extend, named
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.countries import with_region
-from platewatch.staging.recalls import FEED_ORDER, IS_US_SOURCE
+from platewatch.staging.recalls import FEED_ORDER, IS_US_SOURCE, stage_recalls
 from platewatch.storage.scratch import pin
-from platewatch.taxonomy.products import with_product_category, with_product_type
+from platewatch.taxonomy.products import CATEGORY_INPUTS, with_product_category, with_product_type
 from platewatch.taxonomy.reasons import LEVELS, classify_reasons
 from platewatch.taxonomy.severity import with_severity
-from platewatch.warehouse.calendar import attributes_of, calendar_day
+from platewatch.warehouse.calendar import attributes_of, in_calendar
 from platewatch.warehouse.dimensions import CLASS
 from platewatch.warehouse.views import ATTRIBUTES_BY_KEY
 
@@ -50,11 +50,12 @@ MEMBERS = (PLACE, SEVERITY, PRODUCT, PRODUCT_KIND, COMPANY, COMPANY_SITE)
 
 _CALENDAR = tuple(ATTRIBUTES_BY_KEY["DateKey"])
 _OWN = ("Source", "RecallID", "EventID", "RecallDate", "ReasonForRecall", "OriginCountry", *_CALENDAR)
+_STAGED_NAMES = {"ProductSource": "Source", "CompanyName": "Firm", "CompanyState": "State"}
 
 COUNTABLE = frozenset({*_OWN, *LEVELS, "ProductType", *(name for member in MEMBERS for name in member.attributes)})
 
 
-def count_directly(recalls: DataFrame, feeds: Feeds, attributes: Sequence[str]) -> DataFrame:
+def count_directly(feeds: Feeds, attributes: Sequence[str]) -> DataFrame:
     """The ``COUNTABLE`` attributes and ``Recalls``; one combination may be spread over several rows."""
     wanted = {*attributes, "ProductCategory"} if "ProductType" in attributes else set(attributes)
     needs_reason = not wanted.isdisjoint(LEVELS)
@@ -63,13 +64,7 @@ def count_directly(recalls: DataFrame, feeds: Feeds, attributes: Sequence[str])
     if needs_reason:
         grain.add("ReasonForRecall")
 
-    rows = extend(
-        recalls, _day=calendar_day("RecallDate"), ProductSource="Source", CompanyName="Firm", CompanyState="State"
-    )
-    rows = extend(rows, **{name: value for name, value in attributes_of("_day").items() if name in wanted})
-    if PRODUCT_KIND in members:
-        rows = with_product_category(rows, feeds.keyword_rules)
-
+    rows = _recalls_with(feeds, grain)
     if members:
         counts = pin(rows.groupBy("FeedRank", *sorted(grain)).agg(*named(Recalls="count(*)", RowId="min(RowId)")))
         counts = _resolve_members(counts, feeds, members)
@@ -83,6 +78,15 @@ def count_directly(recalls: DataFrame, feeds: Feeds, attributes: Sequence[str])
     return counts.select(*attributes, "Recalls")
 
 
+def _recalls_with(feeds: Feeds, columns: set[str]) -> DataFrame:
+    """Staged recalls with the given columns, some of which staging knows by another name or not at all."""
+    staged = {_STAGED_NAMES.get(name, name) for name in columns.difference(_CALENDAR, ["ProductCategory"])}
+    recalls = stage_recalls(feeds, *sorted({*staged, *FEED_ORDER, *CATEGORY_INPUTS, "RecallDate"}))
+    dated = {name: f"if({in_calendar('RecallDate')}, {sql}, NULL)" for name, sql in attributes_of("RecallDate").items()}
+    recalls = extend(recalls, **{name: sql for name, sql in (dated | _STAGED_NAMES).items() if name in columns})
+    return with_product_category(recalls, feeds.keyword_rules) if "ProductCategory" in columns else recalls
+
+
 def _resolve_members(counts: DataFrame, feeds: Feeds, members: Sequence[Member]) -> DataFrame:
     if PLACE in members:
         located = with_region(counts, feeds.code_maps, "Country", "Region")
@@ -98,9 +102,9 @@ def _resolve_members(counts: DataFrame, feeds: Feeds, members: Sequence[Member])
 
 def _credit_first_members(counts: DataFrame, members: Sequence[Member]) -> DataFrame:
     """Where a recall names no member, take the attributes of the first one that does."""
-    position = ", ".join(FEED_ORDER)
+    position = f"struct({', '.join(FEED_ORDER)})"
     conditions = {name: member.is_named for member in members for name in member.attributes}
-    firsts = {name: f"min_by({name}, if({is_named}, struct({position}), NULL))" for name, is_named in conditions.items()}
+    firsts = {name: f"min_by({name}, if({is_named}, {position}, NULL))" for name, is_named in conditions.items()}
     first = counts.agg(*named(**firsts)).first()
     return counts.withColumns(
         {name: F.when(F.expr(is_named), F.col(name)).otherwise(first[name]) for name, is_named in conditions.items()}

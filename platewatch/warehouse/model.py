@@ -111,7 +111,7 @@ class DerivedWarehouse(Warehouse):
     def recall_counts(self, *attributes: str) -> DataFrame:
         if self.strict or not COUNTABLE.issuperset(attributes):
             return super().recall_counts(*attributes)
-        return count_directly(self._recalls(), self.feeds, attributes)
+        return count_directly(self.feeds, attributes)
 
     def recalls_view(self, choose: Choice = _every) -> DataFrame:
         return views.recalls_view(pin(self._recall_facts(list(GOLD_SCHEMAS["fact_recalls"]), choose)), self.table)
@@ -150,7 +150,8 @@ class DerivedWarehouse(Warehouse):
                 return dimensions.build_classification(self._recalls())
             case "dim_product":
                 return dimensions.build_product(self._recalls(), self.feeds.keyword_rules, self.feeds.code_maps)
-        return dimensions.build_company(dimensions.company_members(fda_food_recalls(self.feeds.read("fda_enforcement"))))
+        firms = dimensions.company_members(fda_food_recalls(self.feeds.read("fda_enforcement")))
+        return dimensions.build_company(firms)
 
     def _recall_facts(self, columns: Sequence[str], choose: Choice = _every) -> DataFrame:
         keys = [key for key in facts.MEMBER_BY_KEY if key in columns]

@@ -13,7 +13,8 @@ WITH in_eu_feed AS (
     UNION ALL SELECT 3, 0, name, name,
         CASE WHEN name IN (SELECT Country FROM recalls_harmonized WHERE Source = 'UK_FSA' EXCEPT FROM in_eu_feed)
             THEN 'GBR' END,
-        NULL, coalesce((SELECT arg_min(mapped, entry_id) FROM code_maps WHERE map_name = 'region' AND code = name), 'Other')
+        NULL,
+        coalesce((SELECT arg_min(mapped, entry_id) FROM code_maps WHERE map_name = 'region' AND code = name), 'Other')
     FROM countries WHERE name IS NOT NULL
 )
 SELECT row_number() OVER (ORDER BY tier, first_row, Country)::INT AS GeographyKey, * EXCLUDE (tier, first_row),
