@@ -27,6 +27,15 @@ def named(**computed: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in computed.items()]
 
 
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """Keep a costly column from being worked out again by each later filter that mentions it.
+
+    Spark pushes a filter below a projection by copying the column's expression into it. It pushes none
+    below the generator that yields the column, and a generator of one element changes nothing else.
+    """
+    return extend(rows, **{column: f"explode(array({column}))"})
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import constant, extend, named, project
+from platewatch.functions.columns import computed_once, constant, extend, named, project
 from platewatch.functions.numbers import total
-from platewatch.functions.text import phrases, stripped, words
+from platewatch.functions.text import stripped, words
 from platewatch.insights.us_states import STATE_CODES
 from platewatch.operators.concurrency import run_together
 from platewatch.operators.keywords import KeywordRules
@@ -30,8 +30,6 @@ from platewatch.taxonomy.reasons import with_pathogen
 from platewatch.warehouse.model import DerivedWarehouse
 
 MOST_MONTHS_LATER = 3
-# A food is sought by the last words of its name, which is where English puts the noun.
-FOOD_WORDS = 3
 # From the strongest evidence of place to the weakest.
 PLACE_EVIDENCE = ("same state", "nationwide", "not stated")
 
@@ -40,6 +38,10 @@ _CODE_BY_SPELLING = {spelling.upper(): code for name, code in STATE_CODES.items(
 _STATE_PATTERN = rf"\b(?:[A-Z]{{2}}|(?i:{'|'.join(STATE_CODES)}))\b"
 
 
+def _plain(text: str) -> str:
+    return f"array_join({words(text)}, ' ')"
+
+
 def _with_state_codes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("StateCodes", constant(_CODE_BY_SPELLING, "map<string,string>"))
 
@@ -48,8 +50,8 @@ def _searches(outbreak_facts: DataFrame, rules: KeywordRules) -> DataFrame:
     """One row per outbreak, food and month in which its recall may have started."""
     outbreaks = first_rows(outbreak_facts, ["OutbreakID"], ["HealthImpactKey"])
     usable = outbreaks.where("Year IS NOT NULL AND Month BETWEEN 1 AND 12 AND FoodVehicle IS NOT NULL")
-    named_foods = f"transform(split(FoodVehicle, ';'), item -> {words('''substring_index(item, ',', 1)''')})"
-    last_words = f"transform({named_foods}, name -> substring_index(array_join(name, ' '), ' ', -{FOOD_WORDS}))"
+    # Foods are listed with semicolons; what follows a comma only qualifies the food.
+    foods = "transform(split(FoodVehicle, ';'), item -> " + _plain("substring_index(item, ',', 1)") + ")"
     per_food = project(
         _with_state_codes(with_pathogen(usable, rules, "Pathogen", "Agent")),
         "HealthImpactKey",
@@ -58,19 +60,27 @@ def _searches(outbreak_facts: DataFrame, rules: KeywordRules) -> DataFrame:
         *HARMS,
         Onset="Year * 12 + Month",
         StateCode=f"try_element_at(StateCodes, upper({stripped('State')}))",
-        Food=f"explode(nvl2(Agent, array_distinct(array_remove({last_words}, '')), NULL))",
+        Food=f"explode(nvl2(Agent, array_distinct(array_remove({foods}, '')), NULL))",
     )
     return extend(per_food, MonthNumber=f"explode(sequence(Onset, Onset + {MOST_MONTHS_LATER}))")
 
 
 def _offers(recalls: DataFrame, searches: DataFrame, rules: KeywordRules) -> DataFrame:
     """The earliest recall per sought pathogen, food and month, and per area that it reached."""
-    dated = with_pathogen(recalls.where("RecallDate IS NOT NULL"), rules, "ReasonForRecall", "Agent")
+    foods = project(
+        searches.select("Food").distinct(),
+        rule_id="xxhash64(Food)",
+        rule_set="'food'",
+        keyword="concat(' ', Food, ' ')",
+        label="Food",
+    )
+    attributed = computed_once(with_pathogen(recalls, rules, "ReasonForRecall", "Agent"), "Agent")
+    product = f"concat(' ', {_plain('coalesce(Description, ProductText)')}, ' ')"
     per_food = project(
-        extend(dated, Words=f"nvl2(Agent, {words('coalesce(Description, ProductText)')}, NULL)"),
+        KeywordRules(foods).with_hits(attributed.where("Agent IS NOT NULL"), product, ["food"], "Foods"),
         *("RecallKey", "RecallID", "Source", "RecallDate", "Agent", "DistributionScope"),
         MonthNumber="year(RecallDate) * 12 + month(RecallDate)",
-        Food=f"explode({phrases('Words', FOOD_WORDS)})",
+        Food="explode(Foods.label)",
     )
     sought = Lookup(pin(project(searches, *_BLOCK, IsSought="true").distinct()), _BLOCK)
     wanted = look_up(per_food, sought, spread_by=["RecallKey"]).where("IsSought <=> true")

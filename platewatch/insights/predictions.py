@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import extend, named, one_of, project
+from platewatch.functions.columns import computed_once, extend, named, one_of, project
 from platewatch.functions.text import words
 from platewatch.operators.text_model import TextClassifier
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
-from platewatch.staging.us import fda_food_recalls
+from platewatch.staging.us import stage_fda
 from platewatch.storage.scratch import pin
 from platewatch.taxonomy.reasons import UNCLASSIFIED, classify_reasons
 from platewatch.taxonomy.severity import US_CLASS_SCORES
@@ -25,7 +25,7 @@ def recall_class_predict(spark: SparkSession, data_dir: str, learn_before: int =
     text = "concat_ws(' ', ReasonForRecall, ProductText)"
     recalls = pin(
         project(
-            fda_food_recalls(feeds.spread(feeds.read("fda_enforcement"), "row_id")),
+            stage_fda(feeds.spread(feeds.read("fda_enforcement"), "row_id")),
             "RowId",
             Label=f"CASE WHEN {is_labelled} THEN Classification END",
             IsExample=f"({is_labelled} AND year(RecallDate) < {learn_before}) <=> true",
@@ -49,7 +49,7 @@ def reason_group_suggest(spark: SparkSession, data_dir: str, learn_before: int =
     whole words it sees their beginnings and ends, so that a misspelt keyword still points to its group.
     """
     feeds = Feeds(spark, data_dir)
-    recalls = stage_recalls(feeds, "ReasonForRecall", "RecallDate").where("ReasonForRecall IS NOT NULL")
+    recalls = computed_once(stage_recalls(feeds), "ReasonForRecall").where("ReasonForRecall IS NOT NULL")
     texts = recalls.groupBy("ReasonForRecall").agg(*named(Recalls="count(*)", FirstYear="year(min(RecallDate))"))
     classified = classify_reasons(feeds.spread(texts, "ReasonForRecall"), feeds.keyword_rules)
     long_words = "filter(Words, word -> length(word) > 4)"

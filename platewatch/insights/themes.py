@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import extend, named, one_of, project, union_all
+from platewatch.functions.columns import computed_once, extend, named, one_of, project, union_all
 from platewatch.functions.numbers import total
 from platewatch.functions.text import phrases
 from platewatch.operators.lookup import Lookup, look_up
@@ -54,7 +54,7 @@ def _candidates(reasons: DataFrame) -> DataFrame:
     is_usable = f"length(Phrase) >= {LEAST_LENGTH} AND NOT ({dull_end}) AND {_IS_WORDS}"
     found = _mentions(reasons).groupBy("Phrase").agg(*evidence)
     words_covered = f"Unclassified * if(Reasons >= {LEAST_REASONS_FOR_PHRASE}, size(split(Phrase, ' ')), 1)"
-    candidates = found.where(f"Precision >= {LEAST_PRECISION} AND {is_usable}")
+    candidates = found.where(f"if(Precision >= {LEAST_PRECISION}, {is_usable}, false)")
     return extend(candidates, Strength=f"{words_covered} * Precision * Precision").drop("Reasons")
 
 
@@ -83,7 +83,7 @@ def _with_themes(candidates: DataFrame, rules: DataFrame) -> DataFrame:
 def _assign(feeds: Feeds) -> DataFrame:
     """Each unclassified reason with its ``Theme`` and all its ``Candidates``."""
     source_bit = f"shiftleft(1, int(array_position(array{SOURCES}, Source)))"
-    recalls = stage_recalls(feeds, "Source", "ReasonForRecall").where("ReasonForRecall IS NOT NULL")
+    recalls = computed_once(stage_recalls(feeds), "ReasonForRecall").where("ReasonForRecall IS NOT NULL")
     texts = recalls.groupBy("ReasonForRecall").agg(*named(Recalls="count(*)", SourceBits=f"bit_or({source_bit})"))
     classified = classify_reasons(feeds.spread(texts, "ReasonForRecall"), feeds.keyword_rules)
     is_unclassified = f"RecallCategory = '{UNCLASSIFIED}'"

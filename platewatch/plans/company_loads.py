@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.columns import extend
 from platewatch.sources.feeds import Feeds
-from platewatch.staging.us import fda_food_recalls
+from platewatch.staging.us import stage_fda
 from platewatch.storage.scratch import scratch_folder
 from platewatch.storage.versions import VersionedTable
 from platewatch.warehouse.dimensions import build_company, company_members
@@ -22,7 +22,7 @@ def add_companies(enforcement: DataFrame, table_dir: str, load_number: int) -> D
     table = VersionedTable(enforcement.sparkSession, table_dir, LOADED_COMPANIES)
     known = table.read()
     (last_key,) = known.selectExpr("coalesce(max(CompanyKey), 0)").first()
-    newcomers = company_members(fda_food_recalls(enforcement)).join(known, "CompanyName", "left_anti")
+    newcomers = company_members(stage_fda(enforcement)).join(known, "CompanyName", "left_anti")
     table.append(extend(build_company(newcomers, first_key=last_key + 1), LoadNumber=str(load_number)))
     return table.read()
 

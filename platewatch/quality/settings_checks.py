@@ -22,7 +22,7 @@ def dq_code_map_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     maps = feeds.code_maps
     countries = country_mentions(feeds).where("NOT contains(RawName, ',')")
-    categories = stage_recalls(feeds, "Species", "Category")
+    categories = stage_recalls(feeds).select("Species", "Category")
     sought = {
         "country": project(countries.where(is_present(stripped("RawName"))), Code=f"upper({stripped('RawName')})"),
         "industry": project(stage_adverse_reports(feeds.read("adverse_reports"), maps), Code="IndustryCategory"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import named, project, union_all
+from platewatch.functions.columns import computed_once, named, project, union_all
 from platewatch.functions.numbers import ratio, total
 from platewatch.operators.picking import leading
 from platewatch.operators.totals import with_total_group
@@ -51,10 +51,11 @@ def product_type_recalls_vs_adverse(spark: SparkSession, data_dir: str) -> DataF
     warehouse = open_warehouse(spark, data_dir)
     recalls = warehouse.recall_counts("Source", "Year", "ProductType")
     reports = warehouse.table("fact_adverse_events", "DateKey", "Year", "ProductType", *SERIOUS_OUTCOMES)
+    dated = computed_once(reports, "DateKey").where("DateKey IS NOT NULL")
     both = union_all(
         [
             recalls.where("Source = 'FDA' AND Year IS NOT NULL AND ProductType IS NOT NULL"),
-            project(reports.where("DateKey IS NOT NULL"), "Year", "ProductType", Serious=" OR ".join(SERIOUS_OUTCOMES)),
+            project(dated, "Year", "ProductType", Serious=" OR ".join(SERIOUS_OUTCOMES)),
         ]
     )
     measures = named(

@@ -8,7 +8,7 @@ from platewatch.functions.columns import extend, named, project
 from platewatch.functions.text import words
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
-from platewatch.warehouse.calendar import in_calendar
+from platewatch.warehouse.calendar import within_calendar
 from platewatch.warehouse.model import open_warehouse
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
@@ -24,8 +24,7 @@ LEAST_WORD_SHARE = 0.0045
 def approx_distinct_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct recalls and products per source and year, with their totals. Reads the raw feeds."""
     counted = {"DistinctRecalls": "RecallID", "DistinctProducts": "ProductText"}
-    staged = stage_recalls(Feeds(spark, data_dir), "Source", "RecallDate", *counted.values())
-    recalls = staged.where(in_calendar("RecallDate"))
+    recalls = within_calendar(stage_recalls(Feeds(spark, data_dir)), "RecallDate")
     sketches = {name: f"hll_sketch_agg(concat(Source, '|', {column}), {HLL_BITS})" for name, column in counted.items()}
     cells = recalls.groupBy("Source", *named(Year="year(RecallDate)")).agg(*named(Rows="count(*)", **sketches))
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
@@ -56,7 +55,7 @@ def approx_outbreak_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_reason_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's dominant reason words, found without counting the whole vocabulary. Reads the raw feeds."""
     feeds = Feeds(spark, data_dir)
-    recalls = feeds.spread(stage_recalls(feeds, "RowId", "Source", "ReasonForRecall"), "RowId")
+    recalls = feeds.spread(stage_recalls(feeds).select("RowId", "Source", "ReasonForRecall"), "RowId")
     occurrences = project(recalls, "Source", Word=f"explode({words('ReasonForRecall')})")
     frequent = f"approx_top_k(Word, {int(1 / LEAST_WORD_SHARE) * 2}, {TRACKED_WORDS})"
     sources = occurrences.groupBy("Source").agg(*named(Frequent=frequent, TotalWords="count(*)"))

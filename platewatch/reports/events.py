@@ -11,12 +11,8 @@ from platewatch.warehouse.model import open_warehouse
 
 
 def recent_recalls_10(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The newest recalls with all their attributes. Only these few are joined to the dimensions."""
-
-    def newest(recalls: DataFrame) -> DataFrame:
-        return recalls.orderBy(F.desc_nulls_last("RecallDate"), "RecallKey").limit(limit)
-
-    return newest(open_warehouse(spark, data_dir).recalls_view(newest))
+    """The newest recalls with all their attributes."""
+    return open_warehouse(spark, data_dir).newest_recalls(limit).orderBy(F.desc_nulls_last("RecallDate"), "RecallKey")
 
 
 def recall_events_summary(spark: SparkSession, data_dir: str) -> DataFrame:

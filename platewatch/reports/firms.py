@@ -9,8 +9,8 @@ from platewatch.functions.dates import date_key
 from platewatch.operators.picking import ranking
 from platewatch.reports.measures import CLASS_I, RECALLS
 from platewatch.sources.feeds import Feeds
-from platewatch.staging.us import fda_food_recalls
-from platewatch.warehouse.calendar import in_calendar
+from platewatch.staging.us import stage_fda
+from platewatch.warehouse.calendar import within_calendar
 from platewatch.warehouse.model import open_warehouse
 
 _CLASS_I_ROWS = "count_if(Classification = 'Class I')"
@@ -18,7 +18,7 @@ _CLASS_I_ROWS = "count_if(Classification = 'Class I')"
 
 def firm_recalls(spark: SparkSession, input_dir: str) -> DataFrame:
     """The recalls that name a firm. They come from the feed, since the star credits the rest to company 1."""
-    return fda_food_recalls(Feeds(spark, input_dir).read("fda_enforcement")).where("Firm IS NOT NULL")
+    return stage_fda(Feeds(spark, input_dir).read("fda_enforcement")).where("Firm IS NOT NULL")
 
 
 def company_top15(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
@@ -44,7 +44,7 @@ def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_rolling_12m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each firm's trailing twelve-month count on every day on which it recalled something. Reads the raw feed."""
-    per_day = firm_recalls(spark, data_dir).where(in_calendar("RecallDate")).groupBy("Firm", "RecallDate")
+    per_day = within_calendar(firm_recalls(spark, data_dir), "RecallDate").groupBy("Firm", "RecallDate")
     days = per_day.agg(*named(Recalls="count(*)", ClassI=_CLASS_I_ROWS))
     # As yyyymmdd, the same day a year earlier is always exactly 10000 less, leap years included.
     past_year = f"PARTITION BY Firm ORDER BY {date_key('RecallDate')} RANGE 9999 PRECEDING"

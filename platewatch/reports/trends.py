@@ -12,7 +12,7 @@ from platewatch.operators.totals import without_gaps
 from platewatch.reports.measures import RECALLS, recalls_where
 from platewatch.staging.recalls import IS_US_SOURCE, SOURCES
 from platewatch.storage.scratch import pin
-from platewatch.warehouse.calendar import YEARS, attributes_of, in_calendar
+from platewatch.warehouse.calendar import YEARS, attributes_of, within_calendar
 from platewatch.warehouse.model import open_warehouse
 
 ALL_SOURCES = "All"
@@ -85,7 +85,7 @@ def recalls_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def fiscal_quarter_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """US recalls and recall events per fiscal quarter, with the fiscal year to date."""
     recalls = open_warehouse(spark, data_dir).table("fact_recalls", "Source", "RecallDate", "EventID")
-    dated = extend(recalls.where(f"{IS_US_SOURCE} AND {in_calendar('RecallDate')}"), **attributes_of("RecallDate"))
-    per_quarter = dated.groupBy("Source", "FiscalYear", "FiscalQuarter")
+    dated = within_calendar(recalls.where(IS_US_SOURCE), "RecallDate")
+    per_quarter = extend(dated, **attributes_of("RecallDate")).groupBy("Source", "FiscalYear", "FiscalQuarter")
     quarters = per_quarter.agg(*named(RecallCount="count(*)", Events="count(DISTINCT EventID)"))
     return extend(quarters, FiscalYTD="sum(RecallCount) OVER (PARTITION BY Source, FiscalYear ORDER BY FiscalQuarter)")

@@ -27,9 +27,9 @@ def with_country_name(rows: DataFrame, maps: CodeMaps, text: str, into: str) ->
     return extend(mapped, **{into: name}).drop("_spelling", "_known")
 
 
-def with_single_country(rows: DataFrame, maps: CodeMaps, column: str) -> DataFrame:
-    """Replace a column by its country's name. A comma list names no single country and becomes null."""
-    return extend(with_country_name(rows, maps, column, column), **{column: _unless_listed(column)})
+def with_single_country(rows: DataFrame, maps: CodeMaps, text: str, into: str) -> DataFrame:
+    """Name the country in ``text``. A comma list names no single country and gives null."""
+    return extend(with_country_name(rows, maps, text, into), **{into: _unless_listed(into)})
 
 
 def with_region(rows: DataFrame, maps: CodeMaps, country: str, into: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.functions.columns import extend, project
 from platewatch.functions.dates import day_of_timestamp, iso_day
 from platewatch.functions.text import fitted, present, stripped
-from platewatch.operators.code_maps import CodeMaps
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.countries import with_single_country
 from platewatch.staging.widths import LONG_TEXT, SHORT_TEXT
@@ -82,7 +81,7 @@ def standardize_current(export: DataFrame) -> DataFrame:
     )
 
 
-def food_notifications(hist: DataFrame, current: DataFrame) -> DataFrame:
+def stage_rasff(hist: DataFrame, current: DataFrame) -> DataFrame:
     """The food notifications of both exports, with countries still as written."""
     old = extend(standardize_hist(hist), Feed="'rasff_hist'")
     new = extend(standardize_current(current), Feed="'rasff_current'")
@@ -95,8 +94,8 @@ def food_notifications(hist: DataFrame, current: DataFrame) -> DataFrame:
         "RowId",
         RecallID="Reference",
         RecallDate="NotifiedDate",
-        Country="NotifyingCountry",
-        OriginCountry="Origin",
+        CountryText="NotifyingCountry",
+        OriginText="Origin",
         Classification="Classification",
         RiskDecision="RiskDecision",
         ProductText=fitted("Subject", SHORT_TEXT),
@@ -108,12 +107,6 @@ def food_notifications(hist: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def stage_rasff(hist: DataFrame, current: DataFrame, maps: CodeMaps) -> DataFrame:
-    """The food notifications of both exports, with harmonised countries."""
-    notified_in = with_single_country(food_notifications(hist, current), maps, "Country")
-    return with_single_country(notified_in, maps, "OriginCountry")
-
-
 def rasff_hist_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old EU export from 2012 to 2020 in the common EU schema."""
     return standardize_hist(Feeds(spark, data_dir).read("rasff_hist"))
@@ -127,4 +120,7 @@ def rasff_current_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 def recalls_rasff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The EU's food notifications as the warehouse takes them in."""
     feeds = Feeds(spark, data_dir)
-    return stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current"), feeds.code_maps)
+    recalls = stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current"))
+    for text, name in {"CountryText": "Country", "OriginText": "OriginCountry"}.items():
+        recalls = with_single_country(recalls.withColumnRenamed(text, name), feeds.code_maps, name, name)
+    return recalls

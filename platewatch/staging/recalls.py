@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import extend, one_of, recode, union_all
+from platewatch.functions.columns import extend, one_of, project, recode, union_all
+from platewatch.operators.code_maps import CodeMaps
 from platewatch.sources.feeds import Feeds
-from platewatch.staging.eu import food_notifications, stage_rasff
+from platewatch.staging.countries import with_single_country
+from platewatch.staging.eu import stage_rasff
 from platewatch.staging.uk import stage_uk
-from platewatch.staging.us import fda_food_recalls, stage_fda, stage_fsis
+from platewatch.staging.us import stage_fda, stage_fsis
 from platewatch.storage import files
 from platewatch.storage.scratch import scratch_folder
 from platewatch.storage.tables import write_table
 
 SOURCES = ("FDA", "FSIS", "RASFF", "UK_FSA")
 IS_US_SOURCE = one_of("Source", ("FDA", "FSIS"))
+AGENCY_COUNTRIES = {"FDA": "United States", "FSIS": "United States", "UK_FSA": "United Kingdom"}
 
 # "First" and "running number" always refer to this order of feeds and to the position within each.
 RECALL_FEEDS = ("fda_enforcement", "fsis_recalls", "rasff_hist", "rasff_current", "uk_alerts")
@@ -40,33 +43,41 @@ HARMONIZED_COLUMNS = (
 )
 
 
-def stage_recalls(feeds: Feeds, *columns: str) -> DataFrame:
-    """The harmonised columns, ``FeedRank``, and what single sources add about products and firms.
+def stage_recalls(feeds: Feeds) -> DataFrame:
+    """All recalls with ``FeedRank`` and with what single sources add about products and firms.
 
-    The result is a union of projections, so a query reads only the feeds and fields that it uses. Naming
-    the ``columns`` also spares it the country settings unless they are needed.
+    The result is a union of projections, so a query reads only the feeds and fields that it uses. Countries
+    are still as written, in ``CountryText`` and ``OriginText``; ``with_countries`` names them.
     """
-    enforcement, hist, current = map(feeds.read, ("fda_enforcement", "rasff_hist", "rasff_current"))
-    if columns and {"Country", "OriginCountry"}.isdisjoint(columns):
-        fda, rasff = fda_food_recalls(enforcement), food_notifications(hist, current)
-    else:
-        fda, rasff = stage_fda(enforcement, feeds.code_maps), stage_rasff(hist, current, feeds.code_maps)
-    fsis, uk = stage_fsis(feeds.read("fsis_recalls")), stage_uk(feeds.read("uk_alerts"))
+    fda = stage_fda(feeds.read("fda_enforcement"))
+    fsis = stage_fsis(feeds.read("fsis_recalls"))
+    rasff = stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current"))
+    uk = stage_uk(feeds.read("uk_alerts"))
     recalls = union_all(
         [
-            extend(fda, Source="'FDA'", Feed="'fda_enforcement'", Country="'United States'"),
-            extend(fsis, Source="'FSIS'", Feed="'fsis_recalls'", Country="'United States'", EventID="RecallID"),
+            extend(fda, Source="'FDA'", Feed="'fda_enforcement'"),
+            extend(fsis, Source="'FSIS'", Feed="'fsis_recalls'", EventID="RecallID"),
             extend(rasff, Source="'RASFF'", EventID="RecallID"),
-            extend(uk, Source="'UK_FSA'", Feed="'uk_alerts'", Country="'United Kingdom'", EventID="RecallID"),
+            extend(uk, Source="'UK_FSA'", Feed="'uk_alerts'", EventID="RecallID"),
         ]
     )
-    ranked = extend(recalls, FeedRank=recode("Feed", {feed: rank for rank, feed in enumerate(RECALL_FEEDS)}))
-    return ranked.select(*columns) if columns else ranked
+    return project(recalls, "*", FeedRank=recode("Feed", {feed: rank for rank, feed in enumerate(RECALL_FEEDS)}))
+
+
+def with_countries(rows: DataFrame, maps: CodeMaps) -> DataFrame:
+    """Add ``Country`` and ``OriginCountry``, as far as their texts are there, to recalls or counts of them."""
+    if "OriginText" in rows.columns:
+        rows = with_single_country(rows, maps, "OriginText", "OriginCountry")
+    if "CountryText" in rows.columns:
+        notified_in = with_single_country(rows, maps, "CountryText", "Country")
+        rows = extend(notified_in, Country=recode("Source", AGENCY_COUNTRIES, "Country"))
+    return rows
 
 
 def write_harmonized(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the silver table ``recalls_harmonized``, replacing earlier output, and return it."""
-    recalls = stage_recalls(Feeds(spark, input_dir), *HARMONIZED_COLUMNS)
+    feeds = Feeds(spark, input_dir)
+    recalls = with_countries(stage_recalls(feeds), feeds.code_maps).select(*HARMONIZED_COLUMNS)
     return write_table(recalls, files.child(output_dir, "recalls_harmonized"))
 
 

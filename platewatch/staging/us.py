@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.functions.columns import project, union_all
 from platewatch.functions.dates import date_key, mixed_form_day
 from platewatch.functions.text import fitted, present
-from platewatch.operators.code_maps import CodeMaps
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.countries import with_single_country
 from platewatch.staging.widths import LONG_TEXT, SHORT_TEXT
@@ -19,8 +18,8 @@ FSIS_IS_RECALL = "NOT recall_type <=> 'Public Health Alert'"
 FDA_RECALL_DATE = f"coalesce({mixed_form_day('recall_initiation_date')}, {mixed_form_day('report_date')})"
 
 
-def fda_food_recalls(enforcement: DataFrame) -> DataFrame:
-    """The food recalls of the enforcement feed, with the firm's country still as written."""
+def stage_fda(enforcement: DataFrame) -> DataFrame:
+    """The food recalls of the enforcement feed; the firm's country stands for the product's origin."""
     return project(
         enforcement.where(FDA_IS_FOOD),
         RowId="row_id",
@@ -28,7 +27,7 @@ def fda_food_recalls(enforcement: DataFrame) -> DataFrame:
         EventID=present("event_id"),
         RecallDate=FDA_RECALL_DATE,
         State=present("state"),
-        OriginCountry="country",
+        OriginText="country",
         Classification=present("classification"),
         ProductText=fitted(present("product_description"), SHORT_TEXT),
         Firm=fitted(present("recalling_firm"), SHORT_TEXT),
@@ -40,11 +39,6 @@ def fda_food_recalls(enforcement: DataFrame) -> DataFrame:
     )
 
 
-def stage_fda(enforcement: DataFrame, maps: CodeMaps) -> DataFrame:
-    """The food recalls of the enforcement feed; the firm's country stands for the product's origin."""
-    return with_single_country(fda_food_recalls(enforcement), maps, "OriginCountry")
-
-
 def stage_fsis(notices: DataFrame) -> DataFrame:
     """The meat recalls, without translations and public health alerts."""
     return project(
@@ -62,7 +56,9 @@ def stage_fsis(notices: DataFrame) -> DataFrame:
 def recalls_fda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enforcement feed's food recalls as the warehouse takes them in."""
     feeds = Feeds(spark, data_dir)
-    return stage_fda(feeds.read("fda_enforcement"), feeds.code_maps).drop("Description", "FirmCity", "FirmCountry")
+    recalls = stage_fda(feeds.read("fda_enforcement")).drop("Description", "FirmCity", "FirmCountry")
+    located = with_single_country(recalls, feeds.code_maps, "OriginText", "OriginText")
+    return located.withColumnRenamed("OriginText", "OriginCountry")
 
 
 def recalls_fsis(spark: SparkSession, data_dir: str) -> DataFrame:

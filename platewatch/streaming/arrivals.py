@@ -14,6 +14,7 @@ from platewatch.storage.scratch import scratch_folder
 from platewatch.storage.tables import ddl
 
 REPLAY_BATCHES = 3
+_REPLAY_FILE_BYTES = 2 << 20
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, feed: str, files_per_batch: int) -> DataFrame:
@@ -30,8 +31,10 @@ def replayed_stream(feeds: Feeds, feed: str, batches: int = REPLAY_BATCHES) -> D
     spark, stored, landing_dir = feeds.spark, feeds.read(feed), feeds.parquet_path(feed)
     file_count = len(stored.inputFiles()) if files.exists(spark, landing_dir) else 0
     if file_count < batches:
-        file_count, landing_dir = batches, files.child(scratch_folder(spark, "landing"), feed)
-        stored.repartition(batches, stored.columns[0]).write.parquet(landing_dir)
+        wanted_files = files.size(spark, landing_dir) // _REPLAY_FILE_BYTES if file_count else 0
+        file_count = batches * min(1 + wanted_files // batches, spark.sparkContext.defaultParallelism)
+        landing_dir = files.child(scratch_folder(spark, "landing"), feed)
+        stored.repartition(file_count).write.parquet(landing_dir)
     return landed_stream(spark, landing_dir, feed, math.ceil(file_count / batches))
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import extend, named, project
+from platewatch.functions.columns import computed_once, extend, named, project
 from platewatch.quality.warehouse_checks import missing_status
 from platewatch.sources.feeds import Feeds
 from platewatch.sources.pages import IS_NUMBERED
 from platewatch.sources.schemas import texts
 from platewatch.staging.adverse import stage_adverse_reports
-from platewatch.staging.us import FDA_RECALL_DATE, fda_food_recalls
+from platewatch.staging.us import FDA_RECALL_DATE, stage_fda
 from platewatch.storage.scratch import scratch_folder
 from platewatch.streaming.arrivals import first_arrivals, replayed_stream
 from platewatch.streaming.sinks import count_table, drain, output_table
@@ -43,7 +43,7 @@ def count_reasons_on_arrival(enforcement: DataFrame, feeds: Feeds, output_dir: s
         )
         REASON_COUNTS.merge(output_dir, increments, batch_id)
 
-    dated = fda_food_recalls(enforcement).where("RecallDate IS NOT NULL")
+    dated = computed_once(stage_fda(enforcement), "RecallDate").where("RecallDate IS NOT NULL")
     drain(dated.select("RecallDate", "Classification", "ReasonForRecall"), output_dir, count)
     return REASON_COUNTS.read(feeds.spark, output_dir)
 
@@ -55,7 +55,7 @@ def count_reports_on_arrival(reports: DataFrame, feeds: Feeds, output_dir: str)
         increments = extend(batch, **{name: f"if(Measure = '{name}', 1L, 0L)" for name in _REPORT_MEASURES})
         REPORT_COUNTS.merge(output_dir, increments, batch_id)
 
-    staged = with_report_date_key(stage_adverse_reports(reports, feeds.code_maps))
+    staged = computed_once(with_report_date_key(stage_adverse_reports(reports, feeds.code_maps)), "DateKey")
     # A repeat may add an outcome that the first copy lacked, so each measure has its own first arrival.
     measures = ", ".join(f"CASE WHEN {applies} THEN '{name}' END" for name, applies in _REPORT_MEASURES.items())
     claims = project(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import named, project
+from platewatch.functions.columns import computed_once, named, project
 from platewatch.functions.numbers import total
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
@@ -15,7 +15,7 @@ def rule_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each reason keyword hits and how often it wins its set, to find dead and shadowed rules."""
     feeds = Feeds(spark, data_dir)
     rules = feeds.keyword_rules
-    reasons = stage_recalls(feeds, "ReasonForRecall").groupBy("ReasonForRecall").agg(*named(Recalls="count(*)"))
+    reasons = stage_recalls(feeds).groupBy("ReasonForRecall").agg(*named(Recalls="count(*)"))
     searched = rules.with_hits(reasons, "ReasonForRecall", REASON_SETS, "hits")
     hits = searched.selectExpr("Recalls", "hits.rule_set AS sets_hit", "posexplode_outer(hits) AS (place, hit)")
     is_first_of_set = "array_position(sets_hit, hit.rule_set) = place + 1"
@@ -35,14 +35,17 @@ def reason_whole_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recalls whose class would change if hazard keywords had to be whole words ('lead' in 'misleading')."""
     feeds = Feeds(spark, data_dir)
     rules = feeds.keyword_rules
-    rows = feeds.spread(stage_recalls(feeds, "Feed", "RowId", "ReasonForRecall"), "RowId")
+    rows = feeds.spread(stage_recalls(feeds).select("Feed", "RowId", "ReasonForRecall"), "RowId")
     rows = rules.with_hits(rows, "ReasonForRecall", REASON_SETS, "anywhere")
     rows = rules.with_hits(rows, "ReasonForRecall", HAZARD_SETS, "as_words", whole_words=True)
-    rows = with_decision(rows, "loose", hazard_hits="anywhere", cue_hits="anywhere")
-    rows = with_decision(rows, "strict", hazard_hits="as_words", cue_hits="anywhere")
-    both = """struct(
-        loose.RecallGroup, loose.RecallSubgroup,
-        strict.RecallGroup AS WordGroup, strict.RecallSubgroup AS WordSubgroup)"""
-    differs = "loose.RecallGroup <> strict.RecallGroup OR loose.RecallSubgroup <> strict.RecallSubgroup"
-    # A filter would be pushed below the projections and run both searches a second time.
-    return rows.selectExpr("Feed", "RowId", f"inline(CASE WHEN {differs} THEN array({both}) END)")
+    rows = computed_once(with_decision(rows, "loose", hazard_hits="anywhere", cue_hits="anywhere"), "loose")
+    rows = computed_once(with_decision(rows, "strict", hazard_hits="as_words", cue_hits="anywhere"), "strict")
+    return project(
+        rows.where("loose.RecallGroup <> strict.RecallGroup OR loose.RecallSubgroup <> strict.RecallSubgroup"),
+        "Feed",
+        "RowId",
+        "loose.RecallGroup",
+        "loose.RecallSubgroup",
+        WordGroup="strict.RecallGroup",
+        WordSubgroup="strict.RecallSubgroup",
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.functions.columns import extend, named, project, recode
 from platewatch.functions.text import stripped
 from platewatch.sources.feeds import Feeds
-from platewatch.staging.eu import food_notifications
+from platewatch.staging.eu import stage_rasff
 from platewatch.staging.recalls import IS_US_SOURCE
 
 # Scores of the US recall classes, and the digits by which the meat agency abbreviates them.
@@ -83,7 +83,7 @@ def with_severity(rows: DataFrame) -> DataFrame:
 def rasff_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each combination of EU notification type and risk decision lands on the scale."""
     feeds = Feeds(spark, data_dir)
-    notifications = food_notifications(feeds.read("rasff_hist"), feeds.read("rasff_current"))
+    notifications = stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current"))
     kinds = project(notifications, Classification=or_unknown("Classification"), RiskDecision=or_unknown("RiskDecision"))
     counted = kinds.groupBy(*kinds.columns).agg(*named(Notifications="count(*)"))
     rated = with_severity(extend(counted, Source="'RASFF'"))

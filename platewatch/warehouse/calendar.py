@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import project
+from platewatch.functions.columns import computed_once, project
 from platewatch.functions.dates import date_key
 
 YEARS = range(2012, 2027)
@@ -15,6 +15,11 @@ def in_calendar(day: str) -> str:
     return f"year({day}) BETWEEN {YEARS[0]} AND {YEARS[-1]}"
 
 
+def within_calendar(rows: DataFrame, day: str) -> DataFrame:
+    """The rows whose date column the calendar holds."""
+    return computed_once(rows, day).where(in_calendar(day))
+
+
 def calendar_day(day: str) -> str:
     """The date if the calendar holds it, otherwise null."""
     return f"CASE WHEN {in_calendar(day)} THEN {day} END"

@@ -15,7 +15,7 @@ from platewatch.operators.keywords import KeywordRules
 from platewatch.operators.numbering import number_rows
 from platewatch.operators.picking import first_rows
 from platewatch.staging.countries import with_region
-from platewatch.staging.recalls import FEED_ORDER, IS_US_SOURCE
+from platewatch.staging.recalls import FEED_ORDER, IS_US_SOURCE, with_countries
 from platewatch.staging.widths import LONG_TEXT
 from platewatch.taxonomy.products import with_product_category, with_product_type
 from platewatch.taxonomy.severity import RENAMED_NOTIFICATIONS, or_unknown, with_severity
@@ -34,8 +34,9 @@ UNKNOWN_KEY = -1
 
 def build_geography(recalls: DataFrame, maps: CodeMaps) -> DataFrame:
     """``dim_geography``: US states by first appearance, the USA as a whole, then countries by name."""
-    nationwide = parameter_table(recalls.sparkSession, ["Source", "Country"], [("FSIS", "United States")])
-    places = union_all([recalls.select("Source", "RowId", "Country", "State", "OriginCountry"), nationwide])
+    seen = recalls.groupBy("Source", "State", "CountryText", "OriginText").agg(*named(RowId="min(RowId)"))
+    # A US recall without a state makes sure that the USA as a whole is a member.
+    places = with_countries(union_all([seen, parameter_table(recalls.sparkSession, ["Source"], [["FSIS"]])]), maps)
     roles = f"stack(2, {PLACE}, {IS_US_SOURCE}, {ORIGIN}, {IS_DOMESTIC}) AS (NaturalKey, InUS)"
     members = (
         places.selectExpr("Source", "RowId", roles)

@@ -13,15 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.functions.columns import extend, named
+from platewatch.functions.columns import computed_once, extend, literal, named, project
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.countries import with_region
-from platewatch.staging.recalls import FEED_ORDER, IS_US_SOURCE, stage_recalls
+from platewatch.staging.recalls import FEED_ORDER, IS_US_SOURCE, with_countries
 from platewatch.storage.scratch import pin
-from platewatch.taxonomy.products import CATEGORY_INPUTS, with_product_category, with_product_type
+from platewatch.taxonomy.products import with_product_category, with_product_type
 from platewatch.taxonomy.reasons import LEVELS, classify_reasons
 from platewatch.taxonomy.severity import with_severity
-from platewatch.warehouse.calendar import attributes_of, in_calendar
+from platewatch.warehouse.calendar import attributes_of, calendar_day
 from platewatch.warehouse.dimensions import CLASS
 from platewatch.warehouse.views import ATTRIBUTES_BY_KEY
 
@@ -36,7 +36,7 @@ class Member(NamedTuple):
 
 _PRODUCT = ("ProductSource", "ProductText")
 
-PLACE = Member(("Country", "State", "Region"), ("Source", "Country", "State"), "Country IS NOT NULL")
+PLACE = Member(("Country", "State", "Region"), ("Source", "CountryText", "State"), "Country IS NOT NULL")
 SEVERITY = Member(
     ("USAClassLevel", "SeverityLevel", "SeverityScore"),
     ("Source", "Classification", "RiskDecision"),
@@ -49,41 +49,49 @@ COMPANY_SITE = Member(("CompanyState",), ("CompanyName", "CompanyState"), "Compa
 MEMBERS = (PLACE, SEVERITY, PRODUCT, PRODUCT_KIND, COMPANY, COMPANY_SITE)
 
 _CALENDAR = tuple(ATTRIBUTES_BY_KEY["DateKey"])
-_OWN = ("Source", "RecallID", "EventID", "RecallDate", "ReasonForRecall", "OriginCountry", *_CALENDAR)
 _STAGED_NAMES = {"ProductSource": "Source", "CompanyName": "Firm", "CompanyState": "State"}
+# The attributes that depend on no other recall, each with the column that it is worked out from.
+_OWN = {
+    **{name: name for name in ("Source", "RecallID", "EventID", "RecallDate", "ReasonForRecall", *_CALENDAR)},
+    **dict.fromkeys(LEVELS, "ReasonForRecall"),
+    "OriginCountry": "OriginText",
+}
+# The first place is the first US state or, if there is none, the USA as a whole.
+_NATIONWIDE = {"Country": "United States", "Region": "USA"}
 
 COUNTABLE = frozenset({*_OWN, *LEVELS, "ProductType", *(name for member in MEMBERS for name in member.attributes)})
 
 
-def count_directly(feeds: Feeds, attributes: Sequence[str]) -> DataFrame:
+def count_directly(recalls: DataFrame, feeds: Feeds, attributes: Sequence[str]) -> DataFrame:
     """The ``COUNTABLE`` attributes and ``Recalls``; one combination may be spread over several rows."""
     wanted = {*attributes, "ProductCategory"} if "ProductType" in attributes else set(attributes)
-    needs_reason = not wanted.isdisjoint(LEVELS)
     members = [member for member in MEMBERS if not wanted.isdisjoint(member.attributes)]
-    grain = {name for member in members for name in member.inputs} | wanted.intersection(_OWN)
-    if needs_reason:
-        grain.add("ReasonForRecall")
+    grain = {name for member in members for name in member.inputs} | {_OWN[name] for name in wanted & _OWN.keys()}
 
-    rows = _recalls_with(feeds, grain)
+    rows = _with_columns(recalls, feeds, grain)
     if members:
         counts = pin(rows.groupBy("FeedRank", *sorted(grain)).agg(*named(Recalls="count(*)", RowId="min(RowId)")))
-        counts = _resolve_members(counts, feeds, members)
     else:
         counts = rows.groupBy(*sorted(grain)).agg(*named(Recalls="count(*)"))
 
+    if not grain.isdisjoint(["CountryText", "OriginText"]):
+        counts = with_countries(counts, feeds.code_maps)
+    if members:
+        counts = _resolve_members(counts, feeds, members)
     if "ProductType" in wanted:
         counts = with_product_type(counts, feeds.keyword_rules, feeds.code_maps)
-    if needs_reason:
+    if not wanted.isdisjoint(LEVELS):
         counts = classify_reasons(counts, feeds.keyword_rules)
-    return counts.select(*attributes, "Recalls")
+    described = project(counts, "Recalls", _attributes=f"struct({', '.join(attributes)})")
+    return computed_once(described, "_attributes").select("_attributes.*", "Recalls")
 
 
-def _recalls_with(feeds: Feeds, columns: set[str]) -> DataFrame:
-    """Staged recalls with the given columns, some of which staging knows by another name or not at all."""
-    staged = {_STAGED_NAMES.get(name, name) for name in columns.difference(_CALENDAR, ["ProductCategory"])}
-    recalls = stage_recalls(feeds, *sorted({*staged, *FEED_ORDER, *CATEGORY_INPUTS, "RecallDate"}))
-    dated = {name: f"if({in_calendar('RecallDate')}, {sql}, NULL)" for name, sql in attributes_of("RecallDate").items()}
-    recalls = extend(recalls, **{name: sql for name, sql in (dated | _STAGED_NAMES).items() if name in columns})
+def _with_columns(recalls: DataFrame, feeds: Feeds, columns: set[str]) -> DataFrame:
+    """Add those of the ``columns`` that staging knows by another name or not at all."""
+    derived = {**_STAGED_NAMES, **{name: attributes_of("_day")[name] for name in _CALENDAR}}
+    if not columns.isdisjoint(derived):
+        dated = project(recalls, "*", _day=calendar_day("RecallDate"))
+        recalls = project(dated, "*", **{name: derived[name] for name in derived if name in columns})
     return with_product_category(recalls, feeds.keyword_rules) if "ProductCategory" in columns else recalls
 
 
@@ -101,13 +109,17 @@ def _resolve_members(counts: DataFrame, feeds: Feeds, members: Sequence[Member])
 
 
 def _credit_first_members(counts: DataFrame, members: Sequence[Member]) -> DataFrame:
-    """Where a recall names no member, take the attributes of the first one that does."""
-    position = f"struct({', '.join(FEED_ORDER)})"
-    conditions = {name: member.is_named for member in members for name in member.attributes}
-    firsts = {name: f"min_by({name}, if({is_named}, {position}, NULL))" for name, is_named in conditions.items()}
-    first = counts.agg(*named(**firsts)).first()
+    """Where a recall names no member, take the attributes of the dimension's member 1."""
+
+    def of_member_one(name: str, member: Member) -> str:
+        qualifies = "State IS NOT NULL" if member is PLACE else member.is_named
+        first = f"min_by({name}, if({qualifies}, struct({', '.join(FEED_ORDER)}), NULL))"
+        return f"coalesce({first}, {literal(_NATIONWIDE.get(name))})"
+
+    owners = {name: member for member in members for name in member.attributes}
+    defaults = counts.agg(*named(**{name: of_member_one(name, member) for name, member in owners.items()})).first()
     return counts.withColumns(
-        {name: F.when(F.expr(is_named), F.col(name)).otherwise(first[name]) for name, is_named in conditions.items()}
+        {name: F.when(F.expr(owners[name].is_named), F.expr(name)).otherwise(defaults[name]) for name in owners}
     )
 
 

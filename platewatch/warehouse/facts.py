@@ -70,13 +70,11 @@ def build_yearly_summary(recall_facts: DataFrame, meat_totals: DataFrame) -> Dat
     Keys are given before the reported years are cut out, so that widening them changes no key.
     """
     grain = ["Year", "Source", *LEVELS]
-    counted = (
-        extend(recall_facts, Year="year(RecallDate)")
-        .where("Year IS NOT NULL AND RecallSubgroup IS NOT NULL")
-        .where(f"NOT (Source = 'FSIS' AND Year >= {PUBLISHED_MEAT_YEARS[0]})")
-        .groupBy(*grain)
-        .agg(*named(RecallCount="count(DISTINCT RecallID)"))
-    )
+    is_kept = f"""Year IS NOT NULL AND RecallSubgroup IS NOT NULL
+        AND NOT (Source = 'FSIS' AND Year >= {PUBLISHED_MEAT_YEARS[0]})"""
+    # As an aggregate, the condition is not copied into the derivation of facts that are not yet written.
+    figures = named(RecallCount="count(DISTINCT RecallID)", IsKept=f"bool_or({is_kept})")
+    counted = extend(recall_facts, Year="year(RecallDate)").groupBy(*grain).agg(*figures).where("IsKept")
     published = extend(meat_totals, Source="'FSIS'", **dict.fromkeys(LEVELS, "'Summary Only'"))
     numbered = number_rows(union_all([counted, published]), "YearlySummaryKey", grain)
     return conform(numbered.where(f"Year BETWEEN {SUMMARY_YEARS[0]} AND {SUMMARY_YEARS[-1]}"), "fact_yearly_summary")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewatch.functions.columns import extend, named
 from platewatch.functions.dates import date_key
@@ -17,8 +18,8 @@ from platewatch.sources.feeds import Feeds
 from platewatch.staging.adverse import stage_adverse_reports
 from platewatch.staging.meat_sheets import published_totals, species_by_year
 from platewatch.staging.outbreaks import stage_outbreaks
-from platewatch.staging.recalls import FEED_ORDER, stage_recalls
-from platewatch.staging.us import fda_food_recalls
+from platewatch.staging.recalls import FEED_ORDER, stage_recalls, with_countries
+from platewatch.staging.us import stage_fda
 from platewatch.storage import files
 from platewatch.storage.scratch import pin
 from platewatch.storage.tables import empty_table, read_table
@@ -30,13 +31,6 @@ from platewatch.warehouse.schemas import DIMENSION_BY_KEY, GOLD_SCHEMAS, GOLD_TA
 
 log = logging.getLogger(__name__)
 
-# Picks recalls by RecallKey, RecallID, EventID, RecallDate or Source, before anything is joined to them.
-Choice = Callable[[DataFrame], DataFrame]
-
-
-def _every(recalls: DataFrame) -> DataFrame:
-    return recalls
-
 
 class Warehouse(ABC):
     """What reports and checks read."""
@@ -58,9 +52,13 @@ class Warehouse(ABC):
         counts = self.table("fact_recalls", *grain).groupBy(*grain).agg(*named(Recalls="count(*)"))
         return views.with_attributes(counts, self.table, attributes, grain).select(*attributes, "Recalls")
 
-    def recalls_view(self, choose: Choice = _every) -> DataFrame:
-        """The denormalised view of all recalls, or of the chosen ones."""
-        return views.recalls_view(choose(self.table("fact_recalls")), self.table)
+    def recalls_view(self) -> DataFrame:
+        """The denormalised view of the recalls."""
+        return views.recalls_view(self.table("fact_recalls"), self.table)
+
+    def newest_recalls(self, limit: int) -> DataFrame:
+        """The view's rows with the latest dates. Only these few are joined to the dimensions."""
+        return views.recalls_view(pin(_newest(self.table("fact_recalls"), limit)), self.table)
 
     def health_view(self) -> DataFrame:
         """The denormalised view of the outbreaks."""
@@ -111,10 +109,19 @@ class DerivedWarehouse(Warehouse):
     def recall_counts(self, *attributes: str) -> DataFrame:
         if self.strict or not COUNTABLE.issuperset(attributes):
             return super().recall_counts(*attributes)
-        return count_directly(self.feeds, attributes)
+        return count_directly(self._recalls(), self.feeds, attributes)
+
+    def recalls_view(self) -> DataFrame:
+        return views.recalls_view(pin(self.table("fact_recalls")), self.table)
 
-    def recalls_view(self, choose: Choice = _every) -> DataFrame:
-        return views.recalls_view(pin(self._recall_facts(list(GOLD_SCHEMAS["fact_recalls"]), choose)), self.table)
+    def newest_recalls(self, limit: int) -> DataFrame:
+        def numbered() -> DataFrame:
+            dates = number_by_position(self._recalls().select("RecallDate", *FEED_ORDER), "RecallKey", FEED_ORDER)
+            chosen = pin(_newest(dates, limit).drop("RecallDate"))
+            positions = [row.RowId for row in chosen.collect()]
+            return pin(self._recalls().where(F.col("RowId").isin(positions)).join(chosen, list(FEED_ORDER)))
+
+        return views.recalls_view(pin(self._recall_facts(list(GOLD_SCHEMAS["fact_recalls"]), numbered)), self.table)
 
     @cached_property
     def _outbreaks(self) -> DataFrame:
@@ -150,22 +157,29 @@ class DerivedWarehouse(Warehouse):
                 return dimensions.build_classification(self._recalls())
             case "dim_product":
                 return dimensions.build_product(self._recalls(), self.feeds.keyword_rules, self.feeds.code_maps)
-        firms = dimensions.company_members(fda_food_recalls(self.feeds.read("fda_enforcement")))
+        firms = dimensions.company_members(stage_fda(self.feeds.read("fda_enforcement")))
         return dimensions.build_company(firms)
 
-    def _recall_facts(self, columns: Sequence[str], choose: Choice = _every) -> DataFrame:
+    def _numbered_recalls(self) -> DataFrame:
+        return number_by_position(self._recalls(), "RecallKey", FEED_ORDER)
+
+    def _recall_facts(self, columns: Sequence[str], recalls: Callable[[], DataFrame] | None = None) -> DataFrame:
+        """Build just the dimensions behind ``columns``, side by side with the numbering of the ``recalls``."""
         keys = [key for key in facts.MEMBER_BY_KEY if key in columns]
         steps = {DIMENSION_BY_KEY[key]: self._tables[DIMENSION_BY_KEY[key]] for key in keys}
-        if "RecallKey" in columns:
-            steps["numbered"] = lambda: number_by_position(self._recalls(), "RecallKey", FEED_ORDER)
+        steps["recalls"] = recalls or (self._numbered_recalls if "RecallKey" in columns else self._recalls)
         ready = run_together(self.spark, steps)
-        rows = choose(ready["numbered"] if "numbered" in ready else self._recalls())
+        rows = with_countries(ready["recalls"], self.feeds.code_maps) if "dim_geography" in ready else ready["recalls"]
         rows = facts.with_dimension_keys(rows, ready, keys, dimensions.UNKNOWN_KEY if self.strict else 1)
         if not set(LEVELS).isdisjoint(columns):
             rows = classify_reasons(rows, self.feeds.keyword_rules)
         return conform(extend(rows, DateKey=date_key("RecallDate")), "fact_recalls").select(*columns)
 
 
+def _newest(recalls: DataFrame, limit: int) -> DataFrame:
+    return recalls.orderBy(F.desc_nulls_last("RecallDate"), "RecallKey").limit(limit)
+
+
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse in a folder: its gold tables if it holds any, otherwise what follows from its feeds."""
     if set(files.entries(spark, folder)).isdisjoint(GOLD_TABLES):
