@@ -28,7 +28,7 @@ from platewatch.registry import all_queries
 from platewatch.session import start_session
 from platewatch.storage.tables import write_table
 from platewatch.streaming import jobs
-from platewatch.warehouse.catalog import register_tables, register_views
+from platewatch.warehouse.catalog import register_in_database, register_with_views
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -38,8 +38,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 def run_sql(spark: SparkSession, gold_dir: str, statement: str) -> DataFrame:
     """Run a SQL statement on the gold tables and views."""
-    register_tables(spark, gold_dir)
-    register_views(spark, gold_dir)
+    register_with_views(spark, gold_dir)
     return spark.sql(statement)
 
 
@@ -51,6 +50,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "build-yearly-summary": builds.write_yearly_summary,
     "publish": gold.publish,
     "refresh-catalog": gold.refresh_catalog,
+    "register-database": register_in_database,
     "update-schemas": schema_update.update_schemas,
     "validate": validation.validate_star,
     "quality-script": sql_script.run_quality_script,

@@ -46,10 +46,12 @@ def stripped(text: str) -> str:
 
 
 def title_case(text: str) -> str:
-    """Capitalise every run of letters: "Cote D'Ivoire", where ``initcap`` gives "Cote D'ivoire"."""
-    runs = rf"regexp_extract_all({text}, r'\p{{L}}+|\P{{L}}+', 0)"
-    cased = r"if(run RLIKE r'^\p{L}', upper(left(run, 1)) || lower(substring(run, 2)), lower(run))"
-    return f"array_join(transform({runs}, run -> {cased}), '')"
+    """Capitalise every run of letters, as in "Cote D'Ivoire".
+
+    ``initcap`` starts words only after spaces, so one is put behind every non-letter for the time being.
+    """
+    spaced = rf"regexp_replace({text}, r'\P{{L}}', '$0 ')"
+    return rf"regexp_replace(initcap({spaced}), r'(\P{{L}}) ', '$1')"
 
 
 def without_controls(text: str) -> str:

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import computed_once, constant, extend, named, project
 from platewatch.functions.numbers import total
 from platewatch.functions.text import stripped, words
 from platewatch.insights.us_states import STATE_CODES
-from platewatch.operators.concurrency import run_together
 from platewatch.operators.keywords import KeywordRules
 from platewatch.operators.lookup import Lookup, look_up
 from platewatch.operators.numbering import number_by_position
@@ -77,7 +77,7 @@ def _offers(recalls: DataFrame, searches: DataFrame, rules: KeywordRules) -> Dat
     attributed = computed_once(with_pathogen(recalls, rules, "ReasonForRecall", "Agent"), "Agent")
     product = f"concat(' ', {_plain('coalesce(Description, ProductText)')}, ' ')"
     per_food = project(
-        KeywordRules(foods).with_hits(attributed.where("Agent IS NOT NULL"), product, ["food"], "Foods"),
+        KeywordRules(foods).with_hits(attributed.where("Agent IS NOT NULL"), product, "Foods"),
         *("RecallKey", "RecallID", "Source", "RecallDate", "Agent", "DistributionScope"),
         MonthNumber="year(RecallDate) * 12 + month(RecallDate)",
         Food="explode(Foods.label)",

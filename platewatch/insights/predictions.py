@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.columns import computed_once, extend, named, one_of, project
 from platewatch.functions.text import words
+from platewatch.operators.picking import first_rows
 from platewatch.operators.text_model import TextClassifier
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
@@ -19,20 +20,23 @@ def recall_class_predict(spark: SparkSession, data_dir: str, learn_before: int =
     """The likely class of every US food recall outside the training years, to rank new ones for early alerts.
 
     The model sees only the words of reason and product, of classified recalls dated before ``learn_before``.
+    A reason counts once per class, so that an event with a thousand products does not outweigh the rest.
     """
     feeds = Feeds(spark, data_dir)
     is_labelled = one_of("Classification", US_CLASS_SCORES)
-    text = "concat_ws(' ', ReasonForRecall, ProductText)"
+    reason_words, product_words = (words(f"coalesce({text}, '')") for text in ("ReasonForRecall", "ProductText"))
     recalls = pin(
         project(
             stage_fda(feeds.spread(feeds.read("fda_enforcement"), "row_id")),
             "RowId",
             Label=f"CASE WHEN {is_labelled} THEN Classification END",
             IsExample=f"({is_labelled} AND year(RecallDate) < {learn_before}) <=> true",
-            Terms=f"array_distinct({words(text)})",
+            Terms=f"array_union({reason_words}, transform({product_words}, word -> 'product ' || word))",
+            Reason="xxhash64(ReasonForRecall)",
         )
     )
-    model = TextClassifier(recalls.where("IsExample"), smoothing=1.0, least_examples=2)
+    examples = pin(first_rows(recalls.where("IsExample"), ["Reason", "Label"], ["RowId"]))
+    model = TextClassifier(examples, smoothing=1.0, least_examples=2)
     return project(
         model.predict(recalls.where("NOT IsExample")),
         "RowId",

@@ -89,7 +89,7 @@ def _assign(feeds: Feeds) -> DataFrame:
     is_unclassified = f"RecallCategory = '{UNCLASSIFIED}'"
     reasons = pin(project(classified, *texts.columns, IsUnclassified=is_unclassified, Tokens=_TOKENS))
 
-    candidates = pin(_with_themes(pin(_candidates(reasons)), feeds.keyword_rules.of(HAZARD_SETS)))
+    candidates = pin(_with_themes(pin(_candidates(reasons)), feeds.keyword_rules.of(*HAZARD_SETS).table))
     unclassified = reasons.where("IsUnclassified").select("ReasonForRecall", "Recalls", "Tokens")
     offers = look_up(_mentions(unclassified), Lookup(candidates, ["Phrase"]), spread_by=["ReasonForRecall"])
     preference = "struct(Meant IS NULL, -Agencies, -Strength, length(Phrase), Phrase)"

@@ -8,7 +8,7 @@ reads each distinct text of an Arrow batch once and needs no shuffle. A larger t
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import ahocorasick
 import pyarrow as pa
@@ -33,19 +33,21 @@ class KeywordRules:
         self.table = table.select("rule_id", "rule_set", "label", "keyword")
         self._most_compiled = most_compiled
 
-    def of(self, rule_sets: Sequence[str]) -> DataFrame:
-        """The rules of the given sets."""
-        return self.table.where(one_of("rule_set", rule_sets))
+    def of(self, *rule_sets: str) -> KeywordRules:
+        """Only the rules of the given sets."""
+        return KeywordRules(self.table.where(one_of("rule_set", rule_sets)), self._most_compiled)
 
-    def with_hits(
-        self, rows: DataFrame, text: str, rule_sets: Sequence[str], into: str, *, whole_words: bool = False
-    ) -> DataFrame:
+    def without(self, *rule_sets: str) -> KeywordRules:
+        """The rules of all other sets."""
+        return KeywordRules(self.table.where(f"NOT {one_of('rule_set', rule_sets)}"), self._most_compiled)
+
+    def with_hits(self, rows: DataFrame, text: str, into: str, *, whole_words: bool = False) -> DataFrame:
         """Add the column ``into``: ``(rule_id, rule_set, label)`` of every rule that hits, by rising id.
 
         A rule hits if the lower-cased ``text`` contains its keyword literally, even inside a word. With
         ``whole_words`` no letter or digit may touch the keyword. Without hits the list is null or empty.
         """
-        rules, searched = self.of(rule_sets), f"lower({text})"
+        rules, searched = self.table, f"lower({text})"
         if whole_words:
             rules, searched = extend(rules, keyword=_with_word_edges("keyword")), _with_word_edges(searched)
         listed = rules.limit(self._most_compiled + 1).collect()

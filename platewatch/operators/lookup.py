@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.functions.columns import constant, project, union_all
+from platewatch.functions.columns import constant, extend
+from platewatch.functions.numbers import total
 
 # So many of the most frequent keys are considered for splitting; any other holds under 0.1% of the rows.
 HOT_KEYS = 1000
@@ -19,30 +19,29 @@ SLICES_PER_PARTITION = 4
 _BYTES_PER_FIELD = 16
 
 
-class Lookup(NamedTuple):
-    """A table with at most one row per value of ``on``. It is read twice, so it should be stored or pinned."""
+class Lookup:
+    """A table with at most one row per value of ``on``. It is measured here, so it should be stored or pinned."""
 
-    table: DataFrame
-    on: Sequence[str]
+    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
+        self.table = table
+        self.on = list(on)
+        limit = broadcast_limit(table.sparkSession)
+        self.is_small = limit >= 0 and _uncompressed_bytes(table) <= limit
 
 
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
     """Add the columns of each lookup table to ``rows``; they are null where nothing matches.
 
-    Each table is measured first and broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``. A
-    larger one is joined by shuffle, with the rows of every hot key (null included) spread over slices
-    by the ``spread_by`` columns, which should differ among the rows of one key.
+    A table is broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined by
+    shuffle, with the rows of every hot key (null included) spread over slices by the ``spread_by``
+    columns, which should differ among the rows of one key.
     """
-    if not lookups:
-        return rows
-    limit = broadcast_limit(rows.sparkSession)
-    sizes = _measure([lookup.table for lookup in lookups])
-    large = [lookup for lookup, size in zip(lookups, sizes) if size > limit]
-    small = [lookup for lookup, size in zip(lookups, sizes) if size <= limit]
+    large = [lookup for lookup in lookups if not lookup.is_small]
     for lookup, slices in zip(large, _slices_of_hot_keys(rows, large)):
         rows = _salted_join(rows, lookup, slices, spread_by)
-    for lookup in small:
-        rows = rows.join(F.broadcast(lookup.table), list(lookup.on), "left")
+    for lookup in lookups:
+        if lookup.is_small:
+            rows = rows.join(F.broadcast(lookup.table), lookup.on, "left")
     return rows
 
 
@@ -53,40 +52,36 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def _measure(tables: Sequence[DataFrame]) -> list[int]:
-    """The uncompressed bytes of each table, found in one job."""
-
-    def row_bytes(table: DataFrame) -> str:
-        texts = [f"`{name}`" for name, data_type in table.dtypes if data_type == "string"]
-        nested = [f"to_json(`{name}`)" for name, data_type in table.dtypes if "<" in data_type]
-        lengths = [f"coalesce(octet_length({value}), 0)" for value in texts + nested]
-        return " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *lengths])
+def _uncompressed_bytes(table: DataFrame) -> int:
+    texts = [f"`{name}`" for name, data_type in table.dtypes if data_type == "string"]
+    nested = [f"to_json(`{name}`)" for name, data_type in table.dtypes if "<" in data_type]
+    lengths = [f"coalesce(octet_length({value}), 0)" for value in texts + nested]
+    return table.selectExpr(total(" + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *lengths]))).first()[0]
 
-    sizes = union_all(
-        project(table, place=str(place), size=row_bytes(table)) for place, table in enumerate(tables)
-    )
-    found = dict(sizes.groupBy("place").sum("size").collect())
-    return [found.get(place, 0) for place in range(len(tables))]
 
+def _key_hash(lookup: Lookup) -> str:
+    return f"xxhash64({', '.join(lookup.on)})"
 
-def _key_hash(on: Sequence[str]) -> str:
-    return f"CAST(xxhash64({', '.join(on)}) AS STRING)"
 
-
-def _slices_of_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[str, int]]:
+def _slices_of_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
     """For each lookup, the number of slices by hash of hot key, from one sketching pass over the keys."""
     if not lookups:
         return []
-    sketches = [f"approx_top_k({_key_hash(lookup.on)}, {HOT_KEYS}, {4 * HOT_KEYS})" for lookup in lookups]
+    sketches = [f"approx_top_k({_key_hash(lookup)}, {HOT_KEYS}, {4 * HOT_KEYS})" for lookup in lookups]
     row_count, *frequent = rows.selectExpr("count(*)", *sketches).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = max(row_count // (partitions * SLICES_PER_PARTITION), 1)
     return [{key: count // slice_rows for key, count in keys if count >= 2 * slice_rows} for keys in frequent]
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[str, int], spread_by: Sequence[str]) -> DataFrame:
-    hot = F.try_element_at(constant(slices, "map<string,bigint>"), F.expr(_key_hash(lookup.on)))
-    count = F.coalesce(hot, F.lit(1))
-    salted = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), count))
-    copies = lookup.table.withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
-    return salted.join(copies.hint("merge"), [*lookup.on, "_slice"], "left").drop("_slice")
+def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], spread_by: Sequence[str]) -> DataFrame:
+    if rows.select(lookup.on).dtypes != lookup.table.select(lookup.on).dtypes:
+        raise TypeError(f"the keys {lookup.on} must have the same types on both sides to hash alike")
+    hot = F.map_from_arrays(constant(list(slices), "array<bigint>"), constant(list(slices.values()), "array<bigint>"))
+    count = F.coalesce(F.try_element_at(hot, "_hash"), F.lit(1))
+    salted = extend(rows, _hash=_key_hash(lookup)).withColumn("_slice", F.pmod(F.xxhash64(*spread_by), count))
+    copies = extend(lookup.table, _hash=_key_hash(lookup)).withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), count - 1))
+    )
+    # With the hash as the first key, the join's sort seldom has to compare long texts.
+    return salted.join(copies.hint("merge"), ["_hash", "_slice", *lookup.on], "left").drop("_hash", "_slice")

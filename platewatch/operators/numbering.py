@@ -41,18 +41,39 @@ def preceding_total(rows: DataFrame, name: str, weight: str, order: Sequence[str
     return pinned.withColumn(name, earlier).drop("_part")
 
 
-def number_by_position(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Number a large table from 1 in ``order``, which is unique per row and ends in an integer.
+class PositionIndex:
+    """Running numbers for a large table whose ``order`` is unique per row and ends in an integer position.
 
     Only the row counts of blocks of neighbouring positions are sorted and checkpointed. The table is
     shuffled once, into blocks that are small however unevenly the positions are spread.
     """
-    *sections, position = order
-    block = [*sections, "_block"]
-    blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
-    offsets = preceding_total(blocked.groupBy(*block).count(), "_earlier", "count", block).drop("count")
-    within = F.row_number().over(Window.partitionBy(*block).orderBy(position))
-    return blocked.join(offsets, block).withColumn(name, F.col("_earlier") + within).drop("_block", "_earlier")
+
+    def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
+        *self._sections, self._position = order
+        block = [*self._sections, "_block"]
+        sizes = self._with_block(rows).groupBy(*block).count()
+        self._offsets = preceding_total(sizes, "_earlier", "count", block).drop("count")
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the indexed rows from 1. They may have gained columns since, and whole blocks may be left out."""
+        block = ["_block", *self._sections]
+        within = F.row_number().over(Window.partitionBy(*block).orderBy(self._position))
+        placed = self._with_block(rows).join(self._offsets, block)
+        return placed.withColumn(name, F.col("_earlier") + within).drop("_block", "_earlier")
+
+    def blocks_around(self, rows: DataFrame, positions: Sequence[int]) -> DataFrame:
+        """Just the rows that ``number`` needs in order to number the given few positions."""
+        starts = {position >> BLOCK_BITS << BLOCK_BITS for position in positions}
+        ranges = [f"{self._position} BETWEEN {start} AND {start + (1 << BLOCK_BITS) - 1}" for start in starts]
+        return rows.where(" OR ".join(ranges) or "false")
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_block", F.shiftright(self._position, BLOCK_BITS))
+
+
+def number_by_position(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number a large table from 1 by a ``PositionIndex``."""
+    return PositionIndex(rows, order).number(rows, name)
 
 
 def _per_partition(values: Mapping[int, int]) -> Column:

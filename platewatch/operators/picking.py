@@ -31,7 +31,8 @@ def _pick(
     carried = [name for name in rows.columns if name not in (*keys, *summed)]
     chosen = choose(F.struct(*carried), F.struct(*order)).alias("_chosen")
     sums = [F.sum(name).alias(name) for name in summed]
-    return rows.groupBy(*keys).agg(chosen, *sums).select(*keys, "_chosen.*", *summed)
+    # Spark sorts for this kind of aggregate. With a hash as the first key it seldom has to compare long texts.
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(chosen, *sums).select(*keys, "_chosen.*", *summed)
 
 
 def leading(rows: DataFrame, limit: int, *, by: str, ties: str) -> DataFrame:

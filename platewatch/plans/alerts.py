@@ -51,10 +51,12 @@ class NotifiedSet:
     def add(self, alerts: DataFrame) -> None:
         """Save the set with the alerts' numbers in it. After the first save only new numbers are written."""
         numbers = alerts.select("RecallNumber")
-        if self._saved.parts():
-            self._saved.append(numbers.distinct().join(self.read(), "RecallNumber", "left_anti"))
-        else:
+        if not self._saved.parts():
             self._saved.replace(self._initial.union(numbers).distinct())
+            return
+        new = pin(numbers.distinct().join(self.read(), "RecallNumber", "left_anti"))
+        if not new.isEmpty():
+            self._saved.append(new)
 
 
 class AlertTable:

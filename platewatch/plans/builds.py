@@ -8,9 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import extend, named
 from platewatch.functions.text import without_placeholder
-from platewatch.operators.concurrency import run_together
 from platewatch.quality.validation import table_sizes
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.adverse import HAS_PRODUCT, IS_NOT_COSMETIC

@@ -7,15 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import extend, parameter_table
-from platewatch.operators.concurrency import run_together
 from platewatch.plans.builds import scratch_star, write_adverse_events, write_species, write_star, write_yearly_summary
 from platewatch.quality.sql_script import run_quality_script
 from platewatch.quality.validation import table_sizes, validate_star
 from platewatch.storage import files
 from platewatch.storage.scratch import scratch_folder
 from platewatch.storage.tables import is_complete, swap_in
-from platewatch.warehouse.catalog import VIEW_INPUTS, register_tables, register_views
+from platewatch.warehouse.catalog import VIEW_INPUTS, register_with_views
 from platewatch.warehouse.model import StoredWarehouse
 from platewatch.warehouse.schemas import GOLD_TABLES
 
@@ -44,8 +44,7 @@ def publish(spark: SparkSession, staging_dir: str, gold_dir: str) -> DataFrame:
 
 def refresh_catalog(spark: SparkSession, gold_dir: str) -> DataFrame:
     """Register the ten tables and two views anew; return the rows that SQL sees under each name."""
-    register_tables(spark, gold_dir)
-    register_views(spark, gold_dir)
+    register_with_views(spark, gold_dir)
     kinds = {**dict.fromkeys(GOLD_TABLES, "table"), **dict.fromkeys(VIEW_INPUTS, "view")}
     counts = (
         f"SELECT '{name}' AS ObjectName, '{kind}' AS ObjectKind, count(*) AS RowCount FROM {name}"

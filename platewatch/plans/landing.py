@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import named, union_all
 from platewatch.functions.numbers import total
-from platewatch.operators.concurrency import run_together
 from platewatch.sources.feeds import Feeds
 from platewatch.sources.formats import SOURCE_FORMATS
 from platewatch.storage import files

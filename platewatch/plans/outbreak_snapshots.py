@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import extend, named, project
 from platewatch.functions.numbers import is_plain_decimal, total
 from platewatch.functions.text import is_present
 from platewatch.operators.changes import compare
-from platewatch.operators.concurrency import run_together
 from platewatch.operators.picking import first_rows
 from platewatch.operators.totals import with_total_group
 from platewatch.sources.feeds import Feeds

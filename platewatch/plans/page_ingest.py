@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import extend, named, project
 from platewatch.functions.dates import mixed_form_day
-from platewatch.operators.concurrency import run_together
 from platewatch.operators.picking import first_rows
 from platewatch.sources.feeds import Feeds
 from platewatch.sources.formats import Csv

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.operators.concurrency import run_together
+from platewatch.concurrency import run_together
 from platewatch.plans.builds import write_adverse_events, write_species, write_star, write_yearly_summary
 from platewatch.plans.gold import publish
 from platewatch.quality.validation import table_sizes, validate_star

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import extend
 from platewatch.functions.text import without_controls
-from platewatch.operators.concurrency import run_together
 from platewatch.plans.builds import scratch_recall_facts, written_recall_facts
 from platewatch.reports.distributions import source_sheet, summary_sheet
 from platewatch.sources.formats import Csv

@@ -7,13 +7,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import extend, literal, named, union_all
 from platewatch.functions.text import present
-from platewatch.operators.concurrency import run_together
 from platewatch.sources.schemas import texts
 from platewatch.storage import files
 from platewatch.storage.tables import empty_table, swap_in
-from platewatch.warehouse.catalog import register_tables, register_views
+from platewatch.warehouse.catalog import register_with_views
 from platewatch.warehouse.schemas import GOLD_SCHEMAS, GOLD_TABLES, conform
 
 _REPORT = {
@@ -72,6 +72,5 @@ def update_schemas(spark: SparkSession, gold_dir: str) -> DataFrame:
     stored = run_together(spark, {name: partial(spark.read.parquet, files.child(gold_dir, name)) for name in names})
     drifted = {name: drifts for name in names if (drifts := find_drift(stored[name], name))}
     repaired = swap_in(spark, {name: _repaired(stored[name], name) for name in drifted}, gold_dir)
-    register_tables(spark, gold_dir, drifted)
-    register_views(spark, gold_dir, drifted)
+    register_with_views(spark, gold_dir, drifted)
     return union_all([empty_table(spark, _REPORT), *(_report(repaired[name], name, drifted[name]) for name in drifted)])

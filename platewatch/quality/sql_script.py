@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.numbers import percentage
-from platewatch.operators.concurrency import run_together
 from platewatch.storage import files
 from platewatch.storage.tables import write_table
 from platewatch.warehouse.catalog import register_tables

@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import extend, named, parameter_table, project, union_all
 from platewatch.functions.numbers import ratio, total
-from platewatch.operators.concurrency import run_together
 from platewatch.warehouse.calendar import in_calendar
 from platewatch.warehouse.model import Warehouse, open_warehouse
 from platewatch.warehouse.schemas import GOLD_SCHEMAS, RELATIONSHIPS, Relationship, key_of

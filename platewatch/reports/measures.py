@@ -9,9 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import named, parameter_table, project, union_all
 from platewatch.functions.numbers import ratio, total
-from platewatch.operators.concurrency import run_together
 from platewatch.operators.picking import commonest
 from platewatch.operators.totals import with_total_group
 from platewatch.staging.recalls import IS_US_SOURCE

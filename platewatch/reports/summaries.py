@@ -18,6 +18,12 @@ def yearly_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.groupBy("Year").agg(*named(**sources, SummaryRows="count(*)", Categories=categories))
 
 
+def yearly_summary_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the yearly summary's rows and recalls spread over its categories, the published totals among them."""
+    summary = open_warehouse(spark, data_dir).table("fact_yearly_summary")
+    return summary.groupBy("RecallCategory").agg(*named(SummaryRows="count(*)", RecallCount=total("RecallCount")))
+
+
 def species_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published meat recalls and recalled pounds by species and by year."""
     species = open_warehouse(spark, data_dir).table("fact_fsis_species")

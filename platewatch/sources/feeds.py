@@ -21,8 +21,8 @@ OPTIONAL_FEEDS = frozenset(
     {"rasff_hist", "rasff_current", "uk_alerts", "cdc_outbreaks", "fsis_sheets", "notified_recalls"}
 )
 
-_TINY_BYTES = 2 << 20
-_ROW_GROUP_BYTES = 128 << 20
+_TINY_BYTES = 8 << 20
+_BYTES_TO_FILL_A_CORE = 32 << 20
 
 
 class Feeds:
@@ -62,7 +62,7 @@ class Feeds:
         """
         cores = self.spark.sparkContext.defaultParallelism
         size = sum(files.size(self.spark, path) for path in tuple(self._paths_read))
-        return rows.repartition(cores, key) if _TINY_BYTES < size < cores * _ROW_GROUP_BYTES / 4 else rows
+        return rows.repartition(cores, key) if _TINY_BYTES < size < cores * _BYTES_TO_FILL_A_CORE else rows
 
     @cached_property
     def code_maps(self) -> CodeMaps:

@@ -15,6 +15,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute address with its scheme, which means the same to every session."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)

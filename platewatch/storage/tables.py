@@ -9,8 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import project
-from platewatch.operators.concurrency import run_together
 from platewatch.storage import files
 
 # Column names and their SQL types, in column order.

@@ -20,6 +20,8 @@ class VersionedTable:
     on object stores. Folders older than the newest whole one may be expired. One job writes at a time.
     """
 
+    most_parts = 200
+
     def __init__(self, spark: SparkSession, folder: str, schema: Schema) -> None:
         self.spark = spark
         self.folder = folder
@@ -45,8 +47,11 @@ class VersionedTable:
         self._commit(rows, "whole", label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Commit ``rows`` in addition to the present ones."""
-        self._commit(rows, "added", label)
+        """Commit ``rows`` in addition to the present ones. A table of too many parts is rewritten as one."""
+        if len(self.parts()) < self.most_parts:
+            self._commit(rows, "added", label)
+        else:
+            self.replace(self.read().union(rows.select(*self.schema)), label)
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         number = 1 + max((int(version["number"]) for version in self._versions()), default=0)

@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import extend
-from platewatch.operators.concurrency import run_together
 from platewatch.operators.picking import first_rows
 from platewatch.plans.page_ingest import DATE_FIELDS, numbered_records, set_aside, with_dates
 from platewatch.sources.feeds import Feeds

@@ -29,7 +29,7 @@ class MergedTable:
     """A keyed table into which batches are merged by ``combine``, an aggregation that can be done in any order.
 
     A table below ``small_bytes`` is rewritten with every batch. To a larger one the combined batch is
-    appended, and the rewrite waits until the additions reach ``added_share`` of its size or ``most_parts``
+    appended, and the rewrite waits until the additions reach ``added_share`` of its size or make too many
     folders. A batch then costs in proportion to itself rather than to the table.
     """
 
@@ -37,7 +37,6 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     small_bytes: int = 1 << 30
     added_share: float = 0.25
-    most_parts: int = 500
 
     def merge(self, output_dir: str, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch's rows, unless the table already holds that batch."""
@@ -60,7 +59,7 @@ class MergedTable:
     def _is_due_for_rewrite(self, sizes: Sequence[int]) -> bool:
         if not sizes or sum(sizes) < self.small_bytes:
             return True
-        return sum(sizes[1:]) >= self.added_share * sizes[0] or len(sizes) >= self.most_parts
+        return sum(sizes[1:]) >= self.added_share * sizes[0] or len(sizes) >= VersionedTable.most_parts
 
 
 def count_table(keys: Schema, counts: Sequence[str]) -> MergedTable:

@@ -8,20 +8,21 @@ from platewatch.functions.columns import computed_once, named, project
 from platewatch.functions.numbers import total
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
-from platewatch.taxonomy.reasons import HAZARD_SETS, REASON_SETS, with_decision
+from platewatch.taxonomy.products import CATEGORY_RULES, TYPE_RULES
+from platewatch.taxonomy.reasons import HAZARD_SETS, with_decision
 
 
 def rule_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each reason keyword hits and how often it wins its set, to find dead and shadowed rules."""
     feeds = Feeds(spark, data_dir)
-    rules = feeds.keyword_rules
+    rules = feeds.keyword_rules.without(CATEGORY_RULES, TYPE_RULES)
     reasons = stage_recalls(feeds).groupBy("ReasonForRecall").agg(*named(Recalls="count(*)"))
-    searched = rules.with_hits(reasons, "ReasonForRecall", REASON_SETS, "hits")
+    searched = rules.with_hits(reasons, "ReasonForRecall", "hits")
     hits = searched.selectExpr("Recalls", "hits.rule_set AS sets_hit", "posexplode_outer(hits) AS (place, hit)")
     is_first_of_set = "array_position(sets_hit, hit.rule_set) = place + 1"
     counts = hits.groupBy("hit.rule_id").agg(*named(Hits=total("Recalls"), Wins=total("Recalls", is_first_of_set)))
     return project(
-        rules.of(REASON_SETS).join(counts, "rule_id", "left").fillna(0, ["Hits", "Wins"]),
+        rules.table.join(counts, "rule_id", "left").fillna(0, ["Hits", "Wins"]),
         RuleId="rule_id",
         RuleSet="rule_set",
         Keyword="keyword",
@@ -34,10 +35,10 @@ def rule_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reason_whole_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recalls whose class would change if hazard keywords had to be whole words ('lead' in 'misleading')."""
     feeds = Feeds(spark, data_dir)
-    rules = feeds.keyword_rules
+    rules = feeds.keyword_rules.without(CATEGORY_RULES, TYPE_RULES)
     rows = feeds.spread(stage_recalls(feeds).select("Feed", "RowId", "ReasonForRecall"), "RowId")
-    rows = rules.with_hits(rows, "ReasonForRecall", REASON_SETS, "anywhere")
-    rows = rules.with_hits(rows, "ReasonForRecall", HAZARD_SETS, "as_words", whole_words=True)
+    rows = rules.with_hits(rows, "ReasonForRecall", "anywhere")
+    rows = rules.of(*HAZARD_SETS).with_hits(rows, "ReasonForRecall", "as_words", whole_words=True)
     rows = computed_once(with_decision(rows, "loose", hazard_hits="anywhere", cue_hits="anywhere"), "loose")
     rows = computed_once(with_decision(rows, "strict", hazard_hits="as_words", cue_hits="anywhere"), "strict")
     return project(

@@ -11,6 +11,9 @@ from platewatch.operators.keywords import KeywordRules, winner
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
 
+CATEGORY_RULES = "product_category"
+TYPE_RULES = "product_type"
+
 
 def with_product_category(recalls: DataFrame, rules: KeywordRules) -> DataFrame:
     """Add ``ProductCategory`` to staged recalls: the source's own if it has one, else by keyword."""
@@ -18,8 +21,8 @@ def with_product_category(recalls: DataFrame, rules: KeywordRules) -> DataFrame:
     category = f"""CASE Source
         WHEN 'FSIS' THEN coalesce(Species, 'Meat/Poultry')
         WHEN 'RASFF' THEN Category
-        ELSE coalesce({winner("_hits", "product_category")}, 'Other') END"""
-    searched = rules.with_hits(recalls, described, ["product_category"], "_hits")
+        ELSE coalesce({winner("_hits", CATEGORY_RULES)}, 'Other') END"""
+    searched = rules.of(CATEGORY_RULES).with_hits(recalls, described, "_hits")
     return extend(searched, ProductCategory=category).drop("_hits")
 
 
@@ -27,14 +30,14 @@ def with_product_type(rows: DataFrame, rules: KeywordRules, maps: CodeMaps) -> D
     """Add the ``ProductType`` of each row's ``ProductCategory``: by the type map, else by keyword."""
     trimmed = extend(rows, _category=stripped("ProductCategory"))
     mapped = maps.translate(trimmed, "product_type", "_category", "_mapped", any_case=True)
-    searched = rules.with_hits(mapped, "_category", ["product_type"], "_hits")
-    product_type = f"nvl2(_category, coalesce(_mapped, {winner('_hits', 'product_type')}, 'Other'), 'Unknown')"
+    searched = rules.of(TYPE_RULES).with_hits(mapped, "_category", "_hits")
+    product_type = f"nvl2(_category, coalesce(_mapped, {winner('_hits', TYPE_RULES)}, 'Other'), 'Unknown')"
     return extend(searched, ProductType=product_type).drop("_category", "_mapped", "_hits")
 
 
 def products_categorized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category and broad type of every recall that names a product."""
     feeds = Feeds(spark, data_dir)
-    categorized = with_product_category(stage_recalls(feeds).where("ProductText IS NOT NULL"), feeds.keyword_rules)
-    narrow = categorized.select("Feed", "RowId", "ProductCategory")
+    recalls = feeds.spread(stage_recalls(feeds).where("ProductText IS NOT NULL"), "RowId")
+    narrow = with_product_category(recalls, feeds.keyword_rules).select("Feed", "RowId", "ProductCategory")
     return with_product_type(narrow, feeds.keyword_rules, feeds.code_maps)

@@ -19,7 +19,6 @@ UNCLASSIFIED = "Other"
 # Rules of the first kind name a hazard by their label; of the second kind it only matters that one hits.
 HAZARD_SETS = ("pathogen", "allergen", "chemical", "foreign_object", "process")
 CUE_SETS = ("undeclared", "labeling", "microbial")
-REASON_SETS = HAZARD_SETS + CUE_SETS
 
 
 class Stage(NamedTuple):
@@ -79,19 +78,19 @@ def with_decision(rows: DataFrame, into: str, *, hazard_hits: str, cue_hits: str
 
 def classify_reasons(rows: DataFrame, rules: KeywordRules) -> DataFrame:
     """Add ``RecallCategory``, ``RecallGroup`` and ``RecallSubgroup`` to rows with a ``ReasonForRecall``."""
-    searched = rules.with_hits(rows, "ReasonForRecall", REASON_SETS, "_hits")
+    searched = rules.of(*HAZARD_SETS, *CUE_SETS).with_hits(rows, "ReasonForRecall", "_hits")
     decided = with_decision(searched, "_levels", hazard_hits="_hits", cue_hits="_hits")
     return decided.select("*", "_levels.*").drop("_hits", "_levels")
 
 
 def with_pathogen(rows: DataFrame, rules: KeywordRules, text: str, into: str) -> DataFrame:
     """Add the pathogen that a text names, spelt as in the taxonomy; null if it names none."""
-    searched = rules.with_hits(rows, text, ["pathogen"], "_hits")
+    searched = rules.of("pathogen").with_hits(rows, text, "_hits")
     return extend(searched, **{into: winner("_hits", "pathogen")}).drop("_hits")
 
 
 def recall_reasons_classified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recall's place in the three-level reason taxonomy."""
     feeds = Feeds(spark, data_dir)
-    reasons = stage_recalls(feeds).select("Feed", "RowId", "ReasonForRecall")
+    reasons = feeds.spread(stage_recalls(feeds).select("Feed", "RowId", "ReasonForRecall"), "RowId")
     return classify_reasons(reasons, feeds.keyword_rules).drop("ReasonForRecall")

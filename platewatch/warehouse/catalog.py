@@ -1,7 +1,4 @@
-"""Making a gold folder readable by SQL.
-
-Tables are registered as session views over the files, so replacing a definition never touches data.
-"""
+"""Making a gold folder readable by SQL, for one session or lastingly. No definition ever owns the files."""
 
 from __future__ import annotations
 
@@ -9,24 +6,44 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
+from platewatch.functions.columns import literal
+from platewatch.storage import files
+from platewatch.storage.tables import ddl
 from platewatch.warehouse.model import StoredWarehouse
-from platewatch.warehouse.schemas import DIMENSIONS, GOLD_TABLES
-from platewatch.warehouse.views import HEALTH_VIEW, RECALLS_VIEW
+from platewatch.warehouse.schemas import DIMENSIONS, GOLD_SCHEMAS, GOLD_TABLES
+from platewatch.warehouse.views import HEALTH_VIEW, RECALLS_VIEW, health_view, recalls_view, view_definitions
 
 VIEW_INPUTS = {RECALLS_VIEW: {"fact_recalls", *DIMENSIONS}, HEALTH_VIEW: {"fact_health_impact", "dim_date"}}
 
 
 def register_tables(spark: SparkSession, gold_dir: str, tables: Collection[str] = GOLD_TABLES) -> None:
-    """Register tables under their declared schemas, in place of earlier definitions."""
+    """Register tables for this session under their declared schemas, in place of earlier definitions."""
     warehouse = StoredWarehouse(spark, gold_dir)
     for name in tables:
         warehouse.table(name).createOrReplaceTempView(name)
 
 
-def register_views(spark: SparkSession, gold_dir: str, changed: Collection[str] = GOLD_TABLES) -> None:
-    """Register the analysis views that read any of the ``changed`` tables."""
-    warehouse = StoredWarehouse(spark, gold_dir)
-    definitions = {RECALLS_VIEW: warehouse.recalls_view, HEALTH_VIEW: warehouse.health_view}
-    for name, define in definitions.items():
-        if not VIEW_INPUTS[name].isdisjoint(changed):
-            define().createOrReplaceTempView(name)
+def register_with_views(spark: SparkSession, gold_dir: str, tables: Collection[str] = GOLD_TABLES) -> None:
+    """Register tables and, over them and whatever else they read, the views that depend on them."""
+    views = {name: inputs for name, inputs in VIEW_INPUTS.items() if not inputs.isdisjoint(tables)}
+    register_tables(spark, gold_dir, set(tables).union(*views.values()))
+    if RECALLS_VIEW in views:
+        recalls_view(spark.table("fact_recalls"), spark.table).createOrReplaceTempView(RECALLS_VIEW)
+    if HEALTH_VIEW in views:
+        health_view(spark.table("fact_health_impact"), spark.table("dim_date")).createOrReplaceTempView(HEALTH_VIEW)
+
+
+def register_in_database(spark: SparkSession, gold_dir: str, database: str) -> None:
+    """Define the external tables and both views in an existing database of the metastore, for BI tools.
+
+    Dropping a managed table would delete its files, so one that is in the way stops the job instead.
+    """
+    for existing in spark.catalog.listTables(database):
+        if existing.name in GOLD_TABLES and existing.tableType == "MANAGED":
+            raise ValueError(f"{database}.{existing.name} is a managed table")
+    for name, schema in GOLD_SCHEMAS.items():
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        location = literal(files.qualified(spark, files.child(gold_dir, name)))
+        spark.sql(f"CREATE TABLE {database}.{name} ({ddl(schema)}) USING parquet LOCATION {location}")
+    for name, definition in view_definitions(database).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")

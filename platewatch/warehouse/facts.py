@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,7 @@ from platewatch.operators.numbering import number_by_position, number_rows
 from platewatch.staging.recalls import FEED_ORDER
 from platewatch.taxonomy.reasons import LEVELS
 from platewatch.warehouse.calendar import calendar_day
-from platewatch.warehouse.dimensions import CLASS, ORIGIN, PLACE
+from platewatch.warehouse.dimensions import CLASS, ORIGIN, PLACE, UNKNOWN_KEY
 from platewatch.warehouse.schemas import DIMENSION_BY_KEY, conform, key_of
 
 # For each key of the recall facts: the dimension's identifying columns and their values in a staged recall.
@@ -24,6 +24,8 @@ MEMBER_BY_KEY = {
     "ProductKey": {"Source": "Source", "ProductText": "ProductText"},
     "CompanyKey": {"CompanyName": "Firm"},
 }
+# These dimensions grow with the feeds, so their joins may have to shuffle.
+GROWING_KEYS = ("ProductKey", "CompanyKey")
 # A recall's origin may be unknown; these keys are never null.
 REQUIRED_KEYS = ("GeographyKey", "ClassificationKey", "ProductKey", "CompanyKey")
 
@@ -33,18 +35,22 @@ SUMMARY_YEARS = range(2012, 2026)
 SUMMARY_INPUTS = ("RecallID", "RecallDate", "Source", *LEVELS)
 
 
-def with_dimension_keys(
-    recalls: DataFrame, dimensions: Mapping[str, DataFrame], keys: Sequence[str], default_key: int
-) -> DataFrame:
-    """Add the given keys to staged recalls; a required key without a member becomes ``default_key``."""
-    sought, lookups = {}, []
-    for key in keys:
-        table = DIMENSION_BY_KEY[key]
-        identity = {f"_{key}_{column}": column for column in MEMBER_BY_KEY[key]}
-        sought.update(zip(identity, MEMBER_BY_KEY[key].values()))
-        lookups.append(Lookup(project(dimensions[table], **identity, **{key: key_of(table)}), list(identity)))
-    keyed = look_up(extend(recalls, **sought), *lookups, spread_by=FEED_ORDER).drop(*sought)
-    return extend(keyed, **{key: f"coalesce({key}, {default_key})" for key in keys if key in REQUIRED_KEYS})
+def member_lookup(dimension: DataFrame, key: str) -> Lookup:
+    """The table in which staged recalls find one of their keys."""
+    own_key = key_of(DIMENSION_BY_KEY[key])
+    identity = {f"_{key}_{column}": column for column in MEMBER_BY_KEY[key]}
+    # A firm or country that happens to be called 'Unknown' must not also match the added member.
+    members = dimension.where(f"{own_key} <> {UNKNOWN_KEY}")
+    return Lookup(project(members, **identity, **{key: own_key}), list(identity))
+
+
+def with_dimension_keys(recalls: DataFrame, lookups: Mapping[str, Lookup], default_key: int) -> DataFrame:
+    """Add the looked-up keys to staged recalls; a required key without a member becomes ``default_key``."""
+    if not lookups:
+        return recalls
+    sought = {name: sql for key in lookups for name, sql in zip(lookups[key].on, MEMBER_BY_KEY[key].values())}
+    keyed = look_up(project(recalls, "*", **sought), *lookups.values(), spread_by=FEED_ORDER).drop(*sought)
+    return extend(keyed, **{key: f"coalesce({key}, {default_key})" for key in lookups if key in REQUIRED_KEYS})
 
 
 def build_health_impact(outbreaks: DataFrame) -> DataFrame:

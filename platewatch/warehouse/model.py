@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.concurrency import Once, run_together
 from platewatch.functions.columns import extend, named
 from platewatch.functions.dates import date_key
-from platewatch.operators.concurrency import Once, run_together
-from platewatch.operators.numbering import number_by_position
+from platewatch.operators.lookup import Lookup
+from platewatch.operators.numbering import PositionIndex
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.adverse import stage_adverse_reports
 from platewatch.staging.meat_sheets import published_totals, species_by_year
@@ -58,7 +59,7 @@ class Warehouse(ABC):
 
     def newest_recalls(self, limit: int) -> DataFrame:
         """The view's rows with the latest dates. Only these few are joined to the dimensions."""
-        return views.recalls_view(pin(_newest(self.table("fact_recalls"), limit)), self.table)
+        return views.recalls_view(pin(_newest(self.table("fact_recalls"), limit, ["RecallKey"])), self.table)
 
     def health_view(self) -> DataFrame:
         """The denormalised view of the outbreaks."""
@@ -92,7 +93,9 @@ class DerivedWarehouse(Warehouse):
         self.spark = feeds.spark
         self.feeds = feeds
         self.strict = strict
+        self._default_key = dimensions.UNKNOWN_KEY if strict else 1
         self._recalls = Once(partial(stage_recalls, feeds))
+        self._index = Once(lambda: PositionIndex(self._recalls(), FEED_ORDER))
         self._tables = {name: Once(partial(self._build, name)) for name in GOLD_TABLES}
 
     def table(self, name: str, *columns: str) -> DataFrame:
@@ -116,12 +119,15 @@ class DerivedWarehouse(Warehouse):
 
     def newest_recalls(self, limit: int) -> DataFrame:
         def numbered() -> DataFrame:
-            dates = number_by_position(self._recalls().select("RecallDate", *FEED_ORDER), "RecallKey", FEED_ORDER)
-            chosen = pin(_newest(dates, limit).drop("RecallDate"))
-            positions = [row.RowId for row in chosen.collect()]
-            return pin(self._recalls().where(F.col("RowId").isin(positions)).join(chosen, list(FEED_ORDER)))
+            recalls, index = self._recalls(), self._index()
+            dated = recalls.select("RecallDate", *FEED_ORDER)
+            positions = [row.RowId for row in _newest(dated, limit, FEED_ORDER).collect()]
+            return pin(_newest(index.number(index.blocks_around(recalls, positions), "RecallKey"), limit, FEED_ORDER))
 
-        return views.recalls_view(pin(self._recall_facts(list(GOLD_SCHEMAS["fact_recalls"]), numbered)), self.table)
+        columns = list(GOLD_SCHEMAS["fact_recalls"])
+        ready = run_together(self.spark, {"newest": numbered, **self._lookup_steps(columns)})
+        newest = ready.pop("newest")
+        return views.recalls_view(pin(self._finish_facts(newest, ready, columns)), self.table)
 
     @cached_property
     def _outbreaks(self) -> DataFrame:
@@ -160,24 +166,37 @@ class DerivedWarehouse(Warehouse):
         firms = dimensions.company_members(stage_fda(self.feeds.read("fda_enforcement")))
         return dimensions.build_company(firms)
 
-    def _numbered_recalls(self) -> DataFrame:
-        return number_by_position(self._recalls(), "RecallKey", FEED_ORDER)
-
-    def _recall_facts(self, columns: Sequence[str], recalls: Callable[[], DataFrame] | None = None) -> DataFrame:
-        """Build just the dimensions behind ``columns``, side by side with the numbering of the ``recalls``."""
-        keys = [key for key in facts.MEMBER_BY_KEY if key in columns]
-        steps = {DIMENSION_BY_KEY[key]: self._tables[DIMENSION_BY_KEY[key]] for key in keys}
-        steps["recalls"] = recalls or (self._numbered_recalls if "RecallKey" in columns else self._recalls)
-        ready = run_together(self.spark, steps)
-        rows = with_countries(ready["recalls"], self.feeds.code_maps) if "dim_geography" in ready else ready["recalls"]
-        rows = facts.with_dimension_keys(rows, ready, keys, dimensions.UNKNOWN_KEY if self.strict else 1)
+    def _recall_facts(self, columns: Sequence[str]) -> DataFrame:
+        """Columns of the recall facts. Only the dimensions behind them are built, side by side with the index."""
+        steps = {"index": self._index} if "RecallKey" in columns else {}
+        lookups = run_together(self.spark, {**steps, **self._lookup_steps(columns)})
+        index = lookups.pop("index", None)
+        growing = {key: lookups.pop(key) for key in facts.GROWING_KEYS if key in lookups}
+        rows = facts.with_dimension_keys(self._recalls(), growing, self._default_key)
+        # Numbering is the last shuffle, which leaves the facts in feed order for the files to be pruned by.
+        if index:
+            rows = index.number(rows, "RecallKey")
+        elif not set(LEVELS).isdisjoint(columns):
+            rows = self.feeds.spread(rows, "RowId")
+        return self._finish_facts(rows, lookups, columns)
+
+    def _lookup_steps(self, columns: Sequence[str]) -> dict[str, Callable[[], Lookup]]:
+        def lookup(key: str) -> Lookup:
+            return facts.member_lookup(self.table(DIMENSION_BY_KEY[key]), key)
+
+        return {key: partial(lookup, key) for key in facts.MEMBER_BY_KEY if key in columns}
+
+    def _finish_facts(self, rows: DataFrame, lookups: Mapping[str, Lookup], columns: Sequence[str]) -> DataFrame:
+        if any(DIMENSION_BY_KEY[key] == "dim_geography" for key in lookups):
+            rows = with_countries(rows, self.feeds.code_maps)
+        rows = facts.with_dimension_keys(rows, lookups, self._default_key)
         if not set(LEVELS).isdisjoint(columns):
             rows = classify_reasons(rows, self.feeds.keyword_rules)
         return conform(extend(rows, DateKey=date_key("RecallDate")), "fact_recalls").select(*columns)
 
 
-def _newest(recalls: DataFrame, limit: int) -> DataFrame:
-    return recalls.orderBy(F.desc_nulls_last("RecallDate"), "RecallKey").limit(limit)
+def _newest(recalls: DataFrame, limit: int, ties: Sequence[str]) -> DataFrame:
+    return recalls.orderBy(F.desc_nulls_last("RecallDate"), *ties).limit(limit)
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:

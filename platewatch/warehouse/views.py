@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import project
 from platewatch.operators.lookup import Lookup, look_up
 from platewatch.taxonomy.reasons import LEVELS
@@ -43,6 +45,7 @@ RECALLS_VIEW_COLUMNS = (
     *("ReasonForRecall", "DistributionScope", "ActionTaken", "Illnesses", "Hospitalizations", "Deaths"),
     *("Year", "Quarter", "Month", "MonthName", "WeekOfYear"),
 )
+_OUTBREAK_CALENDAR = ("Quarter", "MonthName", "WeekOfYear")
 
 
 def keys_leading_to(attributes: Sequence[str]) -> list[str]:
@@ -54,12 +57,14 @@ def with_attributes(
     facts: DataFrame, table: Callable[[str], DataFrame], attributes: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """Add dimension attributes to recall facts, joining only the dimensions that hold them."""
-    lookups = []
-    for key in keys_leading_to(attributes):
+
+    def lookup(key: str) -> Lookup:
         dimension = DIMENSION_BY_KEY[key]
         wanted = {name: column for name, column in ATTRIBUTES_BY_KEY[key].items() if name in attributes}
-        lookups.append(Lookup(project(table(dimension), **{key: key_of(dimension)}, **wanted), [key]))
-    return look_up(facts, *lookups, spread_by=spread_by)
+        return Lookup(project(table(dimension), **{key: key_of(dimension)}, **wanted), [key])
+
+    lookups = run_together(facts.sparkSession, {key: partial(lookup, key) for key in keys_leading_to(attributes)})
+    return look_up(facts, *lookups.values(), spread_by=spread_by)
 
 
 def recalls_view(facts: DataFrame, table: Callable[[str], DataFrame]) -> DataFrame:
@@ -69,5 +74,20 @@ def recalls_view(facts: DataFrame, table: Callable[[str], DataFrame]) -> DataFra
 
 def health_view(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each outbreak with the calendar attributes of its month's first day."""
-    days = calendar.select("DateKey", "Quarter", "MonthName", "WeekOfYear")
+    days = calendar.select("DateKey", *_OUTBREAK_CALENDAR)
     return look_up(facts, Lookup(days, ["DateKey"]), spread_by=["HealthImpactKey"]).drop("DateKey")
+
+
+def view_definitions(database: str) -> dict[str, str]:
+    """Both views as SQL for a metastore. They outlive the data, so adaptive execution has to split hot keys."""
+    selected = {name: f"fact.{name}" for name in RECALLS_VIEW_COLUMNS}
+    joins = []
+    for key, attributes in ATTRIBUTES_BY_KEY.items():
+        dimension, role = DIMENSION_BY_KEY[key], f"by_{key}"
+        joins.append(f"LEFT JOIN {database}.{dimension} {role} ON {role}.{key_of(dimension)} = fact.{key}")
+        selected |= {name: f"{role}.{column} AS {name}" for name, column in attributes.items() if name in selected}
+    return {
+        RECALLS_VIEW: f"SELECT {', '.join(selected.values())} FROM {database}.fact_recalls fact {' '.join(joins)}",
+        HEALTH_VIEW: f"""SELECT fact.* EXCEPT (DateKey), {", ".join(_OUTBREAK_CALENDAR)}
+            FROM {database}.fact_health_impact fact LEFT JOIN {database}.dim_date day ON day.DateKey = fact.DateKey""",
+    }

@@ -14,8 +14,13 @@ from tests.odd_feeds import write_mixed_feeds
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "4g",
+    }
+    session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -36,9 +41,9 @@ def set_conf(spark) -> Iterator:
 
 
 @pytest.fixture
-def as_on_a_cluster(set_conf) -> None:
-    """Make small tables take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def many_partitions(set_conf) -> None:
+    """Keep small tables spread over all shuffle partitions, as large ones are."""
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture(scope="session")

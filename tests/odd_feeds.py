@@ -19,7 +19,7 @@ US_DATES = [
     *("20240230", "2024115", " 20240115", "20240115\n", "00000101", "13/13/2024", "2024-1-5 10:00", "٢٠٢٤٠١١٥"),
 ]
 COUNTRIES = [
-    *("United States", "USA", " italy ", "\xa0GERMANY\u2003", "THE NETHERLANDS", "TÜRKİYE", "GREAT BRITAIN"),
+    *("United States", "USA", " italy ", "\xa0GERMANY\u2003", "THE NETHERLANDS", "TÜRKİYE", "GREAT BRITAIN", "UNKNOWN"),
     *("COTE D'IVOIRE", "new zealand", "McDonald Islands", "GUINEA-BISSAU", "Norway", "Spain, Italy", " None ", "123"),
 ]
 REASONS = [
@@ -31,7 +31,7 @@ REASONS = [
 PRODUCTS = ["peanut butter", "Beef burger", "donut", "water", LONG + " cheese", LONG + " trout", "p" * 600 + " kale"]
 CLASSES = ["Class I", "Class II", "Class III", "CLASS I", "class i", " Class I", "1", "2", "3", "0", "1.0"]
 NUMBERS = [f"N-{number}" for number in range(40)] + ["n-1", "N-1 ", "N-\x02"]
-FIRMS = ["Acme", "ACME", "A.C.M.E.", "Bolt", "Émile", "～", "🚫", "---", "+++", LONG + "1", LONG + "2"]
+FIRMS = ["Acme", "ACME", "A.C.M.E.", "Unknown", "Émile", "～", "🚫", "---", "+++", LONG + "1", LONG + "2"]
 COUNTS = ["0", "7", "12.0", "0.5", "2.75", "999999999", "1234567890", "-1", " 4", "4\n", "1e3", "<5", "5."]
 CATEGORIES = ["Dairy", " DAIRY\t", "smoked fish mix", "sweets", "Beef", "pet treats", "Pork"]
 NOTIFICATIONS = ["alert", "Alert Notification (update)", " information ", "news flash", "unknown", "for", "other"]
@@ -200,7 +200,11 @@ def write_mixed_feeds(folder: Path) -> str:
     """The smallest delivered tables with odd rows and odd settings added."""
     added = {
         **odd_rows(seed=1, count=150),
-        "keyword_rules": [{"rule_id": -5, "rule_set": "process", "keyword": 'quote " and \\', "label": "O'Neil's"}],
+        "keyword_rules": [
+            {"rule_id": -5, "rule_set": "process", "keyword": 'quote " and \\', "label": "O'Neil's"},
+            {"rule_id": -4, "rule_set": "draft", "keyword": "milk", "label": "Unused"},
+            {"rule_id": -3, "rule_set": "pathogen", "keyword": "MILK", "label": "Never"},
+        ],
         "code_maps": [{"entry_id": 9000, "map_name": "country", "code": "ITALY", "mapped": "Shadowed"}],
     }
     mixed = {feed: delivered_table(feed).to_pylist() + added.get(feed, []) for feed in FEED_SCHEMAS}

@@ -1,7 +1,10 @@
-"""Every query that SQL can state must return exactly the columns, types and rows of its statement."""
+"""Every batch query that SQL can state must return exactly the columns, types and rows of its statement."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from platewatch.crosscheck import duckdb_sql, statements
@@ -9,47 +12,57 @@ from platewatch.registry import all_queries
 from platewatch.warehouse.model import StoredWarehouse
 from tests.comparing import assert_matches_sql
 
-STATED = [name for name in all_queries() if name in statements()]
-
-# Reports and checks that also run on a gold folder.
-ON_GOLD = """
-    view_recalls_analysis view_health_impact dq_source_dates dq_null_threshold dq_orphans dq_expected_counts
-    class_distribution category_top15 company_top15 state_top20 state_year_matrix origin_flows taxonomy_share
-    region_severity_comparison recall_measures_by_slicer recall_reach_measures recalls_avg_monthly recalls_to_date
-    recalls_monthly_trends fiscal_quarter_recalls recent_recalls_10 recall_events_summary health_measures_by_year
-    adverse_breakdown product_type_recalls_vs_adverse yearly_summary_totals species_totals
-""".split()
-
-# Queries that promise rows, or do something special, when there is no input.
-WITHOUT_INPUT = """
-    star_validation_report dq_null_threshold dq_orphans dq_expected_counts dq_type_conformance cdc_feed_profile
-    cdc_snapshot_merge recall_measures_by_slicer recall_reach_measures recalls_yoy_growth health_measures_by_year
-    adverse_outcome_totals species_totals rule_hit_audit firm_groups class1_alert_run stream_weekly_quality
-""".split()
-
-# Queries whose joins and numbering work differently once tables are large.
-WHEN_LARGE = ["view_recalls_analysis", "fact_recalls_strict", "vehicle_illness_table", "firm_groups"]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_feeds(spark, feeds_dir, name):
-    assert_matches_sql(all_queries()[name](spark, feeds_dir), duckdb_sql(name), feeds_dir)
-
+QUERIES_BY_SETTING = {
+    "feeds": [name for name in all_queries() if name in statements() and not name.startswith("stream_")],
+    # Reports and checks that also run on a gold folder.
+    "gold": """
+        view_recalls_analysis view_health_impact dq_source_dates dq_null_threshold dq_orphans dq_expected_counts
+        class_distribution category_top15 company_top15 state_top20 state_year_matrix origin_flows taxonomy_share
+        region_severity_comparison recall_measures_by_slicer recall_reach_measures recalls_avg_monthly recalls_to_date
+        recalls_monthly_trends fiscal_quarter_recalls recent_recalls_10 recall_events_summary health_measures_by_year
+        adverse_breakdown product_type_recalls_vs_adverse yearly_summary_totals species_totals
+    """.split(),
+    # Queries that promise rows, or do something special, when there is no input.
+    "empty": """
+        star_validation_report dq_null_threshold dq_orphans dq_expected_counts dq_type_conformance cdc_feed_profile
+        cdc_snapshot_merge recall_measures_by_slicer recall_reach_measures recalls_yoy_growth health_measures_by_year
+        adverse_outcome_totals species_totals rule_hit_audit firm_groups class1_alert_run recent_recalls_10
+    """.split(),
+    # Queries whose joins and numbering work differently once tables are large.
+    "shuffled": ["view_recalls_analysis", "fact_recalls_strict", "vehicle_illness_table", "firm_groups"],
+    # Queries that parse or format dates.
+    "unusual_session": ["recalls_harmonized", "view_health_impact"],
+}
+
+SESSION_SETTINGS = {
+    "shuffled": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": False},
+    "unusual_session": {"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.ansi.enabled": False},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, feeds_dir, gold_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run a few at a time in sessions of their own, since one leaves most cores idle."""
+
+    def compare(setting: str, name: str) -> None:
+        session = spark.newSession()
+        for key, value in SESSION_SETTINGS.get(setting, {}).items():
+            session.conf.set(key, value)
+        feeds = empty_dir if setting == "empty" else feeds_dir
+        result = all_queries()[name](session, gold_dir if setting == "gold" else feeds)
+        assert_matches_sql(result, duckdb_sql(name), feeds)
+
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["setting"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", ON_GOLD)
-def test_on_gold_tables(spark, feeds_dir, gold_dir, name):
-    assert_matches_sql(all_queries()[name](spark, gold_dir), duckdb_sql(name), feeds_dir)
 
-
-@pytest.mark.parametrize("name", WITHOUT_INPUT)
-def test_on_empty_feeds(spark, empty_dir, name):
-    assert_matches_sql(all_queries()[name](spark, empty_dir), duckdb_sql(name), empty_dir)
-
-
-@pytest.mark.parametrize("name", WHEN_LARGE)
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_with_shuffle_joins(spark, feeds_dir, name):
-    assert_matches_sql(all_queries()[name](spark, feeds_dir), duckdb_sql(name), feeds_dir)
+@pytest.mark.parametrize(
+    ("setting", "name"), [(setting, name) for setting, names in QUERIES_BY_SETTING.items() for name in names]
+)
+def test_query(comparisons, setting, name):
+    comparisons[setting, name].result()
 
 
 @pytest.mark.parametrize(
@@ -62,12 +75,6 @@ def test_with_shuffle_joins(spark, feeds_dir, name):
         ("fact_adverse_events", "adverse_events"),
     ],
 )
-def test_published_tables(spark, feeds_dir, gold_dir, table, statement):
+def test_published_table(spark, feeds_dir, gold_dir, table, statement):
     published = StoredWarehouse(spark, gold_dir).table(table).drop("AdverseEventKey")
     assert_matches_sql(published, duckdb_sql(statement), feeds_dir)
-
-
-@pytest.mark.parametrize("name", ["recalls_harmonized", "view_health_impact", "stream_weekly_quality"])
-def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, feeds_dir, set_conf, name):
-    set_conf({"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.ansi.enabled": "false"})
-    assert_matches_sql(all_queries()[name](spark, feeds_dir), duckdb_sql(name), feeds_dir)

@@ -43,7 +43,7 @@ def test_a_timestamp_must_be_whole_and_real(check):
 
 
 def test_title_case_agrees_with_python(check):
-    names = ["COTE D'IVOIRE", "guinea-bissau", "CURAÇAO", "são tomé", "TÜRKİYE,ITALY", "3rd  PLACE", ""]
+    names = ["COTE D'IVOIRE", "guinea-bissau", "CURAÇAO", "são tomé", "TÜRKİYE,ITALY", "FİJİ  (X)", "3rd  PLACE", ""]
     check(text.title_case("value"), {name: name.title() for name in names} | {None: None})
 
 

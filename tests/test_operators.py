@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from platewatch.concurrency import Once, run_together
 from platewatch.operators.code_maps import CodeMaps
 from platewatch.operators.components import connected_components
-from platewatch.operators.concurrency import Once, run_together
 from platewatch.operators.keywords import KeywordRules
 from platewatch.operators.lookup import Lookup, broadcast_limit, look_up
 from platewatch.operators.numbering import number_by_position, number_rows, preceding_total
@@ -29,7 +29,7 @@ def largest_partition_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.usefixtures("many_partitions")
 class TestNumbering:
     def test_rows_are_numbered_in_order_from_the_start(self, spark):
         names = [f"name {number}" for number in range(500)]
@@ -102,7 +102,7 @@ def test_keyword_hits_equal_brute_force(spark, most_compiled, whole_words, seed)
     count = len(keywords)
     rules = table(spark, rule_id=list(range(count)), rule_set=["set"] * count, keyword=keywords, label=keywords)
     found = KeywordRules(rules, most_compiled).with_hits(
-        table(spark, text=[*texts, *texts[:5], None]), "text", ["set"], "hits", whole_words=whole_words
+        table(spark, text=[*texts, *texts[:5], None]), "text", "hits", whole_words=whole_words
     )
     for text, rule_ids in found.select("text", "hits.rule_id").collect():
         hit = [text is not None and hits_by_brute_force(text, keyword, whole_words) for keyword in keywords]
@@ -111,7 +111,7 @@ def test_keyword_hits_equal_brute_force(spark, most_compiled, whole_words, seed)
 
 def test_a_rule_set_without_rules_hits_nothing(spark):
     rules = KeywordRules(table(spark, rule_id=[1], rule_set=["other"], keyword=["a"], label=["A"]))
-    assert rules.with_hits(table(spark, text=["a"]), "text", ["set"], "hits").first().hits == []
+    assert rules.of("set").with_hits(table(spark, text=["a"]), "text", "hits").first().hits == []
 
 
 @pytest.mark.parametrize("most_inlined", [1000, 0], ids=["inlined", "join"])

@@ -29,6 +29,15 @@ def test_appends_count_until_the_table_is_replaced(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,), (5,)])
 
 
+def test_many_appends_are_folded_into_one_part(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), {"id": "bigint"})
+    table.most_parts = 2
+    for number in range(4):
+        table.append(spark.range(number, number + 1))
+    assert len(table.parts()) == 2
+    assert_same_rows(table.read(), spark.range(4))
+
+
 def test_a_write_that_stops_leaves_the_earlier_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), {"id": "bigint"})
     table.replace(spark.range(1))

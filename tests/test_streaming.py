@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from platewatch.crosscheck import duckdb_sql
+from platewatch.crosscheck import duckdb_sql, statements
+from platewatch.registry import all_queries
 from platewatch.storage import files
 from platewatch.streaming import jobs
 from platewatch.streaming.alerts import stream_class1_alerts
 from platewatch.streaming.arrivals import landed_stream
+from platewatch.streaming.counts import stream_weekly_quality
 from platewatch.streaming.pages import SIGHTED_RECORDS, ingest_on_arrival
 from tests.comparing import assert_matches_sql, assert_same_rows, run_duckdb
 from tests.feed_files import food_recall, page, write_rows
@@ -58,6 +60,16 @@ def assert_one_alert_per_new_number(alerts, feeds_dir):
     assert set(map(tuple, alerts.collect())) <= set(allowed)
 
 
+@pytest.mark.parametrize("name", [name for name in statements() if name.startswith("stream_")])
+def test_a_replay_equals_the_batch_answer_in_any_time_zone(spark, feeds_dir, set_conf, name):
+    set_conf({"spark.sql.session.timeZone": "Pacific/Apia"})
+    assert_matches_sql(all_queries()[name](spark, feeds_dir), duckdb_sql(name), feeds_dir)
+
+
+def test_an_empty_feed_can_be_replayed(spark, empty_dir):
+    assert_matches_sql(stream_weekly_quality(spark, empty_dir), duckdb_sql("stream_weekly_quality"), empty_dir)
+
+
 def test_alerts_of_a_replay(spark, feeds_dir):
     assert_one_alert_per_new_number(stream_class1_alerts(spark, feeds_dir), feeds_dir)
 

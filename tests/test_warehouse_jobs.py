@@ -20,8 +20,10 @@ from platewatch.plans.schema_update import update_schemas
 from platewatch.quality.sql_script import STATEMENTS, run_quality_script
 from platewatch.quality.validation import validate_star
 from platewatch.quality.warehouse_checks import dq_orphans
+from platewatch.warehouse.catalog import register_in_database
 from platewatch.warehouse.model import StoredWarehouse
 from platewatch.warehouse.schemas import GOLD_SCHEMAS
+from platewatch.warehouse.views import HEALTH_VIEW, RECALLS_VIEW
 from tests.comparing import assert_same_rows, run_duckdb
 from tests.feed_files import delivered_table, food_recall, write_feeds, write_rows
 
@@ -103,6 +105,26 @@ def test_refreshing_the_catalog_leaves_the_files_alone(spark, gold_dir):
     assert file_times(gold_dir) == before
 
 
+def test_lasting_definitions_equal_the_session_views_and_own_no_files(spark, gold_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}'")
+    before = file_times(gold_dir)
+    for _ in range(2):
+        register_in_database(spark, gold_dir, "published")
+    assert file_times(gold_dir) == before
+    stored = StoredWarehouse(spark, gold_dir)
+    for name, view in {RECALLS_VIEW: stored.recalls_view, HEALTH_VIEW: stored.health_view}.items():
+        assert spark.table(f"published.{name}").dtypes == view().dtypes
+        assert_same_rows(spark.table(f"published.{name}"), view())
+
+
+def test_a_managed_table_is_never_dropped(spark, gold_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE occupied LOCATION '{tmp_path}'")
+    spark.range(3).write.saveAsTable("occupied.dim_date")
+    with pytest.raises(ValueError, match="managed"):
+        register_in_database(spark, gold_dir, "occupied")
+    assert spark.table("occupied.dim_date").count() == 3
+
+
 class TestSchemaUpdate:
     def drifted(self, spark, gold_dir, tmp_path, **changes: str) -> str:
         events = StoredWarehouse(spark, gold_dir).table("fact_health_impact")
