@@ -26,7 +26,6 @@ from platewatch.plans import (
 from platewatch.quality import sql_script, validation
 from platewatch.registry import all_queries
 from platewatch.session import start_session
-from platewatch.storage.tables import write_table
 from platewatch.streaming import jobs
 from platewatch.warehouse.catalog import register_in_database, register_with_views
 
@@ -103,7 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(function), description=_summary(function))
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save-to", help="write the result to this folder as Parquet")
+        command.add_argument("--save-to", help="write the result to this new folder as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print so many rows of the result")
     return parser
 
@@ -119,10 +118,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("platewatch").setLevel(logging.INFO)
     save_to, shown = options.pop("save_to"), options.pop("show")
-    result = COMMANDS[command](spark or start_session(), **options)
+    spark = spark or start_session()
+    result = COMMANDS[command](spark, **options)
     if result is None:
         return
     if save_to:
-        result = write_table(result, save_to)
+        result.write.parquet(save_to)
+        result = spark.read.parquet(save_to)
     if shown:
         result.show(shown, truncate=60)

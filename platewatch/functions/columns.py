@@ -55,6 +55,11 @@ def one_of(value: str, choices: Iterable[Scalar]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})"
 
 
+def array_of(values: Iterable[Scalar]) -> str:
+    """A few fixed values as an array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def recode(value: str, mapping: Mapping[Scalar, Scalar], otherwise: str = "NULL") -> str:
     """Translate ``value`` by a short fixed mapping."""
     branches = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in mapping.items())

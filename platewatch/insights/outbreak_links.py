@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.concurrency import run_together
-from platewatch.functions.columns import computed_once, constant, extend, named, project
+from platewatch.functions.columns import array_of, computed_once, constant, extend, named, project
 from platewatch.functions.numbers import total
 from platewatch.functions.text import stripped, words
 from platewatch.insights.us_states import STATE_CODES
@@ -112,7 +112,7 @@ def link_outbreaks(outbreak_facts: DataFrame, recalls: DataFrame, rules: Keyword
         Pathogen="Agent",
         Food="Food",
         MonthsAfterOnset="MonthNumber - Onset",
-        PlaceEvidence=f"array{PLACE_EVIDENCE}[Weakness]",
+        PlaceEvidence=f"{array_of(PLACE_EVIDENCE)}[Weakness]",
         **{harm: harm for harm in HARMS},
     )
 

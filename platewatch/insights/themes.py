@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import computed_once, extend, named, one_of, project, union_all
+from platewatch.functions.columns import array_of, computed_once, extend, named, one_of, project, union_all
 from platewatch.functions.numbers import total
 from platewatch.functions.text import phrases
 from platewatch.operators.lookup import Lookup, look_up
@@ -82,7 +82,7 @@ def _with_themes(candidates: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _assign(feeds: Feeds) -> DataFrame:
     """Each unclassified reason with its ``Theme`` and all its ``Candidates``."""
-    source_bit = f"shiftleft(1, int(array_position(array{SOURCES}, Source)))"
+    source_bit = f"shiftleft(1, int(array_position({array_of(SOURCES)}, Source)))"
     recalls = computed_once(stage_recalls(feeds), "ReasonForRecall").where("ReasonForRecall IS NOT NULL")
     texts = recalls.groupBy("ReasonForRecall").agg(*named(Recalls="count(*)", SourceBits=f"bit_or({source_bit})"))
     classified = classify_reasons(feeds.spread(texts, "ReasonForRecall"), feeds.keyword_rules)

@@ -48,6 +48,10 @@ def _progress_folder(spark: SparkSession, staging_dir: str) -> str:
     return files.child(runs_dir, f"{int(runs[-1]) + 1 if runs else 1:08d}")
 
 
+def _write_validation_report(spark: SparkSession, gold_dir: str) -> None:
+    write_table(validate_star(spark, gold_dir, all_tables=True), files.child(gold_dir, "validation_report"))
+
+
 def refresh(
     spark: SparkSession, input_dir: str, staging_dir: str, gold_dir: str, stop_after: str | None = None
 ) -> DataFrame | None:
@@ -64,7 +68,7 @@ def refresh(
         "species": partial(write_species, spark, input_dir, staging_dir),
         "yearly_summary": partial(write_yearly_summary, spark, input_dir, staging_dir),
         "publish": partial(publish, spark, staging_dir, gold_dir),
-        "validate": lambda: write_table(validate_star(spark, gold_dir), files.child(gold_dir, "validation_report")),
+        "validate": partial(_write_validation_report, spark, gold_dir),
     }
     progress = _progress_folder(spark, staging_dir)
     finished = files.entries(spark, progress)

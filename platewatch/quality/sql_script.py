@@ -74,18 +74,17 @@ STATEMENTS = {
         SELECT Year, Month, MonthName, sum(Recalls) AS RecallCount
         FROM {_counted_by("DateKey")} JOIN dim_date USING (DateKey)
         GROUP BY ALL ORDER BY Year DESC, Month DESC LIMIT 24""",
-    "summary": "SELECT "
-    + ", ".join(
-        f"(SELECT count({counted}) FROM {table}) AS {name}"
-        for name, counted, table in [
-            ("TotalRecalls", "*", "fact_recalls"),
-            ("TotalOutbreaks", "*", "fact_health_impact"),
-            ("UniqueStates", "DISTINCT State", "dim_geography"),
-            ("UniqueCompanies", "*", "dim_company"),
-            ("UniqueProducts", "*", "dim_product"),
-            ("ClassificationLevels", "DISTINCT USAClassLevel", "dim_classification"),
-        ]
-    ),
+    "summary": """
+        SELECT * FROM (
+            SELECT 'TotalRecalls' AS Figure, count(*) AS Value FROM fact_recalls
+            UNION ALL SELECT 'TotalOutbreaks', count(*) FROM fact_health_impact
+            UNION ALL SELECT 'UniqueStates', count(DISTINCT State) FROM dim_geography
+            UNION ALL SELECT 'UniqueCompanies', count(*) FROM dim_company
+            UNION ALL SELECT 'UniqueProducts', count(*) FROM dim_product
+            UNION ALL SELECT 'ClassificationLevels', count(DISTINCT USAClassLevel) FROM dim_classification)
+        PIVOT (max(Value) FOR Figure IN (
+            'TotalRecalls', 'TotalOutbreaks', 'UniqueStates', 'UniqueCompanies', 'UniqueProducts',
+            'ClassificationLevels'))""",
 }
 
 

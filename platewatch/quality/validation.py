@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import named, parameter_table, project, union_all
+from platewatch.functions.columns import named, one_of, parameter_table, project, union_all
 from platewatch.functions.numbers import total
 from platewatch.operators.picking import leading
 from platewatch.quality.warehouse_checks import count_missing, count_orphans
 from platewatch.storage.scratch import pin
 from platewatch.warehouse.model import StoredWarehouse, Warehouse
-from platewatch.warehouse.schemas import RELATIONSHIPS, STAR_TABLES, key_of
+from platewatch.warehouse.schemas import GOLD_TABLES, RELATIONSHIPS, STAR_TABLES, key_of
 
 TOP_ITEMS = 15
 _RANKED = ("state", "category")
@@ -45,7 +45,7 @@ def _distributions(warehouse: Warehouse) -> DataFrame:
     per_item = counts.selectExpr(items).where("Item IS NOT NULL").groupBy("Section", "Item")
     values = pin(per_item.agg(*named(Value=total("Value"))))
     ranked = [leading(values.where(f"Section = '{name}'"), TOP_ITEMS, by="Value", ties="Item") for name in _RANKED]
-    return union_all([values.where(f"Section NOT IN {_RANKED}"), *ranked])
+    return union_all([values.where(f"NOT {one_of('Section', _RANKED)}"), *ranked])
 
 
 def _health(warehouse: Warehouse) -> DataFrame:
@@ -54,16 +54,20 @@ def _health(warehouse: Warehouse) -> DataFrame:
     return _section(totals.unpivot([], None, "Item", "Value"), "health", "Item", "Value")
 
 
-def validate_star(spark: SparkSession, star_dir: str) -> DataFrame:
-    """Counts, dates, distributions, missing values, orphans and sizes of a written star, as one long table."""
+def validate_star(spark: SparkSession, star_dir: str, all_tables: bool = False) -> DataFrame:
+    """Counts, dates, distributions, missing values, orphans and sizes of a written star, as one long table.
+
+    With ``all_tables`` the sizes also cover the three facts that are built after the star.
+    """
     warehouse = StoredWarehouse(spark, star_dir)
     orphans = count_orphans(warehouse, [link for link in RELATIONSHIPS if link.column in _CHECKED_KEYS])
+    sizes = table_sizes(warehouse, GOLD_TABLES if all_tables else STAR_TABLES)
     return union_all(
         [
             _distributions(warehouse),
             _section(count_missing(warehouse), "missing", "ColumnName", "Missing"),
             _section(orphans, "orphans", "KeyColumn", "OrphanRows"),
             _health(warehouse),
-            _section(table_sizes(warehouse, STAR_TABLES), "size", "TableName", "RowCount"),
+            _section(sizes, "size", "TableName", "RowCount"),
         ]
     )

@@ -60,7 +60,7 @@ def recall_reach_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     attributes = ("State", "ProductCategory", "CompanyName")
     counts = run_together(spark, {name: partial(warehouse.recall_counts, "Year", name) for name in attributes})
     values = union_all(
-        project(rows, "Year", "Recalls", Attribute=f"'{name}'", Value=name).where("Value IS NOT NULL")
+        project(rows, "Year", "Recalls", Attribute=f"CASE WHEN {name} IS NOT NULL THEN '{name}' END", Value=name)
         for name, rows in counts.items()
     )
     per_value = with_total_group(values, "Year", "Period").groupBy("Period", "Attribute", "Value")

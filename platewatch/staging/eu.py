@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import extend, project
+from platewatch.functions.columns import extend, one_of, project
 from platewatch.functions.dates import day_of_timestamp, iso_day
 from platewatch.functions.text import fitted, present, stripped
 from platewatch.sources.feeds import Feeds
@@ -17,7 +17,7 @@ CURRENT_FIRST_YEAR = 2021
 
 HIST_DAY = iso_day("date_text")
 CURRENT_DAY = day_of_timestamp("date_text")
-HIST_IN_PERIOD = f"year({HIST_DAY}) IN {tuple(range(HIST_FIRST_YEAR, CURRENT_FIRST_YEAR))}"
+HIST_IN_PERIOD = one_of(f"year({HIST_DAY})", range(HIST_FIRST_YEAR, CURRENT_FIRST_YEAR))
 CURRENT_IN_PERIOD = f"year({CURRENT_DAY}) >= {CURRENT_FIRST_YEAR}"
 
 # The first hazard of a text like "Salmonella - {pathogenic micro-organisms}, ...".

@@ -64,7 +64,7 @@ COUNTABLE = frozenset({*_OWN, *LEVELS, "ProductType", *(name for member in MEMBE
 
 def count_directly(recalls: DataFrame, feeds: Feeds, attributes: Sequence[str]) -> DataFrame:
     """The ``COUNTABLE`` attributes and ``Recalls``; one combination may be spread over several rows."""
-    wanted = {*attributes, "ProductCategory"} if "ProductType" in attributes else set(attributes)
+    wanted = {*attributes, "ProductCategory", "ProductText"} if "ProductType" in attributes else set(attributes)
     members = [member for member in MEMBERS if not wanted.isdisjoint(member.attributes)]
     grain = {name for member in members for name in member.inputs} | {_OWN[name] for name in wanted & _OWN.keys()}
 
@@ -79,7 +79,8 @@ def count_directly(recalls: DataFrame, feeds: Feeds, attributes: Sequence[str])
     if members:
         counts = _resolve_members(counts, feeds, members)
     if "ProductType" in wanted:
-        counts = with_product_type(counts, feeds.keyword_rules, feeds.code_maps)
+        typed = with_product_type(counts, feeds.keyword_rules, feeds.code_maps)
+        counts = extend(typed, ProductType="CASE WHEN ProductText IS NOT NULL THEN ProductType END")
     if not wanted.isdisjoint(LEVELS):
         counts = classify_reasons(counts, feeds.keyword_rules)
     described = project(counts, "Recalls", _attributes=f"struct({', '.join(attributes)})")

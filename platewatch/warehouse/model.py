@@ -173,7 +173,7 @@ class DerivedWarehouse(Warehouse):
         index = lookups.pop("index", None)
         growing = {key: lookups.pop(key) for key in facts.GROWING_KEYS if key in lookups}
         rows = facts.with_dimension_keys(self._recalls(), growing, self._default_key)
-        # Numbering is the last shuffle, which leaves the facts in feed order for the files to be pruned by.
+        # Numbering is the last shuffle. It keeps an event's rows together, whose texts mostly repeat.
         if index:
             rows = index.number(rows, "RecallKey")
         elif not set(LEVELS).isdisjoint(columns):

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from platewatch.plans.refresh import refresh
 from platewatch.session import start_session
 from tests.feed_files import write_feeds
-from tests.odd_feeds import write_mixed_feeds
+from tests.odd_feeds import write_blank_feeds, write_mixed_feeds
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +58,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory) -> str:
+    """Feeds whose few rows are null wherever they can be."""
+    return write_blank_feeds(tmp_path_factory.mktemp("blank"))
+
+
 @pytest.fixture(scope="session")
 def gold_dir(spark, feeds_dir, tmp_path_factory) -> str:
     """The ten tables published from ``feeds_dir``. Tests must not change them."""

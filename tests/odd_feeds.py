@@ -209,3 +209,21 @@ def write_mixed_feeds(folder: Path) -> str:
     }
     mixed = {feed: delivered_table(feed).to_pylist() + added.get(feed, []) for feed in FEED_SCHEMAS}
     return write_feeds(folder, **mixed)
+
+
+def write_blank_feeds(folder: Path) -> str:
+    """Rows that only just pass the filters and no settings, so that some dimensions have no members at all."""
+    landed = {"landed_at": datetime(2024, 1, 1)}
+    return write_feeds(
+        folder,
+        fda_enforcement=[landed, {**landed, "product_type": "Food", "report_date": "20200101"}],
+        fda_pages=[{**landed, "file_name": "page.json"}],
+        fsis_recalls=[{}, {"langcode": "English"}],
+        rasff_hist=[{}, {"product_type": "food", "date_text": "2015-01-01"}],
+        rasff_current=[{}, {"product_type": "food", "date_text": "01-01-2022 00:00:00"}],
+        uk_alerts=[{}],
+        cdc_outbreaks=[{"file_name": "cdc_nors_1.json", "primary_mode": "Food"}],
+        adverse_reports=[{}, {"products": [None]}],
+        keyword_rules=[],
+        code_maps=[],
+    )

@@ -28,6 +28,11 @@ QUERIES_BY_SETTING = {
         cdc_snapshot_merge recall_measures_by_slicer recall_reach_measures recalls_yoy_growth health_measures_by_year
         adverse_outcome_totals species_totals rule_hit_audit firm_groups class1_alert_run recent_recalls_10
     """.split(),
+    # Queries in which a key can default to a member 1 that does not exist.
+    "blank": """
+        view_recalls_analysis recall_reach_measures recalls_avg_monthly product_type_recalls_vs_adverse
+        recall_events_summary region_severity_comparison company_top15
+    """.split(),
     # Queries whose joins and numbering work differently once tables are large.
     "shuffled": ["view_recalls_analysis", "fact_recalls_strict", "vehicle_illness_table", "firm_groups"],
     # Queries that parse or format dates.
@@ -41,14 +46,14 @@ SESSION_SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, feeds_dir, gold_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+def comparisons(request, spark, feeds_dir, gold_dir, empty_dir, blank_dir) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run a few at a time in sessions of their own, since one leaves most cores idle."""
 
     def compare(setting: str, name: str) -> None:
         session = spark.newSession()
         for key, value in SESSION_SETTINGS.get(setting, {}).items():
             session.conf.set(key, value)
-        feeds = empty_dir if setting == "empty" else feeds_dir
+        feeds = {"empty": empty_dir, "blank": blank_dir}.get(setting, feeds_dir)
         result = all_queries()[name](session, gold_dir if setting == "gold" else feeds)
         assert_matches_sql(result, duckdb_sql(name), feeds)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from platewatch.cli import COMMANDS, main
 
@@ -19,9 +20,12 @@ def test_every_command_asks_for_its_folders(command, capsys):
     assert "the following arguments are required" in capsys.readouterr().err
 
 
-def test_a_query_result_can_be_saved(spark, gold_dir, tmp_path):
-    main(["query", "--name", "state_top20", "--data-dir", gold_dir, "--save-to", str(tmp_path)], spark)
-    assert spark.read.parquet(str(tmp_path)).count() == 20
+def test_a_result_can_be_saved_but_never_over_an_existing_folder(spark, gold_dir, tmp_path):
+    command = ["query", "--name", "state_top20", "--data-dir", gold_dir, "--save-to", str(tmp_path / "states")]
+    main(command, spark)
+    assert spark.read.parquet(str(tmp_path / "states")).count() == 20
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(command, spark)
 
 
 def test_sql_sees_the_views(spark, gold_dir, capsys):
