@@ -1,21 +1,38 @@
-"""Comparing two states of a keyed table."""
+"""Comparing incoming rows with a keyed table.
+
+Usually little comes in and much is stored. Spark cannot broadcast the preserved side of an anti or outer
+join, so it would shuffle the whole stored table for a handful of rows. Here it is then only scanned.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.functions.columns import literal, project
+from platewatch.functions.columns import literal, project, union_all
+from platewatch.operators.lookup import fits_broadcast
+
+
+def absent_from(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The incoming rows, which should be pinned, whose key is not stored."""
+    known, asked = stored.select(key), incoming.select(key)
+    if fits_broadcast(asked):
+        known = known.join(F.broadcast(asked), key, "left_semi")
+    return incoming.join(known, key, "left_anti")
 
 
 def compare(stored: DataFrame, incoming: DataFrame, key: str, *, when_absent: str) -> DataFrame:
     """One row per key of either side, each of which holds a key once: ``old``, ``new`` and ``change``.
 
-    ``old`` and ``new`` hold the other columns of ``incoming``, or are null where a side lacks the key.
-    ``change`` is 'inserted', 'updated', 'unchanged' or, for keys that are only stored, ``when_absent``.
+    ``old`` and ``new`` hold the other columns of ``incoming``, which should be pinned, or are null where a
+    side lacks the key. ``change`` is 'inserted', 'updated', 'unchanged' or, if only stored, ``when_absent``.
     """
     record = F.struct(*(name for name in incoming.columns if name != key))
-    both = stored.select(key, record.alias("old")).join(incoming.select(key, record.alias("new")), key, "full")
+    old, new = stored.select(key, record.alias("old")), incoming.select(key, record.alias("new"))
+    if fits_broadcast(incoming):
+        both = union_all([old.join(F.broadcast(new), key, "left"), absent_from(old, new, key)])
+    else:
+        both = old.join(new, key, "full")
     change = f"""CASE
         WHEN old IS NULL THEN 'inserted'
         WHEN new IS NULL THEN {literal(when_absent)}

@@ -25,8 +25,7 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
         self.table = table
         self.on = list(on)
-        limit = broadcast_limit(table.sparkSession)
-        self.is_small = limit >= 0 and _uncompressed_bytes(table) <= limit
+        self.is_small = fits_broadcast(table)
 
 
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
@@ -45,6 +44,12 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> Data
     return rows
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, by measurement rather than estimate, is within the session's broadcast threshold."""
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and _uncompressed_bytes(table) <= limit
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -59,6 +64,11 @@ def _uncompressed_bytes(table: DataFrame) -> int:
     return table.selectExpr(total(" + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *lengths]))).first()[0]
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _key_hash(lookup: Lookup) -> str:
     return f"xxhash64({', '.join(lookup.on)})"
 
@@ -69,8 +79,7 @@ def _slices_of_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict
         return []
     sketches = [f"approx_top_k({_key_hash(lookup)}, {HOT_KEYS}, {4 * HOT_KEYS})" for lookup in lookups]
     row_count, *frequent = rows.selectExpr("count(*)", *sketches).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(row_count // (partitions * SLICES_PER_PARTITION), 1)
+    slice_rows = max(row_count // (_shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION), 1)
     return [{key: count // slice_rows for key, count in keys if count >= 2 * slice_rows} for keys in frequent]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.columns import named, project, union_all
 from platewatch.functions.text import is_present, or_default
+from platewatch.operators.changes import absent_from
 from platewatch.plans.page_ingest import first_records
 from platewatch.sources.feeds import Feeds
 from platewatch.sources.pages import read_entries
@@ -54,7 +55,7 @@ class NotifiedSet:
         if not self._saved.parts():
             self._saved.replace(self._initial.union(numbers).distinct())
             return
-        new = pin(numbers.distinct().join(self.read(), "RecallNumber", "left_anti"))
+        new = pin(absent_from(self.read(), pin(numbers.distinct()), "RecallNumber"))
         if not new.isEmpty():
             self._saved.append(new)
 
@@ -72,7 +73,7 @@ class AlertTable:
     def raise_new(self, records: DataFrame, notified: NotifiedSet) -> DataFrame:
         """Append and return the alerts for those ``records``, one per number, that have had none."""
         known = notified.read().union(self.read().select("RecallNumber"))
-        alerts = pin(project(records, **ALERT_FIELDS).join(known, "RecallNumber", "left_anti"))
+        alerts = pin(absent_from(known, pin(project(records, **ALERT_FIELDS)), "RecallNumber"))
         if not alerts.isEmpty():
             self._table.append(alerts)
         return alerts

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.columns import extend
+from platewatch.operators.changes import absent_from
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.us import stage_fda
-from platewatch.storage.scratch import scratch_folder
+from platewatch.storage.scratch import pin, scratch_folder
 from platewatch.storage.versions import VersionedTable
 from platewatch.warehouse.dimensions import build_company, company_members
 from platewatch.warehouse.schemas import GOLD_SCHEMAS
@@ -22,7 +23,7 @@ def add_companies(enforcement: DataFrame, table_dir: str, load_number: int) -> D
     table = VersionedTable(enforcement.sparkSession, table_dir, LOADED_COMPANIES)
     known = table.read()
     (last_key,) = known.selectExpr("coalesce(max(CompanyKey), 0)").first()
-    newcomers = company_members(stage_fda(enforcement)).join(known, "CompanyName", "left_anti")
+    newcomers = absent_from(known, pin(company_members(stage_fda(enforcement))), "CompanyName")
     table.append(extend(build_company(newcomers, first_key=last_key + 1), LoadNumber=str(load_number)))
     return table.read()
 

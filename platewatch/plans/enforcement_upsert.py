@@ -11,7 +11,7 @@ from platewatch.plans.page_ingest import numbered_records
 from platewatch.sources.feeds import Feeds
 from platewatch.sources.pages import IS_NUMBERED, PAGE_ORDER, read_entries
 from platewatch.sources.schemas import ENFORCEMENT_RECORD
-from platewatch.storage.scratch import scratch_folder
+from platewatch.storage.scratch import pin, scratch_folder
 from platewatch.storage.versions import VersionedTable
 
 # ``change`` tells what the latest merge did to a record.
@@ -29,7 +29,7 @@ def upsert_pages(spark: SparkSession, input_dir: str, table_dir: str) -> DataFra
         bulk = feeds.read("fda_enforcement").where(IS_NUMBERED).select("row_id", *ENFORCEMENT_RECORD)
         table.replace(extend(last_rows(bulk, ["recall_number"], ["row_id"]), change="'inserted'"))
     paged = numbered_records(read_entries(feeds))
-    updates = last_rows(paged, ["recall_number"], PAGE_ORDER).drop(*PAGE_ORDER)
+    updates = pin(last_rows(paged, ["recall_number"], PAGE_ORDER).drop(*PAGE_ORDER))
     changes = compare(table.read(), updates, "recall_number", when_absent="kept")
     table.replace(extend(changes, record="coalesce(new, old)").select("recall_number", "record.*", "change"))
     return table.read()

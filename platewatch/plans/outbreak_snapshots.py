@@ -75,7 +75,7 @@ def distinct_outbreaks(snapshot: DataFrame) -> DataFrame:
 
 def apply_snapshot(table: VersionedTable, snapshot: DataFrame) -> DataFrame:
     """Insert, update and delete the stored outbreaks to match a snapshot; return what happened to each."""
-    changes = pin(compare(table.read(), distinct_outbreaks(snapshot), "cdcid", when_absent="deleted"))
+    changes = pin(compare(table.read(), pin(distinct_outbreaks(snapshot)), "cdcid", when_absent="deleted"))
     if not changes.where("change <> 'unchanged'").isEmpty():
         table.replace(changes.where("change <> 'deleted'").select("cdcid", "new.*"))
     return project(

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.concurrency import run_together
-from platewatch.functions.columns import extend, named, parameter_table, project, union_all
+from platewatch.functions.columns import array_of, extend, named, parameter_table, project, union_all
 from platewatch.functions.numbers import ratio, total
 from platewatch.warehouse.calendar import in_calendar
 from platewatch.warehouse.model import Warehouse, open_warehouse
@@ -47,17 +47,18 @@ def count_orphans(warehouse: Warehouse, relationships: Sequence[Relationship]) -
     facts = run_together(warehouse.spark, {fact: partial(warehouse.table, fact, *columns[fact]) for fact in columns})
 
     def keys_in(fact: str) -> DataFrame:
-        links = [link for link in relationships if link.fact == fact]
-        cells = ", ".join(f"'{link.fact}', '{link.column}', '{link.dimension}', {link.column}" for link in links)
-        return facts[fact].selectExpr(f"stack({len(links)}, {cells}) AS (FactTable, KeyColumn, Dimension, Key)")
+        cells = [f"{place}, {link.column}" for place, link in enumerate(relationships) if link.fact == fact]
+        return facts[fact].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (Link, Key)")
 
-    used = union_all(map(keys_in, facts)).groupBy("FactTable", "KeyColumn", "Dimension", "Key").count()
+    fields = ("FactTable", "KeyColumn", "Dimension")
+    names = {field: f"{array_of(values)}[Link]" for field, values in zip(fields, zip(*relationships))}
+    used = extend(union_all(map(keys_in, facts)).groupBy("Link", "Key").count(), **names)
     members = union_all(
         project(warehouse.table(name), Dimension=f"'{name}'", Key=key_of(name), IsMember="true")
         for name in sorted({link.dimension for link in relationships})
     )
     matched = used.join(members.distinct(), ["Dimension", "Key"], "left")
-    every_link = parameter_table(warehouse.spark, ["FactTable", "KeyColumn", "Dimension"], relationships)
+    every_link = parameter_table(warehouse.spark, fields, relationships)
     is_orphan = "Key IS NOT NULL AND IsMember IS NULL"
     findings = named(
         FactRows=total("count"),

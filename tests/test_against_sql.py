@@ -34,7 +34,10 @@ QUERIES_BY_SETTING = {
         recall_events_summary region_severity_comparison company_top15
     """.split(),
     # Queries whose joins and numbering work differently once tables are large.
-    "shuffled": ["view_recalls_analysis", "fact_recalls_strict", "vehicle_illness_table", "firm_groups"],
+    "shuffled": """
+        view_recalls_analysis fact_recalls_strict vehicle_illness_table firm_groups fda_recall_upsert
+        cdc_snapshot_merge class1_alert_run
+    """.split(),
     # Queries that parse or format dates.
     "unusual_session": ["recalls_harmonized", "view_health_impact"],
 }

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from platewatch.concurrency import Once, run_together
+from platewatch.operators.changes import compare
 from platewatch.operators.code_maps import CodeMaps
 from platewatch.operators.components import connected_components
 from platewatch.operators.keywords import KeywordRules
@@ -83,6 +84,16 @@ class TestLookUp:
         assert broadcast_limit(spark) == limit
 
 
+def test_a_large_stored_table_is_not_shuffled_for_a_few_incoming_rows(spark, capsys):
+    stored = spark.range(5_000_000).selectExpr("id", "'stored' AS text")
+    incoming = table(spark, id=[-1, 1, 2], text=["stored", "stored", None])
+    changes = compare(stored, incoming, "id", when_absent="kept")
+    changes.explain()
+    assert "FullOuter" not in capsys.readouterr().out
+    counts = {"inserted": 1, "unchanged": 1, "updated": 1, "kept": 4_999_998}
+    assert dict(changes.groupBy("change").count().collect()) == counts
+
+
 def hits_by_brute_force(text: str, keyword: str, whole_words: bool) -> bool:
     padded = f" {text.lower()} "
     starts = [at for at in range(1, len(padded) - len(keyword)) if padded.startswith(keyword, at)]
