@@ -102,10 +102,11 @@ def _assign(feeds: Feeds) -> DataFrame:
 
 
 def _keywords(assigned: DataFrame) -> DataFrame:
-    """Per theme, the phrases that name it, then others that occur mainly in it, by the recalls they cover."""
+    """Per theme, the phrases that name it, then others that recur mainly in it, by the recalls they cover."""
     offered = assigned.selectExpr("Theme", "Recalls", "inline(Candidates)")
-    covered = offered.groupBy("Theme", "Phrase", "Names", "Unclassified").agg(*named(Recalls=total("Recalls")))
-    typical = covered.where("Names = Theme OR 2 * Recalls > Unclassified")
+    per_phrase = offered.groupBy("Theme", "Phrase", "Names", "Unclassified")
+    covered = per_phrase.agg(*named(Recalls=total("Recalls"), Reasons="count(*)"))
+    typical = covered.where(f"Names = Theme OR 2 * Recalls > Unclassified AND Reasons >= {LEAST_REASONS_FOR_PHRASE}")
     place = "row_number() OVER (PARTITION BY Theme ORDER BY Names = Theme DESC, Recalls DESC, length(Phrase), Phrase)"
     best = extend(typical, Place=place).where(f"Place <= {KEYWORDS_PER_THEME}")
     in_order = "array_join(sort_array(collect_list(struct(Place, Phrase))).Phrase, ', ')"

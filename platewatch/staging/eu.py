@@ -104,6 +104,7 @@ def stage_rasff(hist: DataFrame, current: DataFrame) -> DataFrame:
         ReasonForRecall=fitted(reason, LONG_TEXT),
         DistributionScope=fitted("Distribution", SHORT_TEXT),
         ActionTaken=fitted("ActionTaken", SHORT_TEXT),
+        WholeReason=reason,
     )
 
 
@@ -120,7 +121,7 @@ def rasff_current_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 def recalls_rasff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The EU's food notifications as the warehouse takes them in."""
     feeds = Feeds(spark, data_dir)
-    recalls = stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current"))
+    recalls = stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current")).drop("WholeReason")
     for text, name in {"CountryText": "Country", "OriginText": "OriginCountry"}.items():
         recalls = with_single_country(recalls.withColumnRenamed(text, name), feeds.code_maps, name, name)
     return recalls

@@ -50,6 +50,7 @@ def flatten_alerts(alerts: DataFrame) -> DataFrame:
 
 def stage_uk(alerts: DataFrame) -> DataFrame:
     """The alerts as recalls. Where no risk is stated, the allergens are the reason."""
+    reason = "coalesce(RiskStatement, 'Allergens: ' || Allergens)"
     return project(
         flatten_alerts(alerts),
         "RowId",
@@ -57,8 +58,9 @@ def stage_uk(alerts: DataFrame) -> DataFrame:
         RecallDate="AlertDate",
         Classification="AlertType",
         ProductText=fitted("ProductName", SHORT_TEXT),
-        ReasonForRecall=fitted("coalesce(RiskStatement, 'Allergens: ' || Allergens)", LONG_TEXT),
+        ReasonForRecall=fitted(reason, LONG_TEXT),
         DistributionScope=fitted("Countries", SHORT_TEXT),
+        WholeReason=reason,
     )
 
 
@@ -69,4 +71,4 @@ def uk_alerts_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalls_uk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UK alerts as the warehouse takes them in."""
-    return stage_uk(Feeds(spark, data_dir).read("uk_alerts"))
+    return stage_uk(Feeds(spark, data_dir).read("uk_alerts")).drop("WholeReason")

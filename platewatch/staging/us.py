@@ -36,6 +36,7 @@ def stage_fda(enforcement: DataFrame) -> DataFrame:
         Description="product_description",
         FirmCity=present("city"),
         FirmCountry=present("country"),
+        WholeReason=present("reason_for_recall"),
     )
 
 
@@ -50,20 +51,21 @@ def stage_fsis(notices: DataFrame) -> DataFrame:
         ProductText=fitted(present("product"), SHORT_TEXT),
         Species=present("species"),
         ReasonForRecall=fitted(present("problem_type"), LONG_TEXT),
+        WholeReason=present("problem_type"),
     )
 
 
 def recalls_fda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enforcement feed's food recalls as the warehouse takes them in."""
     feeds = Feeds(spark, data_dir)
-    recalls = stage_fda(feeds.read("fda_enforcement")).drop("Description", "FirmCity", "FirmCountry")
+    recalls = stage_fda(feeds.read("fda_enforcement")).drop("Description", "FirmCity", "FirmCountry", "WholeReason")
     located = with_single_country(recalls, feeds.code_maps, "OriginText", "OriginText")
     return located.withColumnRenamed("OriginText", "OriginCountry")
 
 
 def recalls_fsis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meat feed's recalls as the warehouse takes them in."""
-    return stage_fsis(Feeds(spark, data_dir).read("fsis_recalls"))
+    return stage_fsis(Feeds(spark, data_dir).read("fsis_recalls")).drop("WholeReason")
 
 
 def recall_dates_parsed(spark: SparkSession, data_dir: str) -> DataFrame:

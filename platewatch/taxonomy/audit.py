@@ -32,21 +32,31 @@ def rule_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _class_changes(rows: DataFrame, variant: str, reason: str, *, hazard_hits: str, cue_hits: str) -> DataFrame:
+    """The recalls whose class by their ``hits`` differs from that under a variant of the matching."""
+    rows = computed_once(with_decision(rows, "ReasonForRecall", "usual", hazard_hits="hits", cue_hits="hits"), "usual")
+    rows = computed_once(with_decision(rows, reason, "varied", hazard_hits=hazard_hits, cue_hits=cue_hits), "varied")
+    return project(
+        rows.where("usual.RecallGroup <> varied.RecallGroup OR usual.RecallSubgroup <> varied.RecallSubgroup"),
+        *("Feed", "RowId", "usual.RecallGroup", "usual.RecallSubgroup"),
+        **{f"{variant}Group": "varied.RecallGroup", f"{variant}Subgroup": "varied.RecallSubgroup"},
+    )
+
+
 def reason_whole_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recalls whose class would change if hazard keywords had to be whole words ('lead' in 'misleading')."""
     feeds = Feeds(spark, data_dir)
     rules = feeds.keyword_rules.without(CATEGORY_RULES, TYPE_RULES)
     rows = feeds.spread(stage_recalls(feeds).select("Feed", "RowId", "ReasonForRecall"), "RowId")
-    rows = rules.with_hits(rows, "ReasonForRecall", "anywhere")
-    rows = rules.of(*HAZARD_SETS).with_hits(rows, "ReasonForRecall", "as_words", whole_words=True)
-    rows = computed_once(with_decision(rows, "loose", hazard_hits="anywhere", cue_hits="anywhere"), "loose")
-    rows = computed_once(with_decision(rows, "strict", hazard_hits="as_words", cue_hits="anywhere"), "strict")
-    return project(
-        rows.where("loose.RecallGroup <> strict.RecallGroup OR loose.RecallSubgroup <> strict.RecallSubgroup"),
-        "Feed",
-        "RowId",
-        "loose.RecallGroup",
-        "loose.RecallSubgroup",
-        WordGroup="strict.RecallGroup",
-        WordSubgroup="strict.RecallSubgroup",
-    )
+    rows = rules.with_hits(rows, "ReasonForRecall", "hits")
+    rows = rules.of(*HAZARD_SETS).with_hits(rows, "ReasonForRecall", "word_hits", whole_words=True)
+    return _class_changes(rows, "Word", "ReasonForRecall", hazard_hits="word_hits", cue_hits="hits")
+
+
+def reason_whole_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recalls whose class would change if their whole reason were read rather than the stored part."""
+    feeds = Feeds(spark, data_dir)
+    rules = feeds.keyword_rules.without(CATEGORY_RULES, TYPE_RULES)
+    rows = computed_once(stage_recalls(feeds), "WholeReason").where("WholeReason <> ReasonForRecall")
+    rows = rules.with_hits(rules.with_hits(rows, "ReasonForRecall", "hits"), "WholeReason", "whole_hits")
+    return _class_changes(rows, "WholeText", "WholeReason", hazard_hits="whole_hits", cue_hits="whole_hits")

@@ -63,13 +63,13 @@ def _decision() -> str:
 
     other = literal(UNCLASSIFIED)
     branches = " ".join(f"WHEN {stage.applies} THEN {outcome(stage)}" for stage in STAGES)
-    return f"CASE {branches} ELSE {levels(other, other, f'nvl2(ReasonForRecall, {other}, NULL)')} END"
+    return f"CASE {branches} ELSE {levels(other, other, f'nvl2(_reason, {other}, NULL)')} END"
 
 
-def with_decision(rows: DataFrame, into: str, *, hazard_hits: str, cue_hits: str) -> DataFrame:
-    """Add the three levels as the struct ``into``, given columns that list the rules hit by the reason."""
+def with_decision(rows: DataFrame, reason: str, into: str, *, hazard_hits: str, cue_hits: str) -> DataFrame:
+    """Add the three levels as the struct ``into``, given columns that list the rules hit by ``reason``."""
     evidence = {
-        "_reason": "lower(ReasonForRecall)",
+        "_reason": f"lower({reason})",
         **{f"_{rule_set}": winner(hazard_hits, rule_set) for rule_set in HAZARD_SETS},
         **{f"_{rule_set}": winner(cue_hits, rule_set) for rule_set in CUE_SETS},
     }
@@ -79,7 +79,7 @@ def with_decision(rows: DataFrame, into: str, *, hazard_hits: str, cue_hits: str
 def classify_reasons(rows: DataFrame, rules: KeywordRules) -> DataFrame:
     """Add ``RecallCategory``, ``RecallGroup`` and ``RecallSubgroup`` to rows with a ``ReasonForRecall``."""
     searched = rules.of(*HAZARD_SETS, *CUE_SETS).with_hits(rows, "ReasonForRecall", "_hits")
-    decided = with_decision(searched, "_levels", hazard_hits="_hits", cue_hits="_hits")
+    decided = with_decision(searched, "ReasonForRecall", "_levels", hazard_hits="_hits", cue_hits="_hits")
     return decided.select("*", "_levels.*").drop("_hits", "_levels")
 
 

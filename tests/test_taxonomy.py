@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from platewatch.sources.feeds import Feeds
+from platewatch.taxonomy.audit import reason_whole_text_changes
 from platewatch.taxonomy.products import products_categorized
 from platewatch.taxonomy.reasons import classify_reasons
 from platewatch.taxonomy.severity import with_severity
@@ -31,6 +32,27 @@ def test_the_first_stage_that_applies_decides(spark, empty_dir):
     assert_same_rows(classify_reasons(reasons, Feeds(spark, empty_dir).keyword_rules), expected)
 
 
+def test_keywords_beyond_the_stored_part_of_a_reason_are_reported(spark, tmp_path):
+    filler = "and so on " * 300
+    reasons = [f"glass {filler} listeria", f"listeria {filler} glass", filler, "listeria", None]
+    folder = write_feeds(
+        tmp_path,
+        fda_enforcement=[food_recall("F", reason_for_recall=reason) for reason in reasons],
+        fsis_recalls=[{"langcode": "English", "problem_type": f"milk {filler} label"}],
+        rasff_hist=[{"product_type": "food", "date_text": "2015-01-01", "substance_finding": f"{filler} lead"}],
+        uk_alerts=[{"problem": [{"risk_statement": f"{filler} glass"}]}],
+    )
+    assert_same_rows(
+        reason_whole_text_changes(spark, folder),
+        [
+            ("fda_enforcement", 1, "Foreign Objects", "Glass", "Biological Contamination", "Listeria"),
+            ("fsis_recalls", 1, "Other", "Other", "Allergens", "Milk"),
+            ("rasff_hist", 1, "Other", "Other", "Chemical Contamination", "Lead"),
+            ("uk_alerts", 1, "Other", "Other", "Foreign Objects", "Glass"),
+        ],
+    )
+
+
 def test_products_are_categorized_by_their_whole_description(spark, tmp_path):
     descriptions = ["Peanut butter", "x" * 3000 + " trout", "water", None]
     folder = write_feeds(
