@@ -20,6 +20,8 @@ from platewatch.functions.text import WORD_CHARACTERS
 from platewatch.operators.lookup import Lookup, look_up
 from platewatch.storage.scratch import pin
 
+# With up to so many rules, a plain CASE finds the winner sooner than a trip to Python does.
+MOST_INLINED_RULES = 20
 # Up to so many rules are sent to the executors as an automaton.
 MOST_COMPILED_RULES = 50_000
 # The join finds candidates by the first few characters of a keyword, then tests the whole keyword.
@@ -32,6 +34,7 @@ class KeywordRules:
     def __init__(self, table: DataFrame, most_compiled: int = MOST_COMPILED_RULES) -> None:
         self.table = table.select("rule_id", "rule_set", "label", "keyword")
         self._most_compiled = most_compiled
+        self._most_inlined = min(most_compiled, MOST_INLINED_RULES)
 
     def of(self, *rule_sets: str) -> KeywordRules:
         """Only the rules of the given sets."""
@@ -41,6 +44,14 @@ class KeywordRules:
         """The rules of all other sets."""
         return KeywordRules(self.table.where(f"NOT {one_of('rule_set', rule_sets)}"), self._most_compiled)
 
+    def with_winner(self, rows: DataFrame, text: str, into: str) -> DataFrame:
+        """Add the column ``into``: the label of the lowest rule that hits the text, or null."""
+        listed = self.table.limit(self._most_inlined + 1).collect()
+        if not 0 < len(listed) <= self._most_inlined:
+            return extend(self.with_hits(rows, text, "_hits"), **{into: "get(_hits, 0).label"}).drop("_hits")
+        tests = [f"WHEN contains(_text, {literal(rule.keyword)}) THEN {literal(rule.label)}" for rule in sorted(listed)]
+        return extend(extend(rows, _text=f"lower({text})"), **{into: f"CASE {' '.join(tests)} END"}).drop("_text")
+
     def with_hits(self, rows: DataFrame, text: str, into: str, *, whole_words: bool = False) -> DataFrame:
         """Add the column ``into``: ``(rule_id, rule_set, label)`` of every rule that hits, by rising id.
 

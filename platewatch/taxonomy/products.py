@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.functions.columns import extend
 from platewatch.functions.text import stripped
 from platewatch.operators.code_maps import CodeMaps
-from platewatch.operators.keywords import KeywordRules, winner
+from platewatch.operators.keywords import KeywordRules
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
 
@@ -18,21 +18,21 @@ TYPE_RULES = "product_type"
 def with_product_category(recalls: DataFrame, rules: KeywordRules) -> DataFrame:
     """Add ``ProductCategory`` to staged recalls: the source's own if it has one, else by keyword."""
     described = "CASE Source WHEN 'FDA' THEN Description WHEN 'UK_FSA' THEN ProductText END"
-    category = f"""CASE Source
+    category = """CASE Source
         WHEN 'FSIS' THEN coalesce(Species, 'Meat/Poultry')
         WHEN 'RASFF' THEN Category
-        ELSE coalesce({winner("_hits", CATEGORY_RULES)}, 'Other') END"""
-    searched = rules.of(CATEGORY_RULES).with_hits(recalls, described, "_hits")
-    return extend(searched, ProductCategory=category).drop("_hits")
+        ELSE coalesce(_found, 'Other') END"""
+    searched = rules.of(CATEGORY_RULES).with_winner(recalls, described, "_found")
+    return extend(searched, ProductCategory=category).drop("_found")
 
 
 def with_product_type(rows: DataFrame, rules: KeywordRules, maps: CodeMaps) -> DataFrame:
     """Add the ``ProductType`` of each row's ``ProductCategory``: by the type map, else by keyword."""
     trimmed = extend(rows, _category=stripped("ProductCategory"))
     mapped = maps.translate(trimmed, "product_type", "_category", "_mapped", any_case=True)
-    searched = rules.of(TYPE_RULES).with_hits(mapped, "_category", "_hits")
-    product_type = f"nvl2(_category, coalesce(_mapped, {winner('_hits', TYPE_RULES)}, 'Other'), 'Unknown')"
-    return extend(searched, ProductType=product_type).drop("_category", "_mapped", "_hits")
+    searched = rules.of(TYPE_RULES).with_winner(mapped, "_category", "_found")
+    product_type = "nvl2(_category, coalesce(_mapped, _found, 'Other'), 'Unknown')"
+    return extend(searched, ProductType=product_type).drop("_category", "_mapped", "_found")
 
 
 def products_categorized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,8 +85,7 @@ def classify_reasons(rows: DataFrame, rules: KeywordRules) -> DataFrame:
 
 def with_pathogen(rows: DataFrame, rules: KeywordRules, text: str, into: str) -> DataFrame:
     """Add the pathogen that a text names, spelt as in the taxonomy; null if it names none."""
-    searched = rules.of("pathogen").with_hits(rows, text, "_hits")
-    return extend(searched, **{into: winner("_hits", "pathogen")}).drop("_hits")
+    return rules.of("pathogen").with_winner(rows, text, into)
 
 
 def recall_reasons_classified(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,5 +92,5 @@ def test_a_label_may_be_a_json_list(check):
 
 
 def test_literals_survive_quoting(check):
-    awkward = "O'Neil \\ \"x\""
+    awkward = "O'Neil \\ \"x\" ${spark.app.name}"
     check(literal(awkward), {"any": awkward})

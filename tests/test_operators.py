@@ -120,6 +120,16 @@ def test_keyword_hits_equal_brute_force(spark, most_compiled, whole_words, seed)
         assert (rule_ids or []) == [rule_id for rule_id in range(count) if hit[rule_id]], repr(text)
 
 
+@pytest.mark.parametrize(("fillers", "most_compiled"), [(0, 99), (50, 99), (0, 0)], ids=["case", "automaton", "join"])
+def test_the_lowest_rule_wins_wherever_its_keyword_stands(spark, fillers, most_compiled):
+    keywords = ["nut", "it's ${x}\\", "butter", *(f"filler {number}" for number in range(fillers))]
+    ids = list(range(len(keywords), 0, -1))
+    rules = table(spark, rule_id=ids, rule_set=["set"] * len(ids), keyword=keywords, label=keywords)
+    expected = {"Peanut BUTTER": "butter", "donut": "nut", "nut, it's ${x}\\": "it's ${x}\\", "water": None, None: None}
+    found = KeywordRules(rules, most_compiled).with_winner(table(spark, text=list(expected)), "text", "winner")
+    assert dict(found.collect()) == expected
+
+
 def test_a_rule_set_without_rules_hits_nothing(spark):
     rules = KeywordRules(table(spark, rule_id=[1], rule_set=["other"], keyword=["a"], label=["A"]))
     assert rules.of("set").with_hits(table(spark, text=["a"]), "text", "hits").first().hits == []
