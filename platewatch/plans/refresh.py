@@ -39,7 +39,7 @@ def _progress_folder(spark: SparkSession, staging_dir: str) -> str:
     A run is taken up again only if the tables of its finished stages are still whole.
     """
     runs_dir = files.child(staging_dir, "_runs")
-    runs = files.entries(spark, runs_dir)
+    runs = [name for name in files.entries(spark, runs_dir) if name.isdigit()]
     if runs:
         finished = files.entries(spark, files.child(runs_dir, runs[-1]))
         staged = [table for step in STEPS for stage in step if stage in finished for table in step[stage]]

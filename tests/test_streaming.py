@@ -12,12 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from platewatch.crosscheck import duckdb_sql, statements
 from platewatch.registry import all_queries
+from platewatch.sources.feeds import Feeds
 from platewatch.storage import files
 from platewatch.streaming import jobs
 from platewatch.streaming.alerts import stream_class1_alerts
-from platewatch.streaming.arrivals import landed_stream
+from platewatch.streaming.arrivals import landed_stream, replayed_stream
 from platewatch.streaming.counts import stream_weekly_quality
 from platewatch.streaming.pages import SIGHTED_RECORDS, ingest_on_arrival
+from platewatch.streaming.sinks import drain
 from tests.comparing import assert_matches_sql, assert_same_rows, run_duckdb
 from tests.feed_files import food_recall, page, write_rows
 
@@ -66,6 +68,15 @@ def test_a_replay_equals_the_batch_answer_in_any_time_zone(spark, feeds_dir, set
     assert_matches_sql(all_queries()[name](spark, feeds_dir), duckdb_sql(name), feeds_dir)
 
 
+def test_a_feed_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    for part in range(6):
+        write_rows(tmp_path / "fda_pages.parquet" / f"{part}.parquet", "fda_pages", [page(part)])
+    stream, batches = replayed_stream(Feeds(spark, str(tmp_path)), "fda_pages"), []
+    drain(stream.select("_metadata.file_path"), str(tmp_path / "out"), lambda rows, _id: batches.append(rows.collect()))
+    assert [len(batch) for batch in batches] == [2, 2, 2]
+    assert all(str(tmp_path) in row.file_path for batch in batches for row in batch)
+
+
 def test_an_empty_feed_can_be_replayed(spark, empty_dir):
     assert_matches_sql(stream_weekly_quality(spark, empty_dir), duckdb_sql("stream_weekly_quality"), empty_dir)
 

@@ -21,7 +21,7 @@ from platewatch.quality.sql_script import STATEMENTS, run_quality_script
 from platewatch.quality.validation import validate_star
 from platewatch.quality.warehouse_checks import dq_orphans
 from platewatch.warehouse.catalog import register_in_database
-from platewatch.warehouse.model import StoredWarehouse
+from platewatch.warehouse.model import StoredWarehouse, open_warehouse
 from platewatch.warehouse.schemas import GOLD_SCHEMAS
 from platewatch.warehouse.views import HEALTH_VIEW, RECALLS_VIEW
 from tests.comparing import assert_same_rows, run_duckdb
@@ -43,6 +43,14 @@ def test_stored_tables_have_their_declared_schemas(spark, gold_dir):
         assert spark.read.parquet(f"{gold_dir}/{name}").dtypes == list(schema.items())
 
 
+def test_recalls_can_be_counted_by_any_view_columns(spark, feeds_dir, gold_dir):
+    columns = ("CountryCode", "OriginRegion", "CompanyCity", "WeekOfYear", "ActionTaken")
+    expected = StoredWarehouse(spark, gold_dir).recalls_view().groupBy(*columns).count().collect()
+    for folder in (feeds_dir, gold_dir):
+        counts = open_warehouse(spark, folder).recall_counts(*columns)
+        assert_same_rows(counts.groupBy(*columns).sum("Recalls"), expected)
+
+
 def test_a_star_of_the_us_feeds_alone_can_be_rebuilt_strictly(spark, tmp_path, caplog):
     feeds = {
         "fda_enforcement": [food_recall("A", recalling_firm="Acme", country="NONE"), food_recall("B")],
