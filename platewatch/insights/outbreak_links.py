@@ -34,6 +34,7 @@ MOST_MONTHS_LATER = 3
 PLACE_EVIDENCE = ("same state", "nationwide", "not stated")
 
 _BLOCK = ["Agent", "Food", "MonthNumber"]
+_RECALL = ("RecallKey", "RecallID", "Source", "RecallDate")
 _CODE_BY_SPELLING = {spelling.upper(): code for name, code in STATE_CODES.items() for spelling in (name, code)}
 _STATE_PATTERN = rf"\b(?:[A-Z]{{2}}|(?i:{'|'.join(STATE_CODES)}))\b"
 
@@ -76,9 +77,13 @@ def _offers(recalls: DataFrame, searches: DataFrame, rules: KeywordRules) -> Dat
     )
     attributed = computed_once(with_pathogen(recalls, rules, "ReasonForRecall", "Agent"), "Agent")
     product = f"concat(' ', {_plain('coalesce(Description, ProductText)')}, ' ')"
+    # Pinned, because with many foods the search and the lookup below each read these rows more than once.
+    suspects = pin(project(attributed.where("Agent IS NOT NULL"), *_RECALL, "Agent", "DistributionScope", Text=product))
     per_food = project(
-        KeywordRules(foods).with_hits(attributed.where("Agent IS NOT NULL"), product, "Foods"),
-        *("RecallKey", "RecallID", "Source", "RecallDate", "Agent", "DistributionScope"),
+        KeywordRules(foods).with_hits(suspects, "Text", "Foods"),
+        *_RECALL,
+        "Agent",
+        "DistributionScope",
         MonthNumber="year(RecallDate) * 12 + month(RecallDate)",
         Food="explode(Foods.label)",
     )
@@ -93,7 +98,7 @@ def _offers(recalls: DataFrame, searches: DataFrame, rules: KeywordRules) -> Dat
     per_area = project(
         extend(_with_state_codes(wanted), States=states),
         *_BLOCK,
-        *("RecallKey", "RecallID", "Source", "RecallDate"),
+        *_RECALL,
         Area=f"explode(array_append({areas}, 'anywhere'))",
     )
     return first_rows(per_area, [*_BLOCK, "Area"], ["RecallDate", "RecallKey"])
@@ -108,7 +113,9 @@ def link_outbreaks(outbreak_facts: DataFrame, recalls: DataFrame, rules: Keyword
     found = look_up(probes, offers, spread_by=["HealthImpactKey"]).where("RecallKey IS NOT NULL")
     return project(
         first_rows(found, ["HealthImpactKey"], ["Weakness", "RecallDate", "RecallKey", "Food"]),
-        *("HealthImpactKey", "OutbreakID", "RecallKey", "RecallID", "Source", "RecallDate"),
+        "HealthImpactKey",
+        "OutbreakID",
+        *_RECALL,
         Pathogen="Agent",
         Food="Food",
         MonthsAfterOnset="MonthNumber - Onset",
