@@ -37,7 +37,8 @@ def preceding_total(rows: DataFrame, name: str, weight: str, order: Sequence[str
         offsets[part] = so_far
         so_far += subtotal
     up_to_here = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = _per_partition(offsets) + F.sum(weight).over(up_to_here) - F.col(weight)
+    earlier = _per_partition(offsets, "double" if isinstance(so_far, float) else "bigint")
+    earlier += F.sum(weight).over(up_to_here) - F.col(weight)
     return pinned.withColumn(name, earlier).drop("_part")
 
 
@@ -76,6 +77,6 @@ def number_by_position(rows: DataFrame, name: str, order: Sequence[str]) -> Data
     return PositionIndex(rows, order).number(rows, name)
 
 
-def _per_partition(values: Mapping[int, int]) -> Column:
+def _per_partition(values: Mapping[int, float], data_type: str = "bigint") -> Column:
     dense = [values.get(part, 0) for part in range(max(values, default=0) + 1)]
-    return F.get(constant(dense, "array<bigint>"), "_part")
+    return F.get(constant(dense, f"array<{data_type}>"), "_part")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 
@@ -12,18 +11,18 @@ from platewatch.storage import files
 
 _SETTING = "spark.checkpoint.dir"
 _SETUP = threading.Lock()
+# Small row groups bound the memory of writers and readers even where single cells are large.
+_ROW_GROUP_BYTES = 16 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``; where that is unset, a new one in the session's warehouse."""
     context = spark.sparkContext
     with _SETUP:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(_SETTING, None) or in_use
         if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="platewatch-")
+            folder = _new_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "scratch")
         if not in_use:
             context.setCheckpointDir(folder)
     return folder
@@ -31,12 +30,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder in the shared area, which lasts as long as the application."""
-    folder = files.child(shared_folder(spark), f"platewatch-{purpose}-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return _new_folder(spark, shared_folder(spark), purpose)
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in a reliable checkpoint, with partitions and order fixed."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+    """Compute ``rows`` now and keep them as Parquet, so that later filters and column choices reach a scan."""
+    path = files.child(scratch_folder(rows.sparkSession, purpose), "rows")
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = files.child(parent, f"platewatch-{purpose}-{uuid.uuid4().hex}")
+    files.make_temporary_folder(spark, folder)
+    return folder
