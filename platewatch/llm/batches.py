@@ -83,6 +83,12 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def covered_by(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
+    """For each of ``size`` places, whether it lies in one of the ranges, which may overlap."""
+    changes = np.bincount(starts, minlength=size + 1) - np.bincount(starts + lengths, minlength=size + 1)
+    return np.cumsum(changes[:-1]) > 0
+
+
 def run_edges(*keys: np.ndarray) -> np.ndarray:
     """The offsets of the runs in which all keys stay the same."""
     is_edge = np.ones(len(keys[0]) + 1, bool)

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.columns import extend, project
+from platewatch.llm.cotraining import cotrained_scores
+from platewatch.llm.main_text import extract_main_text, fit_weights, label_by_markup
 from platewatch.llm.mixing import Mix
 from platewatch.llm.packing import pack_sequences
+from platewatch.llm.page_examples import starter_pages
+from platewatch.llm.personal_data import BASE_KINDS, find_personal_data, train_tagger
+from platewatch.llm.personal_data_examples import starter_examples
+from platewatch.llm.quality_rules import QualityRules
 from platewatch.llm.repeated_passages import remove_repeated_passages
 from platewatch.llm.simhash import near_duplicate_groups
 from platewatch.llm.tables import read_corpus
@@ -26,6 +32,13 @@ def token_matrices(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_matrices(matrices, output_dir or files.child(scratch_folder(spark, "tokens"), "matrices"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's co-trained chances of being good and of being toxic; it is kept unless bad or toxic."""
+    documents, labels = (read_corpus(spark, data_dir, table) for table in ("documents", "labels"))
+    scores = cotrained_scores(documents, labels, ["quality", "toxic"])
+    return project(scores, "doc_id", "quality_score >= 0.5 AND toxic_score <= 0.5 AS kept", "* EXCEPT (doc_id)")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to repeated 35-word passages and the digest of the others, joined by spaces."""
     cleaned = remove_repeated_passages(read_corpus(spark, data_dir, "documents"))
@@ -33,6 +46,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(cleaned, "doc_id", "n_words", "n_removed", kept_sha256=f"sha2({kept_words}, 256)")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and digest of its exact matches, and all its spans as ``kind:start:end``."""
+    found = find_personal_data(read_corpus(spark, data_dir, "documents"), train_tagger(starter_examples(spark)))
+    listing = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    return project(
+        found,
+        "doc_id",
+        **{f"n_{kind}": f"CAST(size(filter(base_spans, span -> span.kind = '{kind}')) AS BIGINT)" for kind in BASE_KINDS},
+        base_sha256=f"sha2({listing.format('base_spans')}, 256)",
+        spans=listing.format("concat(base_spans, tagged_spans)"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the lowest id that it reaches in steps of up to three bits."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
@@ -44,6 +70,20 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_sequences(read_corpus(spark, data_dir, "documents"), DocumentEncoder()).drop("ids")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's surface counts, and whether it passes the base rules and is no outlier."""
+    verdicts = QualityRules(read_corpus(spark, data_dir, "documents")).verdicts()
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with weights from the starter pages and from pages that mark up their article."""
+    pages = read_corpus(spark, data_dir, "pages")
+    weights = fit_weights(starter_pages(spark).unionByName(label_by_markup(pages)))
+    return extend(extract_main_text(pages, weights), n_chars="CAST(length(text) AS BIGINT)")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document."""
     return Mix(read_corpus(spark, data_dir, "documents"), **TRAINING_MIX).allocation()

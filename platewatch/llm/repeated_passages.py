@@ -31,6 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from platewatch.functions.columns import extend, named, project
 from platewatch.llm.batches import (
     Words,
+    covered_by,
     integers,
     lists_of,
     owners,
@@ -248,9 +249,7 @@ def _remove_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in text_batches(batches):
         words = Words(batch["text"])
         _, _, starts, lengths = _located_parts(batch, words)
-        places = len(words.values) + 1
-        depth = np.cumsum(np.bincount(starts, minlength=places) - np.bincount(starts + lengths, minlength=places))
-        is_removed = depth[:-1] > 0
+        is_removed = covered_by(starts, lengths, len(words.values))
 
         edges = run_edges(is_removed, words.text_numbers)
         first, end = edges[:-1][is_removed[edges[:-1]]], edges[1:][is_removed[edges[:-1]]]
