@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.columns import project
 from platewatch.llm.batches import Words, lists_of, run_edges, string_hashes, text_slices
+from platewatch.llm.tables import in_small_batches
 from platewatch.llm.text_statistics import text_statistics
 
 VIEWS = ("content", "metadata")
@@ -44,7 +45,7 @@ def document_views(documents: DataFrame) -> DataFrame:
     The content view holds words, stems and styles. The metadata view holds source, language, declared size and
     layout, but no word. A null is a value like any other, and a null text has no content.
     """
-    measured = documents.select(
+    measured = in_small_batches(documents).select(
         *("doc_id", "lang", "source", "n_chars"),
         F.xxhash64("text").alias("text_hash"),
         _content_terms("text").alias("content"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.columns import named
 from platewatch.llm.logistic import fit_logistic
 from platewatch.llm.page_tokens import Token, page_tokens
-from platewatch.llm.tables import bounded_sample
+from platewatch.llm.tables import bounded_sample, in_small_batches
 
 # A region must be worth at least one word that is as likely as not to be main text.
 _LEAST_SCORE = math.log(2)
@@ -74,7 +74,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 1000) -> DataFrame:
     def article_text(htmls: pa.Array) -> pa.Array:
         return pa.array([_marked_text(page_tokens(page.as_py())) for page in htmls], pa.string())
 
-    sample = bounded_sample(pages.select("url", "html"), max_pages, "url")
+    sample = bounded_sample(in_small_batches(pages).select("url", "html"), max_pages, "url")
     return sample.select("html", F.explode(F.array(article_text("html"))).alias("text")).where("text <> ''")
 
 
@@ -94,7 +94,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
             texts.append("\n".join(token.text for token in tokens[region] if token.text))
         return pa.array(texts, pa.string())
 
-    return pages.withColumn("text", main_text("html")).drop("html")
+    return in_small_batches(pages).withColumn("text", main_text("html")).drop("html")
 
 
 def best_region(scores: Iterable[float], least: float = 0.0) -> slice:

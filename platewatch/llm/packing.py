@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from platewatch.functions.columns import extend, named
 from platewatch.llm.batches import text_batches
 from platewatch.llm.packing_plan import Placement, plan_packing
-from platewatch.llm.tables import share
+from platewatch.llm.tables import in_small_batches, share
 from platewatch.llm.tokenizing import ID_TYPE, DocumentEncoder, Pieces
 from platewatch.storage.scratch import store
 
@@ -103,7 +103,7 @@ def _tokenized_pieces(documents: DataFrame, encoder: DocumentEncoder, sequence_l
             }
             yield pa.RecordBatch.from_pydict(columns, _PIECE_SCHEMA)
 
-    return documents.select("doc_id", "text").mapInArrow(tokenize, from_arrow_schema(_PIECE_SCHEMA))
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(tokenize, from_arrow_schema(_PIECE_SCHEMA))
 
 
 def _rank_within_size(pieces: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from platewatch.llm.batches import text_slices
 from platewatch.llm.crf import Span, SpanTagger
 from platewatch.llm.personal_data_examples import SPANS_TYPE
-from platewatch.llm.tables import bounded_sample, share
+from platewatch.llm.tables import bounded_sample, in_small_batches, share
 
 
 def _digits(value: str) -> str:
@@ -94,7 +94,7 @@ def find_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
     """
     result_type = pa.struct({"base_spans": SPANS_TYPE, "tagged_spans": SPANS_TYPE})
     found = _per_text(documents, tagger, lambda _, base, tagged: (base, tagged), result_type)
-    return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    return in_small_batches(documents).select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def mask_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
@@ -102,7 +102,7 @@ def mask_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
 
     Overlapping spans become one mask, named after the one that starts first and, among those, is longest.
     """
-    return documents.withColumn("text", _per_text(documents, tagger, _masked, pa.string()))
+    return in_small_batches(documents).withColumn("text", _per_text(documents, tagger, _masked, pa.string()))
 
 
 def base_spans(text: str) -> list[Span]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from platewatch.functions.columns import computed_once, extend
 from platewatch.llm.robust_covariance import RobustModels, chi_square_quantile
-from platewatch.llm.tables import whole_row
+from platewatch.llm.tables import in_small_batches, whole_row
 from platewatch.llm.text_statistics import STATISTICS, text_statistics
 from platewatch.storage.scratch import store
 
@@ -49,7 +49,7 @@ class QualityRules:
         tail: float = 1e-5,
         min_group: int = 50,
     ) -> None:
-        self._documents = documents
+        self._documents = in_small_batches(documents)
         self._min_group = min_group
         self._base_rules = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
         self.max_distance = math.sqrt(chi_square_quantile(1 - tail, len(FEATURES)))

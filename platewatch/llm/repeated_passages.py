@@ -43,7 +43,7 @@ from platewatch.llm.batches import (
     whole_groups,
     window_hashes,
 )
-from platewatch.llm.tables import WORD
+from platewatch.llm.tables import WORD, in_small_batches
 from platewatch.operators.lookup import Lookup, look_up
 from platewatch.storage.scratch import store
 
@@ -79,6 +79,7 @@ def remove_repeated_passages(
     A null text stays null and has no words. Repeated rows are copies of each other and are each returned. A null or
     repeated ``doc_id`` is carried along, other columns are ignored, and no rows give none.
     """
+    documents = in_small_batches(documents)
     texts = project(documents, doc_id="CAST(doc_id AS BIGINT)", text_hash="xxhash64(text)", text="text")
     anchored = store(_anchored_stretches(texts, min_words, min(anchor_words, min_words)), "anchors")
     wanted = _per_text(_assign_blocks(anchored, anchor_stretches), "start", "length", "block", "is_dealt")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.columns import extend, named, project
 from platewatch.llm.batches import Words, owners, ranges, string_hashes, text_slices
 from platewatch.llm.hamming_trie import hamming_links
-from platewatch.llm.tables import whole_row
+from platewatch.llm.tables import in_small_batches, whole_row
 from platewatch.operators.components import connected_components
 from platewatch.operators.lookup import Lookup, look_up
 from platewatch.storage.scratch import store
@@ -47,6 +47,7 @@ def near_duplicate_groups(
     Texts without words link like any others. Repeated rows are each returned. A null ``doc_id`` links but names no
     group, so a group of nothing else has a null ``component_id``. Other columns are ignored; no rows give none.
     """
+    documents = in_small_batches(documents)
     hashed = store(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "simhash")
     shared = _groups(hashed, "doc_id", max_distance).where("members > 1")
     leaders = store(project(shared, "fingerprint", "leader"), "groups")
@@ -62,6 +63,7 @@ def drop_near_duplicates(
     The lowest ``doc_id`` stays, and a null one only if there is no other. Hashes of the rows break ties, and of
     repeated rows one stays.
     """
+    documents = in_small_batches(documents)
     identity = F.expr("struct(doc_id IS NULL AS unnamed, coalesce(doc_id, 0) AS id, xxhash64(text) AS text_hash)")
     hashed = documents.select(identity.alias("identity"), simhash("text", shingle_words).alias("fingerprint"))
     groups = _groups(store(hashed, "simhash"), "identity", max_distance)

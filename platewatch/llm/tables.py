@@ -21,12 +21,27 @@ CORPUS_SCHEMAS = {
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
 }
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table ``TABLE.parquet`` of a folder under its declared schema; other columns are not read."""
     return read_table(spark, files.child(data_dir, f"{table}.parquet"), CORPUS_SCHEMAS[table])
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after limiting their session's Arrow batches to a few megabytes, unless it has its own limit.
+
+    By default a batch holds ten thousand texts. Executors buffer several copies of it outside their heap, where
+    Spark does not account for them.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def whole_row() -> Column:
     """All input columns in the one struct ``row``, where no name can clash with a working column."""
     return F.struct("*").alias("row")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from platewatch.llm.batches import offsets_of, ranges, text_batches, to_npy
-from platewatch.llm.tables import share
+from platewatch.llm.tables import in_small_batches, share
 from platewatch.llm.tokenizing import DocumentEncoder, Pieces
 
 MATRIX_SCHEMA = pa.schema(
@@ -114,7 +114,7 @@ def pack_matrices(
                 matrix = {"matrix_id": next(matrix_ids), **shard.matrix(rows, pad_id)}
                 yield pa.RecordBatch.from_pylist([matrix], MATRIX_SCHEMA)
 
-    return documents.select("doc_id", "text").mapInArrow(pack, from_arrow_schema(MATRIX_SCHEMA))
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(pack, from_arrow_schema(MATRIX_SCHEMA))
 
 
 def write_matrices(matrices: DataFrame, path: str) -> DataFrame:
