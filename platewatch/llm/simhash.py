@@ -64,19 +64,20 @@ def drop_near_duplicates(
     repeated rows one stays.
     """
     documents = in_small_batches(documents)
-    identity = F.expr("struct(doc_id IS NULL AS unnamed, coalesce(doc_id, 0) AS id, xxhash64(text) AS text_hash)")
-    hashed = documents.select(identity.alias("identity"), simhash("text", shingle_words).alias("fingerprint"))
-    groups = _groups(store(hashed, "simhash"), "identity", max_distance)
-    rows = documents.select(identity.alias("leader"), whole_row())
-    # An aggregate rather than a window, so that repeats of one row are merged before the shuffle.
-    distinct = rows.groupBy("leader").agg(*named(row="min_by(row, xxhash64(to_json(row)))"))
-    return distinct.join(groups.where("first = leader"), "leader", "left_semi").select("row.*")
+    identity = named(unnamed="doc_id IS NULL", id="coalesce(doc_id, 0)", text_hash="xxhash64(text)")
+    hashed = documents.select(F.struct(*identity).alias("name"), simhash("text", shingle_words).alias("fingerprint"))
+    leaders = _groups(store(hashed, "simhash"), "name", max_distance).where("first = leader").select("leader.*")
+    rows = documents.select(*identity, whole_row(), *named(rest="xxhash64(to_json(struct(* EXCEPT (text))))"))
+    # An aggregate rather than a window, so that repeats of one row are merged before the one shuffle of the texts.
+    distinct = rows.groupBy(*leaders.columns).agg(*named(row="min_by(row, rest)"))
+    return distinct.join(leaders, leaders.columns, "left_semi").select("row.*")
 
 
 def _groups(hashed: DataFrame, name: str, max_distance: int) -> DataFrame:
     """Per distinct fingerprint its lowest name ``first``, and its group's lowest name ``leader`` and ``members``."""
     distinct = store(hashed.groupBy("fingerprint").agg(*named(first=f"min({name})", copies="count(*)")), "distinct")
-    components = connected_components(hamming_links(distinct, max_distance))
+    # Stored, or the trie join and the first contraction would share a stage and double the executors' Python workers.
+    components = connected_components(store(hamming_links(distinct, max_distance), "links"))
     linked = store(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked")
     totals = store(linked.groupBy("component").agg(*named(leader="min(first)", members="sum(copies)")), "leaders")
     led = look_up(linked, Lookup(totals, ["component"]), spread_by=["fingerprint"])
