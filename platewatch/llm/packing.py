@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from platewatch.functions.columns import extend, named
+from platewatch.functions.columns import extend, named, project
 from platewatch.llm.batches import text_batches
 from platewatch.llm.packing_plan import Placement, plan_packing
 from platewatch.llm.tables import in_small_batches, share
 from platewatch.llm.tokenizing import ID_TYPE, DocumentEncoder, Pieces
 from platewatch.storage.scratch import store
 
+_PIECE_KEY = ["task", "size", "task_rank"]
 _PIECE_SCHEMA = pa.schema(
     {
-        **dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "task", "size", "rank"], pa.int64()),
+        **dict.fromkeys(["doc_id", "start", "length", "doc_tokens", *_PIECE_KEY], pa.int64()),
         "ids": pa.binary(),
     }
 )
@@ -58,15 +59,16 @@ def pack_sequences(
     pieces = store(_tokenized_pieces(documents, encoder, sequence_length, unit), "pieces", compression="zstd")
     histogram = dict(pieces.groupBy("size").count().collect())
     plan = plan_packing(histogram, sequence_length // unit, depth, max_padding)
+    placed = _place(_rank_within_size(pieces.drop("ids")), plan, unit)
+    earlier = Window.partitionBy("sequence_id").orderBy("slot")
+    layout = placed.withColumn("offset", F.sum("length").over(earlier) - F.col("length"))
 
-    # With the checksum taken at the scan, a reader of the layout alone shuffles no tokens.
-    placed = _place(_rank_within_size(extend(pieces, ids_crc32="crc32(ids)")), plan)
+    # The tokens are shuffled once at most. With the checksum taken at the scan, a reader without them moves none.
+    packed = layout.join(project(pieces, *_PIECE_KEY, "ids", ids_crc32="crc32(ids)"), _PIECE_KEY)
     if any(placement.skip for placement in plan):
-        placed = _cut(placed, unit)
-    earlier = Window.partitionBy("sequence_id").orderBy("slot")
-    return placed.withColumn("offset", F.sum("length").over(earlier) - F.col("length")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
-    )
+        first_byte, n_bytes = f"skip * {unit * ID_TYPE.itemsize} + 1", f"length * {ID_TYPE.itemsize}"
+        packed = extend(extend(packed, ids=f"substring(ids, int({first_byte}), int({n_bytes}))"), ids_crc32="crc32(ids)")
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def _tokenized_pieces(documents: DataFrame, encoder: DocumentEncoder, sequence_l
                 "doc_tokens": token_counts[pieces.documents],
                 "task": [TaskContext.get().partitionId()] * len(sizes),
                 "size": sizes,
-                "rank": [next(ranks[size]) for size in sizes],
+                "task_rank": [next(ranks[size]) for size in sizes],
                 "ids": [ids[start:stop].tobytes() for start, stop in zip(pieces.offsets, pieces.offsets[1:])],
             }
             yield pa.RecordBatch.from_pydict(columns, _PIECE_SCHEMA)
@@ -110,22 +112,15 @@ def _rank_within_size(pieces: DataFrame) -> DataFrame:
     counts = pieces.groupBy("task", "size").count()
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("task")) - F.col("count")
     offsets = counts.select("task", "size", earlier.alias("earlier"))
-    return extend(pieces.join(offsets, ["task", "size"]), rank="earlier + rank")
+    return extend(pieces.join(offsets, ["task", "size"]), rank="earlier + task_rank")
 
 
-def _place(pieces: DataFrame, plan: list[Placement]) -> DataFrame:
+def _place(pieces: DataFrame, plan: list[Placement], unit: int) -> DataFrame:
     schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
     runs = pieces.sparkSession.createDataFrame(pa.Table.from_pylist([run._asdict() for run in plan], schema))
-    matched = pieces.join(F.broadcast(runs), "size").where("rank >= first_rank AND rank < first_rank + pieces")
-    return extend(matched, sequence_id="first_sequence + rank - first_rank")
-
-
-def _cut(placed: DataFrame, unit: int) -> DataFrame:
-    unit_bytes = unit * ID_TYPE.itemsize
-    parts = extend(
-        placed,
+    return extend(
+        pieces.join(F.broadcast(runs), "size").where("rank >= first_rank AND rank < first_rank + pieces"),
+        sequence_id="first_sequence + rank - first_rank",
         start=f"start + skip * {unit}",
         length=f"least(take * {unit}, length - skip * {unit})",
-        ids=f"substring(ids, CAST(skip * {unit_bytes} + 1 AS INT), CAST(take * {unit_bytes} AS INT))",
     )
-    return extend(parts, ids_crc32="crc32(ids)")
