@@ -11,28 +11,33 @@ from platewatch.functions.columns import named, union_all
 from platewatch.functions.numbers import total
 from platewatch.sources.feeds import Feeds
 from platewatch.sources.formats import SOURCE_FORMATS
+from platewatch.sources.schemas import FEED_SCHEMAS
 from platewatch.storage import files
 from platewatch.storage.scratch import scratch_folder
 
 
-def _control_totals(rows: DataFrame, feed: str) -> DataFrame:
+def text_controls(rows: DataFrame) -> dict[str, str]:
+    """A row's null texts and the length of its others, by which a loss on the way would show."""
     columns = [column for column, data_type in rows.dtypes if data_type == "string"]
-    totals = named(
-        Feed=f"'{feed}'",
-        RowsRead="count(*)",
-        NullTexts=total(" + ".join(f"nvl2({column}, 0, 1)" for column in columns)),
-        TextLength=total(" + ".join(f"coalesce(length({column}), 0L)" for column in columns)),
-    )
-    return rows.agg(*totals)
+    return {
+        "NullTexts": " + ".join(f"nvl2({column}, 0L, 1L)" for column in columns),
+        "TextLength": " + ".join(f"coalesce(length({column}), 0L)" for column in columns),
+    }
+
+
+def _control_totals(rows: DataFrame, feed: str) -> DataFrame:
+    totals = {name: total(figure) for name, figure in text_controls(rows).items()}
+    return rows.agg(*named(Feed=f"'{feed}'", RowsRead="count(*)", **totals))
 
 
 def land_feeds(spark: SparkSession, input_dir: str, raw_dir: str) -> DataFrame:
     """Write one folder of JSON or CSV files per feed; return control totals of what is read back."""
-    feeds, landed = Feeds(spark, input_dir), Feeds(spark, raw_dir)
+    feeds = Feeds(spark, input_dir)
 
     def land(feed: str) -> DataFrame:
-        SOURCE_FORMATS[feed].write(feeds.read(feed), files.child(raw_dir, feed))
-        return _control_totals(landed.read_landed(feed), feed)
+        file_format, folder = SOURCE_FORMATS[feed], files.child(raw_dir, feed)
+        file_format.write(feeds.read(feed), folder)
+        return _control_totals(file_format.read(spark, folder, FEED_SCHEMAS[feed]), feed)
 
     return union_all(run_together(spark, {feed: partial(land, feed) for feed in SOURCE_FORMATS}).values())
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import Once
 from platewatch.operators.code_maps import CodeMaps
 from platewatch.operators.keywords import KeywordRules
+from platewatch.sources.downloads import read_download
 from platewatch.sources.formats import SOURCE_FORMATS
 from platewatch.sources.schemas import FEED_SCHEMAS
+from platewatch.staging.widths import DECLARED_WIDTHS, Widths
 from platewatch.storage import files
 from platewatch.storage.tables import empty_table, read_table
 
@@ -26,12 +29,19 @@ _BYTES_TO_FILL_A_CORE = 32 << 20
 
 
 class Feeds:
-    """A folder that holds each feed as ``NAME.parquet`` or, in the agency's own format, under ``NAME``."""
+    """A folder that holds each feed as ``NAME.parquet`` or, in the agency's own format, under ``NAME``.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    ``widths`` says how much of their texts is staged.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, widths: Widths = DECLARED_WIDTHS) -> None:
         self.spark = spark
         self.folder = folder
+        self.widths = widths
         self._paths_read: set[str] = set()
+        self._downloads = {
+            name: Once(partial(read_download, spark, files.child(folder, name), name)) for name in SOURCE_FORMATS
+        }
 
     def parquet_path(self, name: str) -> str:
         """Where the Parquet form of a feed is looked for."""
@@ -44,16 +54,12 @@ class Feeds:
             self._paths_read.add(self.parquet_path(name))
             return read_table(self.spark, self.parquet_path(name), schema)
         if name in SOURCE_FORMATS and files.exists(self.spark, files.child(self.folder, name)):
-            return self.read_landed(name)
+            return self._downloads[name]()
         if name not in OPTIONAL_FEEDS:
             raise FileNotFoundError(f"{self.folder} lacks the feed {name}")
         log.warning("%s lacks the feed %s; it counts as empty", self.folder, name)
         return empty_table(self.spark, schema)
 
-    def read_landed(self, name: str) -> DataFrame:
-        """One feed from its files in the agency's own format."""
-        return SOURCE_FORMATS[name].read(self.spark, files.child(self.folder, name), FEED_SCHEMAS[name])
-
     def spread(self, rows: DataFrame, key: str) -> DataFrame:
         """Put rows read from these feeds on all cores, ahead of costly per-row work.
 

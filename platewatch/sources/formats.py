@@ -2,22 +2,51 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from platewatch.storage.tables import Schema, ddl
+from platewatch.functions.columns import named, project, union_all
+from platewatch.storage.tables import Schema, ddl, empty_table
 
 RECORDS_PER_DOCUMENT = 1000
+FILE_PATH = "_file_path"
 
 
 @dataclass(frozen=True)
-class Csv:
+class FileFormat(ABC):
+    """A field is found under its column's name or, at any depth, under the agency's name for it; else it is null."""
+
+    agency_names: Mapping[str, str] = field(default_factory=dict, kw_only=True, repr=False)
+
+    @abstractmethod
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write the rows, replacing earlier output."""
+
+    @abstractmethod
+    def read_with_paths(self, spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+        """Read a file or folder as one table, with each record's ``FILE_PATH`` and in the order of each file."""
+
+    def read(self, spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+        """Read a file or folder as one table."""
+        return self.read_with_paths(spark, path, schema).drop(FILE_PATH)
+
+    def _spellings(self, name: str) -> list[str]:
+        return [name, self.agency_names[name]] if name in self.agency_names else [name]
+
+
+@dataclass(frozen=True)
+class Csv(FileFormat):
     """Files with doubled quotes, in which an unquoted empty field is null and a quoted one is empty text.
 
+    With a header, each file may have its own columns in its own order.
     Without a header, lines must end in a line feed, and a U+FEFF that opens a file is a byte order mark.
     """
 
@@ -36,24 +65,46 @@ class Csv:
         return options if self.header else {**options, "lineSep": "\n"}
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write the rows, replacing earlier output."""
         rows.write.mode("overwrite").options(**self._options()).csv(path)
 
-    def read(self, spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-        """Read a file or folder as one table."""
+    def read_with_paths(self, spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+        if not self.header:
+            return self._read_layout(spark, path, schema, list(schema))
+        layouts = _files_by_header(spark, path)
+        parts = [self._read_layout(spark, path, schema, next(csv.reader([header]))) for header in layouts]
+        if len(parts) > 1:
+            parts = [part.where(F.col(FILE_PATH).isin(paths)) for part, paths in zip(parts, layouts.values())]
+        return union_all(parts or [empty_table(spark, {**schema, FILE_PATH: "string"})])
+
+    def _read_layout(self, spark: SparkSession, path: str, schema: Schema, headings: list[str]) -> DataFrame:
+        cells, columns = {f"_cell{place}": "string" for place in range(len(headings))}, {}
+        cell_under = {heading.strip(): cell for heading, cell in reversed(list(zip(headings, cells)))}
+        for name, data_type in schema.items():
+            cell = next(filter(None, map(cell_under.get, self._spellings(name))), None)
+            columns[name] = cell or f"CAST(NULL AS {data_type})"
+            if cell:
+                cells[cell] = data_type
         # By default the reader takes "" for null too. It keeps the two apart if null has a spelling of its own.
-        options = {**self._options(), "multiLine": True, "nullValue": uuid.uuid4().hex}
-        return spark.read.schema(ddl(schema)).options(**options).csv(path)
+        options = {**self._options(), "multiLine": True, "nullValue": uuid.uuid4().hex, "recursiveFileLookup": True}
+        rows = spark.read.schema(ddl(cells)).options(**options).csv(path)
+        return project(rows, **columns, **{FILE_PATH: "_metadata.file_path"})
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0 AND value <> ''")
+    placed = project(lines, "value", path="_metadata.file_path", place="monotonically_increasing_id()")
+    headers = placed.groupBy("path").agg(*named(header="min_by(value, place)"))
+    return dict(headers.groupBy("header").agg(F.collect_list("path")).collect())
 
 
 @dataclass(frozen=True)
-class JsonDocuments:
+class JsonDocuments(FileFormat):
     """Files that each hold one list of records, under the key ``wrapper`` or bare."""
 
     wrapper: str | None = None
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write the rows, replacing earlier output. Each task pages its own rows, so nothing is shuffled."""
+        """Each task pages its own rows, so nothing is shuffled."""
         opening, closing = (f'{{"{self.wrapper}":[', "]}") if self.wrapper else ("[", "]")
 
         def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,25 +118,71 @@ class JsonDocuments:
         pages = records.mapInArrow(documents, "document string")
         pages.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
-    def read(self, spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-        """Read a file or folder as one table. A damaged file fails the job rather than losing records."""
-        reader = spark.read.options(multiLine=True, mode="FAILFAST")
-        if not self.wrapper:
-            return reader.schema(ddl(schema)).json(path)
-        # A wrapped file reads as one row that holds the list, a bare list as one row per record.
-        either = reader.schema(f"{self.wrapper} array<struct<{ddl(schema)}>>, {ddl(schema)}").json(path)
-        is_record = " OR ".join(f"{name} IS NOT NULL" for name in schema)
-        itself = f"CASE WHEN {is_record} THEN array(struct({', '.join(schema)})) END"
-        return either.selectExpr(f"inline(coalesce({self.wrapper}, {itself}))")
-
-
-SOURCE_FORMATS: dict[str, Csv | JsonDocuments] = {
+    def read_with_paths(self, spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+        """A damaged file fails the job rather than losing records."""
+        declared = StructType.fromDDL(ddl(schema))
+        record = self._under_both_names(declared)
+        reader = spark.read.options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+        file_path = f"_metadata.file_path AS {FILE_PATH}"
+        if self.wrapper:
+            # A wrapped file reads as one row that holds the list, a bare list as one row per record.
+            either = reader.schema(StructType([StructField(self.wrapper, ArrayType(record)), *record])).json(path)
+            is_record = " OR ".join(f"{name} IS NOT NULL" for name in record.names)
+            itself = f"CASE WHEN {is_record} THEN array(struct({', '.join(record.names)})) END"
+            records = either.selectExpr(file_path, f"inline(coalesce({self.wrapper}, {itself}))")
+        else:
+            records = reader.schema(record).json(path).selectExpr(file_path, "*")
+        return records.select(*self._declared_fields(F.col, declared), FILE_PATH)
+
+    def _under_both_names(self, declared: DataType) -> DataType:
+        if isinstance(declared, ArrayType):
+            return ArrayType(self._under_both_names(declared.elementType))
+        if isinstance(declared, StructType):
+            types = {member.name: self._under_both_names(member.dataType) for member in declared}
+            return StructType([StructField(spelt, types[name]) for name in types for spelt in self._spellings(name)])
+        return declared
+
+    def _declared_fields(self, field_named: Callable[[str], Column], declared: StructType) -> list[Column]:
+        found = (F.coalesce(*map(field_named, self._spellings(name))) for name in declared.names)
+        return [self._as_declared(value, member.dataType).alias(member.name) for value, member in zip(found, declared)]
+
+    def _as_declared(self, value: Column, declared: DataType) -> Column:
+        if self._under_both_names(declared) == declared:
+            return value
+        if isinstance(declared, ArrayType):
+            return F.transform(value, lambda element: self._as_declared(element, declared.elementType))
+        return F.when(value.isNotNull(), F.struct(*self._declared_fields(value.getField, declared)))
+
+
+# Each feed's format, and what its agency calls those fields that the warehouse names otherwise.
+SOURCE_FORMATS: dict[str, FileFormat] = {
     "fda_enforcement": JsonDocuments("results"),
-    "fsis_recalls": Csv(),
+    "fsis_recalls": Csv(agency_names={"recall_class": "class"}),
     "fsis_sheets": Csv(header=False),
-    "rasff_hist": Csv(),
-    "rasff_current": Csv(),
-    "uk_alerts": JsonDocuments("items"),
-    "cdc_outbreaks": JsonDocuments(),
+    "rasff_hist": Csv(
+        agency_names={
+            "reference": "REFERENCE",
+            "date_text": "Date",
+            "product_type": "Type",
+            "product_category": "product category",
+            "action_taken": "Action taken",
+            "distribution_status": "distribution status",
+            "hazard_category": "hazard category",
+            "substance_finding": "substance/finding",
+        }
+    ),
+    "rasff_current": Csv(agency_names={"date_text": "date", "product_type": "type"}),
+    "uk_alerts": JsonDocuments(
+        "items",
+        agency_names={
+            "short_title": "shortTitle",
+            "alert_url": "alertURL",
+            "alert_types": "type",
+            "product_details": "productDetails",
+            "product_name": "productName",
+            "risk_statement": "riskStatement",
+        },
+    ),
+    "cdc_outbreaks": JsonDocuments(agency_names={"onset_year": "year", "onset_month": "month"}),
     "adverse_reports": JsonDocuments("results"),
 }

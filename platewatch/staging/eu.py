@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.columns import extend, one_of, project
 from platewatch.functions.dates import day_of_timestamp, iso_day
-from platewatch.functions.text import fitted, present, stripped
+from platewatch.functions.text import present, stripped
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.countries import with_single_country
-from platewatch.staging.widths import LONG_TEXT, SHORT_TEXT
+from platewatch.staging.widths import DECLARED_WIDTHS, Widths
 
 # The old export is used from the first of these years, the new one from the second.
 HIST_FIRST_YEAR = 2012
@@ -81,7 +81,7 @@ def standardize_current(export: DataFrame) -> DataFrame:
     )
 
 
-def stage_rasff(hist: DataFrame, current: DataFrame) -> DataFrame:
+def stage_rasff(hist: DataFrame, current: DataFrame, widths: Widths = DECLARED_WIDTHS) -> DataFrame:
     """The food notifications of both exports, with countries still as written."""
     old = extend(standardize_hist(hist), Feed="'rasff_hist'")
     new = extend(standardize_current(current), Feed="'rasff_current'")
@@ -98,13 +98,12 @@ def stage_rasff(hist: DataFrame, current: DataFrame) -> DataFrame:
         OriginText="Origin",
         Classification="Classification",
         RiskDecision="RiskDecision",
-        ProductText=fitted("Subject", SHORT_TEXT),
+        ProductText=widths.short("Subject"),
         Product="Product",
         Category="Category",
-        ReasonForRecall=fitted(reason, LONG_TEXT),
-        DistributionScope=fitted("Distribution", SHORT_TEXT),
-        ActionTaken=fitted("ActionTaken", SHORT_TEXT),
-        WholeReason=reason,
+        ReasonForRecall=widths.long(reason),
+        DistributionScope=widths.short("Distribution"),
+        ActionTaken=widths.short("ActionTaken"),
     )
 
 
@@ -121,7 +120,7 @@ def rasff_current_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 def recalls_rasff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The EU's food notifications as the warehouse takes them in."""
     feeds = Feeds(spark, data_dir)
-    recalls = stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current")).drop("WholeReason")
+    recalls = stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current"))
     for text, name in {"CountryText": "Country", "OriginText": "OriginCountry"}.items():
         recalls = with_single_country(recalls.withColumnRenamed(text, name), feeds.code_maps, name, name)
     return recalls

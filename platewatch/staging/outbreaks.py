@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.columns import extend, project
 from platewatch.functions.numbers import truncated, whole_number
-from platewatch.functions.text import fitted, present
-from platewatch.staging.widths import SHORT_TEXT
+from platewatch.functions.text import present
+from platewatch.staging.widths import DECLARED_WIDTHS, Widths
 
 IS_FOOD_BORNE = "primary_mode = 'Food'"
 ONSET_YEAR = whole_number("onset_year", 4, 4)
@@ -19,6 +19,11 @@ _IS_SNAPSHOT = (
 )
 
 
+def is_snapshot(file_name: str) -> bool:
+    """Whether a download is a snapshot of the outbreaks, going by its name."""
+    return file_name.startswith("cdc_nors_") and file_name.endswith(".json") and "validation" not in file_name
+
+
 def newest_snapshots(reports: DataFrame, count: int) -> list[Column]:
     """Conditions that select the ``count`` newest snapshots, newest first; a missing one selects nothing.
 
@@ -38,7 +43,7 @@ def people(text: str) -> str:
     return f"coalesce(CAST({truncated(text, COUNT_DIGITS)} AS INT), 0)"
 
 
-def stage_outbreaks(reports: DataFrame) -> DataFrame:
+def stage_outbreaks(reports: DataFrame, widths: Widths = DECLARED_WIDTHS) -> DataFrame:
     """The food-borne outbreaks of the newest snapshot, each dated on the first of its month."""
     outbreaks = project(
         newest_snapshot(reports).where(IS_FOOD_BORNE),
@@ -50,11 +55,11 @@ def stage_outbreaks(reports: DataFrame) -> DataFrame:
         Illnesses=people("illnesses"),
         Hospitalizations=people("hospitalizations"),
         Deaths=people("deaths"),
-        Pathogen=fitted(present("etiology"), SHORT_TEXT),
-        Serotype=fitted(present("serotype_or_genotype"), SHORT_TEXT),
-        FoodVehicle=fitted(present("food_vehicle"), SHORT_TEXT),
-        IFSACCategory=fitted(present("ifsac_category"), SHORT_TEXT),
-        Setting=fitted(present("setting"), SHORT_TEXT),
+        Pathogen=widths.short(present("etiology")),
+        Serotype=widths.short(present("serotype_or_genotype")),
+        FoodVehicle=widths.short(present("food_vehicle")),
+        IFSACCategory=widths.short(present("ifsac_category")),
+        Setting=widths.short(present("setting")),
         PrimaryMode="primary_mode",
     )
     return extend(outbreaks, DateKey="Year * 10000 + Month * 100 + 1")

@@ -49,10 +49,10 @@ def stage_recalls(feeds: Feeds) -> DataFrame:
     The result is a union of projections, so a query reads only the feeds and fields that it uses. Countries
     are still as written, in ``CountryText`` and ``OriginText``; ``with_countries`` names them.
     """
-    fda = stage_fda(feeds.read("fda_enforcement"))
-    fsis = stage_fsis(feeds.read("fsis_recalls"))
-    rasff = stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current"))
-    uk = stage_uk(feeds.read("uk_alerts"))
+    fda = stage_fda(feeds.read("fda_enforcement"), feeds.widths)
+    fsis = stage_fsis(feeds.read("fsis_recalls"), feeds.widths)
+    rasff = stage_rasff(feeds.read("rasff_hist"), feeds.read("rasff_current"), feeds.widths)
+    uk = stage_uk(feeds.read("uk_alerts"), feeds.widths)
     recalls = union_all(
         [
             extend(fda, Source="'FDA'", Feed="'fda_enforcement'"),

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.functions.columns import project
 from platewatch.functions.dates import iso_day
 from platewatch.functions.json_text import text_or_first_listed
-from platewatch.functions.text import fitted, is_present, listed, present
+from platewatch.functions.text import is_present, listed, present
 from platewatch.sources.feeds import Feeds
-from platewatch.staging.widths import LONG_TEXT, SHORT_TEXT
+from platewatch.staging.widths import DECLARED_WIDTHS, Widths
 
 # The codes in an alert's type addresses, in the order in which they are tested.
 ALERT_TYPES = {"/AA": "Allergy Alert", "/PRIN": "Product Recall", "/FAFA": "Food Alert For Action"}
@@ -48,7 +48,7 @@ def flatten_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def stage_uk(alerts: DataFrame) -> DataFrame:
+def stage_uk(alerts: DataFrame, widths: Widths = DECLARED_WIDTHS) -> DataFrame:
     """The alerts as recalls. Where no risk is stated, the allergens are the reason."""
     reason = "coalesce(RiskStatement, 'Allergens: ' || Allergens)"
     return project(
@@ -57,10 +57,9 @@ def stage_uk(alerts: DataFrame) -> DataFrame:
         RecallID="Reference",
         RecallDate="AlertDate",
         Classification="AlertType",
-        ProductText=fitted("ProductName", SHORT_TEXT),
-        ReasonForRecall=fitted(reason, LONG_TEXT),
-        DistributionScope=fitted("Countries", SHORT_TEXT),
-        WholeReason=reason,
+        ProductText=widths.short("ProductName"),
+        ReasonForRecall=widths.long(reason),
+        DistributionScope=widths.short("Countries"),
     )
 
 
@@ -71,4 +70,4 @@ def uk_alerts_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalls_uk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UK alerts as the warehouse takes them in."""
-    return stage_uk(Feeds(spark, data_dir).read("uk_alerts")).drop("WholeReason")
+    return stage_uk(Feeds(spark, data_dir).read("uk_alerts"))

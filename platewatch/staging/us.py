@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.columns import project, union_all
 from platewatch.functions.dates import date_key, mixed_form_day
-from platewatch.functions.text import fitted, present
+from platewatch.functions.text import present
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.countries import with_single_country
-from platewatch.staging.widths import LONG_TEXT, SHORT_TEXT
+from platewatch.staging.widths import DECLARED_WIDTHS, Widths
 
 FDA_IS_FOOD = "product_type = 'Food'"
 FSIS_IS_ENGLISH = "langcode = 'English'"
@@ -18,7 +18,7 @@ FSIS_IS_RECALL = "NOT recall_type <=> 'Public Health Alert'"
 FDA_RECALL_DATE = f"coalesce({mixed_form_day('recall_initiation_date')}, {mixed_form_day('report_date')})"
 
 
-def stage_fda(enforcement: DataFrame) -> DataFrame:
+def stage_fda(enforcement: DataFrame, widths: Widths = DECLARED_WIDTHS) -> DataFrame:
     """The food recalls of the enforcement feed; the firm's country stands for the product's origin."""
     return project(
         enforcement.where(FDA_IS_FOOD),
@@ -29,18 +29,18 @@ def stage_fda(enforcement: DataFrame) -> DataFrame:
         State=present("state"),
         OriginText="country",
         Classification=present("classification"),
-        ProductText=fitted(present("product_description"), SHORT_TEXT),
-        Firm=fitted(present("recalling_firm"), SHORT_TEXT),
-        ReasonForRecall=fitted(present("reason_for_recall"), LONG_TEXT),
-        DistributionScope=fitted(present("distribution_pattern"), SHORT_TEXT),
+        ProductText=widths.short(present("product_description")),
+        Firm=widths.short(present("recalling_firm")),
+        ReasonForRecall=widths.long(present("reason_for_recall")),
+        DistributionScope=widths.short(present("distribution_pattern")),
         Description="product_description",
         FirmCity=present("city"),
         FirmCountry=present("country"),
-        WholeReason=present("reason_for_recall"),
+        LandedAt="landed_at",
     )
 
 
-def stage_fsis(notices: DataFrame) -> DataFrame:
+def stage_fsis(notices: DataFrame, widths: Widths = DECLARED_WIDTHS) -> DataFrame:
     """The meat recalls, without translations and public health alerts."""
     return project(
         notices.where(f"{FSIS_IS_ENGLISH} AND {FSIS_IS_RECALL}"),
@@ -48,24 +48,23 @@ def stage_fsis(notices: DataFrame) -> DataFrame:
         RecallID=present("recall_number"),
         RecallDate=mixed_form_day("open_date"),
         Classification=present("recall_class"),
-        ProductText=fitted(present("product"), SHORT_TEXT),
+        ProductText=widths.short(present("product")),
         Species=present("species"),
-        ReasonForRecall=fitted(present("problem_type"), LONG_TEXT),
-        WholeReason=present("problem_type"),
+        ReasonForRecall=widths.long(present("problem_type")),
     )
 
 
 def recalls_fda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enforcement feed's food recalls as the warehouse takes them in."""
     feeds = Feeds(spark, data_dir)
-    recalls = stage_fda(feeds.read("fda_enforcement")).drop("Description", "FirmCity", "FirmCountry", "WholeReason")
+    recalls = stage_fda(feeds.read("fda_enforcement")).drop("Description", "FirmCity", "FirmCountry", "LandedAt")
     located = with_single_country(recalls, feeds.code_maps, "OriginText", "OriginText")
     return located.withColumnRenamed("OriginText", "OriginCountry")
 
 
 def recalls_fsis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meat feed's recalls as the warehouse takes them in."""
-    return stage_fsis(Feeds(spark, data_dir).read("fsis_recalls")).drop("WholeReason")
+    return stage_fsis(Feeds(spark, data_dir).read("fsis_recalls"))
 
 
 def recall_dates_parsed(spark: SparkSession, data_dir: str) -> DataFrame:

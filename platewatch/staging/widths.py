@@ -1,4 +1,30 @@
-"""Declared widths of the warehouse's text columns, in code points."""
+"""Widths of the warehouse's text columns, in code points."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from platewatch.functions.text import fitted
 
 SHORT_TEXT = 200
 LONG_TEXT = 500
+
+
+@dataclass(frozen=True)
+class Widths:
+    """How much staging keeps of short texts, such as names, and of long ones, such as reasons. None keeps all."""
+
+    short_text: int | None
+    long_text: int | None
+
+    def short(self, text: str) -> str:
+        """The part of a short text that is kept."""
+        return fitted(text, self.short_text) if self.short_text else text
+
+    def long(self, text: str) -> str:
+        """The part of a long text that is kept."""
+        return fitted(text, self.long_text) if self.long_text else text
+
+
+DECLARED_WIDTHS = Widths(SHORT_TEXT, LONG_TEXT)
+WHOLE_TEXTS = Widths(None, None)

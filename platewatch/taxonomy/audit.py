@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import computed_once, named, project
+from platewatch.functions.columns import computed_once, extend, named, project
 from platewatch.functions.numbers import total
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
+from platewatch.staging.widths import DECLARED_WIDTHS, WHOLE_TEXTS
 from platewatch.taxonomy.products import CATEGORY_RULES, TYPE_RULES
 from platewatch.taxonomy.reasons import HAZARD_SETS, with_decision
 
@@ -55,8 +56,9 @@ def reason_whole_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_whole_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recalls whose class would change if their whole reason were read rather than the stored part."""
-    feeds = Feeds(spark, data_dir)
+    feeds = Feeds(spark, data_dir, WHOLE_TEXTS)
     rules = feeds.keyword_rules.without(CATEGORY_RULES, TYPE_RULES)
-    rows = computed_once(stage_recalls(feeds), "WholeReason").where("WholeReason <> ReasonForRecall")
+    whole = computed_once(project(stage_recalls(feeds), "Feed", "RowId", WholeReason="ReasonForRecall"), "WholeReason")
+    rows = extend(whole, ReasonForRecall=DECLARED_WIDTHS.long("WholeReason")).where("WholeReason <> ReasonForRecall")
     rows = rules.with_hits(rules.with_hits(rows, "ReasonForRecall", "hits"), "WholeReason", "whole_hits")
     return _class_changes(rows, "WholeText", "WholeReason", hazard_hits="whole_hits", cue_hits="whole_hits")
