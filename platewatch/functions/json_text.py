@@ -39,14 +39,22 @@ def listed_objects(document: str, key: str, record_type: str) -> str:
     """The objects of the list that a valid JSON object holds under ``key``; null if there is no list.
 
     The typed reader is the faster one but gives up on a list that mixes objects with other values.
-    Only such a list is read again as a variant, where those values turn into nulls.
+    Only such a list is read again, element by element. As text, an object looks like a string that spells
+    one out, so the two are told apart in a copy of the document whose string values are emptied.
     """
     typed = f"{parsed(document, f'{key} array<{record_type}>')}.{key}"
-    mixed = f"try_variant_get(try_parse_json({document}), '$.{key}', 'array<{record_type}>')"
-    return f"array_compact(coalesce({typed}, {mixed}))"
+    emptied = rf"""regexp_replace({document}, r'({_STRING}{_SPACE}:)|(?=(")){_STRING}', '$1$2$2')"""
+    elements, outlines = (f"{parsed(text, f'{key} array<string>')}.{key}" for text in (document, emptied))
+    as_record = f"(element, outline) -> CASE WHEN startswith(outline, '{{') THEN {parsed('element', record_type)} END"
+    return f"array_compact(coalesce({typed}, zip_with({elements}, {outlines}, {as_record})))"
+
+
+def is_list_of_texts(text: str) -> str:
+    """Whether a text has the form of a JSON list of strings."""
+    return f"{text} RLIKE r'{_STRING_LIST}'"
 
 
 def text_or_first_listed(text: str) -> str:
     """For a field that is text or a JSON list of texts: the text, or the list's first element."""
     items = f"coalesce({parsed(text, 'array<string>')}, array({text}))"
-    return f"CASE WHEN {text} RLIKE r'{_STRING_LIST}' THEN get({items}, 0) ELSE {text} END"
+    return f"CASE WHEN {is_list_of_texts(text)} THEN get({items}, 0) ELSE {text} END"
