@@ -46,21 +46,32 @@ class PositionIndex:
     """Running numbers for a large table whose ``order`` is unique per row and ends in an integer position.
 
     Only the row counts of blocks of neighbouring positions are sorted and checkpointed. The table is
-    shuffled once, into blocks that are small however unevenly the positions are spread.
+    shuffled once, into blocks that are small however unevenly the positions are spread. A row without a
+    position fails the job.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
         *self._sections, self._position = order
         block = [*self._sections, "_block"]
-        sizes = self._with_block(rows).groupBy(*block).count()
+        counted = f"IF(_block IS NULL, raise_error('{self._position} is null in ' || count(*) || ' rows'), count(*))"
+        sizes = self._with_block(rows).groupBy(*block).agg(F.expr(counted).alias("count"))
         self._offsets = preceding_total(sizes, "_earlier", "count", block).drop("count")
 
-    def number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number the indexed rows from 1. They may have gained columns since, and whole blocks may be left out."""
+    def number(self, rows: DataFrame, name: str, beside: DataFrame | None = None) -> DataFrame:
+        """Number the indexed rows from 1. They may have gained columns since, and whole blocks may be left out.
+
+        ``beside`` holds the order and more columns of the same rows. These are added within the one shuffle.
+        """
         block = ["_block", *self._sections]
         within = F.row_number().over(Window.partitionBy(*block).orderBy(self._position))
-        placed = self._with_block(rows).join(self._offsets, block)
-        return placed.withColumn(name, F.col("_earlier") + within).drop("_block", "_earlier")
+        placed = self._with_block(rows).join(self._offsets, block).withColumn("_within", within)
+        if beside is not None:
+            added = [column for column in beside.columns if column not in (*self._sections, self._position)]
+            listed = F.sort_array(F.collect_list(F.struct(self._position, *added))).alias("_beside")
+            placed = placed.join(self._with_block(beside).groupBy(*block).agg(listed).hint("merge"), block)
+            own = F.element_at("_beside", F.col("_within"))
+            placed = placed.withColumns({column: own[column] for column in added})
+        return placed.withColumn(name, F.expr("_earlier + _within")).drop("_block", "_earlier", "_within", "_beside")
 
     def blocks_around(self, rows: DataFrame, positions: Sequence[int]) -> DataFrame:
         """Just the rows that ``number`` needs in order to number the given few positions."""

@@ -6,29 +6,42 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from platewatch.concurrency import run_together
 from platewatch.functions.columns import extend, named
 from platewatch.functions.text import without_placeholder
 from platewatch.quality.validation import table_sizes
 from platewatch.sources.feeds import Feeds
-from platewatch.staging.adverse import HAS_PRODUCT, IS_NOT_COSMETIC
+from platewatch.staging.adverse import HAS_PRODUCT, IS_NOT_COSMETIC, stage_adverse_reports
 from platewatch.staging.meat_sheets import published_totals
+from platewatch.staging.widths import DECLARED_WIDTHS, WHOLE_TEXTS
 from platewatch.storage import files
 from platewatch.storage.scratch import scratch_folder
 from platewatch.storage.tables import is_complete, write_table
 from platewatch.taxonomy.reasons import UNCLASSIFIED
-from platewatch.warehouse.facts import PUBLISHED_MEAT_YEARS, SUMMARY_INPUTS, build_yearly_summary
+from platewatch.warehouse.facts import PUBLISHED_MEAT_YEARS, SUMMARY_INPUTS, build_adverse_events, build_yearly_summary
 from platewatch.warehouse.model import DerivedWarehouse, StoredWarehouse
 from platewatch.warehouse.schemas import STAR_TABLES
 
 log = logging.getLogger(__name__)
 
 
-def write_star(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
-    """Build the five dimensions and the recall and outbreak facts; return each table's size and key range."""
-    warehouse = DerivedWarehouse(Feeds(spark, input_dir), strict=strict)
+def write_star(
+    spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False, whole_texts: bool = False
+) -> DataFrame:
+    """Build the five dimensions and the recall and outbreak facts; return each table's size and key range.
+
+    With ``whole_texts`` nothing is cut to a declared width, neither for storing nor for classifying.
+    """
+    feeds = Feeds(spark, input_dir, WHOLE_TEXTS if whole_texts else DECLARED_WIDTHS)
+    return save_star(DerivedWarehouse(feeds, strict=strict), output_dir)
+
+
+def save_star(warehouse: DerivedWarehouse, output_dir: str) -> DataFrame:
+    """Write a warehouse's star, replacing earlier output; return each table's size and key range."""
+    spark = warehouse.spark
+    warehouse.share_staging()
 
     def write(name: str) -> DataFrame:
         table = warehouse.table(name)
@@ -58,15 +71,11 @@ def write_adverse_events(spark: SparkSession, input_dir: str, output_dir: str) -
         Cosmetics=f"count_if(NOT ({IS_NOT_COSMETIC}))",
         Kept=f"count_if({HAS_PRODUCT} AND {IS_NOT_COSMETIC})",
     )
-    done = run_together(
-        spark,
-        {
-            "table": partial(_write_derived, feeds, output_dir, "fact_adverse_events"),
-            "intake": feeds.read("adverse_reports").agg(*intake).first,
-        },
-    )
-    log.info("%d consumer reports read, %d on cosmetics skipped, %d kept", *done["intake"])
-    return done["table"]
+    counted = Observation()
+    reports = stage_adverse_reports(feeds.read("adverse_reports").observe(counted, *intake), feeds.code_maps)
+    table = write_table(build_adverse_events(reports), files.child(output_dir, "fact_adverse_events"))
+    log.info("%d consumer reports read, %d on cosmetics skipped, %d kept", *counted.get.values())
+    return table
 
 
 def write_species(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from platewatch.sources.feeds import Feeds
 from platewatch.staging.us import stage_fda
 from platewatch.storage.scratch import pin, scratch_folder
 from platewatch.storage.versions import VersionedTable
-from platewatch.warehouse.dimensions import build_company, company_members
+from platewatch.warehouse.dimensions import company_members, with_keys
 from platewatch.warehouse.schemas import GOLD_SCHEMAS
 
 LOADED_COMPANIES = {**GOLD_SCHEMAS["dim_company"], "LoadNumber": "int"}
@@ -24,7 +24,7 @@ def add_companies(enforcement: DataFrame, table_dir: str, load_number: int) -> D
     known = table.read()
     (last_key,) = known.selectExpr("coalesce(max(CompanyKey), 0)").first()
     newcomers = absent_from(known, pin(company_members(stage_fda(enforcement))), "CompanyName")
-    table.append(extend(build_company(newcomers, first_key=last_key + 1), LoadNumber=str(load_number)))
+    table.append(extend(with_keys(newcomers, "dim_company", last_key + 1), LoadNumber=str(load_number)))
     return table.read()
 
 

@@ -15,9 +15,10 @@ from platewatch.quality.validation import table_sizes, validate_star
 from platewatch.storage import files
 from platewatch.storage.scratch import scratch_folder
 from platewatch.storage.tables import is_complete, swap_in
-from platewatch.warehouse.catalog import VIEW_INPUTS, register_with_views
+from platewatch.warehouse.catalog import register_with_views
 from platewatch.warehouse.model import StoredWarehouse
 from platewatch.warehouse.schemas import GOLD_TABLES
+from platewatch.warehouse.views import VIEW_INPUTS
 
 log = logging.getLogger(__name__)
 

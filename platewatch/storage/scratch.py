@@ -16,12 +16,14 @@ _ROW_GROUP_BYTES = 16 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; where that is unset, a new one in the session's warehouse."""
+    """The folder named by ``spark.checkpoint.dir``. A local session may leave it unset and use its warehouse."""
     context = spark.sparkContext
     with _SETUP:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(_SETTING, None) or in_use
         if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
             folder = _new_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "scratch")
         if not in_use:
             context.setCheckpointDir(folder)

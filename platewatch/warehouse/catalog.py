@@ -10,10 +10,8 @@ from platewatch.functions.columns import literal
 from platewatch.storage import files
 from platewatch.storage.tables import ddl
 from platewatch.warehouse.model import StoredWarehouse
-from platewatch.warehouse.schemas import DIMENSIONS, GOLD_SCHEMAS, GOLD_TABLES
-from platewatch.warehouse.views import HEALTH_VIEW, RECALLS_VIEW, health_view, recalls_view, view_definitions
-
-VIEW_INPUTS = {RECALLS_VIEW: {"fact_recalls", *DIMENSIONS}, HEALTH_VIEW: {"fact_health_impact", "dim_date"}}
+from platewatch.warehouse.schemas import GOLD_SCHEMAS, GOLD_TABLES
+from platewatch.warehouse.views import VIEW_INPUTS, open_view, view_definitions
 
 
 def register_tables(spark: SparkSession, gold_dir: str, tables: Collection[str] = GOLD_TABLES) -> None:
@@ -27,10 +25,8 @@ def register_with_views(spark: SparkSession, gold_dir: str, tables: Collection[s
     """Register tables and, over them and whatever else they read, the views that depend on them."""
     views = {name: inputs for name, inputs in VIEW_INPUTS.items() if not inputs.isdisjoint(tables)}
     register_tables(spark, gold_dir, set(tables).union(*views.values()))
-    if RECALLS_VIEW in views:
-        recalls_view(spark.table("fact_recalls"), spark.table).createOrReplaceTempView(RECALLS_VIEW)
-    if HEALTH_VIEW in views:
-        health_view(spark.table("fact_health_impact"), spark.table("dim_date")).createOrReplaceTempView(HEALTH_VIEW)
+    for name, inputs in views.items():
+        open_view(name, {table: spark.table(table) for table in inputs}).createOrReplaceTempView(name)
 
 
 def register_in_database(spark: SparkSession, gold_dir: str, database: str) -> None:
@@ -45,5 +41,5 @@ def register_in_database(spark: SparkSession, gold_dir: str, database: str) -> N
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         location = literal(files.qualified(spark, files.child(gold_dir, name)))
         spark.sql(f"CREATE TABLE {database}.{name} ({ddl(schema)}) USING parquet LOCATION {location}")
-    for name, definition in view_definitions(database).items():
+    for name, definition in view_definitions(lambda table: f"{database}.{table}").items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")

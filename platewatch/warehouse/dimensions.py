@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from platewatch.functions.columns import extend, named, parameter_table, project, recode, union_all
-from platewatch.functions.text import fitted, stripped
+from platewatch.functions.text import stripped
 from platewatch.operators.code_maps import CodeMaps
-from platewatch.operators.keywords import KeywordRules
 from platewatch.operators.numbering import number_rows
 from platewatch.operators.picking import first_rows
+from platewatch.sources.feeds import Feeds
 from platewatch.staging.countries import with_region
 from platewatch.staging.recalls import FEED_ORDER, IS_US_SOURCE, with_countries
-from platewatch.staging.widths import LONG_TEXT
 from platewatch.taxonomy.products import with_product_category, with_product_type
 from platewatch.taxonomy.severity import RENAMED_NOTIFICATIONS, or_unknown, with_severity
 from platewatch.warehouse.schemas import GOLD_SCHEMAS, conform, key_of
@@ -31,9 +30,34 @@ CLASS = f"""if(Source = 'RASFF',
 
 UNKNOWN_KEY = -1
 
+# The order in which each dimension's members get their keys.
+_KEY_ORDER = {
+    "dim_geography": ("Tier", "FirstRow", "NaturalKey"),
+    "dim_classification": FEED_ORDER,
+    "dim_product": FEED_ORDER,
+    "dim_company": ("RowId",),
+}
 
-def build_geography(recalls: DataFrame, maps: CodeMaps) -> DataFrame:
-    """``dim_geography``: US states by first appearance, the USA as a whole, then countries by name."""
+
+def members_of(table: str, recalls: DataFrame, feeds: Feeds) -> DataFrame:
+    """The members of a dimension that the staged recalls name, described but still without keys."""
+    match table:
+        case "dim_geography":
+            return _place_members(recalls, feeds.code_maps)
+        case "dim_classification":
+            return _class_members(recalls)
+        case "dim_product":
+            return _product_members(recalls, feeds)
+    return company_members(recalls)
+
+
+def with_keys(members: DataFrame, table: str, first_key: int = 1) -> DataFrame:
+    """Rows of a dimension for the given members."""
+    return conform(number_rows(members, key_of(table), _KEY_ORDER[table], start=first_key), table)
+
+
+def _place_members(recalls: DataFrame, maps: CodeMaps) -> DataFrame:
+    """US states by first appearance, the USA as a whole, then countries by name."""
     seen = recalls.groupBy("Source", "State", "CountryText", "OriginText").agg(*named(RowId="min(RowId)"))
     # A US recall without a state makes sure that the USA as a whole is a member.
     places = with_countries(union_all([seen, parameter_table(recalls.sparkSession, ["Source"], [["FSIS"]])]), maps)
@@ -57,41 +81,39 @@ def build_geography(recalls: DataFrame, maps: CodeMaps) -> DataFrame:
         State="CASE WHEN InUS THEN nullif(substring(NaturalKey, length('USA|') + 1), '') END",
         Region="if(InUS, 'USA', Region)",
     )
-    placed = extend(
+    return extend(
         described,
         IsEUMember="Region = 'EU'",
         IsEFTA="Region = 'EFTA'",
         Tier="CASE WHEN State IS NOT NULL THEN 1 WHEN InUS THEN 2 ELSE 3 END",
         FirstRow="nvl2(State, FirstRow, NULL)",
     )
-    return conform(number_rows(placed, "GeographyKey", ["Tier", "FirstRow", "NaturalKey"]), "dim_geography")
 
 
-def build_classification(recalls: DataFrame) -> DataFrame:
-    """``dim_classification``: every source's classes on the common severity scale."""
+def _class_members(recalls: DataFrame) -> DataFrame:
+    """Every source's classes on the common severity scale."""
     seen = recalls.groupBy("FeedRank", "Source", "Classification", "RiskDecision").agg(*named(RowId="min(RowId)"))
     members = first_rows(extend(seen, NaturalKey=CLASS).where("NaturalKey IS NOT NULL"), ["NaturalKey"], FEED_ORDER)
     original = or_unknown("Classification")
-    described = extend(
-        with_severity(number_rows(members, "ClassificationKey", FEED_ORDER)),
+    return extend(
+        with_severity(members),
         OriginalClassification=original,
         NotificationType=f"CASE WHEN NOT {IS_US_SOURCE} THEN {recode(original, RENAMED_NOTIFICATIONS, original)} END",
         RiskDecision="nullif(RiskDecision, 'unknown')",
     )
-    return conform(described, "dim_classification")
 
 
-def build_product(recalls: DataFrame, rules: KeywordRules, maps: CodeMaps) -> DataFrame:
-    """``dim_product``: each source's distinct product texts with name, category and type."""
+def _product_members(recalls: DataFrame, feeds: Feeds) -> DataFrame:
+    """Each source's distinct product texts with name, category and type."""
     name = f"""CASE
-        WHEN Source = 'FDA' THEN {fitted("Description", LONG_TEXT)}
+        WHEN Source = 'FDA' THEN {feeds.widths.long("Description")}
         WHEN Source <> 'RASFF' THEN ProductText
-        WHEN {stripped("Product")} <> '' THEN {fitted("Product", LONG_TEXT)}
+        WHEN {stripped("Product")} <> '' THEN {feeds.widths.long("Product")}
         ELSE coalesce(Category, 'Unknown Product') END"""
-    categorized = with_product_category(recalls.where("ProductText IS NOT NULL"), rules)
+    categorized = with_product_category(recalls.where("ProductText IS NOT NULL"), feeds.keyword_rules)
     mentions = project(categorized, "Source", "ProductText", "ProductCategory", *FEED_ORDER, ProductName=name)
-    members = number_rows(first_rows(mentions, ["Source", "ProductText"], FEED_ORDER), "ProductKey", FEED_ORDER)
-    return conform(with_product_type(members, rules, maps), "dim_product")
+    members = first_rows(mentions, ["Source", "ProductText"], FEED_ORDER)
+    return with_product_type(members, feeds.keyword_rules, feeds.code_maps)
 
 
 def company_members(recalls: DataFrame) -> DataFrame:
@@ -107,11 +129,6 @@ def company_members(recalls: DataFrame) -> DataFrame:
     return first_rows(sites, ["CompanyName"], ["RowId"])
 
 
-def build_company(members: DataFrame, first_key: int = 1) -> DataFrame:
-    """Rows of ``dim_company`` for the given members."""
-    return conform(number_rows(members, "CompanyKey", ["RowId"], start=first_key), "dim_company")
-
-
 def with_unknown_member(dimension: DataFrame, table: str) -> DataFrame:
     """Add the member that strict facts point to where a recall names none."""
     labels = {name: "Unknown" for name, data_type in GOLD_SCHEMAS[table].items() if data_type == "string"}

@@ -24,8 +24,6 @@ MEMBER_BY_KEY = {
     "ProductKey": {"Source": "Source", "ProductText": "ProductText"},
     "CompanyKey": {"CompanyName": "Firm"},
 }
-# These dimensions grow with the feeds, so their joins may have to shuffle.
-GROWING_KEYS = ("ProductKey", "CompanyKey")
 # A recall's origin may be unknown; these keys are never null.
 REQUIRED_KEYS = ("GeographyKey", "ClassificationKey", "ProductKey", "CompanyKey")
 

@@ -11,24 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.concurrency import Once, run_together
-from platewatch.functions.columns import extend, named
+from platewatch.functions.columns import extend, named, project
 from platewatch.functions.dates import date_key
 from platewatch.operators.lookup import Lookup
-from platewatch.operators.numbering import PositionIndex
+from platewatch.operators.numbering import PositionIndex, number_by_position
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.adverse import stage_adverse_reports
 from platewatch.staging.meat_sheets import published_totals, species_by_year
 from platewatch.staging.outbreaks import stage_outbreaks
 from platewatch.staging.recalls import FEED_ORDER, stage_recalls, with_countries
-from platewatch.staging.us import stage_fda
 from platewatch.storage import files
-from platewatch.storage.scratch import pin
+from platewatch.storage.scratch import store
 from platewatch.storage.tables import empty_table, read_table
 from platewatch.taxonomy.reasons import LEVELS, classify_reasons
 from platewatch.warehouse import dimensions, facts, views
 from platewatch.warehouse.calendar import build_calendar
 from platewatch.warehouse.direct_counts import COUNTABLE, count_directly
-from platewatch.warehouse.schemas import DIMENSION_BY_KEY, GOLD_SCHEMAS, GOLD_TABLES, conform
+from platewatch.warehouse.founders import MEMBER_NAMES, founding_recalls
+from platewatch.warehouse.schemas import (
+    DIMENSION_BY_KEY,
+    DIMENSIONS,
+    GOLD_SCHEMAS,
+    GOLD_TABLES,
+    GROWING_KEYS,
+    conform,
+    key_of,
+)
 
 log = logging.getLogger(__name__)
 
@@ -55,15 +63,26 @@ class Warehouse(ABC):
 
     def recalls_view(self) -> DataFrame:
         """The denormalised view of the recalls."""
-        return views.recalls_view(self.table("fact_recalls"), self.table)
+        return self._view(views.RECALLS_VIEW)
 
     def newest_recalls(self, limit: int) -> DataFrame:
-        """The view's rows with the latest dates. Only these few are joined to the dimensions."""
-        return views.recalls_view(pin(_newest(self.table("fact_recalls"), limit, ["RecallKey"])), self.table)
+        """The view's rows with the latest dates. Of the dimensions, only the members of these few are read."""
+        return self._view_of_few(_newest(self.table("fact_recalls"), limit, ["RecallKey"]))
 
     def health_view(self) -> DataFrame:
         """The denormalised view of the outbreaks."""
-        return views.health_view(self.table("fact_health_impact"), self.table("dim_date"))
+        return self._view(views.HEALTH_VIEW)
+
+    def _view(self, name: str, **given: DataFrame) -> DataFrame:
+        own = {table: self.table(table) for table in views.VIEW_INPUTS[name] if table not in given}
+        return views.open_view(name, own | given)
+
+    def _view_of_few(self, recall_facts: DataFrame) -> DataFrame:
+        few, members = recall_facts.toArrow(), {name: [] for name in DIMENSIONS}
+        for key, dimension in DIMENSION_BY_KEY.items():
+            members[dimension] += few[key].drop_null().to_pylist()
+        tables = {name: self.table(name).where(F.col(key_of(name)).isin(keys)) for name, keys in members.items()}
+        return self._view(views.RECALLS_VIEW, fact_recalls=self.spark.createDataFrame(few), **tables)
 
 
 class StoredWarehouse(Warehouse):
@@ -86,18 +105,23 @@ class DerivedWarehouse(Warehouse):
     """The gold tables as they follow from the feeds, each built at most once and only as far as needed.
 
     A recall that names no state, class, product or firm is credited to that dimension's member 1. With
-    ``strict`` it points to an added 'Unknown' member instead.
+    ``strict`` it points to an added 'Unknown' member instead. ``recalls`` stands in for all staged recalls.
     """
 
-    def __init__(self, feeds: Feeds, *, strict: bool = False) -> None:
+    def __init__(self, feeds: Feeds, *, strict: bool = False, recalls: DataFrame | None = None) -> None:
         self.spark = feeds.spark
         self.feeds = feeds
         self.strict = strict
         self._default_key = dimensions.UNKNOWN_KEY if strict else 1
-        self._recalls = Once(partial(stage_recalls, feeds))
+        self._recalls = planned = Once(lambda: stage_recalls(feeds) if recalls is None else recalls)
+        self._stored_recalls = Once(lambda: store(planned(), "recalls"))
         self._index = Once(lambda: PositionIndex(self._recalls(), FEED_ORDER))
         self._tables = {name: Once(partial(self._build, name)) for name in GOLD_TABLES}
 
+    def share_staging(self) -> None:
+        """From now on, let all tables read the recalls from one stored copy, so that each feed is scanned once."""
+        self._recalls = self._stored_recalls
+
     def table(self, name: str, *columns: str) -> DataFrame:
         if not columns:
             return self._tables[name]()
@@ -115,23 +139,32 @@ class DerivedWarehouse(Warehouse):
         return count_directly(self._recalls(), self.feeds, attributes)
 
     def recalls_view(self) -> DataFrame:
-        return views.recalls_view(pin(self.table("fact_recalls")), self.table)
+        return self._view(views.RECALLS_VIEW, fact_recalls=store(self.table("fact_recalls"), "facts"))
 
     def newest_recalls(self, limit: int) -> DataFrame:
-        def numbered() -> DataFrame:
-            recalls, index = self._recalls(), self._index()
-            dated = recalls.select("RecallDate", *FEED_ORDER)
-            positions = [row.RowId for row in _newest(dated, limit, FEED_ORDER).collect()]
-            return pin(_newest(index.number(index.blocks_around(recalls, positions), "RecallKey"), limit, FEED_ORDER))
-
+        recalls = self._recalls()
+        latest = _newest(recalls.selectExpr("RecallDate", *FEED_ORDER, MEMBER_NAMES), limit, FEED_ORDER).collect()
+        founders = partial(founding_recalls, recalls, latest, self.feeds.code_maps)
+        ready = run_together(self.spark, {"index": self._index, "founders": founders})
+        around = ready["index"].blocks_around(recalls, [row.RowId for row in latest])
+        small_star = DerivedWarehouse(self.feeds, strict=self.strict, recalls=ready["founders"])
         columns = list(GOLD_SCHEMAS["fact_recalls"])
-        ready = run_together(self.spark, {"newest": numbered, **self._lookup_steps(columns)})
-        newest = ready.pop("newest")
-        return views.recalls_view(pin(self._finish_facts(newest, ready, columns)), self.table)
+        lookups = run_together(self.spark, small_star._lookup_steps(columns))
+        numbered = _newest(ready["index"].number(around, "RecallKey"), limit, FEED_ORDER)
+        return small_star._view_of_few(small_star._finish_facts(numbered, lookups, columns))
+
+    def lineage(self, fact: str) -> DataFrame:
+        """The ``Feed`` and ``RowId`` behind each ``FactKey`` of the recall or the outbreak facts."""
+        if fact == "fact_recalls":
+            numbered = self._index().number(self._recalls().select("Feed", *FEED_ORDER), "FactKey")
+        else:
+            records = project(self._outbreaks, "RowId", Feed="'cdc_outbreaks'")
+            numbered = number_by_position(records, "FactKey", ["RowId"])
+        return numbered.select("Feed", "RowId", "FactKey")
 
     @cached_property
     def _outbreaks(self) -> DataFrame:
-        return stage_outbreaks(self.feeds.read("cdc_outbreaks"))
+        return stage_outbreaks(self.feeds.read("cdc_outbreaks"), self.feeds.widths)
 
     @cached_property
     def _adverse_reports(self) -> DataFrame:
@@ -156,28 +189,25 @@ class DerivedWarehouse(Warehouse):
         return dimensions.with_unknown_member(dimension, name) if self.strict else dimension
 
     def _build_dimension(self, name: str) -> DataFrame:
-        match name:
-            case "dim_geography":
-                return dimensions.build_geography(self._recalls(), self.feeds.code_maps)
-            case "dim_classification":
-                return dimensions.build_classification(self._recalls())
-            case "dim_product":
-                return dimensions.build_product(self._recalls(), self.feeds.keyword_rules, self.feeds.code_maps)
-        firms = dimensions.company_members(stage_fda(self.feeds.read("fda_enforcement")))
-        return dimensions.build_company(firms)
+        return dimensions.with_keys(dimensions.members_of(name, self._recalls(), self.feeds), name)
 
     def _recall_facts(self, columns: Sequence[str]) -> DataFrame:
         """Columns of the recall facts. Only the dimensions behind them are built, side by side with the index."""
-        steps = {"index": self._index} if "RecallKey" in columns else {}
-        lookups = run_together(self.spark, {**steps, **self._lookup_steps(columns)})
-        index = lookups.pop("index", None)
-        growing = {key: lookups.pop(key) for key in facts.GROWING_KEYS if key in lookups}
-        rows = facts.with_dimension_keys(self._recalls(), growing, self._default_key)
-        # Numbering is the last shuffle. It keeps an event's rows together, whose texts mostly repeat.
-        if index:
-            rows = index.number(rows, "RecallKey")
-        elif not set(LEVELS).isdisjoint(columns):
-            rows = self.feeds.spread(rows, "RowId")
+        steps = self._lookup_steps(columns) | ({"index": self._index} if "RecallKey" in columns else {})
+        if len(steps) > 1:
+            self.share_staging()
+        lookups = run_together(self.spark, steps)
+        rows, index = self._recalls(), lookups.pop("index", None)
+        if not index:
+            rows = rows if set(LEVELS).isdisjoint(columns) else self.feeds.spread(rows, "RowId")
+        elif all(lookup.is_small for lookup in lookups.values()):
+            # With their keys in hand, the names of products and firms need not be shuffled.
+            growing = {key: lookups.pop(key) for key in GROWING_KEYS if key in lookups}
+            rows = index.number(self._with_keys(rows, growing), "RecallKey")
+        else:
+            # Only positions and names go through the joins. The long texts are shuffled once, to be numbered.
+            keys = self._with_keys(rows, lookups).select(*FEED_ORDER, *lookups)
+            rows, lookups = index.number(rows, "RecallKey", beside=keys), {}
         return self._finish_facts(rows, lookups, columns)
 
     def _lookup_steps(self, columns: Sequence[str]) -> dict[str, Callable[[], Lookup]]:
@@ -186,10 +216,13 @@ class DerivedWarehouse(Warehouse):
 
         return {key: partial(lookup, key) for key in facts.MEMBER_BY_KEY if key in columns}
 
-    def _finish_facts(self, rows: DataFrame, lookups: Mapping[str, Lookup], columns: Sequence[str]) -> DataFrame:
+    def _with_keys(self, rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
         if any(DIMENSION_BY_KEY[key] == "dim_geography" for key in lookups):
             rows = with_countries(rows, self.feeds.code_maps)
-        rows = facts.with_dimension_keys(rows, lookups, self._default_key)
+        return facts.with_dimension_keys(rows, lookups, self._default_key)
+
+    def _finish_facts(self, rows: DataFrame, lookups: Mapping[str, Lookup], columns: Sequence[str]) -> DataFrame:
+        rows = self._with_keys(rows, lookups)
         if not set(LEVELS).isdisjoint(columns):
             rows = classify_reasons(rows, self.feeds.keyword_rules)
         return conform(extend(rows, DateKey=date_key("RecallDate")), "fact_recalls").select(*columns)

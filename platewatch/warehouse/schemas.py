@@ -115,6 +115,8 @@ RELATIONSHIPS = (
 )
 
 DIMENSION_BY_KEY = {link.column: link.dimension for link in RELATIONSHIPS}
+# The dimensions behind these keys grow with the feeds, so their joins may have to shuffle.
+GROWING_KEYS = ("ProductKey", "CompanyKey")
 
 
 def key_of(table: str) -> str:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from platewatch.concurrency import run_together
 from platewatch.functions.columns import project
-from platewatch.operators.lookup import Lookup, look_up
+from platewatch.operators.lookup import HOT_KEYS, Lookup, look_up
 from platewatch.taxonomy.reasons import LEVELS
-from platewatch.warehouse.schemas import DIMENSION_BY_KEY, key_of
+from platewatch.warehouse.schemas import DIMENSION_BY_KEY, DIMENSIONS, GROWING_KEYS, key_of
 
 RECALLS_VIEW = "vw_recalls_analysis"
 HEALTH_VIEW = "vw_health_impact_analysis"
+VIEW_INPUTS = {RECALLS_VIEW: {"fact_recalls", *DIMENSIONS}, HEALTH_VIEW: {"fact_health_impact", "dim_date"}}
+
+# In a view's joins, the facts of a hot member are cut into slices of so many rows.
+SLICE_ROWS = 500_000
 
 
 def _same(*names: str) -> dict[str, str]:
@@ -67,27 +71,48 @@ def with_attributes(
     return look_up(facts, *lookups.values(), spread_by=spread_by)
 
 
-def recalls_view(facts: DataFrame, table: Callable[[str], DataFrame]) -> DataFrame:
-    """Each recall with its place, origin, severity, reason, product, company and calendar attributes."""
-    return with_attributes(facts, table, RECALLS_VIEW_COLUMNS, ["RecallKey"]).select(*RECALLS_VIEW_COLUMNS)
-
+def open_view(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A view over the tables that ``VIEW_INPUTS`` lists for it. Nothing is read until it is queried."""
+    spark = next(iter(tables.values())).sparkSession
+    return spark.sql(view_definitions(lambda table: f"{{{table}}}")[name], **tables)
 
-def health_view(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each outbreak with the calendar attributes of its month's first day."""
-    days = calendar.select("DateKey", *_OUTBREAK_CALENDAR)
-    return look_up(facts, Lookup(days, ["DateKey"]), spread_by=["HealthImpactKey"]).drop("DateKey")
 
+def view_definitions(path_of: Callable[[str], str]) -> dict[str, str]:
+    """Both views as SQL that stays right and balanced whatever data comes to lie under it.
 
-def view_definitions(database: str) -> dict[str, str]:
-    """Both views as SQL for a metastore. They outlive the data, so adaptive execution has to split hot keys."""
-    selected = {name: f"fact.{name}" for name in RECALLS_VIEW_COLUMNS}
-    joins = []
+    ``vw_recalls_analysis`` has each recall with its place, origin, severity, reason, product, company and calendar
+    attributes, and ``vw_health_impact_analysis`` each outbreak with those of its month's first day.
+    """
+    facts, selected, joins = path_of("fact_recalls"), {name: f"fact.{name}" for name in RECALLS_VIEW_COLUMNS}, []
     for key, attributes in ATTRIBUTES_BY_KEY.items():
-        dimension, role = DIMENSION_BY_KEY[key], f"by_{key}"
-        joins.append(f"LEFT JOIN {database}.{dimension} {role} ON {role}.{key_of(dimension)} = fact.{key}")
-        selected |= {name: f"{role}.{column} AS {name}" for name, column in attributes.items() if name in selected}
+        wanted = {name: column for name, column in attributes.items() if name in selected}
+        joins.append(_join_dimension(key, wanted, facts, path_of))
+        selected |= {name: f"by_{key}.{name}" for name in wanted}
+    outbreaks, calendar = path_of("fact_health_impact"), ", ".join(_OUTBREAK_CALENDAR)
+    with_days = _join_dimension("DateKey", _same(*_OUTBREAK_CALENDAR), outbreaks, path_of)
     return {
-        RECALLS_VIEW: f"SELECT {', '.join(selected.values())} FROM {database}.fact_recalls fact {' '.join(joins)}",
-        HEALTH_VIEW: f"""SELECT fact.* EXCEPT (DateKey), {", ".join(_OUTBREAK_CALENDAR)}
-            FROM {database}.fact_health_impact fact LEFT JOIN {database}.dim_date day ON day.DateKey = fact.DateKey""",
+        RECALLS_VIEW: f"SELECT {', '.join(selected.values())} FROM {facts} fact {' '.join(joins)}",
+        HEALTH_VIEW: f"SELECT fact.* EXCEPT (DateKey), {calendar} FROM {outbreaks} fact {with_days}",
     }
+
+
+def _join_dimension(key: str, attributes: Mapping[str, str], facts: str, path_of: Callable[[str], str]) -> str:
+    """Grouping a dimension by its key proves to Spark that the join adds no row, so an unused one is dropped."""
+    dimension, role = DIMENSION_BY_KEY[key], f"by_{key}"
+    members = f"SELECT *, {key_of(dimension)} AS member FROM {path_of(dimension)}"
+    identity, condition = "member", f"{role}.member = fact.{key}"
+    if key in GROWING_KEYS:
+        sized = f"SELECT *, {_slices_of('member', key, facts)} AS slices FROM ({members})"
+        members = f"SELECT *, explode(sequence(0, slices - 1)) AS slice FROM ({sized})"
+        identity += ", slice"
+        condition += f" AND {role}.slice = pmod(fact.RecallKey, {_slices_of(f'fact.{key}', key, facts)})"
+    values = ", ".join(f"any_value({column}) AS {name}" for name, column in attributes.items())
+    return f"LEFT JOIN (SELECT {identity}, {values} FROM ({members}) GROUP BY {identity}) {role} ON {condition}"
+
+
+def _slices_of(member: str, key: str, facts: str) -> str:
+    """Over how many slices a member's facts are spread. Member 1 alone holds about half of them."""
+    hot = f"""SELECT {key}, ceil(count(*) / {SLICE_ROWS}) AS slices FROM {facts} WHERE {key} IS NOT NULL
+        GROUP BY {key} HAVING slices > 1 ORDER BY slices DESC, {key} LIMIT {HOT_KEYS}"""
+    by_member = f"(SELECT map_from_entries(collect_list(struct({key}, slices))) FROM ({hot}))"
+    return f"coalesce(try_element_at({by_member}, {member}), 1)"

@@ -43,6 +43,16 @@ def food_recall(number: str | None, **fields) -> dict:
     return {"recall_number": number, "product_type": "Food", "recall_initiation_date": "20200115", **fields}
 
 
+def meat_recall(**fields) -> dict:
+    """A meat notice that counts as a recall."""
+    return {"langcode": "English", **fields}
+
+
+def eu_notice(date_text: str = "01-06-2022 12:00:00", **fields) -> dict:
+    """An EU notification about food, by default dated as in the new export."""
+    return {"date_text": date_text, "product_type": "food", **fields}
+
+
 def page(page_id: int, *records: dict) -> dict:
     """A readable page of enforcement records."""
     return {"page_id": page_id, "file_name": f"page_{page_id}.json", "body": json.dumps({"results": records})}

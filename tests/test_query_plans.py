@@ -6,9 +6,14 @@ import re
 
 import pytest
 
+from platewatch.plans.builds import write_star
 from platewatch.registry import all_queries
 from platewatch.sources.feeds import Feeds
+from platewatch.staging.recalls import RECALL_FEEDS
 from platewatch.storage import files
+from platewatch.warehouse import dimensions, views
+from platewatch.warehouse.catalog import register_in_database, register_with_views
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -58,3 +63,69 @@ def test_only_mid_sized_input_is_shuffled_to_fill_the_cores(spark, feeds_dir, mo
     feeds = Feeds(spark, feeds_dir)
     pages = feeds.read("fda_pages")
     assert (feeds.spread(pages, "page_id") is not pages) == is_spread
+
+
+@pytest.fixture
+def executed_plans(spark, set_conf):
+    """The final plans of all queries run since the test began, each as its list of operators."""
+    set_conf({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"})
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest(count: int) -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = history.executionsList(max(history.executionsCount() - count, 0), count)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(runs.apply, range(runs.size()))}
+
+    before = max(latest(1), default=-1)
+    return lambda: [plan.split("\n\n") for number, plan in latest(200).items() if number > before]
+
+
+def test_the_star_scans_feeds_and_shuffles_long_texts_once(spark, feeds_dir, tmp_path, set_conf, executed_plans):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    write_star(spark, feeds_dir, str(tmp_path))
+    operators = [operator for plan in executed_plans() for operator in plan]
+    assert [sum(f"{feed}.parquet]" in operator for operator in operators) for feed in RECALL_FEEDS] == [1] * 5
+    shuffles = [operator for operator in operators if re.match(r"\s*\(\d+\) Exchange", operator)]
+    assert sum(bool(re.search("ReasonForRecall|DistributionScope", shuffle)) for shuffle in shuffles) == 1
+
+
+def test_registering_the_views_runs_no_job(spark, gold_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "registering")
+    register_with_views(spark, gold_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert context.statusTracker().getJobIdsForGroup("registering") == []
+
+
+@pytest.mark.parametrize(("columns", "joined"), [("Source", set()), ("CompanyName", {"dim_company"})])
+def test_a_query_on_the_view_joins_only_what_it_uses(spark, gold_dir, executed_plans, columns, joined):
+    register_with_views(spark, gold_dir)
+    spark.sql(f"SELECT {columns}, count(*) FROM {views.RECALLS_VIEW} GROUP BY ALL").collect()
+    plan = "\n".join(executed_plans()[-1])
+    assert set(re.findall(r"dim_\w+", plan)) == joined and ("Join" in plan) == bool(joined)
+
+
+def test_the_lasting_view_splits_member_one(spark, gold_dir, tmp_path, set_conf, monkeypatch):
+    monkeypatch.setattr(views, "SLICE_ROWS", 10)
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    spark.sql(f"CREATE DATABASE sliced LOCATION '{tmp_path}'")
+    register_in_database(spark, gold_dir, "sliced")
+    rows = spark.sql(f"SELECT RecallKey, CompanyName FROM sliced.{views.RECALLS_VIEW}")
+    sizes = list(map(len, rows.rdd.glom().collect()))
+    assert len(sizes) > 1 and max(sizes) < 0.3 * sum(sizes)
+    joined = "SELECT RecallKey, CompanyName FROM sliced.fact_recalls JOIN sliced.dim_company USING (CompanyKey)"
+    assert_same_rows(rows, spark.sql(joined))
+
+
+def test_the_newest_recalls_need_no_whole_dimension(spark, feeds_dir, monkeypatch):
+    with_keys, sizes = dimensions.with_keys, []
+
+    def counting(members, table):
+        sizes.append(members.count())
+        return with_keys(members, table)
+
+    monkeypatch.setattr(dimensions, "with_keys", counting)
+    assert all_queries()["recent_recalls_10"](spark, feeds_dir).count() == 10
+    assert len(sizes) == 4 and max(sizes) < 50

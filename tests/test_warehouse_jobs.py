@@ -73,6 +73,21 @@ def test_a_star_of_the_us_feeds_alone_can_be_rebuilt_strictly(spark, tmp_path, c
     assert dq_orphans(spark, star.folder).where("OrphanRows > 0").isEmpty()
 
 
+@pytest.mark.parametrize(("whole_texts", "group", "firms"), [(False, "Other", 1), (True, "Foreign Objects", 2)])
+def test_whole_texts_are_classified_and_told_apart(spark, tmp_path, whole_texts, group, firms):
+    recalls = [food_recall("F", reason_for_recall="x" * 600 + " glass", recalling_firm="x" * 200 + end) for end in "AB"]
+    star = StoredWarehouse(spark, str(tmp_path / "star"))
+    write_star(spark, write_feeds(tmp_path, fda_enforcement=recalls), star.folder, whole_texts=whole_texts)
+    assert star.table("fact_recalls", "RecallGroup").collect() == [(group,)] * 2
+    assert star.table("dim_company").count() == firms
+
+
+def test_no_adverse_events_are_reported_as_such(spark, empty_dir, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "platewatch"):
+        assert write_adverse_events(spark, empty_dir, str(tmp_path)).isEmpty()
+    assert "0 consumer reports read" in caplog.text
+
+
 def test_adverse_events_are_numbered_without_gaps(spark, tmp_path, caplog):
     cheese, lipstick = ({"products": [{"industry_name": name}]} for name in ("Cheeses", "Cosmetics"))
     folder = write_feeds(tmp_path, adverse_reports=[cheese, lipstick, cheese, {}, cheese])
