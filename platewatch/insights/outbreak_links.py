@@ -3,7 +3,7 @@
 The feeds share no identifier, so a link is circumstantial. A recall is a candidate if it is for the
 outbreak's pathogen, names one of its foods, starts in the month of onset or soon after, and is not known to
 have been sold elsewhere only. Each outbreak takes the candidate with the best evidence of place, then the
-earliest. It takes only one, so that nobody's illness is counted twice.
+earliest. It takes only one, so that nobody's illness is counted twice. All texts are read whole.
 
 No outbreak is ever paired with all its candidates. The recalls are first reduced to the earliest per
 pathogen, food, month and area, and each outbreak looks up the few such combinations that fit it.
@@ -25,6 +25,7 @@ from platewatch.operators.picking import first_rows
 from platewatch.reports.outbreaks import HARMS
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import FEED_ORDER, IS_US_SOURCE, stage_recalls
+from platewatch.staging.widths import WHOLE_TEXTS
 from platewatch.storage.scratch import pin
 from platewatch.taxonomy.reasons import with_pathogen
 from platewatch.warehouse.model import DerivedWarehouse
@@ -66,48 +67,43 @@ def _searches(outbreak_facts: DataFrame, rules: KeywordRules) -> DataFrame:
     return extend(per_food, MonthNumber=f"explode(sequence(Onset, Onset + {MOST_MONTHS_LATER}))")
 
 
-def _offers(recalls: DataFrame, searches: DataFrame, rules: KeywordRules) -> DataFrame:
-    """The earliest recall per sought pathogen, food and month, and per area that it reached."""
-    foods = project(
-        searches.select("Food").distinct(),
-        rule_id="xxhash64(Food)",
-        rule_set="'food'",
-        keyword="concat(' ', Food, ' ')",
-        label="Food",
-    )
+def _suspects(recalls: DataFrame, rules: KeywordRules) -> DataFrame:
+    """The recalls for a pathogen, each with the ``Words`` of its product and the ``Areas`` that it reached."""
     attributed = computed_once(with_pathogen(recalls, rules, "ReasonForRecall", "Agent"), "Agent")
-    product = f"concat(' ', {_plain('coalesce(Description, ProductText)')}, ' ')"
-    # Pinned, because with many foods the search and the lookup below each read these rows more than once.
-    suspects = pin(project(attributed.where("Agent IS NOT NULL"), *_RECALL, "Agent", "DistributionScope", Text=product))
-    per_food = project(
-        KeywordRules(foods).with_hits(suspects, "Text", "Foods"),
-        *_RECALL,
-        "Agent",
-        "DistributionScope",
-        MonthNumber="year(RecallDate) * 12 + month(RecallDate)",
-        Food="explode(Foods.label)",
-    )
-    sought = Lookup(pin(project(searches, *_BLOCK, IsSought="true").distinct()), _BLOCK)
-    wanted = look_up(per_food, sought, spread_by=["RecallKey"]).where("IsSought <=> true")
     spellings = f"regexp_extract_all(DistributionScope, r'{_STATE_PATTERN}', 0)"
     states = f"array_compact(transform({spellings}, spelling -> try_element_at(StateCodes, upper(spelling))))"
     areas = """CASE
         WHEN DistributionScope ILIKE '%nationwide%' THEN array_append(States, 'nationwide')
         WHEN size(States) > 0 THEN States
         ELSE array('not stated') END"""
-    per_area = project(
-        extend(_with_state_codes(wanted), States=states),
-        *_BLOCK,
+    return project(
+        extend(_with_state_codes(attributed.where("Agent IS NOT NULL")), States=f"array_distinct({states})"),
         *_RECALL,
-        Area=f"explode(array_append({areas}, 'anywhere'))",
+        "Agent",
+        MonthNumber="year(RecallDate) * 12 + month(RecallDate)",
+        Words=words("coalesce(Description, ProductText)"),
+        Areas=f"array_append({areas}, 'anywhere')",
     )
+
+
+def _offers(suspects: DataFrame, searches: DataFrame) -> DataFrame:
+    """The earliest recall per sought pathogen, food and month, and per area that it reached.
+
+    Each run of a product's words that is as long as some food is looked up, so it meets at most one row.
+    """
+    sought = pin(project(searches, *_BLOCK, IsSought="true").distinct())
+    (lengths,) = sought.selectExpr("collect_set(size(split(Food, ' ')))").first()
+    runs = [f"transform(Words, (word, at) -> array_join(slice(Words, at + 1, {n}), ' '))" for n in lengths or [1]]
+    per_run = extend(suspects, Food=f"explode(array_distinct(concat({', '.join(runs)})))").drop("Words")
+    wanted = look_up(per_run, Lookup(sought, _BLOCK), spread_by=["RecallKey"]).where("IsSought")
+    per_area = project(wanted, *_BLOCK, *_RECALL, Area="explode(Areas)")
     return first_rows(per_area, [*_BLOCK, "Area"], ["RecallDate", "RecallKey"])
 
 
 def link_outbreaks(outbreak_facts: DataFrame, recalls: DataFrame, rules: KeywordRules) -> DataFrame:
     """One row per outbreak that has a candidate among the staged, numbered ``recalls``."""
     searches = pin(_searches(outbreak_facts, rules))
-    offers = Lookup(pin(_offers(recalls, searches, rules)), [*_BLOCK, "Area"])
+    offers = Lookup(pin(_offers(pin(_suspects(recalls, rules)), searches)), [*_BLOCK, "Area"])
     areas = "array(StateCode, 'nationwide', nvl2(StateCode, 'not stated', 'anywhere'))"
     probes = searches.selectExpr("*", f"posexplode({areas}) AS (Weakness, Area)")
     found = look_up(probes, offers, spread_by=["HealthImpactKey"]).where("RecallKey IS NOT NULL")
@@ -126,7 +122,7 @@ def link_outbreaks(outbreak_facts: DataFrame, recalls: DataFrame, rules: Keyword
 
 def outbreak_recall_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each food-borne outbreak that probably led to a US recall, with that recall and the evidence."""
-    feeds = Feeds(spark, data_dir)
+    feeds = Feeds(spark, data_dir, WHOLE_TEXTS)
     # The US feeds come first in feed order, so on their own they get the keys that they have in the star.
     steps = {
         "outbreaks": lambda: DerivedWarehouse(feeds).table("fact_health_impact"),

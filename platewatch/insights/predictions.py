@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.columns import computed_once, extend, named, one_of, project
 from platewatch.functions.text import words
-from platewatch.operators.picking import first_rows
+from platewatch.operators.lookup import Lookup, look_up
 from platewatch.operators.text_model import TextClassifier
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
@@ -20,7 +20,7 @@ def recall_class_predict(spark: SparkSession, data_dir: str, learn_before: int =
     """The likely class of every US food recall outside the training years, to rank new ones for early alerts.
 
     The model sees only the words of reason and product, of classified recalls dated before ``learn_before``.
-    A reason counts once per class, so that an event with a thousand products does not outweigh the rest.
+    The rows of one reason and class share a weight of 1, so an event with a thousand products outweighs no other.
     """
     feeds = Feeds(spark, data_dir)
     is_labelled = one_of("Classification", US_CLASS_SCORES)
@@ -35,10 +35,11 @@ def recall_class_predict(spark: SparkSession, data_dir: str, learn_before: int =
             Reason="xxhash64(ReasonForRecall)",
         )
     )
-    examples = pin(first_rows(recalls.where("IsExample"), ["Reason", "Label"], ["RowId"]))
-    model = TextClassifier(examples, smoothing=1.0, least_examples=2)
+    examples = recalls.where("IsExample")
+    weights = pin(examples.groupBy("Reason", "Label").agg(*named(Weight="1 / count(*)")))
+    model = TextClassifier(look_up(examples, Lookup(weights, ["Reason", "Label"]), spread_by=["RowId"]), smoothing=1.0)
     return project(
-        model.predict(recalls.where("NOT IsExample")),
+        model.predict(recalls.where("NOT IsExample"), "RowId"),
         "RowId",
         KnownClass="Label",
         PredictedClass="Predicted",
@@ -68,9 +69,9 @@ def reason_group_suggest(spark: SparkSession, data_dir: str, learn_before: int =
             Terms=f"array_union(Words, {affixes})",
         )
     )
-    model = TextClassifier(reasons.where("IsExample"), smoothing=0.05)
+    model = TextClassifier(extend(reasons.where("IsExample"), Weight="1D"), smoothing=0.05)
     return project(
-        model.predict(reasons.where("NOT IsExample")),
+        model.predict(reasons.where("NOT IsExample"), "md5(ReasonForRecall)"),
         "ReasonForRecall",
         RuleGroup="Label",
         Recalls="Recalls",

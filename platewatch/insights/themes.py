@@ -4,6 +4,9 @@ A candidate keyword is a short phrase that occurs mostly in unclassified reasons
 hardly disturb existing classes. Each reason joins the theme of its best candidate. Misspellings of a known
 keyword come first and share one theme. Next come phrases that several agencies use, because they name a
 problem rather than one agency's way of wording it.
+
+The choice is made twice. Phrases that recur across the first themes, such as 'the firm acted', only frame a
+problem, and are struck out before the second. Reasons are read whole.
 """
 
 from __future__ import annotations
@@ -11,14 +14,15 @@ from __future__ import annotations
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import array_of, computed_once, extend, named, one_of, project, union_all
+from platewatch.functions.columns import array_of, computed_once, extend, named, one_of, project
 from platewatch.functions.numbers import total
 from platewatch.functions.text import phrases
 from platewatch.operators.lookup import Lookup, look_up
 from platewatch.operators.picking import commonest
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import SOURCES, stage_recalls
-from platewatch.storage.scratch import pin
+from platewatch.staging.widths import WHOLE_TEXTS
+from platewatch.storage.scratch import pin, store
 from platewatch.taxonomy.reasons import HAZARD_SETS, UNCLASSIFIED, classify_reasons
 
 MOST_WORDS = 3
@@ -30,7 +34,16 @@ LEAST_REASONS_FOR_PHRASE = 3
 # Shorter keywords are one letter away from too many ordinary words to have their misspellings traced.
 LEAST_MISSPELT_LENGTH = 6
 KEYWORDS_PER_THEME = 5
+# A phrase is boilerplate if its reasons spread like those of more than so many equally large themes.
+MOST_SPREAD = 2.5
+# Several words are a name if they go together in this share of the reasons that hold one of them.
+LEAST_COHESION = 0.8
+
 NO_THEME = "(no distinctive phrase)"
+# The keywords of this theme are candidates for the cue rules, since the allergen itself has a rule already.
+UNCUED_ALLERGEN = "(allergen named without a labelling cue)"
+RARE_WORDINGS = "(one-off wordings)"
+RARE_MISSPELLINGS = "(one-off misspellings)"
 
 # Runs of letters, and between them anything but a single space, which no phrase may span.
 _TOKENS = r"regexp_extract_all(lower(ReasonForRecall), r'\p{L}+|(?! \p{L})\P{L}+', 0)"
@@ -39,7 +52,7 @@ _IS_WORDS = r"Phrase RLIKE r'^(\p{L}++ ?)++\z'"
 
 def _mentions(reasons: DataFrame) -> DataFrame:
     """One row per reason and phrase in it."""
-    return extend(reasons, Phrase=f"explode({phrases('Tokens', MOST_WORDS)})").drop("Tokens")
+    return extend(reasons, Phrase="explode(Phrases)").drop("Phrases")
 
 
 def _candidates(reasons: DataFrame) -> DataFrame:
@@ -55,7 +68,7 @@ def _candidates(reasons: DataFrame) -> DataFrame:
     found = _mentions(reasons).groupBy("Phrase").agg(*evidence)
     words_covered = f"Unclassified * if(Reasons >= {LEAST_REASONS_FOR_PHRASE}, size(split(Phrase, ' ')), 1)"
     candidates = found.where(f"if(Precision >= {LEAST_PRECISION}, {is_usable}, false)")
-    return extend(candidates, Strength=f"{words_covered} * Precision * Precision").drop("Reasons")
+    return extend(candidates, Strength=f"{words_covered} * Precision * Precision")
 
 
 def _with_themes(candidates: DataFrame, rules: DataFrame) -> DataFrame:
@@ -80,34 +93,74 @@ def _with_themes(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     return extend(candidates.join(misspellings, "Phrase", "left"), Theme="coalesce(Meant || ' (misspelt)', Phrase)")
 
 
-def _assign(feeds: Feeds) -> DataFrame:
-    """Each unclassified reason with its ``Theme`` and all its ``Candidates``."""
+def _reasons(feeds: Feeds) -> DataFrame:
+    """The distinct reasons, each with a short key ``Reason``, its ``Phrases`` and what the rules make of it."""
     source_bit = f"shiftleft(1, int(array_position({array_of(SOURCES)}, Source)))"
     recalls = computed_once(stage_recalls(feeds), "ReasonForRecall").where("ReasonForRecall IS NOT NULL")
     texts = recalls.groupBy("ReasonForRecall").agg(*named(Recalls="count(*)", SourceBits=f"bit_or({source_bit})"))
     classified = classify_reasons(feeds.spread(texts, "ReasonForRecall"), feeds.keyword_rules)
-    is_unclassified = f"RecallCategory = '{UNCLASSIFIED}'"
-    reasons = pin(project(classified, *texts.columns, IsUnclassified=is_unclassified, Tokens=_TOKENS))
+    searched = feeds.keyword_rules.of("allergen").with_winner(classified, "ReasonForRecall", "Allergen")
+    described = project(
+        extend(searched, Tokens=_TOKENS),
+        *texts.columns,
+        "RecallSubgroup",
+        "Allergen",
+        Reason="md5(ReasonForRecall)",
+        IsUnclassified=f"RecallCategory = '{UNCLASSIFIED}'",
+        Phrases=phrases("Tokens", MOST_WORDS),
+    )
+    return store(described, "reasons")
 
-    candidates = pin(_with_themes(pin(_candidates(reasons)), feeds.keyword_rules.of(*HAZARD_SETS).table))
-    unclassified = reasons.where("IsUnclassified").select("ReasonForRecall", "Recalls", "Tokens")
-    offers = look_up(_mentions(unclassified), Lookup(candidates, ["Phrase"]), spread_by=["ReasonForRecall"])
+
+def _choices(offers: DataFrame) -> DataFrame:
+    """For each unclassified reason that holds a candidate: the theme of the best one, and all its ``Candidates``."""
     preference = "struct(Meant IS NULL, -Agencies, -Strength, length(Phrase), Phrase)"
     choices = named(
-        Theme=f"coalesce(min_by(Theme, nvl2(Theme, {preference}, NULL)), '{NO_THEME}')",
-        Candidates="collect_list(nvl2(Theme, struct(Phrase, Theme AS Names, Unclassified), NULL))",
+        Choice=f"min_by(Theme, {preference})", Candidates="collect_list(struct(Phrase, Theme AS Names, Unclassified))"
     )
-    with_the_unmatched = union_all([offers.where("Theme IS NOT NULL"), unclassified.drop("Tokens")])
-    return with_the_unmatched.groupBy("ReasonForRecall", "Recalls").agg(*choices)
+    return offers.where("IsUnclassified").groupBy("Reason").agg(*choices)
+
+
+def _without_boilerplate(candidates: DataFrame, offers: DataFrame) -> DataFrame:
+    """The phrases that keep to one or two topics and, if of several words, are inseparable from such a word."""
+    topics = extend(offers.join(_choices(offers), "Reason", "left"), Topic="coalesce(Choice, RecallSubgroup)")
+    spreads = topics.groupBy("Phrase", "Topic").count().groupBy("Phrase")
+    rated = candidates.join(spreads.agg(*named(Spread="pow(sum(count), 2) / sum(pow(count, 2))")), "Phrase")
+    focused = pin(rated.where(f"Spread <= {MOST_SPREAD} OR Meant IS NOT NULL"))
+    single_words = Lookup(project(focused, Word="Phrase", WordReasons="Reasons"), ["Word"])
+    per_word = look_up(extend(focused, Word="explode(split(Phrase, ' '))"), single_words, spread_by=["Phrase"])
+    return per_word.where(f"Reasons >= {LEAST_COHESION} * WordReasons OR Meant IS NOT NULL").select("Phrase").distinct()
+
+
+def _assign(feeds: Feeds) -> DataFrame:
+    """Each unclassified reason with its ``Candidates``, its ``Choice`` and, after pooling, its ``Theme``."""
+    reasons = _reasons(feeds)
+    candidates = pin(_with_themes(pin(_candidates(reasons)), feeds.keyword_rules.of(*HAZARD_SETS).table))
+    mentions = _mentions(reasons.select("Reason", "IsUnclassified", "RecallSubgroup", "Phrases"))
+    offers = pin(look_up(mentions, Lookup(candidates, ["Phrase"]), spread_by=["Reason"]).where("Theme IS NOT NULL"))
+    content = Lookup(pin(extend(_without_boilerplate(candidates, offers), IsContent="true")), ["Phrase"])
+    choices = _choices(look_up(offers, content, spread_by=["Reason"]).where("IsContent"))
+
+    unclassified = reasons.where("IsUnclassified").join(choices, "Reason", "left")
+    choice = f"""CASE
+        WHEN Allergen IS NOT NULL AND NOT endswith(Choice, '(misspelt)') THEN '{UNCUED_ALLERGEN}'
+        ELSE coalesce(Choice, '{NO_THEME}') END"""
+    chosen = pin(project(unclassified, "ReasonForRecall", "Recalls", "Candidates", Choice=choice))
+    sizes = Lookup(pin(chosen.groupBy("Choice").agg(*named(Reasons="count(*)"))), ["Choice"])
+    theme = f"""CASE
+        WHEN Reasons > 1 OR startswith(Choice, '(') THEN Choice
+        WHEN endswith(Choice, '(misspelt)') THEN '{RARE_MISSPELLINGS}'
+        ELSE '{RARE_WORDINGS}' END"""
+    return extend(look_up(chosen, sizes, spread_by=["ReasonForRecall"]), Theme=theme).drop("Reasons")
 
 
 def _keywords(assigned: DataFrame) -> DataFrame:
     """Per theme, the phrases that name it, then others that recur mainly in it, by the recalls they cover."""
-    offered = assigned.selectExpr("Theme", "Recalls", "inline(Candidates)")
-    per_phrase = offered.groupBy("Theme", "Phrase", "Names", "Unclassified")
-    covered = per_phrase.agg(*named(Recalls=total("Recalls"), Reasons="count(*)"))
-    typical = covered.where(f"Names = Theme OR 2 * Recalls > Unclassified AND Reasons >= {LEAST_REASONS_FOR_PHRASE}")
-    place = "row_number() OVER (PARTITION BY Theme ORDER BY Names = Theme DESC, Recalls DESC, length(Phrase), Phrase)"
+    offered = assigned.selectExpr("Theme", "Choice", "Recalls", "inline(Candidates)")
+    figures = named(Recalls=total("Recalls"), Reasons="count(*)", IsName="bool_or(Names = Choice)")
+    covered = offered.groupBy("Theme", "Phrase", "Unclassified").agg(*figures)
+    typical = covered.where(f"IsName OR 2 * Recalls > Unclassified AND Reasons >= {LEAST_REASONS_FOR_PHRASE}")
+    place = "row_number() OVER (PARTITION BY Theme ORDER BY IsName DESC, Recalls DESC, length(Phrase), Phrase)"
     best = extend(typical, Place=place).where(f"Place <= {KEYWORDS_PER_THEME}")
     in_order = "array_join(sort_array(collect_list(struct(Place, Phrase))).Phrase, ', ')"
     return best.groupBy("Theme").agg(*named(CandidateKeywords=in_order))
@@ -115,7 +168,7 @@ def _keywords(assigned: DataFrame) -> DataFrame:
 
 def unclassified_reason_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per theme, largest first: its candidate keywords, its size and its commonest reason."""
-    assigned = pin(_assign(Feeds(spark, data_dir)))
+    assigned = pin(_assign(Feeds(spark, data_dir, WHOLE_TEXTS)))
     figures = named(Reasons="count(*)", Recalls=total("Recalls"), ExampleReason=commonest("ReasonForRecall", "Recalls"))
     themes = _keywords(assigned).join(assigned.groupBy("Theme").agg(*figures), "Theme", "right")
     return themes.orderBy(["Recalls", "Theme"], ascending=[False, True])
@@ -123,4 +176,4 @@ def unclassified_reason_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unclassified_reasons_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unclassified reason with its theme, to see what a new rule would have to catch."""
-    return _assign(Feeds(spark, data_dir)).select("Theme", "ReasonForRecall", "Recalls")
+    return _assign(Feeds(spark, data_dir, WHOLE_TEXTS)).select("Theme", "ReasonForRecall", "Recalls")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from platewatch.functions.columns import extend, literal, named, one_of, project
+from platewatch.functions.columns import array_of, extend, literal, named, one_of, project
 from platewatch.functions.text import WORD_CHARACTERS
 from platewatch.operators.lookup import Lookup, look_up
 from platewatch.storage.scratch import pin
@@ -24,7 +24,7 @@ from platewatch.storage.scratch import pin
 MOST_INLINED_RULES = 20
 # Up to so many rules are sent to the executors as an automaton.
 MOST_COMPILED_RULES = 50_000
-# The join finds candidates by the first few characters of a keyword, then tests the whole keyword.
+# The join learns from the first few characters at a place how long a keyword there could be.
 ANCHOR_LENGTH = 6
 
 
@@ -64,9 +64,9 @@ class KeywordRules:
         listed = rules.limit(self._most_compiled + 1).collect()
         if len(listed) <= self._most_compiled:
             return rows.withColumn(into, _automaton_search(listed)(F.expr(searched)))
-        searching = extend(rows, _text=searched)
-        hits = pin(_joined_search(searching.select("_text").distinct(), rules, into))
-        return look_up(searching, Lookup(hits, ["_text"]), spread_by=rows.columns).drop("_text")
+        searching = extend(extend(rows, _text=searched), _digest="md5(_text)")
+        hits = pin(_joined_search(pin(searching.select("_digest", "_text").distinct()), rules, into))
+        return look_up(searching.drop("_text"), Lookup(hits, ["_digest"]), spread_by=rows.columns).drop("_digest")
 
 
 def winner(hits: str, rule_set: str) -> str:
@@ -110,13 +110,16 @@ def _automaton_search(rules: list[Row]) -> Callable[[Column], Column]:
 
 
 def _joined_search(texts: DataFrame, rules: DataFrame, into: str) -> DataFrame:
+    """Two many-to-one lookups, so that no text is paired with all the rules that merely begin alike."""
     anchored = extend(rules, _anchor=f"left(keyword, {ANCHOR_LENGTH})")
-    lengths = anchored.agg(F.collect_set(F.length("_anchor"))).first()[0]
-    pieces = [f"transform(sequence(0, length(_text)), at -> substring(_text, at + 1, {n}))" for n in lengths]
-    candidates = project(texts, "_text", _anchor=f"explode(array_distinct(concat({', '.join(pieces)})))")
-    return (
-        candidates.join(anchored, "_anchor")
-        .where("contains(_text, keyword)")
-        .groupBy("_text")
-        .agg(*named(**{into: "sort_array(collect_list(struct(rule_id, rule_set, label)))"}))
-    )
+    widths, longest = anchored.selectExpr("collect_set(length(_anchor))", "max(length(keyword))").first()
+    lengths = pin(anchored.groupBy("_anchor").agg(*named(_lengths="collect_set(length(keyword))")))
+    owners = pin(rules.groupBy("keyword").agg(*named(_rules="collect_list(struct(rule_id, rule_set, label))")))
+
+    at_each_place = f"transform(sequence(0, length(_text)), at -> substring(_text, at + 1, {longest}))"
+    onwards = project(texts, "_digest", _onwards=f"explode({at_each_place})")
+    anchors = extend(onwards, _anchor=f"explode(transform({array_of(widths)}, width -> left(_onwards, width)))")
+    sized = look_up(anchors, Lookup(lengths, ["_anchor"]), spread_by=["_digest"])
+    pieces = pin(project(sized, "_digest", keyword="explode(transform(_lengths, n -> left(_onwards, n)))").distinct())
+    found = look_up(pieces, Lookup(owners, ["keyword"]), spread_by=["_digest"]).where("_rules IS NOT NULL")
+    return found.groupBy("_digest").agg(*named(**{into: "sort_array(flatten(collect_list(_rules)))"}))

@@ -1,56 +1,52 @@
-"""A text classifier that learns in a fixed number of passes: naive Bayes over a bounded vocabulary."""
+"""A text classifier that learns in one aggregation: multinomial naive Bayes, kept as a table.
+
+The model has a row for every term of every example, however many there are, and is joined to the rows to classify.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import math
 
-from platewatch.functions.columns import constant, extend, project
-from platewatch.operators.picking import leading
+from pyspark.sql import DataFrame
 
-# The model holds one weight per label for so many of the commonest terms.
-VOCABULARY_SIZE = 100_000
+from platewatch.functions.columns import array_of, extend, literal, named, project
+from platewatch.operators.lookup import Lookup, look_up
+from platewatch.storage.scratch import pin
 
 
 class TextClassifier:
-    """Learns from examples ``(Terms: array<string>, Label)``, which are read three times and have few labels.
-
-    A term is used if at least ``least_examples`` examples hold it.
-    """
+    """Learns from examples ``(Terms: array<string>, Label, Weight)``, which are read twice and have few labels."""
 
-    def __init__(self, examples: DataFrame, *, smoothing: float, least_examples: int = 1) -> None:
-        self.labels = sorted(label for (label,) in examples.select("Label").distinct().collect())
-        if not self.labels:
+    def __init__(self, examples: DataFrame, *, smoothing: float) -> None:
+        self._label_weights = dict(sorted(examples.groupBy("Label").sum("Weight").collect()))
+        if not self._label_weights:
             return
-        terms = project(examples, Term="explode(Terms)").groupBy("Term").count().where(f"count >= {least_examples}")
-        vocabulary = [row.Term for row in leading(terms, VOCABULARY_SIZE, by="count", ties="Term").collect()]
-        self._vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "Terms", "_features")
-        numbered = examples.withColumn("_label", F.array_position(self._label_list(), F.col("Label")) - 1)
-        learner = NaiveBayes(
-            featuresCol="_features",
-            labelCol="_label",
-            probabilityCol="_probabilities",
-            predictionCol="",
-            rawPredictionCol="",
-            smoothing=smoothing,
-        )
-        self._model = learner.fit(self._vectorizer.transform(numbered))
-
-    def _label_list(self) -> Column:
-        return constant(self.labels, "array<string>")
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``Predicted`` and the map ``Probabilities`` to rows with ``Terms``; null if nothing was learnt."""
-        if not self.labels:
+        self._columns = [f"_label{number}" for number in range(len(self._label_weights))]
+        sums = [f"sum(IF(Label = {literal(label)}, Weight, 0)) + {smoothing}D" for label in self._label_weights]
+        mentions = project(examples, "Label", "Weight", _term="explode(Terms)")
+        counts = pin(mentions.groupBy("_term").agg(*named(**dict(zip(self._columns, sums)))))
+        totals = counts.selectExpr(*(f"coalesce(sum({column}), 1)" for column in self._columns)).first()
+        # Decimals add up to the same in any order, so equal texts get exactly equal predictions.
+        logs = {name: f"CAST(ln({name} / {total}D) AS DECIMAL(8, 6))" for name, total in zip(self._columns, totals)}
+        self._terms = Lookup(project(counts, "_term", **logs), ["_term"])
+
+    def predict(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``Predicted`` and the map ``Probabilities`` to rows with ``Terms`` and a unique expression ``key``.
+
+        Terms that no example holds are ignored. Both columns are null if nothing was learnt.
+        """
+        if not self._label_weights:
             return extend(rows, Predicted="string(NULL)", Probabilities="CAST(NULL AS MAP<STRING, DOUBLE>)")
-        scored = self._model.transform(self._vectorizer.transform(rows))
-        listed = scored.withColumn("_probabilities", vector_to_array("_probabilities"))
-        best = F.array_position("_probabilities", F.array_max("_probabilities")).cast("int")
-        outputs = {
-            "Predicted": F.element_at(self._label_list(), best),
-            "Probabilities": F.map_from_arrays(self._label_list(), "_probabilities"),
-        }
-        return listed.withColumns(outputs).drop("_features", "_probabilities")
+        keyed = extend(rows, _key=key)
+        evidence = look_up(project(keyed, "_key", _term="explode(Terms)"), self._terms, spread_by=["_key"])
+        sums = evidence.groupBy("_key").agg(*named(**{column: f"sum({column})" for column in self._columns}))
+        priors = map(math.log, self._label_weights.values())
+        scores = ", ".join(f"{prior}D + coalesce({column}, 0)" for prior, column in zip(priors, self._columns))
+        scored = extend(keyed.join(sums, "_key", "left"), _scores=f"array({scores})")
+        labels, all_odds = array_of(self._label_weights), "aggregate(_odds, 0D, (so_far, odds) -> so_far + odds)"
+        return project(
+            extend(scored, _odds="transform(_scores, score -> exp(score - array_max(_scores)))"),
+            *rows.columns,
+            Predicted=f"element_at({labels}, int(array_position(_odds, 1D)))",
+            Probabilities=f"map_from_arrays({labels}, transform(_odds, odds -> odds / {all_odds}))",
+        )

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from statistics import mean
 
 from platewatch.crosscheck import duckdb_sql
 from platewatch.insights.outbreak_links import outbreak_recall_links, recall_health_burden
 from platewatch.insights.predictions import reason_group_suggest, recall_class_predict
-from platewatch.insights.themes import NO_THEME, unclassified_reason_themes, unclassified_reasons_by_theme
+from platewatch.insights.themes import (
+    NO_THEME,
+    RARE_WORDINGS,
+    unclassified_reason_themes,
+    unclassified_reasons_by_theme,
+)
 from tests.comparing import assert_same_rows, run_duckdb
-from tests.feed_files import delivered, food_recall, write_feeds
+from tests.feed_files import delivered, eu_notice, food_recall, write_feeds
 
 
 def recall_of(reason: str | None, year: int = 2020, **fields) -> dict:
@@ -35,6 +41,13 @@ class TestClassPrediction:
         assert {row.PredictedClass for row in rows if row.KnownClass} == {"Class I"}
         assert all(row.ClassIProbability is not None for row in rows)
 
+    def test_every_row_of_a_reason_teaches_its_product(self, spark, tmp_path):
+        known = [("Class I", "soup"), ("Class I", "sprouts"), ("Class III", "soup"), ("Class III", "candy")]
+        earlier = [recall_of("x", classification=name, product_description=food) for name, food in known]
+        later = [recall_of("x", 2024, product_description=food) for food in ("sprouts", "candy")]
+        rows = recall_class_predict(spark, write_feeds(tmp_path, fda_enforcement=earlier + later)).orderBy("RowId")
+        assert [row.PredictedClass for row in rows.collect()] == ["Class I", "Class III"]
+
     def test_one_example_without_text_is_enough_to_learn_from(self, spark, tmp_path):
         folder = write_feeds(tmp_path, fda_enforcement=[recall_of(None, classification="Class II"), recall_of("x")])
         assert recall_class_predict(spark, folder).collect() == [(2, None, "Class II", 0.0)]
@@ -74,15 +87,33 @@ class TestThemes:
         assert sizes == {"listeria (misspelt)": 6, "odd texture": 3, "clumping": 3, NO_THEME: 2}
         assert themes["listeria (misspelt)"].CandidateKeywords.startswith("listria, lsteria")
 
+    def test_wording_shared_by_many_problems_names_no_theme(self, spark, tmp_path):
+        problems = ["clumping", "cloudiness", "short fill", "odd texture"]
+        reasons = [f"The firm acted after {problem} in lot {lot}." for problem in problems for lot in range(3)]
+        reasons += ["The firm acted after rumours.", "The firm acted after hearsay.", "padding " * 80 + "listeria"]
+        notices = [eu_notice(hazards=problem) for problem in problems]
+        folder = write_feeds(tmp_path, fda_enforcement=[recall_of(reason) for reason in reasons], rasff_current=notices)
+        sizes = dict(unclassified_reason_themes(spark, folder).select("Theme", "Recalls").collect())
+        assert sizes == {**dict.fromkeys(problems, 4), RARE_WORDINGS: 2}
+
     def test_every_unclassified_reason_has_one_theme_that_fits_it(self, spark, feeds_dir):
         assigned = unclassified_reasons_by_theme(spark, feeds_dir).collect()
-        _, recalls = run_duckdb(duckdb_sql("fact_recalls"), feeds_dir)
+        _, recalls = run_duckdb(re.sub(r"\b500\b", "1000000", duckdb_sql("fact_recalls")), feeds_dir)
         unclassified = Counter(reason for reason, category in (row[11:13] for row in recalls) if category == "Other")
         del unclassified[None]
         assert_same_rows([row[1:] for row in assigned], unclassified.items())
         assert all(row.Theme in row.ReasonForRecall.lower() for row in assigned if not row.Theme.endswith(")"))
 
 
+def test_links_read_whole_texts(spark, tmp_path):
+    padding = "and so on " * 60
+    recall = recall_of(f"{padding}listeria", product_description=f"{padding}kale", distribution_pattern=f"{padding}OH")
+    outbreak = {"file_name": "cdc_nors_1.json", "primary_mode": "Food", "onset_year": "2020", "state": "Ohio"}
+    outbreak |= {"etiology": f"{padding}; Listeria", "food_vehicle": "rice; " * 40 + "kale"}
+    links = outbreak_recall_links(spark, write_feeds(tmp_path, fda_enforcement=[recall], cdc_outbreaks=[outbreak]))
+    assert links.select("RecallID", "Food", "PlaceEvidence").collect() == [("F", "kale", "same state")]
+
+
 def test_links_equal_the_best_of_all_pairs(spark, tmp_path):
     pick = random.Random(0)
     agents, foods = ["Listeria", "Salmonella", "unknown"], ["soft cheese", "kale", "kalette", "smoked sea trout"]

@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from platewatch.concurrency import Once, run_together
+from platewatch.functions.columns import project
 from platewatch.operators.changes import compare
 from platewatch.operators.code_maps import CodeMaps
 from platewatch.operators.components import connected_components
@@ -49,8 +51,13 @@ class TestNumbering:
         numbered = number_by_position(source, "key", ["section", "position"])
         assert_same_rows(numbered, [(*row, key) for key, row in enumerate(rows, start=1)])
 
-    def test_preceding_total(self, spark):
-        weights = list(range(300, 0, -1))
+    def test_a_row_without_a_position_fails_the_job(self, spark):
+        with pytest.raises(PySparkException, match="position is null in 1 rows"):
+            number_by_position(table(spark, position=[1, None]), "key", ["position"])
+
+    @pytest.mark.parametrize("unit", [1, 0.5])
+    def test_preceding_total(self, spark, unit):
+        weights = [number * unit for number in range(300, 0, -1)]
         totals = preceding_total(table(spark, weight=weights), "before", "weight", [F.desc("weight")])
         assert_same_rows(totals, zip(weights, accumulate(weights, initial=0)))
 
@@ -130,6 +137,14 @@ def test_the_lowest_rule_wins_wherever_its_keyword_stands(spark, fillers, most_c
     assert dict(found.collect()) == expected
 
 
+def test_keywords_that_begin_alike_are_not_all_tried_on_each_text(spark):
+    # Pairing every text with every rule of its first word would make ten billion rows.
+    foods = project(spark.range(100_000), rule_id="id", rule_set="'food'", keyword="'smoked fish ' || id || ','")
+    texts = foods.selectExpr("rule_id AS wanted", "keyword || ' 2 oz' AS text")
+    found = KeywordRules(foods.withColumn("label", F.col("keyword"))).with_hits(texts, "text", "hits")
+    assert found.where("hits.rule_id = array(wanted)").count() == 100_000
+
+
 def test_a_rule_set_without_rules_hits_nothing(spark):
     rules = KeywordRules(table(spark, rule_id=[1], rule_set=["other"], keyword=["a"], label=["A"]))
     assert rules.of("set").with_hits(table(spark, text=["a"]), "text", "hits").first().hits == []
