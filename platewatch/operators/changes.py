@@ -6,6 +6,8 @@ join, so it would shuffle the whole stored table for a handful of rows. Here it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,21 @@ from platewatch.functions.columns import literal, project, union_all
 from platewatch.operators.lookup import fits_broadcast
 
 
+def named_by(stored: DataFrame, incoming: DataFrame, *keys: str) -> DataFrame:
+    """The stored rows whose keys occur among the incoming ones, which should be pinned."""
+    return stored.join(_keys_of(incoming, keys), list(keys), "left_semi")
+
+
+def overlaid(stored: DataFrame, incoming: DataFrame, *keys: str) -> DataFrame:
+    """The incoming rows, and the stored ones whose keys they lack."""
+    return stored.join(_keys_of(incoming, keys), list(keys), "left_anti").unionByName(incoming)
+
+
+def _keys_of(incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    asked = incoming.select(*keys)
+    return F.broadcast(asked) if fits_broadcast(asked) else asked
+
+
 def absent_from(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The incoming rows, which should be pinned, whose key is not stored."""
     known, asked = stored.select(key), incoming.select(key)

@@ -7,6 +7,8 @@ between writing the two repeats nothing, and the next one brings the set up to d
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,33 +51,35 @@ class NotifiedSet:
         """The column ``RecallNumber``."""
         return self._saved.read() if self._saved.parts() else self._initial
 
-    def add(self, alerts: DataFrame) -> None:
+    def catch_up(self, alerts: AlertTable) -> None:
+        """Add the alerts that were written since the last save, which is labelled with the newest part it covers."""
+        parts = alerts.parts()
+        labels, covered = [uuid.uuid5(uuid.NAMESPACE_URL, part).hex for part in parts], self._saved.label()
+        unsaved = parts[labels.index(covered) + 1 :] if covered in labels else parts
+        if unsaved or not self._saved.parts():
+            self.add(alerts.read(unsaved), labels[-1] if labels else None)
+
+    def add(self, alerts: DataFrame, label: str | None = None) -> None:
         """Save the set with the alerts' numbers in it. After the first save only new numbers are written."""
         numbers = alerts.select("RecallNumber")
         if not self._saved.parts():
-            self._saved.replace(self._initial.union(numbers).distinct())
-            return
-        new = pin(absent_from(self.read(), pin(numbers.distinct()), "RecallNumber"))
-        if not new.isEmpty():
-            self._saved.append(new)
+            self._saved.replace(self._initial.union(numbers).distinct(), label)
+        else:
+            self._saved.append(absent_from(self.read(), pin(numbers.distinct()), "RecallNumber"), label)
 
 
-class AlertTable:
-    """All alerts raised so far."""
+class AlertTable(VersionedTable):
+    """All alerts raised so far, one row each."""
 
     def __init__(self, spark: SparkSession, alert_dir: str) -> None:
-        self._table = VersionedTable(spark, alert_dir, texts(*ALERT_FIELDS))
-
-    def read(self) -> DataFrame:
-        """One row per alert."""
-        return self._table.read()
+        super().__init__(spark, alert_dir, texts(*ALERT_FIELDS))
 
     def raise_new(self, records: DataFrame, notified: NotifiedSet) -> DataFrame:
         """Append and return the alerts for those ``records``, one per number, that have had none."""
         known = notified.read().union(self.read().select("RecallNumber"))
         alerts = pin(absent_from(known, pin(project(records, **ALERT_FIELDS)), "RecallNumber"))
         if not alerts.isEmpty():
-            self._table.append(alerts)
+            self.append(alerts)
         return alerts
 
 
@@ -88,7 +92,7 @@ def raise_alerts(spark: SparkSession, input_dir: str, state_dir: str, alert_dir:
     feeds = Feeds(spark, input_dir)
     notified, table = NotifiedSet(state_dir, feeds.read("notified_recalls")), AlertTable(spark, alert_dir)
     alerts = table.raise_new(_class_i_records(feeds), notified)
-    notified.add(table.read())
+    notified.catch_up(table)
     return alerts
 
 

@@ -1,11 +1,15 @@
-"""Keeping the current version of every enforcement record while revisions arrive in pages."""
+"""Keeping the current version of every enforcement record while revisions arrive in pages.
+
+A merge appends what it receives and leaves the stored files alone; readers lay the additions over the base. The
+table is rewritten only once the additions have grown to a share of it, so a merge costs in proportion to its pages.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import extend
-from platewatch.operators.changes import compare
+from platewatch.functions.columns import extend, project
+from platewatch.operators.changes import compare, named_by, overlaid
 from platewatch.operators.picking import last_rows
 from platewatch.plans.page_ingest import numbered_records
 from platewatch.sources.feeds import Feeds
@@ -14,8 +18,8 @@ from platewatch.sources.schemas import ENFORCEMENT_RECORD
 from platewatch.storage.scratch import pin, scratch_folder
 from platewatch.storage.versions import VersionedTable
 
-# ``change`` tells what the latest merge did to a record.
-CURRENT_RECORDS = {**ENFORCEMENT_RECORD, "change": "string"}
+# ``merge`` numbers the merge that wrote a row, and ``change`` tells what it did to the record.
+STORED_RECORDS = {**ENFORCEMENT_RECORD, "change": "string", "merge": "int"}
 
 
 def upsert_pages(spark: SparkSession, input_dir: str, table_dir: str) -> DataFrame:
@@ -24,15 +28,32 @@ def upsert_pages(spark: SparkSession, input_dir: str, table_dir: str) -> DataFra
     An update replaces the whole record. A table that does not exist yet is first filled from the bulk feed.
     """
     feeds = Feeds(spark, input_dir)
-    table = VersionedTable(spark, table_dir, CURRENT_RECORDS)
+    table = VersionedTable(spark, table_dir, STORED_RECORDS)
     if not table.parts():
         bulk = feeds.read("fda_enforcement").where(IS_NUMBERED).select("row_id", *ENFORCEMENT_RECORD)
-        table.replace(extend(last_rows(bulk, ["recall_number"], ["row_id"]), change="'inserted'"))
+        table.replace(extend(last_rows(bulk, ["recall_number"], ["row_id"]), change="'inserted'", merge="0"), "0")
+    elif table.is_due_for_rewrite():
+        table.replace(_latest_rows(table), table.label())
     paged = numbered_records(read_entries(feeds))
     updates = pin(last_rows(paged, ["recall_number"], PAGE_ORDER).drop(*PAGE_ORDER))
-    changes = compare(table.read(), updates, "recall_number", when_absent="kept")
-    table.replace(extend(changes, record="coalesce(new, old)").select("recall_number", "record.*", "change"))
-    return table.read()
+    earlier = pin(named_by(_latest_rows(table), updates, "recall_number"))
+    changes, merge = compare(earlier, updates, "recall_number", when_absent="kept"), str(int(table.label()) + 1)
+    table.append(project(changes, "recall_number", "new.*", "change", merge=merge), merge)
+    return current_records(spark, table_dir)
+
+
+def current_records(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per recall number, with the ``change`` that the latest merge made to it."""
+    table = VersionedTable(spark, table_dir, STORED_RECORDS)
+    return extend(_latest_rows(table), change=f"IF(merge = {table.label() or 0}, change, 'kept')").drop("merge")
+
+
+def _latest_rows(table: VersionedTable) -> DataFrame:
+    parts = table.parts()
+    if len(parts) < 2:
+        return table.read()
+    additions = last_rows(table.read(parts[1:]), ["recall_number"], ["merge"])
+    return overlaid(table.read(parts[:1]), additions, "recall_number")
 
 
 def fda_recall_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

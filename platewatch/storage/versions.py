@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,13 +32,18 @@ class VersionedTable:
         """The folders that make up the table: its last whole version and what was appended since."""
         return [files.child(self.folder, version.string) for version in reversed(self._live())]
 
-    def read(self) -> DataFrame:
-        """The committed rows; none before the first write."""
-        parts = self.parts()
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The committed rows, or those of some ``parts``; none before the first write."""
+        parts = self.parts() if parts is None else parts
         if not parts:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*parts)
 
+    def is_due_for_rewrite(self, added_share: float = 0.25, small_bytes: int = 0) -> bool:
+        """Whether the table is below ``small_bytes``, or its additions are too many or a share of its base."""
+        base, *added = [files.size(self.spark, part) for part in self.parts()] or [0]
+        return base + sum(added) < small_bytes or sum(added) >= added_share * base or len(added) + 1 >= self.most_parts
+
     def label(self) -> str | None:
         """The label of the newest committed write."""
         return next((version["label"] for version in self._live()), None)

@@ -24,7 +24,7 @@ def alert_on_arrival(enforcement: DataFrame, feeds: Feeds, output_dir: str) -> D
         table.raise_new(first_rows(batch, ["recall_number"], ["row_id"]), notified)
 
     drain(enforcement.where(f"{IS_CLASS_I} AND {IS_NUMBERED}").select("row_id", *ENFORCEMENT_RECORD), output_dir, alert)
-    notified.add(table.read())
+    notified.catch_up(table)
     return table.read()
 
 

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import extend, named
+from platewatch.functions.columns import extend
 from platewatch.sources.feeds import Feeds
 from platewatch.sources.schemas import FEED_SCHEMAS
 from platewatch.storage import files
@@ -15,6 +15,7 @@ from platewatch.storage.tables import ddl
 
 REPLAY_BATCHES = 3
 _REPLAY_FILE_BYTES = 2 << 20
+_COPY_SLICES = 256
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, feed: str, files_per_batch: int) -> DataFrame:
@@ -39,11 +40,10 @@ def replayed_stream(feeds: Feeds, feed: str, batches: int = REPLAY_BATCHES) -> D
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. The query must run in update mode.
+    """Each distinct row once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before the
-    shuffle, and a row is new exactly if the earliest and the latest batch that held it are the same.
+    One ``dropDuplicates`` would send all copies of a row to one task. They are first thinned out within slices of
+    the input partitions, so that at most one per slice gets there.
     """
-    stamped = extend(stream, _batch_time="current_timestamp()")
-    seen = stamped.groupBy(*stream.columns).agg(*named(_is_new="min(_batch_time) = max(_batch_time)"))
-    return seen.where("_is_new").drop("_is_new")
+    sliced = extend(stream, _slice=f"spark_partition_id() % {_COPY_SLICES}")
+    return sliced.dropDuplicates().drop("_slice").dropDuplicates()

@@ -65,7 +65,7 @@ def count_reports_on_arrival(reports: DataFrame, feeds: Feeds, output_dir: str)
         *_MONTH,
         Measure=f"explode(array({measures}))",
     )
-    drain(first_arrivals(claims.where("Measure IS NOT NULL")), output_dir, count, "update")
+    drain(first_arrivals(claims.where("Measure IS NOT NULL")), output_dir, count)
     return REPORT_COUNTS.read(feeds.spark, output_dir)
 
 

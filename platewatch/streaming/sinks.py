@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,23 @@ from platewatch.storage import files
 from platewatch.storage.tables import Schema
 from platewatch.storage.versions import VersionedTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def drain(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Hand every batch that has landed to ``handle``. After a stop, the last one may be handed over again."""
+    """Hand every batch that has landed to ``handle``. After a stop, the last one may be handed over again.
+
+    State is kept in RocksDB, where it can outgrow the heap, unless the session names another store.
+    """
+    settings = stream.sparkSession.conf
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", files.child(output_dir, "progress"))
-    writer.trigger(availableNow=True).foreachBatch(handle).start().awaitTermination()
+    with ExitStack() as cleanup:
+        if settings.get(STATE_STORE_SETTING, None) is None:
+            settings.set(STATE_STORE_SETTING, ROCKSDB)
+            cleanup.callback(settings.unset, STATE_STORE_SETTING)
+        query = writer.trigger(availableNow=True).foreachBatch(handle).start()
+    query.awaitTermination()
 
 
 def output_table(spark: SparkSession, output_dir: str, schema: Schema) -> VersionedTable:
@@ -46,7 +59,7 @@ class MergedTable:
         if table.label() == label:
             # A stream's own state advances only if the batch is computed.
             incoming.write.format("noop").mode("overwrite").save()
-        elif self._is_due_for_rewrite([files.size(spark, part) for part in table.parts()]):
+        elif table.is_due_for_rewrite(self.added_share, self.small_bytes):
             table.replace(self.combine(table.read().union(incoming)), label)
         else:
             table.append(self.combine(incoming), label)
@@ -56,11 +69,6 @@ class MergedTable:
         table = output_table(spark, output_dir, self.schema)
         return self.combine(table.read()).select(*self.schema) if len(table.parts()) > 1 else table.read()
 
-    def _is_due_for_rewrite(self, sizes: Sequence[int]) -> bool:
-        if not sizes or sum(sizes) < self.small_bytes:
-            return True
-        return sum(sizes[1:]) >= self.added_share * sizes[0] or len(sizes) >= VersionedTable.most_parts
-
 
 def count_table(keys: Schema, counts: Sequence[str]) -> MergedTable:
     """A table of counts per key, to which each batch adds."""

@@ -11,7 +11,7 @@ from platewatch.plans.alerts import AlertTable, NotifiedSet, raise_alerts
 from platewatch.plans.company_loads import load_companies
 from platewatch.plans.enforcement_upsert import upsert_pages
 from platewatch.plans.outbreak_snapshots import export_snapshot, merge_newest_snapshot
-from platewatch.plans.page_ingest import ingest_pages
+from platewatch.plans.page_ingest import fda_pages_audit, ingest_pages
 from platewatch.sources.feeds import Feeds
 from platewatch.sources.formats import Csv
 from platewatch.sources.schemas import OUTBREAK_RECORD
@@ -53,6 +53,20 @@ class TestAlerts:
         assert numbers(AlertTable(spark, folders[2]).read()) == ["A", "C"]
         assert numbers(raise_alerts(spark, *folders[:2], str(tmp_path / "other_alerts"))) == []
 
+    def test_a_mixed_list_beside_a_repeated_key_still_alerts(self, spark, tmp_path):
+        listed = json.dumps(["x", json.dumps(class_i("SPELT OUT")), [class_i("NESTED")], None, class_i("A")])
+        folder = write_feeds(tmp_path, fda_pages=[{"body": '{"meta": {"a": 1, "a": 2}, "results": ' + listed + "}"}])
+        assert fda_pages_audit(spark, folder).select("Status", "RecordCount").collect() == [("wrapped", 1)]
+        assert numbers(raise_alerts(spark, folder, str(tmp_path / "state"), str(tmp_path / "alerts"))) == ["A"]
+
+    def test_a_run_saves_only_the_alerts_that_are_not_saved_yet(self, spark, tmp_path, monkeypatch):
+        add, saved = NotifiedSet.add, []
+        monkeypatch.setattr(NotifiedSet, "add", lambda *given: (saved.append(numbers(given[1])), add(*given)))
+        for number in "ABB":
+            write_rows(tmp_path / "fda_pages.parquet", "fda_pages", [page(1, class_i(number))])
+            raise_alerts(spark, str(tmp_path), str(tmp_path / "state"), str(tmp_path / "alerts"))
+        assert saved == [["A"], ["B"]]
+
     @pytest.mark.parametrize(("owner", "step"), [(AlertTable, "raise_new"), (NotifiedSet, "add")])
     def test_a_stop_before_either_write_neither_loses_nor_repeats(self, spark, tmp_path, monkeypatch, owner, step):
         def stop(*_arguments):
@@ -83,6 +97,16 @@ def test_merging_the_same_pages_again_changes_no_record(spark, tmp_path):
     assert_same_rows(second.drop("change"), first.drop("change"))
 
 
+def test_small_merges_leave_the_base_files_alone(spark, tmp_path):
+    bulk = [food_recall(f"F-{number}", city=f"town {number**3}") for number in range(20_000)]
+    for city in ("first", "second"):
+        folder = write_feeds(tmp_path, fda_enforcement=bulk, fda_pages=[page(1, food_recall("F-7", city=city))])
+        records = upsert_pages(spark, folder, str(tmp_path / "table"))
+    assert records.where("change <> 'kept'").select("city", "change").collect() == [("second", "updated")]
+    assert records.count() == len(bulk)
+    assert [path.name.split("-")[1] for path in sorted((tmp_path / "table").iterdir())] == ["whole", "added", "added"]
+
+
 def test_later_loads_keep_the_keys_of_earlier_companies(spark, tmp_path):
     def load(number: int, *firms: str):
         recalls = [food_recall("F", recalling_firm=firm) for firm in firms]

@@ -19,7 +19,7 @@ from platewatch.streaming.alerts import stream_class1_alerts
 from platewatch.streaming.arrivals import landed_stream, replayed_stream
 from platewatch.streaming.counts import stream_weekly_quality
 from platewatch.streaming.pages import SIGHTED_RECORDS, ingest_on_arrival
-from platewatch.streaming.sinks import drain
+from platewatch.streaming.sinks import ROCKSDB, drain
 from tests.comparing import assert_matches_sql, assert_same_rows, run_duckdb
 from tests.feed_files import food_recall, page, write_rows
 
@@ -102,9 +102,10 @@ def test_reason_counts(run_with_stops, feeds_dir):
     assert_matches_sql(counts, duckdb_sql("stream_monthly_reason_counts"), feeds_dir)
 
 
-def test_report_counts(run_with_stops, feeds_dir):
+def test_report_counts(run_with_stops, feeds_dir, tmp_path):
     counts = run_with_stops(jobs.follow_reports, "adverse_reports", feeds_dir)
     assert_matches_sql(counts, duckdb_sql("stream_adverse_monthly"), feeds_dir)
+    assert ROCKSDB in (tmp_path / "out/progress/offsets/0").read_text()
 
 
 def test_weekly_quality(run_with_stops, feeds_dir):
