@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.plans import (
+    agency_files,
     alerts,
     builds,
     company_loads,
@@ -22,6 +23,7 @@ from platewatch.plans import (
     refresh,
     review_export,
     schema_update,
+    star_loads,
 )
 from platewatch.quality import sql_script, validation
 from platewatch.registry import all_queries
@@ -44,6 +46,8 @@ def run_sql(spark: SparkSession, gold_dir: str, statement: str) -> DataFrame:
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "refresh": refresh.refresh,
     "build-star": builds.write_star,
+    "build-star-from-downloads": agency_files.write_star_from_downloads,
+    "load-recalls": star_loads.load_recalls,
     "build-adverse-events": builds.write_adverse_events,
     "build-species": builds.write_species,
     "build-yearly-summary": builds.write_yearly_summary,
@@ -55,6 +59,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "quality-script": sql_script.run_quality_script,
     "export-review": review_export.export_review,
     "land-feeds": landing.land_feeds,
+    "ingest-downloads": agency_files.ingest_downloads,
     "ingest-pages": page_ingest.ingest_pages,
     "upsert-pages": enforcement_upsert.upsert_pages,
     "export-outbreaks": outbreak_snapshots.export_snapshot,
