@@ -4,60 +4,78 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.columns import extend, named, project, union_all
+from platewatch.functions.columns import extend, literal, named, project, recode, union_all
 from platewatch.functions.numbers import total
 from platewatch.functions.text import is_present, stripped
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.adverse import stage_adverse_reports
-from platewatch.staging.countries import country_mentions
-from platewatch.staging.meat_sheets import SPECIES_LINES, SPECIES_YEARS, species_by_year
+from platewatch.staging.countries import country_mentions, with_country_name
+from platewatch.staging.meat_sheets import SPECIES_YEARS, species_by_year
 from platewatch.staging.recalls import stage_recalls
 from platewatch.staging.us import stage_fsis
+from platewatch.taxonomy.products import with_product_type
 
+# Each line of the published sheet, with the species of the feed that it counts.
+SHEET_SPECIES = {
+    "Beef": ("beef", "veal", "cattle"),
+    "Mixed": ("mixed", "mixed meat"),
+    "Pork/Swine": ("pork", "swine"),
+    "Poultry/Chicken/Egg Products": ("poultry", "chicken", "duck", "egg", "egg products"),
+    "Lamb/Sheep/Ovine/Goat": ("lamb", "mutton", "sheep", "ovine", "goat"),
+    "Siluriformes (Fish)": ("siluriformes", "fish", "catfish", "swai", "basa"),
+    "Turkey": ("turkey",),
+}
 UNLISTED_SPECIES = "Not listed"
+MISSING_SPECIES = "Not stated"
 
 
 def dq_code_map_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes in the feeds that a lookup map lacks, with their mentions, to show which entries to add first."""
+    """The codes in the feeds that a lookup map lacks and what becomes of them, those to add first on top.
+
+    A gap is urgent if the fallback gives 'Other', or gives the spellings of one code different names.
+    """
     feeds = Feeds(spark, data_dir)
-    maps = feeds.code_maps
-    countries = country_mentions(feeds).where("NOT contains(RawName, ',')")
-    categories = stage_recalls(feeds).select("Species", "Category")
-    sought = {
-        "country": project(countries.where(is_present(stripped("RawName"))), Code=f"upper({stripped('RawName')})"),
-        "industry": project(stage_adverse_reports(feeds.read("adverse_reports"), maps), Code="IndustryCategory"),
-        "product_type": project(categories, Code=stripped("lower(coalesce(Species, Category))")),
+    maps, mentions = feeds.code_maps, named(Mentions="count(*)")
+    spellings = country_mentions(feeds).where("NOT contains(RawName, ',')").groupBy("RawName").agg(*mentions)
+    countries = with_country_name(spellings, maps, "RawName", "Result").where("Result IS NOT NULL")
+    reports = stage_adverse_reports(feeds.read("adverse_reports"), maps)
+    categories = stage_recalls(feeds).groupBy(*named(ProductCategory="coalesce(Species, Category)")).agg(*mentions)
+    types = with_product_type(categories, feeds.keyword_rules, maps)
+    translated = {
+        "country": extend(countries, Code=f"upper({stripped('RawName')})"),
+        "industry": project(reports, Code="IndustryCategory", Result="ProductType", Mentions="1L"),
+        "product_type": extend(types, Code=stripped("lower(ProductCategory)"), Result="ProductType"),
     }
 
     def gaps(map_name: str) -> DataFrame:
-        codes = sought[map_name].where(is_present("Code")).groupBy("Code").agg(*named(Mentions="count(*)"))
+        is_urgent = "min(Result) <> max(Result) OR min(Result) = 'Other'"
+        figures = named(Mentions=total("Mentions"), Fallback="min(Result)", IsUrgent=is_urgent)
+        codes = translated[map_name].where(is_present("Code")).groupBy("Code").agg(*figures)
         mapped = maps.translate(codes, map_name, "Code", "Mapped", any_case=map_name == "product_type")
-        return mapped.where("Mapped IS NULL").selectExpr(f"'{map_name}' AS MapName", "Code", "Mentions")
+        return mapped.where("Mapped IS NULL").selectExpr(f"'{map_name}' AS MapName", *codes.columns)
 
-    return union_all(map(gaps, sought))
+    return union_all(map(gaps, translated)).orderBy(["IsUrgent", "Mentions", "Code"], ascending=[False, False, True])
 
 
 def dq_species_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meat recalls that the agency published per year and species, beside those that its feed delivers.
 
-    A notice belongs to the first line of the sheet whose heading has its species as a word.
+    Rows without a ``Year`` are a species' totals, and rows of the species 'All' a year's.
     """
     feeds = Feeds(spark, data_dir)
-    by_heading = " ".join(
-        f"WHEN array_contains(regexp_extract_all('{heading.lower()}', '[a-z]+', 0), lower(Species)) THEN '{heading}'"
-        for heading in SPECIES_LINES.values()
-    )
+    line_of = {species: line for line, counted in SHEET_SPECIES.items() for species in counted}
+    line = recode(f"lower({stripped('Species')})", line_of, otherwise=literal(UNLISTED_SPECIES))
     delivered = project(
         stage_fsis(feeds.read("fsis_recalls")),
         "RecallID",
         Year="year(RecallDate)",
-        Species=f"CASE {by_heading} ELSE '{UNLISTED_SPECIES}' END",
+        Species=f"nvl2(Species, {line}, '{MISSING_SPECIES}')",
     )
-    in_period = delivered.where(f"Year BETWEEN {SPECIES_YEARS[0]} AND {SPECIES_YEARS[-1]}")
+    in_period = delivered.where(f"Year BETWEEN {SPECIES_YEARS[0]} AND {SPECIES_YEARS[-1]}").distinct()
     figures = named(
         PublishedRecalls=total("RecallCount"),
         PublishedPounds="sum(PoundsRecalled)",
-        DeliveredRecalls="count(DISTINCT RecallID)",
+        DeliveredRecalls="count(RecallID)",
     )
-    both = union_all([species_by_year(feeds.read("fsis_sheets")), in_period]).groupBy("Year", "Species").agg(*figures)
-    return extend(both, Difference="DeliveredRecalls - PublishedRecalls")
+    both = union_all([species_by_year(feeds.read("fsis_sheets")), in_period]).cube("Year", "Species").agg(*figures)
+    return extend(both, Species="coalesce(Species, 'All')", Difference="DeliveredRecalls - PublishedRecalls")
