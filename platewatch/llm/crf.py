@@ -112,9 +112,9 @@ class SpanTagger:
         design = np.zeros((len(chains.features), len(self._columns)))
         design[self._feature_cells(chains)] = 1
         truth = np.eye(len(self._transitions))[tags[chains.tokens]]
-        true_moves = sum((truth[before].T @ truth[now] for before, now in chains.moves), np.zeros_like(self._transitions))
-        true_moves[0] += truth[chains.first_words].sum(axis=0)
         barriers, n_tags = self._transitions, len(self._transitions)
+        true_moves = sum((truth[before].T @ truth[now] for before, now in chains.moves), np.zeros_like(barriers))
+        true_moves[0] += truth[chains.first_words].sum(axis=0)
         cells = [(types[:, None] * n_tags + np.arange(n_tags)).ravel() for types in chains.neighbours]
 
         def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

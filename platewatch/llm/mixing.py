@@ -129,7 +129,8 @@ def _allocate(sources: DataFrame, scale: float, max_copies: int) -> DataFrame:
     total_size, total_weight = sources.selectExpr("coalesce(sum(source_size), 0)", "coalesce(sum(weight), 0)").first()
     order = ["fullness", "source_key"]
     weighed = extend(sources.where("weight > 0"), fullness="source_size / weight")
-    capped = preceding_total(preceding_total(weighed, "full_size", "source_size", order), "full_weight", "weight", order)
+    sized = preceding_total(weighed, "full_size", "source_size", order)
+    capped = preceding_total(sized, "full_weight", "weight", order)
     left_over = F.lit(float(scale * total_size)) - max_copies * F.col("full_size")
     shares = capped.select(left_over.alias("words"), (F.lit(total_weight) - F.col("full_weight")).alias("weight"))
     words, weight = shares.selectExpr("max_by(struct(words, weight), try_divide(words, weight))").first()[0] or (0, 1)

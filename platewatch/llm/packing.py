@@ -67,7 +67,8 @@ def pack_sequences(
     packed = layout.join(project(pieces, *_PIECE_KEY, "ids", ids_crc32="crc32(ids)"), _PIECE_KEY)
     if any(placement.skip for placement in plan):
         first_byte, n_bytes = f"skip * {unit * ID_TYPE.itemsize} + 1", f"length * {ID_TYPE.itemsize}"
-        packed = extend(extend(packed, ids=f"substring(ids, int({first_byte}), int({n_bytes}))"), ids_crc32="crc32(ids)")
+        cut = extend(packed, ids=f"substring(ids, int({first_byte}), int({n_bytes}))")
+        packed = extend(cut, ids_crc32="crc32(ids)")
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 

@@ -53,7 +53,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(
         found,
         "doc_id",
-        **{f"n_{kind}": f"CAST(size(filter(base_spans, span -> span.kind = '{kind}')) AS BIGINT)" for kind in BASE_KINDS},
+        **{f"n_{kind}": f"bigint(size(filter(base_spans, span -> span.kind = '{kind}')))" for kind in BASE_KINDS},
         base_sha256=f"sha2({listing.format('base_spans')}, 256)",
         spans=listing.format("concat(base_spans, tagged_spans)"),
     )

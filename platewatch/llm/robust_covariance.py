@@ -61,7 +61,8 @@ class RobustModels:
         self._spreads = np.array(list(features.values()), float)
         self._triangle = list(zip(*np.tril_indices(len(features))))
         values = [f"CAST({group} AS STRING)" for group in groups]
-        self._strata = [f"to_json(array({', '.join(values[:depth])}))" for depth in range(len(groups), 0, -1)] + ["'[]'"]
+        self._strata = [f"to_json(array({', '.join(values[:depth])}))" for depth in range(len(groups), 0, -1)]
+        self._strata.append("'[]'")
 
         nested = project(rows, x=self._vector, stratum=f"explode(array({', '.join(self._strata)}))")
         points = store(nested.distinct(), "points")

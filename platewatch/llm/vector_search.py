@@ -58,7 +58,9 @@ class ApproximationFile:
             np.maximum.at(highs[dimension], cells[:, dimension], values)
         return ApproximationFile(ids, vectors, cells, lows, highs)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """For each query the ids and scores of its best ``k`` others, and how many exact vectors that took."""
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
@@ -144,7 +146,7 @@ def _blocks(
     arrange: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]],
     fields: list[str],
 ) -> DataFrame:
-    """Deal ``(id, vector)`` in turn into numbered blocks, so that no repeated value can overfill one, and store them."""
+    """Store ``(id, vector)`` in numbered blocks, dealt in turn so that no repeated value can overfill one."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if listed := list(batches):

@@ -47,7 +47,7 @@ def test_held_out_labels_of_the_sample_are_predicted(spark):
 @pytest.mark.parametrize("labels", [[], [(None, 1), (0, None), (12345, 1)], [(0, 1), (0, 0), (1, 1), (2, 1), (3, 1)]])
 def test_odd_documents_and_labels_get_scores(spark, labels):
     rows = odd_rows([prose(0, 30), prose(1, 200_000)])
-    documents, labelled = (with_clashing_columns(table(spark, *given)) for given in [("documents", rows), ("labels", labels)])
+    documents, labelled = map(with_clashing_columns, [table(spark, "documents", rows), table(spark, "labels", labels)])
     scores = cotrained_scores(documents, labelled, ["quality", "toxic"]).collect()
     assert_same_rows([(row.doc_id, row.toxic_score) for row in scores], [(doc_id, 0.5) for doc_id, _ in rows])
     assert all(0.5 <= row.quality_score < 1 for row in scores)

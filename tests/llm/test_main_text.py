@@ -31,7 +31,8 @@ LAYOUTS = {
         <div class="site-footer">{NOISE}</div>""",
     "inserts": f"""<article><h1>A headline</h1><p>{FIRST}</p><div class="ad-slot"><p>{NOISE}</p></div>
         <h2 id="related-work">Part two</h2><form><label>{NOISE}</label></form><p hidden>{NOISE}</p>
-        <p>{SECOND}<script>if (a < b) write("</p><p>{NOISE}")</script></p><!-- <p>{NOISE}</p> --><p>The end.</article>""",
+        <p>{SECOND}<script>if (a < b) write("</p><p>{NOISE}")</script></p>
+        <!-- <p>{NOISE}</p> --><p>The end.</article>""",
     "meaningless names": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{NOISE}</div><div class="x3">
         <div class="c7ad3"><h1>A headline</h1>{BODY}</div><div class="x5"><h3>3 replies</h3><div><p>{NOISE}</p></div>
         <div><p>{prose(5, 40)}</p></div></div></div><div class="x6"><p>{NOISE}</p></div>""",
@@ -45,7 +46,8 @@ ODD_PAGES = {
     f"<nav>{LINKS}</nav><footer>{NOISE}</footer>": "",
     f"<ul>{LINKS}</ul>": "",
     FIRST: FIRST,
-    '<article><p title="a > b">Fi<b>sh</b> &amp;lt;\n\t chips &#233;&eacute; 1 < 2</i></div></p></article>': "Fish &lt; chips éé 1 < 2",
+    '<article><p title="a > b">Fi<b>sh</b>\n\t chips: 1 < 2</i></div></p></article>': "Fish chips: 1 < 2",
+    "<article><p>&amp;lt; &#233; &#xE9; &eacute;</p></article>": "&lt; é é é",
     f"<article><p>&#{'9' * 5000}; {FIRST}<script>never closed": f"� {FIRST}",
     "<article>" + "<div><b>" * 20_000 + FIRST + "<a " * 20_000: FIRST,
     "<article>" + f"<p>{FIRST}" * 10_000: "\n".join([FIRST] * 10_000),
@@ -63,7 +65,7 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
     assert sum(scores[best_region(scores)]) == max(sums)
 
 
-@given(st.lists(st.sampled_from([*"<>/&\"'= a", "<p>", "</p>", "<li>", "<td>", "</div>", "<div>", "<b>", "</b>", "<!--"])))
+@given(st.lists(st.sampled_from([*"<>/&\"'= a", *"<p> </p> <li> <tr> <td> <div> </div> <b> </b> <!--".split()])))
 @settings(deadline=None, max_examples=500)
 def test_words_score_above_zero_and_tags_below_in_any_markup(weights, parts):
     assert all((weights.score(token.features) > 0) == bool(token.text) for token in page_tokens("".join(parts)))

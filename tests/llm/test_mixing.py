@@ -28,7 +28,7 @@ def targets_by_resharing(sizes: dict) -> dict:
 
 
 def assert_meets_targets(allocation: list, documents: list[tuple]) -> None:
-    assert_same_rows([(row.doc_id, row.size) for row in allocation], [(row[0], len(words_of(row[1]))) for row in documents])
+    assert_same_rows([row[:2] for row in allocation], [(row[0], len(words_of(row[1]))) for row in documents])
     by_source = defaultdict(list)
     for row in allocation:
         by_source[row.source].append(row)
@@ -43,7 +43,7 @@ def assert_meets_targets(allocation: list, documents: list[tuple]) -> None:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     chance = random.Random(0)
-    sources = ["", "B", "a", "a", "a", "a", "é", "￿", "🙂", None]
+    sources = ["", "B", "a", "a", "a", "a", "é", "\uffff", "🙂", None]
     texts = odd_rows(prose(seed, int(chance.lognormvariate(3, 1))) for seed in range(600))
     return [*((*row, None, chance.choice(sources)) for row in texts), (9000, "tiny", None, "c"), (9001, "", None, "d")]
 

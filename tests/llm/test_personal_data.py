@@ -82,7 +82,8 @@ def test_held_out_lines_are_tagged_accurately(tagger):
 
 def test_masks_replace_personal_data_and_nothing_else(spark, tagger):
     cases = {
-        "🙂 Write to Dr. Jane Doe, 12 Baker Street, or call (555) 010-2345.": "🙂 Write to Dr. [NAME], [ADDRESS], or call [TELEPHONE].",
+        "🙂 Write to Dr. Jane Doe, 12 Baker Street, today.": "🙂 Write to Dr. [NAME], [ADDRESS], today.",
+        "or call (555) 010-2345.": "or call [TELEPHONE].",
         "jane.doe [at] example [dot] com\nor <j@example.org>": "[MAILBOX]\nor <[EMAIL]>",
         "use password=0f3a9c1b7d2e4a6b8c on 10.0.0.1 today": "use password=[SECRET] on [IP] today",
         "IBAN DE89 3704 0044 0532 0130 00 and card 4111-1111-1111-1111": "IBAN [ACCOUNT] and card [CARD]",

@@ -54,8 +54,8 @@ def test_estimates_ignore_outliers_and_copies_and_small_groups_borrow(spark, set
 
 def test_a_corpus_too_small_for_estimates_is_judged_by_the_base_rules(spark):
     eight, fifteen = prose(1, 8), prose(2, 15)
-    texts = [prose(0, 20), prose(0, 19), "a\n\n \n \na\na \n<b> #|\r\n<b> #|\r\n", f"{eight} x {eight}", "la " * 9, eight]
-    texts += [f"{fifteen} {prose(3, filler)} {fifteen}" for filler in (69, 70)] + [prose(4, 300_000, 9)]
+    texts = [prose(0, 20), prose(0, 19), "a\n\n \n \na\na \n<b> #|\r\n<b> #|\r\n", prose(4, 300_000, 9)]
+    texts += [f"{eight} x {eight}", "la " * 9, eight, *(f"{fifteen} {prose(3, n)} {fifteen}" for n in (69, 70))]
     rows = odd_rows(texts)
     documents = with_clashing_columns(table(spark, "documents", rows))
     rules = QualityRules(documents)

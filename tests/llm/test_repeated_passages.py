@@ -42,10 +42,10 @@ def test_the_parse_is_greedy_and_looks_across_factor_boundaries():
 
 
 def test_passages_go_from_35_words_on(spark):
-    texts = [prose(0, 100)]
+    texts = [prose(0, 100), prose(8, 60_000, 10**6)]
     for seed, length in enumerate([34, 35, 36, 70, 500], start=1):
         texts += [f"{prose(10 * seed + copy, 20 * copy)}\n{prose(seed, length)} end{copy}" for copy in range(3)]
-    texts += [f"{prose(7, 40)} between {prose(7, 40)}", "la " * 35, "lo " * 36, "li lu " * 3000, prose(8, 60_000, 10**6)]
+    texts += [f"{prose(7, 40)} between {prose(7, 40)}", "la " * 35, "lo " * 36, "li lu " * 3000]
     assert_matches_counting(spark, odd_rows(texts), 35)
 
 

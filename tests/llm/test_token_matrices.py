@@ -23,7 +23,8 @@ def pieces_in(matrices: list, width: int) -> Counter:
         ids, positions = from_npy(matrix.input_ids), from_npy(matrix.position_ids)
         assert ids.shape == positions.shape == (matrix.n_sequences, width)
         assert set(range(0, ids.size + 1, width)) <= set(matrix.cu_seqlens)
-        for (low, high), doc_id, start in zip(pairwise(matrix.cu_seqlens), matrix.doc_ids, matrix.doc_starts, strict=True):
+        segments = zip(pairwise(matrix.cu_seqlens), matrix.doc_ids, matrix.doc_starts, strict=True)
+        for (low, high), doc_id, start in segments:
             assert positions.ravel()[low:high].tolist() == list(range(high - low))
             if start is None:
                 assert high % width == 0 and not ids.ravel()[low:high].any()
@@ -33,8 +34,8 @@ def pieces_in(matrices: list, width: int) -> Counter:
 
 
 def pieces_of(rows: list[tuple], ids_of, width: int) -> Counter:
-    encoded = [(doc_id, ids_of(text)) for doc_id, text in rows]
-    return Counter((doc_id, at, tuple(ids[at : at + width])) for doc_id, ids in encoded for at in range(0, len(ids), width))
+    encoded = [(doc_id, tuple(ids_of(text))) for doc_id, text in rows]
+    return Counter((doc_id, at, ids[at : at + width]) for doc_id, ids in encoded for at in range(0, len(ids), width))
 
 
 @given(st.lists(st.integers(1, 16), max_size=40))
