@@ -68,12 +68,10 @@ class RobustModels:
         points = store(nested.distinct(), "points")
         models = store(self._medians(points, min_points), "models")
         for _ in range(max_steps):
-            models = self._refit(self._measured(points, models), keep=support, share=support)
+            models = self._refit(points, models, support)
             if models.where(f"gain > {_CONVERGED}").isEmpty():
                 break
-        cutoff = chi_square_quantile(REWEIGHTING_QUANTILE, len(features))
-        inliers = self._measured(points, models).where(f"squared_distance <= {cutoff}")
-        self.models = self._refit(inliers, keep=1.0, share=REWEIGHTING_QUANTILE).drop("gain")
+        self.models = self._refit(points, models, support=None).drop("gain")
 
     def with_distance(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add the Mahalanobis ``distance`` to the row's estimate; null if even all rows were too few for one."""
@@ -94,37 +92,43 @@ class RobustModels:
             axes[axis].append(f"{model}.whitening[{place}] * ({x}[{feature}] - {model}.centre[{feature}])")
         return " + ".join(f"pow({' + '.join(terms)}, 2)" for terms in axes)
 
-    def _measured(self, points: DataFrame, models: DataFrame) -> DataFrame:
-        joined = look_up(points, Lookup(models.drop("gain"), ["stratum"]), spread_by=["x"])
-        return extend(joined.where("model IS NOT NULL"), squared_distance=self._squared_distance("x", "model"))
-
     def _medians(self, points: DataFrame, min_points: int) -> DataFrame:
-        """The start: a ball around the coordinate-wise median, in units of the least spreads."""
-        centre = ", ".join(f"percentile_approx(x[{feature}], 0.5, 1000)" for feature in range(len(self._spreads)))
+        """The start: a ball around the coordinate-wise median. On a grid, a median needs only a few counters."""
+        grid = enumerate(self._spreads / 4)
+        centre = ", ".join(f"median(rint(x[{feature}] / {step}D)) * {step}D" for feature, step in grid)
         whitening = ", ".join(f"{(axis == feature) / self._spreads[axis]}D" for axis, feature in self._triangle)
         model = f"struct(array({centre}) AS centre, array({whitening}) AS whitening, double('inf') AS log_determinant)"
         starts = points.groupBy("stratum").agg(*named(model=model, points="count(*)"))
         return starts.where(f"points >= {min_points}").drop("points")
 
-    def _refit(self, measured: DataFrame, keep: float, share: float) -> DataFrame:
-        """Estimate from the nearest ``keep`` of the points, taken to be the central ``share`` of a normal cloud."""
-        spreads, size = self._spreads, len(self._spreads)
+    def _bands(self, points: DataFrame, models: DataFrame) -> DataFrame:
+        """The moments of the points per stratum and band of distance. Band 0 begins at the reweighting quantile."""
+        size = len(self._spreads)
+        cutoff = chi_square_quantile(REWEIGHTING_QUANTILE, size)
+        band = f"floor({_BANDS_PER_E_FOLD} * ln(({self._squared_distance('x', 'model')} + 0.01D) / {cutoff + 0.01}D))"
+        joined = look_up(points, Lookup(models.drop("gain"), ["stratum"]), spread_by=["x"])
+        sums = ["1D", *(f"x[{feature}]" for feature in range(size)), *(f"x[{a}] * x[{b}]" for a, b in self._triangle)]
+        bands = extend(joined.where("model IS NOT NULL"), band=band).groupBy("stratum", "band", "model.log_determinant")
+        return bands.agg(*named(moments=f"array({', '.join(f'sum({term})' for term in sums)})"))
+
+    def _refit(self, points: DataFrame, models: DataFrame, support: float | None) -> DataFrame:
+        """Estimate anew from the nearest ``support`` of the points or, without one, from the inner bands."""
+        spreads, size, share = self._spreads, len(self._spreads), support or REWEIGHTING_QUANTILE
+        # The centre of a normal cloud is narrower than the whole by this factor.
         consistency = share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
 
         def estimate(bands: pa.Table) -> pa.Table:
-            moments = np.array(bands.sort_by("band")["moments"].to_pylist())
-            counts = moments[:, 0]
-            included = np.clip((keep * counts.sum() - (np.cumsum(counts) - counts)) / counts, 0, 1)
+            bands = bands.sort_by("band")
+            moments, included = np.array(bands["moments"].to_pylist()), bands["band"].to_numpy() < 0
+            if support:
+                counts = moments[:, 0]
+                included = np.clip((support * counts.sum() - (np.cumsum(counts) - counts)) / counts, 0, 1)
             model = _model_from_moments(included @ moments, consistency, spreads)
             gain = bands["log_determinant"][0].as_py() - model["log_determinant"]
             return pa.table([bands["stratum"][:1], [model], [gain]], schema=_MODEL_SCHEMA)
 
-        sums = ["1D", *(f"x[{feature}]" for feature in range(size)), *(f"x[{a}] * x[{b}]" for a, b in self._triangle)]
-        banded = extend(measured, band=f"floor({_BANDS_PER_E_FOLD} * ln(squared_distance + 0.01D))")
-        bands = banded.groupBy("stratum", "band", "model.log_determinant").agg(
-            *named(moments=f"array({', '.join(f'sum({term})' for term in sums)})")
-        )
-        return store(bands.groupBy("stratum").applyInArrow(estimate, from_arrow_schema(_MODEL_SCHEMA)), "models")
+        per_stratum = self._bands(points, models).groupBy("stratum")
+        return store(per_stratum.applyInArrow(estimate, from_arrow_schema(_MODEL_SCHEMA)), "models")
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
