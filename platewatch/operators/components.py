@@ -2,37 +2,40 @@
 
 In each step every node moves to the neighbour with the lowest hash, and edges inside the merged groups
 disappear. The graph shrinks by a constant share per step whatever its shape, so even a long chain takes
-a logarithmic number of steps, each cheaper than the one before.
+a logarithmic number of steps, each cheaper than the one before. The last few would hardly have any work, so
+they are done as one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from platewatch.functions.columns import named, project
 from platewatch.operators.lookup import Lookup, look_up
 from platewatch.storage.scratch import pin
 
+# A task merges so many edges at a time, which bounds its memory.
+EDGES_AT_ONCE = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """``(node, component)`` for every node that the edges ``(a, b)`` link to another one.
 
     A component is named after one of its nodes.
     """
     remaining, moves = edges.where("a <> b"), []
     for step in count():
-        stars = pin(_shortcut_within_batches(remaining, step))
-        if stars.isEmpty():
+        stars = pin(_shortcut(remaining, step, edges_at_once))
+        if stars.count() <= edges_at_once:
             break
         moves.append(pin(_moves_to_lowest_neighbour(stars, step)))
         remaining = _edges_after(stars, moves[-1])
-    if not moves:
-        return project(stars, node="a", component="b")
-    components = moves.pop()
+    components = pin(_moves_to_lowest_neighbour(_shortcut(stars.coalesce(1), step, edges_at_once), step))
     for earlier in reversed(moves):
         onward = Lookup(components.toDF("component", "_final"), ["component"])
         followed = look_up(earlier, onward, spread_by=["node"])
@@ -44,8 +47,10 @@ def _priority(node: str, step: int) -> str:
     return f"xxhash64({step}, {node})"
 
 
-def _shortcut_within_batches(edges: DataFrame, step: int) -> DataFrame:
-    """Replace the edges of each Arrow batch by stars that link the same nodes: a map-side combine."""
+def _shortcut(edges: DataFrame, step: int, edges_at_once: int) -> DataFrame:
+    """Replace each task's edges, a portion at a time, by stars that link the same nodes: a map-side combine."""
+    schema = edges.select("a", "b").schema
+    arrow_schema = to_arrow_schema(schema)
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
@@ -56,16 +61,17 @@ def _shortcut_within_batches(edges: DataFrame, step: int) -> DataFrame:
                 node = parents[node]
             return node
 
-        for batch in batches:
+        listed = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
+        for portion in batched(listed, edges_at_once):
             parents.clear()
-            for a, b, a_priority, b_priority in zip(*batch.to_pydict().values()):
+            for a, b, a_priority, b_priority in portion:
                 low, high = sorted([root((a_priority, a)), root((b_priority, b))])
                 parents[high] = low
             links = [{"a": node[1], "b": root(node)[1]} for node in parents if parents[node] != node]
-            yield pa.RecordBatch.from_pylist(links, batch.select(["a", "b"]).schema)
+            yield pa.RecordBatch.from_pylist(links, arrow_schema)
 
     ranked = project(edges, "a", "b", a_priority=_priority("a", step), b_priority=_priority("b", step))
-    return ranked.mapInArrow(stars, edges.select("a", "b").schema)
+    return ranked.mapInArrow(stars, schema)
 
 
 def _moves_to_lowest_neighbour(edges: DataFrame, step: int) -> DataFrame:

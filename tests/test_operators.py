@@ -159,12 +159,12 @@ def test_the_lowest_entry_of_a_code_counts(spark, most_inlined):
     assert_same_rows(maps.translate(codes, "m", "code", "to", any_case=True), [("a", "1"), ("A", "1"), *unmapped])
 
 
-def test_components_of_a_long_chain_a_hub_and_pairs(spark, set_conf):
-    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+@pytest.mark.parametrize("edges_at_once", [40, 100_000])
+def test_components_of_a_long_chain_a_hub_and_pairs(spark, edges_at_once):
     groups = [list(range(1500)), list(range(2000, 3000)), *([n, n + 1] for n in range(4000, 4100, 2))]
     edges = [(n, n + 1) for n in groups[0][:-1]] + [(2000, n) for n in groups[1]] + [tuple(pair) for pair in groups[2:]]
     random.Random(0).shuffle(edges)
-    found = connected_components(table(spark, a=[a for a, _ in edges], b=[b for _, b in edges]))
+    found = connected_components(table(spark, a=[a for a, _ in edges], b=[b for _, b in edges]), edges_at_once)
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in members) == groups
     assert all(component in nodes for component, nodes in members)
