@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from platewatch.functions.columns import extend, named, project
+from platewatch.functions.columns import extend, named
 from platewatch.llm.batches import text_batches
 from platewatch.llm.packing_plan import Placement, plan_packing
 from platewatch.llm.tables import in_small_batches, share
 from platewatch.llm.tokenizing import ID_TYPE, DocumentEncoder, Pieces
 from platewatch.storage.scratch import store
 
+PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
+
 _PIECE_KEY = ["task", "size", "task_rank"]
 _PIECE_SCHEMA = pa.schema(
     {
@@ -56,20 +58,17 @@ def pack_sequences(
     """
     if sequence_length % unit:
         raise ValueError(f"the sequence length {sequence_length} is no multiple of the unit {unit}")
-    pieces = store(_tokenized_pieces(documents, encoder, sequence_length, unit), "pieces", compression="zstd")
-    histogram = dict(pieces.groupBy("size").count().collect())
-    plan = plan_packing(histogram, sequence_length // unit, depth, max_padding)
-    placed = _place(_rank_within_size(pieces.drop("ids")), plan, unit)
-    earlier = Window.partitionBy("sequence_id").orderBy("slot")
-    layout = placed.withColumn("offset", F.sum("length").over(earlier) - F.col("length"))
+    stored = store(_tokenized_pieces(documents, encoder, sequence_length, unit), "pieces", compression="zstd")
+    # With the checksum taken at the scan, a reader of the layout alone shuffles no tokens.
+    pieces, capacity = extend(stored, ids_crc32="crc32(ids)"), sequence_length // unit
+    short = pieces.where(f"size < {capacity}")
+    plan = plan_packing(dict(short.groupBy("size").count().collect()), capacity, depth, max_padding)
 
-    # The tokens are shuffled once at most. With the checksum taken at the scan, a reader without them moves none.
-    packed = layout.join(project(pieces, *_PIECE_KEY, "ids", ids_crc32="crc32(ids)"), _PIECE_KEY)
-    if any(placement.skip for placement in plan):
-        first_byte, n_bytes = f"skip * {unit * ID_TYPE.itemsize} + 1", f"length * {ID_TYPE.itemsize}"
-        cut = extend(packed, ids=f"substring(ids, int({first_byte}), int({n_bytes}))")
-        packed = extend(cut, ids_crc32="crc32(ids)")
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+    # A piece that fills a sequence by itself needs no plan and stays where it is.
+    n_planned = max((placement.first_sequence + placement.pieces for placement in plan), default=0)
+    own_sequence = f"{n_planned} + shiftleft(task, 32) + task_rank"
+    full = extend(pieces.where(f"size = {capacity}"), sequence_id=own_sequence, offset="0L")
+    return _follow_plan(short, plan, unit).select(PIECE_COLUMNS).union(full.select(PIECE_COLUMNS))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -109,6 +108,19 @@ def _tokenized_pieces(documents: DataFrame, encoder: DocumentEncoder, sequence_l
     return in_small_batches(documents).select("doc_id", "text").mapInArrow(tokenize, from_arrow_schema(_PIECE_SCHEMA))
 
 
+def _follow_plan(pieces: DataFrame, plan: list[Placement], unit: int) -> DataFrame:
+    """Lay the pieces out without their tokens, so that those are shuffled only once."""
+    tokens = ["ids", "ids_crc32"]
+    placed = _place(_rank_within_size(pieces.drop(*tokens)), plan, unit)
+    earlier = Window.partitionBy("sequence_id").orderBy("slot")
+    layout = placed.withColumn("offset", F.sum("length").over(earlier) - F.col("length"))
+    packed = layout.join(pieces.select(*_PIECE_KEY, *tokens), _PIECE_KEY)
+    if not any(placement.skip for placement in plan):
+        return packed
+    first_byte, n_bytes = f"skip * {unit * ID_TYPE.itemsize} + 1", f"length * {ID_TYPE.itemsize}"
+    return extend(extend(packed, ids=f"substring(ids, int({first_byte}), int({n_bytes}))"), ids_crc32="crc32(ids)")
+
+
 def _rank_within_size(pieces: DataFrame) -> DataFrame:
     counts = pieces.groupBy("task", "size").count()
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("task")) - F.col("count")
