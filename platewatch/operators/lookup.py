@@ -92,5 +92,7 @@ def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], spread
     copies = extend(lookup.table, _hash=_key_hash(lookup)).withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), count - 1))
     )
-    # With the hash as the first key, the join's sort seldom has to compare long texts.
-    return salted.join(copies.hint("merge"), ["_hash", "_slice", *lookup.on], "left").drop("_hash", "_slice")
+    # With the hash as the first key, the join's sort seldom has to compare long texts. Numbers need no such help.
+    has_text = any(data_type == "string" for _, data_type in rows.select(lookup.on).dtypes)
+    keys = ["_hash", "_slice", *lookup.on] if has_text else [*lookup.on, "_slice"]
+    return salted.join(copies.hint("merge"), keys, "left").drop("_hash", "_slice")
