@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from platewatch.llm.logistic import fit_logistic
 from platewatch.llm.page_tokens import Token, page_tokens
 from platewatch.llm.tables import bounded_sample, in_small_batches
 
-# A region must be worth at least one word that is as likely as not to be main text.
-_LEAST_SCORE = math.log(2)
+# Log-odds are multiplied by this, or the tiny scores of a long comment's words would add up to outweigh its tags.
+_SHARPNESS = 4
+# The score of a word that is as likely as not to be main text. A region must be worth at least that.
+_EVEN_ODDS = math.log(2)
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class TokenWeights:
 
     def score(self, features: tuple[str, ...]) -> float:
         """The score of one word or tag."""
-        logit = self.intercept + sum(self.weights.get(name, 0.0) for name in _feature_names(features))
+        logit = _SHARPNESS * (self.intercept + sum(self.weights.get(name, 0.0) for name in _feature_names(features)))
         return float(np.logaddexp(0, logit) if features[0] == "word" else -np.logaddexp(0, -logit))
 
 
@@ -87,12 +90,8 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array) -> pa.Array:
-        score, texts = cache(weights.score), []
-        for page in htmls:
-            tokens = page_tokens(page.as_py())
-            region = best_region((score(token.features) * max(token.n_words, 1) for token in tokens), _LEAST_SCORE)
-            texts.append("\n".join(token.text for token in tokens[region] if token.text))
-        return pa.array(texts, pa.string())
+        score = cache(weights.score)
+        return pa.array([_main_text(page_tokens(page.as_py()), score) for page in htmls], pa.string())
 
     return in_small_batches(pages).withColumn("text", main_text("html")).drop("html")
 
@@ -109,12 +108,20 @@ def best_region(scores: Iterable[float], least: float = 0.0) -> slice:
     return best
 
 
+def _main_text(tokens: list[Token], score: Callable[[tuple[str, ...]], float]) -> str:
+    """The best region's blocks, but for mere links that are probably not its own, such as an advert in its midst."""
+    region = best_region((score(token.features) * max(token.n_words, 1) for token in tokens), _EVEN_ODDS)
+    own = (token for token in tokens[region] if "links" not in token.features or score(token.features) > _EVEN_ODDS)
+    return "\n".join(token.text for token in own if token.text)
+
+
 def _feature_names(features: tuple[str, ...]) -> list[str]:
-    return [f"{features[0]}: {feature}" for feature in features]
+    """Each feature and each pair of neighbouring ones, apart for words and tags."""
+    return [f"{features[0]}: {name}" for name in (*features, *map(" & ".join, pairwise(features[1:])))]
 
 
 def _marked_text(tokens: list[Token]) -> str:
-    return "\n".join(token.text for token in tokens if token.text and token.features[1].startswith("article"))
+    return "\n".join(token.text for token in tokens if token.text and "article" in token.features)
 
 
 def _labelled_features(tokens: list[Token], text: str) -> Iterator[tuple[tuple[str, ...], bool]]:

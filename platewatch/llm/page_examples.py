@@ -10,9 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 # How each style of layout wraps a part of the page: with its own element, a telling class, or neither.
 _STYLES = ("elements", "classes", "anonymous", "anonymous", "table")
 _ELEMENT_OF = {"menu": "nav", "header": "header", "sidebar": "aside", "footer": "footer", "post": "article"}
-
-
-def starter_pages(spark: SparkSession, pages: int = 400, seed: int = 0) -> DataFrame:
+# How articles write their headline and paragraphs, and what else they hold.
+_HEADLINES = (*["<h1>{}</h1>"] * 3, "<h2>{}</h2>", "<div><h1>{}</h1></div>")
+_PARAGRAPHS = (*["<p>{}</p>"] * 5, "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
+_INSETS = (
+    "<h2>{}</h2>",
+    "<ul><li>{}</li><li>{}</li></ul>",
+    "<blockquote><p>{}</p></blockquote>",
+    "<pre>{}</pre>",
+    '<p><a href="/">{}</a></p>',
+    "<figure><img><figcaption>{}</figcaption></figure>",
+    "<table><tr><td>{}</td><td>{}</td></tr></table>",
+    "<section><h3>{}</h3><p>{}</p></section>",
+)
+
+
+def starter_pages(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
     """A table ``(html, text)`` of pages and their main text."""
     return spark.createDataFrame(pa.Table.from_pylist(labelled_pages(pages, seed)))
 
@@ -29,32 +42,33 @@ class _Layout:
         self._style = chance.choice(_STYLES)
 
     def page(self) -> dict:
+        if self._chance.random() < 0.03:
+            return {"html": self._links(), "text": ""}
         article, lines = self._article()
         above = self._some(header=self._site_name(), menu=self._links(), notice=self._note(), ad=self._note())
         beside = self._some(share=self._links(), comments=self._comments(), related=self._teasers())
         below = self._some(sidebar=self._teasers(), ad=self._note(), footer=self._note() + self._links())
+        if self._style != "elements" and self._chance.random() < 0.2:
+            article += self._part("comments", self._comments())
         middle = self._part("post", article) + beside
         if self._chance.random() < 0.5:
             middle = f"<main>{middle}</main>" if self._style == "elements" else self._part("content", middle)
         return {"html": f"<html><body>{above}{middle}{below}</body></html>", "text": "\n".join(lines)}
 
     def _article(self) -> tuple[str, list[str]]:
-        paragraph = self._chance.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>", "{}<br><br>"])
-        others = ["<h2>{}</h2>", "<ul><li>{}</li><li>{}</li></ul>", "<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>"]
-        others += ["<table><tr><td>{}</td><td>{}</td></tr></table>", "<section><h3>{}</h3><p>{}</p></section>"]
-        body, lines = "", []
-        for form in [paragraph, *self._chance.choices([paragraph] * 14 + others, k=self._chance.randint(0, 9))]:
+        paragraph, body, lines = self._chance.choice(_PARAGRAPHS), "", []
+        for form in [paragraph, *self._chance.choices([paragraph] * 20 + [*_INSETS], k=self._chance.randint(0, 9))]:
             longest = self._chance.choice([8, 60, 120]) if form == paragraph else 12
-            texts = [self._words(1 if lines else 20, max(longest, 0 if lines else 40)) for _ in range(form.count("{}"))]
+            texts = [self._words(1, longest) if lines else self._words(20, 120) for _ in range(form.count("{}"))]
             body, lines = body + form.format(*texts), lines + texts
-            if self._style in ("elements", "classes") and self._chance.random() < 0.1:
-                body += f'<div class="ad">{self._note()}</div>'
+            if self._chance.random() < 0.1:
+                body += self._part("ad", self._links())
         if self._chance.random() < 0.3:
             body = f"<div>{body}</div>"
         if self._chance.random() < 0.15:
             return body, lines
-        headline = self._words(1, 10)
-        return f"<h1>{headline}</h1>{body}", [headline, *lines]
+        title = self._words(1, 10)
+        return self._chance.choice(_HEADLINES).format(title) + body, [title, *lines]
 
     def _part(self, purpose: str, content: str) -> str:
         if self._style == "table":
@@ -66,13 +80,13 @@ class _Layout:
         return f'<div class="{purpose}">{content}</div>'
 
     def _some(self, **parts: str) -> str:
-        return "".join(self._part(purpose, content) for purpose, content in parts.items() if self._chance.random() < 0.6)
+        return "".join(self._part(*part) for part in parts.items() if self._chance.random() < 0.6)
 
     def _words(self, fewest: int, most: int) -> str:
         return " ".join(f"w{self._chance.randrange(10**5)}" for _ in range(self._chance.randint(fewest, most)))
 
     def _site_name(self) -> str:
-        return self._chance.choice(["<h2>{}</h2>", '<a href="/">{}</a>', "{}"]).format(self._words(1, 4))
+        return self._chance.choice(["<h1>{}</h1>", "<h2>{}</h2>", '<a href="/">{}</a>', "{}"]).format(self._words(1, 4))
 
     def _note(self) -> str:
         return self._chance.choice(["<p>{}</p>", "{}"]).format(self._words(3, 30))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,23 +25,38 @@ _BLOCK_GROUPS = {
     "box": "html body main article section div center header footer nav aside form fieldset menu dialog",
 }
 _GROUP_OF = {name: group for group, names in _BLOCK_GROUPS.items() for name in names.split()}
+_HEADINGS = ("headline", "heading")
+# Elements whose end tag may be left out, and the start tags that end them.
+_ENDED_BY = {
+    "p": _GROUP_OF.keys() - {"br", "hr"},
+    "li": {"li"},
+    "tr": {"tr"},
+    **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
+    **dict.fromkeys(["td", "th"], {"td", "th", "tr"}),
+}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Element names, and words in class, id and role, that tell what an element is for.
 _FURNITURE_ELEMENTS = frozenset("nav aside footer form menu dialog button select svg object video audio canvas".split())
-_FURNITURE_WORDS = frozenset(
-    """
-    ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner
-    nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar masthead search
-    sidebar aside widget complementary related recommended trending share sharing social
-    footer contentinfo copyright cookie cookies consent gdpr notice alert alertdialog dialog popup modal
-    newsletter subscribe signup login comment comments reply replies respond discussion
-    """.split()
+_FURNITURE_WORD = re.compile(
+    r"""ads? | ad(box|slot|unit|sbygoogle) | advert.* | sponsor.* | promo | .*banner | teasers?
+    | .*nav | nav(bar|igation|links) | .*menu.* | breadcrumbs? | pagination | pager | (tool|top)bar | masthead | search
+    | a?side | .*sidebar | widgets? | complementary | related | recommended | popular | trending | shar(e|ing) | social
+    | foot | .*footer | contentinfo | copyright | legal | byline | tags | newsletter | subscribe | signup | login
+    | cookie.* | consent | gdpr | notices? | notification | alert(dialog)? | dialog | popup | modal | overlay""",
+    re.VERBOSE,
 )
+_COMMENTS_WORD = re.compile(r".*comment(?!ar).*|repl(y|ies)|respond|responses|discussion|disqus")
 _CONTENT_WORDS = frozenset("main content article post entry story".split())
 # Classes such as 'has-sidebar' or 'tag-social' describe an element's surroundings or topic, not the element.
 _DESCRIPTIVE_WORDS = frozenset("has with without no tag category".split())
 
+# The text of a box counts so many times if the box has a headline, and by this share for the box around it.
+_HEADLINE_BONUS = 3
+_PARENT_SHARE = 0.4
+# A box is plain prose if this share of its text is neither linked nor in further boxes.
+_PLAIN_SHARE = 0.9
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(script|style|title|textarea|noscript|template|iframe)(?=[\s>/])[^>]*+(?:(?<=/)>|.*?(?:</\1\s*+>|\Z))
@@ -61,17 +76,18 @@ class Token(NamedTuple):
 
 
 class _Element:
-    """An element with what is known about it from above (``is_furniture``, ``place``) and below (the counts)."""
+    """An element with what is known about it from above (the flags) and below (the counts)."""
 
-    def __init__(self, name: str, purpose: str, parent: _Element | None) -> None:
-        self.name, self.purpose, self.parent = name, purpose, parent or self
+    def __init__(self, name: str, purposes: set[str], parent: _Element | None) -> None:
+        self.name, self.purposes, self.parent = name, purposes, parent or self
         self.group = _GROUP_OF.get(name, "inline")
         self.block = self if self.group != "inline" else parent.block
-        self.box = self if self.group in ("box", "cell") else parent.box
+        self.box = self if self.group in ("box", "cell") and "header" not in purposes else parent.box
         self.in_link = name == "a" or (parent is not None and parent.in_link)
-        self.holds = {name} & {"h1", "main"}
-        self.n_characters = self.density = 0
-        self.is_furniture = self.in_header = self.in_content = self.in_marked = self.in_densest = False
+        self.holds = {name, *purposes} & {"h1", "main", "article", "content"}
+        self.n_characters = self.own_prose = self.density = 0
+        self.is_furniture = self.in_header = self.in_content = self.in_marked = False
+        self.place = "elsewhere"
 
 
 def page_tokens(page: str | None) -> list[Token]:
@@ -79,31 +95,29 @@ def page_tokens(page: str | None) -> list[Token]:
     elements, events = _read(page or "")
     _mark_furniture(elements)
     parts = list(_tags_and_blocks(events))
-    marked, densest = _find_centres(elements, parts)
-    for element in elements:
-        element.in_marked = element is marked or element.parent.in_marked
-        element.in_densest = element is densest or element.parent.in_densest
+    headline, marked, densest = _find_centres(elements, parts)
+    _mark_places(elements, marked, densest)
 
-    position = "before" if any(text and element.name == "h1" for element, text, _ in parts) else "without"
-    tokens = []
+    marking = "article" if marked and marked.name == "article" else "content"
+    position, tokens = "before" if headline else "without", []
     for element, text, linked in parts:
-        position = "after" if text and element.name == "h1" else position
+        position = "after" if text and element is headline else position
         around = element if text else element.parent
-        mark = "unmarked" if marked is None else marked.purpose if around.in_marked else "outside"
-        context = f"{mark}, {'dense' if around.in_densest else 'sparse'}", f"{position} headline", element.group
+        mark = "unmarked" if marked is None else marking if around.in_marked else "outside"
+        context = f"{position} headline", mark, around.place, element.group
         if text:
             n_words = text.count(" ") + 1
             style = "links" if 2 * linked > len(text) else "long" if n_words > 15 else "short"
             tokens.append(Token(("word", *context, style), text, n_words))
         else:
-            role = "edge" if element is marked else "furniture" if element.is_furniture else "plain"
-            tokens.append(Token(("tag", *context, role), "", 0))
+            role = "centre" if element in (marked, densest) else "furniture" if element.is_furniture else element.place
+            tokens.append(Token(("tag", *context, f"of {role}"), "", 0))
     return tokens
 
 
 def _read(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]:
     """All elements, parents first, and the page as events: an element's tag (no text) or some text inside it."""
-    current = root = _Element("html", "", None)
+    current = root = _Element("html", set(), None)
     elements, events, open_by_name, position = [root], [], defaultdict(list), 0
 
     def close(element: _Element) -> None:
@@ -113,8 +127,8 @@ def _read(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]
             current = current.parent
 
     def add_text(text: str) -> None:
-        current.n_characters += len(text)
-        events.append((current, _decoded(text)))
+        events.append((current, decoded := _decoded(text)))
+        current.n_characters += len(decoded.strip())
 
     for match in _MARKUP.finditer(page):
         if match.start() > position:
@@ -128,14 +142,10 @@ def _read(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]
             if open_by_name[name] and (group or open_by_name[name][-1].block is current.block):
                 close(open_by_name[name][-1])
             continue
-        if group and group != "break" and current.block.name == "p":
-            close(current.block)
-        if group in ("item", "cell", "row") and current.block.group == ("item" if group == "item" else "cell"):
-            close(current.block)
-        if name == current.block.name == "tr":
+        while name in _ENDED_BY.get(current.block.name, ()):
             close(current.block)
         is_code = open_by_name["pre"] or open_by_name["code"]
-        elements.append(_Element(name, "" if is_code else _purpose(name, attributes), current))
+        elements.append(_Element(name, set() if is_code else _purposes(name, attributes), current))
         events.append((elements[-1], None))
         if name not in _VOID and (group or name == "a" or not attributes.endswith("/")):
             current = elements[-1]
@@ -149,42 +159,49 @@ def _decoded(text: str) -> str:
     return html.unescape(re.sub(r"&#0*+([0-9]{1,9})[0-9]*+|&#0++", r"&#0\1", text)) if "&" in text else text
 
 
-def _purpose(name: str, attributes: str) -> str:
-    """One of 'furniture', 'header', 'article' and 'content', or nothing."""
-    if name in _FURNITURE_ELEMENTS:
-        return "furniture"
-    words = set()
+def _purposes(name: str, attributes: str) -> set[str]:
+    """What an element says it is for, among 'hidden', 'comments', 'furniture', 'header', 'article' and 'content'."""
+    found = {"furniture" if name in _FURNITURE_ELEMENTS else "content" if name == "main" else name}
     for key, quoted in _ATTRIBUTE.findall(attributes) if name != "body" else ():
         key, value = key.lower(), quoted.strip("\"'")
         setting = f"{key}={value}".lower().replace(" ", "")
         if key == "hidden" or setting == "aria-hidden=true" or (key == "style" and "display:none" in setting):
-            return "furniture"
-        if key in ("class", "role") or (key == "id" and _GROUP_OF.get(name) not in ("headline", "heading")):
-            for label in value.split():
-                parts = {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
-                # In a generated name such as 'x7ad3', letters spell words by accident.
-                if not parts & _DESCRIPTIVE_WORDS and not re.search("[0-9][A-Za-z]", label):
-                    words |= parts
-    if words & _FURNITURE_WORDS:
-        return "furniture"
-    if name == "header" or "header" in words:
-        return "header"
-    return name if name == "article" else "content" if name == "main" or words & _CONTENT_WORDS else ""
+            found.add("hidden")
+        if key in ("class", "role") or (key == "id" and _GROUP_OF.get(name) not in _HEADINGS):
+            found.update(map(_purpose_of_label, value.split()))
+    return found
+
+
+def _purpose_of_label(label: str) -> str:
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
+    # In a generated name such as 'x7ad3', letters spell words by accident.
+    if words & _DESCRIPTIVE_WORDS or re.search("[0-9][A-Za-z]", label):
+        return ""
+    for purpose, pattern in [("comments", _COMMENTS_WORD), ("furniture", _FURNITURE_WORD)]:
+        if any(map(pattern.fullmatch, words)):
+            return purpose
+    return "header" if "header" in words else "content" if words & _CONTENT_WORDS else ""
 
 
 def _mark_furniture(elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
-        element.parent.n_characters += element.n_characters
-        element.parent.holds |= element.holds
+        purposes = element.purposes
+        element.is_furniture = "hidden" in purposes or ("comments" in purposes and "h1" not in element.holds)
+        if not element.is_furniture:
+            element.parent.n_characters += element.n_characters
+            element.parent.holds |= element.holds
     for element in elements:
         # Some sites wrap the whole page in a form, or name the wrapper after the sidebar in it.
-        is_most_of_page = "h1" in element.holds and 2 * element.n_characters > elements[0].n_characters
-        is_wrapper = "main" in element.holds or is_most_of_page
-        parent, purpose = element.parent, element.purpose
-        element.in_content = parent.in_content or purpose in ("article", "content")
-        element.in_header = parent.in_header or (purpose == "header" and not is_wrapper)
-        is_site_header = element.in_header and not element.in_content
-        element.is_furniture = parent.is_furniture or is_site_header or (purpose == "furniture" and not is_wrapper)
+        parent, purposes = element.parent, element.purposes
+        signs = element.holds & {"h1"} if element.name in ("nav", "aside", "footer") else element.holds
+        is_wrapper = "main" in element.holds or (bool(signs) and 2 * element.n_characters > elements[0].n_characters)
+        element.in_content = parent.in_content or bool(purposes & {"article", "content"})
+        element.in_header = parent.in_header or ("header" in purposes and not is_wrapper)
+        element.is_furniture |= (
+            parent.is_furniture
+            or ("furniture" in purposes and not is_wrapper)
+            or (element.in_header and not element.in_content)
+        )
 
 
 def _tags_and_blocks(events: list[tuple[_Element, str | None]]) -> Iterator[tuple[_Element, str, int]]:
@@ -195,7 +212,7 @@ def _tags_and_blocks(events: list[tuple[_Element, str | None]]) -> Iterator[tupl
             continue
         if text is not None:
             # Of an article's own header, only the headings belong to the article.
-            if not element.is_furniture and (not element.in_header or element.block.group in ("headline", "heading")):
+            if not element.is_furniture and (not element.in_header or element.block.group in _HEADINGS):
                 block, linked = element.block, linked + element.in_link * len(text)
                 texts.append(text)
         elif element.group != "inline":
@@ -205,22 +222,51 @@ def _tags_and_blocks(events: list[tuple[_Element, str | None]]) -> Iterator[tupl
             yield element, "", 0
 
 
-def _find_centres(elements: list[_Element], parts: list[tuple[_Element, str, int]]) -> tuple[_Element | None, _Element]:
-    """The element that the page marks as its content, if any, and the box in which running text is densest."""
-    headline = None
-    for block, text, linked in parts:
-        if text:
-            block.box.density += len(text) - linked
-            # A box that holds its text directly is itself a paragraph of the box around it.
-            block.box.parent.box.density += (len(text) - linked) * (0.9 if block.name == "div" else 0.4)
-            headline = headline or (block if block.name == "h1" else None)
-    densest = max(elements, key=lambda box: box.density * (3 if headline and box is headline.box else 1))
+def _find_centres(
+    elements: list[_Element], parts: list[tuple[_Element, str, int]]
+) -> tuple[_Element | None, _Element | None, _Element]:
+    """The headline and the element that the page marks as its content, if any, and the box of the densest text."""
+    blocks = [(block, len(text) - linked) for block, text, linked in parts if text]
+    n_blocks = Counter(block.box for block, _ in blocks)
+    for block, n_characters in blocks:
+        holder = block.box.parent.box if _is_paragraph(block.box, n_blocks[block.box], n_characters) else block.box
+        for box in {block.box, holder}:
+            box.own_prose += n_characters
+        holder.density += n_characters
+        holder.parent.box.density += _PARENT_SHARE * n_characters
+    headlines = [block for block, _ in blocks if block.name == "h1"]
+    # The most prominent heading that each box holds: 2 for an h1 and 1 for an h2.
+    headed = Counter({block.box: 1 for block, _ in blocks if block.name == "h2"})
+    headed |= Counter({block.box: 2 for block in headlines})
+    densest = max(elements, key=lambda box: box.density * (_HEADLINE_BONUS if headed[box] else 1))
+    if headed[densest.parent.box] > headed[densest]:
+        densest = densest.parent.box
+    # The site's name may be an h1 too, but little text stands beside it.
+    headline = max(headlines, key=lambda block: block.box.density, default=None)
     for inner in filter(None, (headline, densest)):
-        around = [inner]
+        around = [inner.box]
         while around[-1].parent is not around[-1]:
             around.append(around[-1].parent)
         for purpose in ("article", "content"):
             for element in around:
-                if element.purpose == purpose and (inner is densest or element.n_characters > inner.n_characters):
-                    return element, densest
-    return None, densest
+                if purpose in element.purposes and (purpose == "article" or 4 * element.n_characters > densest.density):
+                    return headline, element, densest
+    return headline, None, densest
+
+
+def _is_paragraph(box: _Element, n_blocks: int, n_characters: int) -> bool:
+    """A box around a single block and nothing else is just a paragraph of the box around it."""
+    return box.name == "div" and n_blocks == 1 and 2 * n_characters > box.n_characters
+
+
+def _mark_places(elements: list[_Element], marked: _Element | None, densest: _Element) -> None:
+    """The core is the densest box and any in it with far more prose. Others there are plain insets, or else panels."""
+    for element in elements:
+        parent = element.parent
+        element.in_marked = element is marked or parent.in_marked
+        if element is densest or (parent.place == "core" and element.own_prose > 2 * parent.box.own_prose):
+            element.place = "core"
+        elif element.box is element and parent.place in ("core", "inset"):
+            element.place = "inset" if element.own_prose > _PLAIN_SHARE * element.n_characters else "panel"
+        else:
+            element.place = parent.place

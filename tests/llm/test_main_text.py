@@ -81,7 +81,7 @@ def test_odd_pages(spark, weights):
     pages = with_clashing_columns(table(spark, "pages", rows)).selectExpr("*", "'stale' AS text")
     found = extract_main_text(pages, weights).select("page_id", "url", "text")
     assert_same_rows(found, [(number, url, ODD_PAGES[page]) for number, url, page in rows])
-    assert label_by_markup(pages).count() == 4
+    assert label_by_markup(pages).count() == sum("<article>" in (page or "") for page in ODD_PAGES)
 
 
 def test_held_out_pages_are_extracted_exactly(spark, weights):
