@@ -23,6 +23,7 @@ from platewatch.llm.batches import integers
 from platewatch.llm.document_views import VIEWS, document_views
 from platewatch.llm.logistic import TermModel, fit_logistic
 from platewatch.llm.tables import bounded_sample
+from platewatch.operators.lookup import Lookup, look_up
 from platewatch.operators.picking import first_rows
 from platewatch.storage.scratch import store
 
@@ -83,6 +84,7 @@ class _ClassifierPair:
         self._training = dict.fromkeys(VIEWS, rows.filter(~is_held_out))
         self.known_texts = rows["text_hash"].to_numpy()
         self.positive_share = (rows["label"].to_numpy().sum() + 1) / (len(rows) + 2)
+        self._held_out_logits: dict[str, np.ndarray] = {}
         self.models = {view: self._fit(view) for view in VIEWS}
 
     def learn(self, lessons: pa.Table) -> None:
@@ -95,15 +97,19 @@ class _ClassifierPair:
 
     def combination(self) -> tuple[float, np.ndarray]:
         """The intercept and the weights with which the views' log-odds best predict the held-out labels."""
-        logits = np.column_stack([_apply(self.models[view], self._held_out[view]) for view in VIEWS])
+        logits = np.column_stack([self._held_out_logits[view] for view in VIEWS])
         return fit_logistic(logits, self._held_out["label"].to_numpy(), _CALIBRATION_RIDGE)
 
     def _fit(self, view: str) -> TermModel:
-        rows = self._training[view]
-        model = TermModel.fit(*_flat(rows[view]), rows["label"].to_numpy())
-        logits = _apply(model, self._held_out[view])
+        """Calibrate a model that has not seen the held-out rows, then let it learn from those as well."""
+
+        def fitted_on(rows: pa.Table) -> TermModel:
+            return TermModel.fit(*_flat(rows[view]), rows["label"].to_numpy())
+
+        logits = _apply(fitted_on(self._training[view]), self._held_out[view])
         shift, (factor,) = fit_logistic(logits[:, None], self._held_out["label"].to_numpy(), _CALIBRATION_RIDGE)
-        return model.rescaled(shift, factor)
+        self._held_out_logits[view] = shift + factor * logits
+        return fitted_on(pa.concat_tables([self._training[view], self._held_out])).rescaled(shift, factor)
 
 
 def _flat(terms: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +127,8 @@ def _probability(logit: str) -> str:
 def _labelled_sample(views: DataFrame, labels: DataFrame, targets: Sequence[str], most: int) -> pa.Table:
     averages = named(**{target: f"avg({target})" for target in targets})
     usable = labels.select("doc_id", *targets).dropna(subset="doc_id").dropna(how="all", subset=list(targets))
-    texts = usable.groupBy("doc_id").agg(*averages).join(views.select("doc_id", "text_hash").distinct(), "doc_id")
+    by_id = store(usable.groupBy("doc_id").agg(*averages, F.lit(True).alias("is_labelled")), "labels")
+    texts = look_up(views, Lookup(by_id, ["doc_id"]), spread_by=["text_hash"]).where("is_labelled")
     by_text = store(texts.groupBy("text_hash").agg(*averages), "labels")
     return _with_terms(bounded_sample(by_text, most, "text_hash").toArrow(), views)
 

@@ -9,9 +9,9 @@ import numpy as np
 from platewatch.llm.batches import owners
 
 # A term joins a model if its score statistic, about chi-square with one degree of freedom, exceeds this.
-_ENTRY_STATISTIC = 6.0
-# It leaves again if its weight stays below this.
-_LEAST_WEIGHT = 0.2
+_ENTRY_STATISTIC = 7.0
+# It leaves again if its weight stays below this share of the largest.
+_LEAST_WEIGHT = 0.1
 _TERMS_PER_PASS = 200
 
 
@@ -65,12 +65,12 @@ class TermModel:
         """
         row_of = owners(lengths)
         is_untried = np.ones(held.max(initial=0) + 1, bool)
-        chosen, columns = np.zeros(0, np.int64), np.zeros((len(labels), 0), bool)
+        chosen, evidence, columns = np.zeros(0, np.int64), np.zeros(0), np.zeros((len(labels), 0), bool)
         while True:
-            intercept, weights = fit_logistic(columns, labels, ridge)
-            if (is_weak := np.abs(weights) < _LEAST_WEIGHT).any():
-                chosen, columns = chosen[~is_weak], columns[:, ~is_weak]
-                intercept, weights = fit_logistic(columns, labels, ridge)
+            intercept, weights = _fit_pooled(columns, evidence, labels, ridge)
+            if (is_weak := np.abs(weights) < _LEAST_WEIGHT * np.abs(weights).max(initial=1)).any():
+                chosen, evidence, columns = chosen[~is_weak], evidence[~is_weak], columns[:, ~is_weak]
+                intercept, weights = _fit_pooled(columns, evidence, labels, ridge)
             chances = sigmoid(intercept + columns @ weights)
             gradient = np.bincount(held, (labels - chances)[row_of], len(is_untried))
             variance = np.bincount(held, (chances * (1 - chances))[row_of], len(is_untried))
@@ -84,6 +84,9 @@ class TermModel:
             added, hits = np.zeros((len(labels), len(entering)), bool), np.isin(held, entering, kind="table")
             added[row_of[hits], np.searchsorted(entering, held[hits])] = True
             chosen, columns = np.append(chosen, entering), np.hstack([columns, added])
+            # A term's own evidence is its one-step estimate, discounted to nothing where it is barely significant.
+            estimates = gradient[entering] / (variance[entering] + 1)
+            evidence = np.append(evidence, estimates * (1 - _ENTRY_STATISTIC / statistics[entering]) ** 2)
 
     def logits(self, held: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The log-odds of each row."""
@@ -94,3 +97,14 @@ class TermModel:
     def rescaled(self, shift: float, factor: float) -> TermModel:
         """The model whose log-odds are ``shift + factor`` times those of this one."""
         return TermModel(shift + factor * self.intercept, self.terms, factor * self.weights)
+
+
+def _fit_pooled(
+    columns: np.ndarray, evidence: np.ndarray, labels: np.ndarray, ridge: float
+) -> tuple[float, np.ndarray]:
+    """Shrink the weights not to zero but to a common multiple of each term's own evidence.
+
+    Otherwise a telling term that never had to decide a labelled row alone would get too little weight to do so.
+    """
+    intercept, weights = fit_logistic(np.column_stack([columns, columns @ evidence]), labels, ridge)
+    return intercept, weights[:-1] + weights[-1] * evidence
