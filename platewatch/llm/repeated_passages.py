@@ -54,8 +54,10 @@ _BLOCK_STRETCHES = 1000
 _TEXT_KEY = {"doc_id": pa.int64(), "text_hash": pa.int64()}
 _PLACE = {**_TEXT_KEY, "start": pa.int32(), "length": pa.int32()}
 _ANCHORED = pa.schema({**_PLACE, "anchor": pa.int64(), "occurrences": pa.int32()})
-# With words, a row is a stretch that is still to be factored; without, it is a duplicate span.
 _STRETCH = pa.schema({**_PLACE, "block": pa.int64(), "is_dealt": pa.bool_(), "words": pa.string()})
+_SOURCE = {"source_doc_id": pa.int64(), "source_start": pa.int32()}
+# A row is either a factor, with its source, or a window that is still to be factored, with its words.
+_PARSED = pa.schema([*_STRETCH, *_SOURCE.items()])
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -79,18 +81,22 @@ def remove_repeated_passages(
     A null text stays null and has no words. Repeated rows are copies of each other and are each returned. A null or
     repeated ``doc_id`` is carried along, other columns are ignored, and no rows give none.
     """
-    documents = in_small_batches(documents)
-    texts = project(documents, doc_id="CAST(doc_id AS BIGINT)", text_hash="xxhash64(text)", text="text")
-    anchored = store(_anchored_stretches(texts, min_words, min(anchor_words, min_words)), "anchors")
-    wanted = _per_text(_assign_blocks(anchored, anchor_stretches), "start", "length", "block", "is_dealt")
-    stretches = _attach(texts, wanted, "inner").mapInArrow(_cut_out_stretches, from_arrow_schema(_STRETCH))
-
-    factored = _factor_in_blocks(stretches, min_words)
-    by_window = extend(factored, block="IF(words IS NULL, xxhash64(doc_id, text_hash, start), xxhash64(words))")
-    factors = _per_text(_factor_in_blocks(by_window, min_words), "start", "length")
+    texts = _keyed_texts(documents)
+    factors = _per_text(_parse(texts, min_words, anchor_words, anchor_stretches), "start", "length")
     return _attach(texts, factors, "left").mapInArrow(_remove_factors, from_arrow_schema(_RESULT))
 
 
+def long_factors(
+    documents: DataFrame, *, min_words: int = MIN_WORDS, anchor_words: int = 8, anchor_stretches: int = 500
+) -> DataFrame:
+    """The factors that ``remove_repeated_passages`` removes, each with a place where its words stand too.
+
+    The ``length`` words of ``doc_id`` from ``start`` on equal those of ``source_doc_id`` from ``source_start`` on.
+    """
+    factors = _parse(_keyed_texts(documents), min_words, anchor_words, anchor_stretches)
+    return factors.select("doc_id", "start", "length", *_SOURCE)
+
+
 class ReferenceBlock:
     """Stretches of words, with a suffix array over the places where a whole window starts."""
 
@@ -115,10 +121,13 @@ class ReferenceBlock:
         common = np.concatenate([[0], differs.argmax(axis=1), [0]])
         self._longest_match = np.zeros(len(codes), np.int64)
         self._longest_match[starts[order]] = np.minimum(np.maximum(common[:-1], common[1:]), remaining[order])
+        self._source = np.zeros(len(codes), np.int64)
+        neighbours = np.arange(len(order)) + np.where(common[1:] > common[:-1], 1, -1)
+        self._source[starts[order]] = starts[order[neighbours]]
         self.distinct_windows = starts[order[common[:-1] < min_words]]
 
-    def long_factors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Parse all stretches greedily, side by side. Returns where each long factor starts, and its length.
+    def long_factors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Parse all stretches greedily, side by side. Returns each long factor's start, length and source.
 
         A match shorter than a window counts as one literal word. After a long one, the parse does not resume at its
         end but at the first window that crosses the end, or a match across that boundary would be missed.
@@ -130,7 +139,19 @@ class ReferenceBlock:
             has_window = cursors + self._min_words <= ends
             cursors, ends = cursors[has_window], ends[has_window]
         starts = np.concatenate(parsed)
-        return starts, self._longest_match[starts]
+        return starts, self._longest_match[starts], self._source[starts]
+
+
+def _keyed_texts(documents: DataFrame) -> DataFrame:
+    return project(in_small_batches(documents), doc_id="bigint(doc_id)", text_hash="xxhash64(text)", text="text")
+
+
+def _parse(texts: DataFrame, min_words: int, anchor_words: int, anchor_stretches: int) -> DataFrame:
+    anchored = store(_anchored_stretches(texts, min_words, min(anchor_words, min_words)), "anchors")
+    wanted = _per_text(_assign_blocks(anchored, anchor_stretches), "start", "length", "block", "is_dealt")
+    stretches = _attach(texts, wanted, "inner").mapInArrow(_cut_out_stretches, from_arrow_schema(_STRETCH))
+    next_block = "IF(words IS NULL, text_hash ^ coalesce(doc_id, 0), xxhash64(words))"
+    return _factor_in_blocks(extend(_factor_in_blocks(stretches, min_words), block=next_block), min_words)
 
 
 def _anchored_stretches(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
@@ -220,30 +241,33 @@ def _factor_in_blocks(stretches: DataFrame, min_words: int) -> DataFrame:
     def factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "block", _BLOCK_STRETCHES):
             if batch["words"].null_count:
-                yield batch.filter(batch["words"].is_null()).cast(_STRETCH)
+                yield batch.filter(batch["words"].is_null()).cast(_PARSED)
             if batch["words"].null_count < len(batch):
-                yield _factor_block(batch.filter(batch["words"].is_valid()), min_words)
+                yield from _factor_block(batch.filter(batch["words"].is_valid()), min_words)
 
-    return stretches.repartition("block").sortWithinPartitions("block").mapInArrow(factor, from_arrow_schema(_STRETCH))
+    return stretches.repartition("block").sortWithinPartitions("block").mapInArrow(factor, from_arrow_schema(_PARSED))
 
 
-def _factor_block(stretches: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+def _factor_block(stretches: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
     block = ReferenceBlock(stretches["words"], min_words)
-    factor_starts, factor_lengths = block.long_factors()
-    is_dealt = stretches["is_dealt"].to_numpy(zero_copy_only=False)
-    windows = block.distinct_windows[is_dealt[block.words.text_numbers[block.distinct_windows]]]
-    window_lengths = np.full(len(windows), min_words)
-    window_words = block.words.joined(windows, window_lengths)
-    starts = np.concatenate([factor_starts, windows])
-    rows = block.words.text_numbers[starts]
-    columns = {
-        **{name: stretches[name].take(rows) for name in (*_TEXT_KEY, "block")},
-        "start": integers(stretches["start"])[rows] + starts - block.words.offsets[rows],
-        "length": np.concatenate([factor_lengths, window_lengths]),
-        "is_dealt": np.zeros(len(rows), bool),
-        "words": pa.concat_arrays([pa.nulls(len(factor_starts), window_words.type), window_words]),
-    }
-    return pa.RecordBatch.from_pydict(columns, _STRETCH)
+
+    def located(places: np.ndarray) -> dict:
+        rows = block.words.text_numbers[places]
+        starts = integers(stretches["start"])[rows] + places - block.words.offsets[rows]
+        return {"start": starts, **{name: stretches[name].take(rows) for name in _TEXT_KEY}}
+
+    def parsed(places: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+        blank = {field.name: pa.nulls(len(places), field.type) for field in _PARSED}
+        return pa.RecordBatch.from_pydict(blank | located(places) | columns, _PARSED)
+
+    starts, lengths, sources = block.long_factors()
+    source = located(sources)
+    yield parsed(starts, length=lengths, source_doc_id=source["doc_id"], source_start=source["start"])
+
+    is_dealt = integers(stretches["is_dealt"]) > 0
+    if len(windows := block.distinct_windows[is_dealt[block.words.text_numbers[block.distinct_windows]]]):
+        lengths = np.full(len(windows), min_words)
+        yield parsed(windows, length=lengths, words=block.words.joined(windows, lengths))
 
 
 def _remove_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

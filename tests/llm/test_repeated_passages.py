@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from platewatch.llm.queries import repeated_passages
-from platewatch.llm.repeated_passages import ReferenceBlock, remove_repeated_passages
+from platewatch.llm.repeated_passages import ReferenceBlock, long_factors, remove_repeated_passages
 from tests.comparing import assert_same_rows
 from tests.feed_files import delivered
 from tests.llm.corpus import odd_rows, prose, sample, table, with_clashing_columns, words_of
@@ -37,8 +37,17 @@ def assert_matches_counting(spark, rows: list[tuple], min_words: int, **settings
 
 def test_the_parse_is_greedy_and_looks_across_factor_boundaries():
     block = ReferenceBlock(pa.array(["a b c d e f", "a b c d e", "d e f", "b c d"]), min_words=3)
-    factors = [(start, length) for start, length in zip(*block.long_factors()) if start < 6]
-    assert factors == [(0, 5), (3, 3)]
+    assert [factor for factor in zip(*block.long_factors()) if factor[0] < 6] == [(0, 5, 6), (3, 3, 11)]
+
+
+def test_every_factor_equals_its_source(spark):
+    rows = [(seed, prose(seed, 200, vocabulary=2)) for seed in range(30)]
+    words = {doc_id: words_of(text) for doc_id, text in rows}
+    factors = long_factors(table(spark, "documents", rows), min_words=15, anchor_stretches=2).collect()
+    assert len(factors) > 100
+    for doc_id, start, length, source, source_start in factors:
+        assert length >= 15 and (doc_id, start) != (source, source_start)
+        assert words[doc_id][start : start + length] == words[source][source_start : source_start + length]
 
 
 def test_passages_go_from_35_words_on(spark):
