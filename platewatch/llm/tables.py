@@ -8,8 +8,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.functions.columns import project
 from platewatch.storage import files
-from platewatch.storage.tables import read_table
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,8 +26,10 @@ _BATCH_BYTES = 4_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table ``TABLE.parquet`` of a folder under its declared schema; other columns are not read."""
-    return read_table(spark, files.child(data_dir, f"{table}.parquet"), CORPUS_SCHEMAS[table])
+    """The table ``TABLE.parquet`` of a folder, cast to its declared schema. Absent columns are null, others unread."""
+    rows = spark.read.parquet(files.child(data_dir, f"{table}.parquet"))
+    declared = CORPUS_SCHEMAS[table].items()
+    return project(rows, **{name: f"CAST({name if name in rows.columns else 'NULL'} AS {to})" for name, to in declared})
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
