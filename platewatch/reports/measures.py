@@ -5,12 +5,9 @@ A measure is a SQL aggregate over ``Warehouse.recall_counts``, so it can be grou
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.concurrency import run_together
-from platewatch.functions.columns import named, parameter_table, project, union_all
+from platewatch.functions.columns import named, parameter_table, union_all
 from platewatch.functions.numbers import ratio, total
 from platewatch.operators.picking import commonest
 from platewatch.operators.totals import with_total_group
@@ -56,13 +53,10 @@ def recall_measures_by_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_reach_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many states, product categories and companies had recalls, per year and overall."""
-    warehouse = open_warehouse(spark, data_dir)
     attributes = ("State", "ProductCategory", "CompanyName")
-    counts = run_together(spark, {name: partial(warehouse.recall_counts, "Year", name) for name in attributes})
-    values = union_all(
-        project(rows, "Year", "Recalls", Attribute=f"CASE WHEN {name} IS NOT NULL THEN '{name}' END", Value=name)
-        for name, rows in counts.items()
-    )
+    each = ", ".join(f"CASE WHEN {name} IS NOT NULL THEN '{name}' END, {name}" for name in attributes)
+    counts = open_warehouse(spark, data_dir).recall_counts("Year", *attributes)
+    values = counts.selectExpr("Year", "Recalls", f"stack({len(attributes)}, {each}) AS (Attribute, Value)")
     per_value = with_total_group(values, "Year", "Period").groupBy("Period", "Attribute", "Value")
     measures = named(
         StatesWithRecalls="count_if(Attribute = 'State')",

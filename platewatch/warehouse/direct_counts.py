@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.columns import computed_once, extend, literal, named, project
@@ -102,15 +102,15 @@ def _resolve_members(counts: DataFrame, feeds: Feeds, members: Sequence[Member])
         counts = extend(located, Region=f"if({IS_US_SOURCE}, 'USA', Region)")
     if SEVERITY in members:
         counts = with_severity(counts)
-    counts = _credit_first_members(counts, members)
+    defaults = _first_members(counts, members)
     for member in (PRODUCT_KIND, COMPANY_SITE):
         if member in members:
             counts = _as_first_reported(counts, member)
-    return counts
+    return counts.withColumns(defaults)
 
 
-def _credit_first_members(counts: DataFrame, members: Sequence[Member]) -> DataFrame:
-    """Where a recall names no member, take the attributes of the dimension's member 1."""
+def _first_members(counts: DataFrame, members: Sequence[Member]) -> dict[str, Column]:
+    """Each attribute or, where a recall names no member, that of the dimension's member 1."""
 
     def of_member_one(name: str, member: Member) -> str:
         qualifies = "State IS NOT NULL" if member is PLACE else member.is_named
@@ -119,16 +119,16 @@ def _credit_first_members(counts: DataFrame, members: Sequence[Member]) -> DataF
 
     owners = {name: member for member in members for name in member.attributes}
     defaults = counts.agg(*named(**{name: of_member_one(name, member) for name, member in owners.items()})).first()
-    return counts.withColumns(
-        {name: F.when(F.expr(owners[name].is_named), F.expr(name)).otherwise(defaults[name]) for name in owners}
-    )
+    return {name: F.when(F.expr(owners[name].is_named), F.expr(name)).otherwise(defaults[name]) for name in owners}
 
 
 def _as_first_reported(counts: DataFrame, member: Member) -> DataFrame:
     """Give all of a member's rows the attributes of its first recall.
 
     However many recalls a member has, its window holds one row per combination of the other attributes.
+    Rows that name no member each get a window of their own.
     """
     identity = [name for name in member.inputs if name not in member.attributes]
+    identity.append(F.expr(f"IF({member.is_named}, NULL, RowId)"))
     in_feed_order = Window.partitionBy(*identity).orderBy(*FEED_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     return counts.withColumns({name: F.first(name).over(in_feed_order) for name in member.attributes})
