@@ -99,6 +99,6 @@ class _Layout:
         return f"<h3>{self._words(1, 3)}</h3>{self._links()}{self._note()}"
 
     def _comments(self) -> str:
-        count = self._chance.randint(1, 4)
-        comments = [f"<div><b>{self._words(1, 2)}</b><p>{self._words(3, 50)}</p></div>" for _ in range(count)]
+        count = self._chance.randint(1, 6)
+        comments = [f"<div><b>{self._words(1, 2)}</b><p>{self._words(3, 90)}</p></div>" for _ in range(count)]
         return f"<h3>{self._words(1, 2)}</h3>{''.join(comments)}"

@@ -1,70 +1,20 @@
-"""A web page as a sequence of tags and blocks of words, each with the features that its score depends on.
-
-Real pages leave tags open and close others twice, so the reader is forgiving, and linear in the page's length.
-Scripts, styles and elements that declare themselves to be page furniture count as markup: they yield no words.
-"""
+"""A web page as a sequence of tags and blocks of words, each with the features that its score depends on."""
 
 from __future__ import annotations
 
-import html
-import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from typing import NamedTuple
 
-# Block elements by the group that they are scored as. All other elements are inline.
-_BLOCK_GROUPS = {
-    "headline": "h1",
-    "heading": "h2 h3 h4 h5 h6",
-    "paragraph": "p pre figcaption caption summary address",
-    "item": "li dt dd",
-    "list": "ul ol dl blockquote figure details hgroup",
-    "break": "br hr",
-    "row": "table thead tbody tfoot tr",
-    "cell": "td th",
-    "box": "html body main article section div center header footer nav aside form fieldset menu dialog",
-}
-_GROUP_OF = {name: group for group, names in _BLOCK_GROUPS.items() for name in names.split()}
-_HEADINGS = ("headline", "heading")
-# Elements whose end tag may be left out, and the start tags that end them.
-_ENDED_BY = {
-    "p": _GROUP_OF.keys() - {"br", "hr"},
-    "li": {"li"},
-    "tr": {"tr"},
-    **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
-    **dict.fromkeys(["td", "th"], {"td", "th", "tr"}),
-}
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-# Element names, and words in class, id and role, that tell what an element is for.
-_FURNITURE_ELEMENTS = frozenset("nav aside footer form menu dialog button select svg object video audio canvas".split())
-_FURNITURE_WORD = re.compile(
-    r"""ads? | ad(box|slot|unit|sbygoogle) | advert.* | sponsor.* | promo | .*banner | teasers?
-    | .*nav | nav(bar|igation|links) | .*menu.* | breadcrumbs? | pagination | pager | (tool|top)bar | masthead | search
-    | a?side | .*sidebar | widgets? | complementary | related | recommended | popular | trending | shar(e|ing) | social
-    | foot | .*footer | contentinfo | copyright | legal | byline | tags | newsletter | subscribe | signup | login
-    | cookie.* | consent | gdpr | notices? | notification | alert(dialog)? | dialog | popup | modal | overlay""",
-    re.VERBOSE,
-)
-_COMMENTS_WORD = re.compile(r".*comment(?!ar).*|repl(y|ies)|respond|responses|discussion|disqus")
-_CONTENT_WORDS = frozenset("main content article post entry story".split())
-# Classes such as 'has-sidebar' or 'tag-social' describe an element's surroundings or topic, not the element.
-_DESCRIPTIVE_WORDS = frozenset("has with without no tag category".split())
+from platewatch.llm.page_tree import Element, Part, read_page
 
-# The text of a box counts so many times if the box has a headline, and by this share for the box around it.
-_HEADLINE_BONUS = 3
+# The prose of a box counts so many times if the box has such a heading, and by this share for the box around it.
+_HEADING_BONUS = {"h1": 8, "h2": 3}
 _PARENT_SHARE = 0.4
+# A box that opens with so few words and no heading looks like a comment under its author's name, and counts less.
+_SIGNATURE_WORDS = 5
+_SIGNED_SHARE = 0.2
 # A box is plain prose if this share of its text is neither linked nor in further boxes.
-_PLAIN_SHARE = 0.9
-
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|template|iframe)(?=[\s>/])[^>]*+(?:(?<=/)>|.*?(?:</\1\s*+>|\Z))
-    | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)
-    | <[!?/][^>]*+(?:>|\Z)""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_PLAIN_SHARE = 0.8
 
 
 class Token(NamedTuple):
@@ -75,198 +25,96 @@ class Token(NamedTuple):
     n_words: int
 
 
-class _Element:
-    """An element with what is known about it from above (the flags) and below (the counts)."""
-
-    def __init__(self, name: str, purposes: set[str], parent: _Element | None) -> None:
-        self.name, self.purposes, self.parent = name, purposes, parent or self
-        self.group = _GROUP_OF.get(name, "inline")
-        self.block = self if self.group != "inline" else parent.block
-        self.box = self if self.group in ("box", "cell") and "header" not in purposes else parent.box
-        self.in_link = name == "a" or (parent is not None and parent.in_link)
-        self.holds = {name, *purposes} & {"h1", "main", "article", "content"}
-        self.n_characters = self.own_prose = self.density = 0
-        self.is_furniture = self.in_header = self.in_content = self.in_marked = False
-        self.place = "elsewhere"
-
-
 def page_tokens(page: str | None) -> list[Token]:
-    """The tags and non-empty blocks of a page in their order, with references decoded and white space collapsed."""
-    elements, events = _read(page or "")
-    _mark_furniture(elements)
-    parts = list(_tags_and_blocks(events))
-    headline, marked, densest = _find_centres(elements, parts)
-    _mark_places(elements, marked, densest)
-
-    marking = "article" if marked and marked.name == "article" else "content"
-    position, tokens = "before" if headline else "without", []
-    for element, text, linked in parts:
-        position = "after" if text and element is headline else position
+    """The tags and non-empty blocks of a page in their order; a null page has no words."""
+    elements, parts = read_page(page or "")
+    layout = _Layout(elements, [part for part in parts if part.text])
+    position, tokens = "before" if layout.headline else "without", []
+    for element, text, n_linked in parts:
+        position = "after" if text and element is layout.headline else position
         around = element if text else element.parent
-        mark = "unmarked" if marked is None else marking if around.in_marked else "outside"
-        context = f"{position} headline", mark, around.place, element.group
+        context = f"{position} headline", layout.mark_of(around), layout.places[around], element.group
         if text:
             n_words = text.count(" ") + 1
-            style = "links" if 2 * linked > len(text) else "long" if n_words > 15 else "short"
+            style = "links" if 2 * n_linked > len(text) else "long" if n_words > 15 else "short"
             tokens.append(Token(("word", *context, style), text, n_words))
         else:
-            role = "centre" if element in (marked, densest) else "furniture" if element.is_furniture else element.place
-            tokens.append(Token(("tag", *context, f"of {role}"), "", 0))
+            tokens.append(Token(("tag", *context, f"of {layout.role_of(element)}"), "", 0))
     return tokens
 
 
-def _read(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]:
-    """All elements, parents first, and the page as events: an element's tag (no text) or some text inside it."""
-    current = root = _Element("html", set(), None)
-    elements, events, open_by_name, position = [root], [], defaultdict(list), 0
-
-    def close(element: _Element) -> None:
-        nonlocal current
-        while current is not element.parent:
-            events.append((open_by_name[current.name].pop(), None))
-            current = current.parent
-
-    def add_text(text: str) -> None:
-        events.append((current, decoded := _decoded(text)))
-        current.n_characters += len(decoded.strip())
-
-    for match in _MARKUP.finditer(page):
-        if match.start() > position:
-            add_text(page[position : match.start()])
-        position = match.end()
-        _, is_end, name, attributes = match.groups()
-        if not name or (name := name.lower()) in ("html", "head"):
-            continue
-        group = _GROUP_OF.get(name)
-        if is_end and name != "br":
-            if open_by_name[name] and (group or open_by_name[name][-1].block is current.block):
-                close(open_by_name[name][-1])
-            continue
-        while name in _ENDED_BY.get(current.block.name, ()):
-            close(current.block)
-        is_code = open_by_name["pre"] or open_by_name["code"]
-        elements.append(_Element(name, set() if is_code else _purposes(name, attributes), current))
-        events.append((elements[-1], None))
-        if name not in _VOID and (group or name == "a" or not attributes.endswith("/")):
-            current = elements[-1]
-            open_by_name[name].append(current)
-    add_text(page[position:])
-    return elements, [*events, (root, None)]
-
-
-def _decoded(text: str) -> str:
-    # No code point needs nine digits, and Python refuses to read numbers with thousands.
-    return html.unescape(re.sub(r"&#0*+([0-9]{1,9})[0-9]*+|&#0++", r"&#0\1", text)) if "&" in text else text
-
-
-def _purposes(name: str, attributes: str) -> set[str]:
-    """What an element says it is for, among 'hidden', 'comments', 'furniture', 'header', 'article' and 'content'."""
-    found = {"furniture" if name in _FURNITURE_ELEMENTS else "content" if name == "main" else name}
-    for key, quoted in _ATTRIBUTE.findall(attributes) if name != "body" else ():
-        key, value = key.lower(), quoted.strip("\"'")
-        setting = f"{key}={value}".lower().replace(" ", "")
-        if key == "hidden" or setting == "aria-hidden=true" or (key == "style" and "display:none" in setting):
-            found.add("hidden")
-        if key in ("class", "role") or (key == "id" and _GROUP_OF.get(name) not in _HEADINGS):
-            found.update(map(_purpose_of_label, value.split()))
-    return found
-
-
-def _purpose_of_label(label: str) -> str:
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
-    # In a generated name such as 'x7ad3', letters spell words by accident.
-    if words & _DESCRIPTIVE_WORDS or re.search("[0-9][A-Za-z]", label):
-        return ""
-    for purpose, pattern in [("comments", _COMMENTS_WORD), ("furniture", _FURNITURE_WORD)]:
-        if any(map(pattern.fullmatch, words)):
-            return purpose
-    return "header" if "header" in words else "content" if words & _CONTENT_WORDS else ""
-
-
-def _mark_furniture(elements: list[_Element]) -> None:
-    for element in reversed(elements[1:]):
-        purposes = element.purposes
-        element.is_furniture = "hidden" in purposes or ("comments" in purposes and "h1" not in element.holds)
-        if not element.is_furniture:
-            element.parent.n_characters += element.n_characters
-            element.parent.holds |= element.holds
-    for element in elements:
-        # Some sites wrap the whole page in a form, or name the wrapper after the sidebar in it.
-        parent, purposes = element.parent, element.purposes
-        signs = element.holds & {"h1"} if element.name in ("nav", "aside", "footer") else element.holds
-        is_wrapper = "main" in element.holds or (bool(signs) and 2 * element.n_characters > elements[0].n_characters)
-        element.in_content = parent.in_content or bool(purposes & {"article", "content"})
-        element.in_header = parent.in_header or ("header" in purposes and not is_wrapper)
-        element.is_furniture |= (
-            parent.is_furniture
-            or ("furniture" in purposes and not is_wrapper)
-            or (element.in_header and not element.in_content)
-        )
-
-
-def _tags_and_blocks(events: list[tuple[_Element, str | None]]) -> Iterator[tuple[_Element, str, int]]:
-    """Block tags with an empty text, and between them each block's text and how much of it is linked."""
-    block, texts, linked = None, [], 0
-    for element, text in events:
-        if element.parent.is_furniture:
-            continue
-        if text is not None:
-            # Of an article's own header, only the headings belong to the article.
-            if not element.is_furniture and (not element.in_header or element.block.group in _HEADINGS):
-                block, linked = element.block, linked + element.in_link * len(text)
-                texts.append(text)
-        elif element.group != "inline":
-            if joined := " ".join("".join(texts).split()):
-                yield block, joined, linked
-            texts, linked = [], 0
-            yield element, "", 0
-
-
-def _find_centres(
-    elements: list[_Element], parts: list[tuple[_Element, str, int]]
-) -> tuple[_Element | None, _Element | None, _Element]:
-    """The headline and the element that the page marks as its content, if any, and the box of the densest text."""
-    blocks = [(block, len(text) - linked) for block, text, linked in parts if text]
-    n_blocks = Counter(block.box for block, _ in blocks)
-    for block, n_characters in blocks:
-        holder = block.box.parent.box if _is_paragraph(block.box, n_blocks[block.box], n_characters) else block.box
-        for box in {block.box, holder}:
-            box.own_prose += n_characters
-        holder.density += n_characters
-        holder.parent.box.density += _PARENT_SHARE * n_characters
-    headlines = [block for block, _ in blocks if block.name == "h1"]
-    # The most prominent heading that each box holds: 2 for an h1 and 1 for an h2.
-    headed = Counter({block.box: 1 for block, _ in blocks if block.name == "h2"})
-    headed |= Counter({block.box: 2 for block in headlines})
-    densest = max(elements, key=lambda box: box.density * (_HEADLINE_BONUS if headed[box] else 1))
-    if headed[densest.parent.box] > headed[densest]:
-        densest = densest.parent.box
-    # The site's name may be an h1 too, but little text stands beside it.
-    headline = max(headlines, key=lambda block: block.box.density, default=None)
-    for inner in filter(None, (headline, densest)):
-        around = [inner.box]
-        while around[-1].parent is not around[-1]:
-            around.append(around[-1].parent)
-        for purpose in ("article", "content"):
-            for element in around:
-                if purpose in element.purposes and (purpose == "article" or 4 * element.n_characters > densest.density):
-                    return headline, element, densest
-    return headline, None, densest
-
-
-def _is_paragraph(box: _Element, n_blocks: int, n_characters: int) -> bool:
-    """A box around a single block and nothing else is just a paragraph of the box around it."""
-    return box.name == "div" and n_blocks == 1 and 2 * n_characters > box.n_characters
-
-
-def _mark_places(elements: list[_Element], marked: _Element | None, densest: _Element) -> None:
-    """The core is the densest box and any in it with far more prose. Others there are plain insets, or else panels."""
-    for element in elements:
-        parent = element.parent
-        element.in_marked = element is marked or parent.in_marked
-        if element is densest or (parent.place == "core" and element.own_prose > 2 * parent.box.own_prose):
-            element.place = "core"
-        elif element.box is element and parent.place in ("core", "inset"):
-            element.place = "inset" if element.own_prose > _PLAIN_SHARE * element.n_characters else "panel"
-        else:
-            element.place = parent.place
+class _Layout:
+    """Where a page says its content is, where its prose is densest, and where each element lies in relation."""
+
+    def __init__(self, elements: list[Element], blocks: list[Part]) -> None:
+        self._prose, self._density, self._bonus = Counter(), Counter(), defaultdict(lambda: 1)
+        self._weigh_boxes(blocks)
+        self._marked = self._find_marked(elements)
+        self._inside = {self._marked}
+        for element in elements:
+            if element.parent in self._inside:
+                self._inside.add(element)
+
+        searched = [element for element in elements if element in self._inside] or elements
+        self._densest = max(searched, key=lambda box: self._density[box] * self._bonus[box])
+        if self._bonus[self._densest.parent.box] > self._bonus[self._densest]:
+            self._densest = self._densest.parent.box
+        # The site's name may be an h1 too, but little prose stands beside it.
+        headlines = (block.element for block in blocks if block.element.name == "h1")
+        self.headline = max(headlines, key=lambda h1: (h1 in self._inside, self._density[h1.box]), default=None)
+        self.places = self._find_places(elements)
+
+    def mark_of(self, element: Element) -> str:
+        """Whether the page marks any content, and if so whether the element lies in it."""
+        if element not in self._inside:
+            return "outside" if self._marked else "unmarked"
+        return "article" if self._marked.name == "article" else "content"
+
+    def role_of(self, element: Element) -> str:
+        """What an element's tags enclose."""
+        if element in (self._marked, self._densest):
+            return "centre"
+        return "furniture" if element.is_furniture else self.places[element]
+
+    def _weigh_boxes(self, blocks: list[Part]) -> None:
+        by_box = defaultdict(list)
+        for block in blocks:
+            by_box[block.element.box].append(block)
+        for box, own in by_box.items():
+            prose = sum(len(block.text) - block.n_linked for block in own)
+            self._bonus[box] = max(_HEADING_BONUS.get(block.element.name, 1) for block in own)
+            # A box around a single block and nothing else is just a paragraph of the box around it.
+            is_paragraph = box.name == "div" and len(own) == 1 and 2 * prose > box.n_characters
+            holder = box.parent.box if is_paragraph else box
+            self._prose.update(dict.fromkeys({box, holder}, prose))
+            is_signed = self._bonus[box] == 1 and own[0].text.count(" ") < _SIGNATURE_WORDS
+            weight = prose * (_SIGNED_SHARE if is_signed else 1)
+            self._density[holder] += weight
+            self._density[holder.parent.box] += _PARENT_SHARE * weight
+
+    def _find_marked(self, elements: list[Element]) -> Element | None:
+        """The element that best claims to be the content. Teasers claim it too, but hold little and no headline."""
+        least = max(self._density.values(), default=0) / 4
+        claims = [
+            element
+            for element in elements
+            if element.purposes & {"article", "content"} and element.group != "inline" and not element.is_furniture
+            if element.holds & {"h1", "main"} or element.n_characters > least
+        ]
+        strengths = {claim: ("h1" in claim.holds, claim.name == "article", claim.n_characters) for claim in claims}
+        return max(strengths, key=strengths.get, default=None)
+
+    def _find_places(self, elements: list[Element]) -> dict[Element, str]:
+        """The core is the densest box and any in it with far more prose. Others there are plain insets, or panels."""
+        places = {}
+        for element in elements:
+            around = places.get(element.parent, "elsewhere")
+            is_body = around == "core" and self._prose[element] > 2 * self._prose[element.parent.box]
+            if element is self._densest or is_body:
+                places[element] = "core"
+            elif element.box is element and around in ("core", "inset"):
+                is_plain = self._prose[element] > _PLAIN_SHARE * element.n_characters or element.name == "section"
+                places[element] = "inset" if is_plain else "panel"
+            else:
+                places[element] = around
+        return places

@@ -38,6 +38,7 @@ LAYOUTS = {
         <div><p>{prose(5, 40)}</p></div></div></div><div class="x6"><p>{NOISE}</p></div>""",
     "table": f"""<TABLE><TR><TD colspan=2>{NOISE}<TR><TD><UL>{LINKS}</UL><TD><H1>A headline</H1>{FIRST}<BR><BR>
         <B>Part two</B><BR>{SECOND}<BR><BR>The end.<TR><TD>{NOISE}</TABLE>""",
+    "long comments": f"<div><h1>A headline</h1>{BODY}</div><div>{f'<div><b>Kim</b><p>{RANT}</p></div>' * 5}</div>",
     "page in a form": f"<form><ul>{LINKS}</ul><div><h1>A headline</h1><div>{BODY}</div></div></form>",
 }
 ODD_PAGES = {

@@ -17,7 +17,8 @@ from tests.llm.corpus import sample, table, with_clashing_columns
 def by_all_pairs(vectors: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     results = []
     for query_id, query in queries:
-        products = [(sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        others = [row for row in vectors if row[0] != query_id]
+        products = [(sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in others]
         ranked = sorted((-min(max(score, -(2**63)), 2**63 - 1), vec_id) for score, vec_id in products)
         results += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:k], start=1)]
     return results
