@@ -26,7 +26,7 @@ UK_ALERT = {
 DOWNLOADS = {
     "fda_enforcement/part_2.json": json.dumps([food_recall("F-3")]),
     "fda_enforcement/part_1.json": json.dumps({"results": [food_recall("F-1"), {}, food_recall("F-2")]}, indent=1),
-    "fsis_recalls/a list.csv": '\ufefflangcode,class,extra,recall_number,problem_type\r\nEnglish,1,x,M-1,"two\nlines"\r\n',
+    "fsis_recalls/a list.csv": '\ufefflangcode,class,x,recall_number,problem_type\r\nEnglish,1,x,M-1,"two\nlines"\r\n',
     "fsis_recalls/b.csv": "recall_number,problem_type,langcode\nM-2,listeria,English\n",
     "rasff_hist/old.csv": "Type,substance/finding,REFERENCE,Date,Action taken\nfood,lead,E-1,2015-01-01,seized\n",
     "rasff_current/new.csv": "reference,date,type\nE-2,01-02-2022 10:00:00,food\n",
