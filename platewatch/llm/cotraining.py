@@ -5,12 +5,15 @@ both score all documents, and the unlabelled ones that one is surest about becom
 is calibrated on labelled rows that it was not fitted on, and those rows also decide how the two are combined, so
 a view that knows nothing about a label neither teaches nor counts.
 
-The texts are read once. Rounds scan their stored terms, and only bounded sets of training rows are collected.
+A text is scored in overlapping windows that cover all of it. A label does not say which window earned it, so a
+classifier is fitted on the terms of all windows together, and calibrated on what it then makes of whole texts.
+
+The documents are read once. Rounds scan their stored views, and only bounded sets of training rows are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.columns import extend, named, project
-from platewatch.llm.batches import integers
-from platewatch.llm.document_views import VIEWS, document_views
+from platewatch.llm.batches import integers, offsets_of
+from platewatch.llm.document_views import VIEWS, document_views, text_terms, window_terms
 from platewatch.llm.logistic import TermModel, fit_logistic
 from platewatch.llm.tables import bounded_sample
 from platewatch.operators.lookup import Lookup, look_up
@@ -39,6 +42,7 @@ def cotrained_scores(
     labels: DataFrame,
     targets: Sequence[str],
     *,
+    by_worst_window: Collection[str] = ("toxic",),
     max_labelled: int = 6000,
     rounds: int = 3,
     per_round: int = 400,
@@ -46,6 +50,9 @@ def cotrained_scores(
 ) -> DataFrame:
     """For each document and 0/1 column T of ``labels``, the probability ``T_score``, and ``T_VIEW`` by each view.
 
+    For the targets in ``by_worst_window`` one passage is enough, so a text gets the highest log-odds of its windows.
+    The others describe a text as a whole, and it gets their mean.
+
     At most ``max_labelled`` labelled documents, chosen by hash, are used for fitting and calibration. In each of the
     ``rounds`` a view passes on up to ``per_round`` documents, in the proportion of the classes, to which it gives a
     probability of at least ``confidence``; hashes break ties.
@@ -56,7 +63,8 @@ def cotrained_scores(
     """
     views = store(document_views(documents), "views", compression="zstd")
     labelled = _labelled_sample(views, labels, targets, max_labelled)
-    pairs = {target: _ClassifierPair(labelled.filter(labelled[target].is_valid()), target) for target in targets}
+    pairs = {target: _ClassifierPair(labelled, target, target in by_worst_window) for target in targets}
+    del labelled
     for _ in range(rounds):
         picks = _surest_unlabelled(views, pairs, per_round, confidence)
         if not len(picks):
@@ -77,8 +85,10 @@ def cotrained_scores(
 class _ClassifierPair:
     """The calibrated classifiers of one label, one per view, with the rows that each has been taught."""
 
-    def __init__(self, labelled: pa.Table, target: str) -> None:
-        rows = labelled.select(["text_hash", *VIEWS, target]).rename_columns({target: "label"})
+    def __init__(self, labelled: pa.Table, target: str, by_worst_window: bool) -> None:
+        rows = labelled.select(["text_hash", *VIEWS, "content_terms", target]).rename_columns({target: "label"})
+        rows = rows.filter(rows["label"].is_valid())
+        self.by_worst_window = by_worst_window
         is_held_out = rows["text_hash"].to_numpy() % _CALIBRATION_SHARE == 0
         self._held_out = rows.filter(is_held_out)
         self._training = dict.fromkeys(VIEWS, rows.filter(~is_held_out))
@@ -104,9 +114,12 @@ class _ClassifierPair:
         """Calibrate a model that has not seen the held-out rows, then let it learn from those as well."""
 
         def fitted_on(rows: pa.Table) -> TermModel:
-            return TermModel.fit(*_flat(rows[view]), rows["label"].to_numpy())
+            return TermModel.fit(*_flat(rows["content_terms" if view == "content" else view]), rows["label"].to_numpy())
 
-        logits = _apply(fitted_on(self._training[view]), self._held_out[view])
+        # Arrow would keep the memory of the tables that were fetched and split, on top of what the fit needs.
+        pa.default_memory_pool().release_unused()
+        model = fitted_on(self._training[view])
+        (logits,) = _apply([(model, self.by_worst_window)], view, self._held_out[view].combine_chunks())
         shift, (factor,) = fit_logistic(logits[:, None], self._held_out["label"].to_numpy(), _CALIBRATION_RIDGE)
         self._held_out_logits[view] = shift + factor * logits
         return fitted_on(pa.concat_tables([self._training[view], self._held_out])).rescaled(shift, factor)
@@ -116,8 +129,18 @@ def _flat(terms: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(terms).to_numpy(), integers(pc.list_value_length(terms))
 
 
-def _apply(model: TermModel, terms: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return model.logits(*_flat(terms))
+def _apply(models: Sequence[tuple[TermModel, bool]], view: str, values: pa.Array) -> list[np.ndarray]:
+    """The log-odds of some documents by each model of a view, which comes with whether the worst window decides."""
+    if view != "content":
+        return [model.logits(*_flat(values)) for model, _ in models]
+    found = [[np.zeros(0)] for _ in models]
+    for held, lengths, per_text in window_terms(values, np.concatenate([model.terms for model, _ in models])):
+        firsts = offsets_of(per_text)[:-1]
+        for parts, (model, by_worst) in zip(found, models):
+            logits = model.logits(held, lengths)
+            pooled = np.maximum.reduceat(logits, firsts) if by_worst else np.add.reduceat(logits, firsts) / per_text
+            parts.append(pooled)
+    return [np.concatenate(parts) for parts in found]
 
 
 def _probability(logit: str) -> str:
@@ -134,7 +157,7 @@ def _labelled_sample(views: DataFrame, labels: DataFrame, targets: Sequence[str]
 
 
 def _with_terms(chosen: pa.Table, views: DataFrame) -> pa.Table:
-    """Fetch the terms of a bounded set of texts, in an order that depends on nothing but the set."""
+    """Fetch the views and terms of a bounded set of texts, in an order that depends on nothing but the set."""
     chosen = chosen.sort_by([(name, "ascending") for name in chosen.column_names])
     wanted = views.sparkSession.createDataFrame(chosen.select(["text_hash"]))
     copies = views.drop("doc_id").join(F.broadcast(wanted), "text_hash", "left_semi")
@@ -142,22 +165,23 @@ def _with_terms(chosen: pa.Table, views: DataFrame) -> pa.Table:
     places = pc.index_in(chosen["text_hash"], found["text_hash"])
     for view in VIEWS:
         chosen = chosen.append_column(view, found[view].take(places))
-    return chosen
+    return chosen.append_column("content_terms", text_terms(chosen["content"].combine_chunks()))
 
 
 def _logits(views: DataFrame, pairs: dict[str, _ClassifierPair]) -> DataFrame:
     """Per document the calibrated log-odds ``T_VIEW``, and in ``T_known`` whether its text has a label for T."""
-    models = {(target, view): model for target, pair in pairs.items() for view, model in pair.models.items()}
+    models = {view: [(pair.models[view], pair.by_worst_window) for pair in pairs.values()] for view in VIEWS}
+    names = [f"{target}_{view}" for view in VIEWS for target in pairs]
     known = {f"{target}_known": pair.known_texts for target, pair in pairs.items()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logits = {f"{target}_{view}": _apply(model, batch[view]) for (target, view), model in models.items()}
+            logits = dict(zip(names, (found for view in VIEWS for found in _apply(models[view], view, batch[view]))))
             flags = {name: np.isin(batch["text_hash"].to_numpy(), hashes) for name, hashes in known.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], **logits, **flags})
 
     schema = views.select("doc_id", "text_hash").schema.toDDL()
-    added = [*(f"{target}_{view} double" for target, view in models), *(f"{name} boolean" for name in known)]
+    added = [*(f"{name} double" for name in names), *(f"{name} boolean" for name in known)]
     return views.mapInArrow(score, ", ".join([schema, *added]))
 
 

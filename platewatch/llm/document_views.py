@@ -3,28 +3,46 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.columns import project
-from platewatch.llm.batches import Words, lists_of, run_edges, string_hashes, text_slices
+from platewatch.llm.batches import (
+    Words,
+    integers,
+    lists_of,
+    offsets_of,
+    owners,
+    ranges,
+    raw_bytes,
+    run_edges,
+    scrambled,
+    string_hashes,
+    text_slices,
+)
 from platewatch.llm.tables import in_small_batches
 from platewatch.llm.text_statistics import text_statistics
 
 VIEWS = ("content", "metadata")
 
-_TERM_BITS = 22
+# So wide that even a very long text rarely holds a telling term by a collision.
+_TERM_BITS = 32
 _WORD, _STEM, _STYLE = range(3)
 # Beginnings of these lengths stand for all forms of a word.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-# A word or stem marks a text from this share of its words on, so that long texts are not marked by everything.
-_WORD_SHARE = 1 / 1000
-_STEM_SHARE = 1 / 150
-# A way of writing words (capitals, attached marks, stuttering) marks a text from this share on.
+# Texts are judged in overlapping windows, so that a passage counts the same however much text surrounds it.
+_WINDOW_WORDS = 200
+_WINDOW_STEP = 100
+# A word or stem is one term for each of these counts that it reaches in a window.
+_COUNT_LEVELS = (1, 2, 3)
+_LEVEL_BITS = 2
+# A way of writing words (capitals, attached marks, stuttering) marks a window from this share on.
 _STYLE_SHARE = 1 / 4
 
 # What the metadata view knows about a page's layout, as shares, and the levels at which each becomes a term.
@@ -39,16 +57,25 @@ _LAYOUT = (
 _LEVELS = (0.01, 0.03, 0.1, 0.2, 0.35, 0.6)
 
 
+class Windows(NamedTuple):
+    """The terms ``held`` by all windows, the ``lengths`` that say how many each has, and the windows ``per_text``."""
+
+    held: np.ndarray
+    lengths: np.ndarray
+    per_text: np.ndarray
+
+
 def document_views(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the terms of both ``VIEWS``.
+    """``doc_id``, ``text_hash`` and both ``VIEWS``.
 
-    The content view holds words, stems and styles. The metadata view holds source, language, declared size and
-    layout, but no word. A null is a value like any other, and a null text has no content.
+    The content view is the text itself, which is far smaller than its ``window_terms``. The metadata view holds terms
+    for source, language, declared size and layout, but no word. A null is a value like any other, and a null text has
+    no content.
     """
     measured = in_small_batches(documents).select(
         *("doc_id", "lang", "source", "n_chars"),
         F.xxhash64("text").alias("text_hash"),
-        _content_terms("text").alias("content"),
+        F.col("text").alias("content"),
         text_statistics("text").alias("counts"),
     )
     facts = ["'source', source", "'lang', lang", "'size', floor(log2(n_chars))"]
@@ -62,33 +89,78 @@ def document_views(documents: DataFrame) -> DataFrame:
     return project(measured.select("*", "counts.*"), "doc_id", "text_hash", "content", metadata=metadata)
 
 
-def _content_terms(text: str) -> Column:
-    @F.arrow_udf("array<int>")
-    def content_terms(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_terms_of(Words(texts[part])) for part in text_slices(texts)])
-
-    return content_terms(text)
+def window_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[Windows]:
+    """For one slice of the texts after another, the words, stems and styles in windows that cover every word.
 
-
-def _terms_of(words: Words) -> pa.ListArray:
-    def marks(values: pa.Array, kind: int, share: float, variant: np.ndarray | int = 0) -> np.ndarray:
-        distinct = values.dictionary_encode()
-        hashes = string_hashes(distinct.dictionary, kind).view(np.int64)[distinct.indices.to_numpy()]
-        pairs = np.sort(words.text_numbers << _TERM_BITS | (hashes[words.codes] + variant) & 2**_TERM_BITS - 1)
+    A short or null text is one window. Naming the ``wanted`` terms spares the work of counting the others.
+    """
+    return (_windows_of(Words(texts[part]), wanted) for part in text_slices(texts))
+
+
+def text_terms(texts: pa.Array) -> pa.ChunkedArray:
+    """For each text, all terms that any of its windows holds."""
+    found = []
+    for held, lengths, per_text in window_terms(texts):
+        pairs = np.sort(np.repeat(owners(per_text), lengths) << _TERM_BITS | held)
+        found.append(lists_of(*_unpaired(pairs[run_edges(pairs)[:-1]], len(per_text))))
+    return pa.chunked_array(found, pa.list_(pa.uint32()))
+
+
+def _windows_of(words: Words, wanted: np.ndarray | None) -> Windows:
+    per_text = 1 + (np.maximum(words.counts - _WINDOW_WORDS, 0) + _WINDOW_STEP - 1) // _WINDOW_STEP
+    texts = owners(per_text)
+    sizes = np.minimum(words.counts[texts], _WINDOW_WORDS)
+    # The last window ends with the text, so that it is as long as the others.
+    starts = np.minimum(ranges(np.zeros_like(per_text), per_text) * _WINDOW_STEP, words.counts[texts] - sizes)
+    starts += words.offsets[texts]
+
+    def counted(hashes: np.ndarray, codes: np.ndarray, is_term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a window and a term with its count. A term's lowest bits are left free for its level."""
+        terms = hashes & 2 ** (_TERM_BITS - _LEVEL_BITS) - 1
+        if wanted is not None:
+            is_term = is_term & pc.is_in(terms, pa.array(wanted >> _LEVEL_BITS)).to_numpy(zero_copy_only=False)
+        places = np.flatnonzero(is_term[codes])
+        first, stop = np.searchsorted(places, [starts, starts + sizes])
+        held = terms[codes[places[ranges(first, stop - first)]]]
+        pairs = np.sort(owners(stop - first) << _TERM_BITS | held << _LEVEL_BITS)
         edges = run_edges(pairs)
-        return pairs[edges[:-1]][np.diff(edges) >= share * words.counts[pairs[edges[:-1]] >> _TERM_BITS]]
-
-    bare = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation))
-    found = [marks(pc.utf8_slice_codeunits(bare, 0, length), _STEM, _STEM_SHARE) for length in _STEM_LENGTHS]
-    found.append(marks(bare, _WORD, _WORD_SHARE))
-
-    ending = pc.utf8_slice_codeunits(words.vocabulary, -1)
-    style = pc.replace_substring_regex(pc.if_else(pc.utf8_is_alnum(ending), "", ending), r"[^.,!?]", "#")
-    is_capital = pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False)[words.codes]
+        return pairs[edges[:-1]], np.diff(edges)
+
+    found = []
+    for hashes, is_term in _words_and_stems(words.vocabulary):
+        pairs, counts = counted(hashes, words.codes, is_term)
+        found += [pairs[counts >= least] | level for level, least in enumerate(_COUNT_LEVELS)]
+    hashes, codes = _styles(words)
+    pairs, counts = counted(hashes, codes, np.ones(len(hashes), bool))
+    found.append(pairs[counts >= _STYLE_SHARE * sizes[pairs >> _TERM_BITS]])
+    return Windows(*_unpaired(np.sort(np.concatenate(found)), len(sizes)), per_text)
+
+
+def _words_and_stems(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of the words and then of their stems of each length, with which words are long enough for them."""
+    bare = pc.utf8_lower(pc.ascii_trim(vocabulary, string.punctuation))
+    data, offsets = raw_bytes(bare)
+    begins, n_characters = offsets[:-1], integers(pc.utf8_length(bare))
+    # A hash is a sum over bytes and their places in the word, so one running sum serves all beginnings.
+    sums = offsets_of(scrambled(ranges(np.ones_like(begins), np.diff(offsets)) << 8 | data).view(np.int64))
+    yield np.diff(sums[offsets]) + _WORD, np.ones(len(bare), bool)
+    character_begins = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
+    first_characters, before = offsets_of(n_characters)[:-1], sums[begins]
+    for length in _STEM_LENGTHS:
+        ends = character_begins.take(first_characters + length, mode="clip")
+        yield sums[ends] - before + _STEM, n_characters >= length
+
+
+def _styles(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the ways of writing a word, and for each word the place of its own among them."""
+    ending = pc.utf8_slice_codeunits(words.vocabulary, -1).dictionary_encode()
+    marks = pc.if_else(pc.utf8_is_alnum(ending.dictionary), "", ending.dictionary)
+    hashes = string_hashes(pc.replace_substring_regex(marks, r"[^.,!?]", "#"), _STYLE).view(np.int64)
+    is_capital = pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False)
     is_echo = np.diff(words.text_numbers << 32 | words.codes, prepend=-1) == 0
-    found.append(marks(style, _STYLE, _STYLE_SHARE, variant=is_capital + 2 * is_echo))
+    codes = (4 * integers(ending.indices) + is_capital)[words.codes] + 2 * is_echo
+    return (hashes[:, None] + np.arange(4)).ravel(), codes
+
 
-    pairs = np.sort(np.concatenate(found))
-    pairs = pairs[run_edges(pairs)[:-1]]
-    lengths = np.bincount(pairs >> _TERM_BITS, minlength=len(words.counts))
-    return lists_of((pairs & 2**_TERM_BITS - 1).astype(np.int32), lengths)
+def _unpaired(pairs: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs & 2**_TERM_BITS - 1).astype(np.uint32), np.bincount(pairs >> _TERM_BITS, minlength=n_rows)

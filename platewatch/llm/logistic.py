@@ -5,14 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from platewatch.llm.batches import owners
+from platewatch.llm.batches import offsets_of, run_edges
 
 # A term joins a model if its score statistic, about chi-square with one degree of freedom, exceeds this.
 _ENTRY_STATISTIC = 7.0
 # It leaves again if its weight stays below this share of the largest.
 _LEAST_WEIGHT = 0.1
 _TERMS_PER_PASS = 200
+# A row adds at most one to a term's gradient, so a term in fewer rows than this cannot reach the entry statistic.
+_FEWEST_ROWS = int(_ENTRY_STATISTIC**0.5) + 1
+# A fit goes through so many rows' terms at a time, which bounds its memory.
+_ROWS_PER_BLOCK = 500
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -63,8 +69,8 @@ class TermModel:
 
         Of millions of terms only a few matter, and this finds them from far fewer labels than a dense fit needs.
         """
-        row_of = owners(lengths)
-        is_untried = np.ones(held.max(initial=0) + 1, bool)
+        candidates = _Candidates(held, lengths)
+        terms, is_untried = candidates.terms, np.ones(len(candidates.terms), bool)
         chosen, evidence, columns = np.zeros(0, np.int64), np.zeros(0), np.zeros((len(labels), 0), bool)
         while True:
             intercept, weights = _fit_pooled(columns, evidence, labels, ridge)
@@ -72,25 +78,22 @@ class TermModel:
                 chosen, evidence, columns = chosen[~is_weak], evidence[~is_weak], columns[:, ~is_weak]
                 intercept, weights = _fit_pooled(columns, evidence, labels, ridge)
             chances = sigmoid(intercept + columns @ weights)
-            gradient = np.bincount(held, (labels - chances)[row_of], len(is_untried))
-            variance = np.bincount(held, (chances * (1 - chances))[row_of], len(is_untried))
+            gradient, variance = candidates.sums(labels - chances), candidates.sums(chances * (1 - chances))
             statistics = gradient**2 / (variance + 1)
             significant = np.flatnonzero((statistics > _ENTRY_STATISTIC) & is_untried)
             if not len(significant):
-                order = np.argsort(chosen)
-                return TermModel(intercept, chosen[order], weights[order])
+                order = np.argsort(terms[chosen])
+                return TermModel(intercept, terms[chosen[order]], weights[order])
             entering = np.sort(significant[np.argsort(-statistics[significant], kind="stable")[:_TERMS_PER_PASS]])
             is_untried[entering] = False
-            added, hits = np.zeros((len(labels), len(entering)), bool), np.isin(held, entering, kind="table")
-            added[row_of[hits], np.searchsorted(entering, held[hits])] = True
-            chosen, columns = np.append(chosen, entering), np.hstack([columns, added])
+            chosen, columns = np.append(chosen, entering), np.hstack([columns, candidates.columns(entering)])
             # A term's own evidence is its one-step estimate, discounted to nothing where it is barely significant.
             estimates = gradient[entering] / (variance[entering] + 1)
             evidence = np.append(evidence, estimates * (1 - _ENTRY_STATISTIC / statistics[entering]) ** 2)
 
     def logits(self, held: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The log-odds of each row."""
-        hits = np.flatnonzero(np.isin(held, self.terms, kind="table"))
+        hits = np.flatnonzero(pc.is_in(held, pa.array(self.terms)).to_numpy(zero_copy_only=False))
         rows = np.searchsorted(np.cumsum(lengths), hits, side="right")
         return self.intercept + np.bincount(rows, self.weights[np.searchsorted(self.terms, held[hits])], len(lengths))
 
@@ -99,6 +102,36 @@ class TermModel:
         return TermModel(shift + factor * self.intercept, self.terms, factor * self.weights)
 
 
+class _Candidates:
+    """The ``terms`` that could become significant, and for blocks of rows their places among these."""
+
+    def __init__(self, held: np.ndarray, lengths: np.ndarray) -> None:
+        ordered, lag = np.sort(held), _FEWEST_ROWS - 1
+        ordered = ordered[lag:][ordered[lag:] == ordered[:-lag]]
+        self.terms = ordered[run_edges(ordered)[:-1]].astype(np.int64)
+        self._n_rows, self._blocks, offsets = len(lengths), [], offsets_of(lengths)
+        for first in range(0, len(lengths), _ROWS_PER_BLOCK):
+            edges = offsets[first : first + _ROWS_PER_BLOCK + 1]
+            places = pc.index_in(held[edges[0] : edges[-1]], pa.array(self.terms)).fill_null(-1).to_numpy()
+            counts = np.diff(offsets_of(places >= 0)[edges - edges[0]])
+            self._blocks.append((first + np.arange(len(counts)), counts, places[places >= 0]))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each term, the sum of the values of the rows that hold it."""
+        total = np.zeros(len(self.terms))
+        for rows, counts, places in self._blocks:
+            total += np.bincount(places, np.repeat(values[rows], counts), len(total))
+        return total
+
+    def columns(self, wanted: np.ndarray) -> np.ndarray:
+        """Which rows hold each of the terms at the ``wanted`` places, which are sorted."""
+        found = np.zeros((self._n_rows, len(wanted)), bool)
+        for rows, counts, places in self._blocks:
+            hits = np.isin(places, wanted, kind="table")
+            found[np.repeat(rows, counts)[hits], np.searchsorted(wanted, places[hits])] = True
+        return found
+
+
 def _fit_pooled(
     columns: np.ndarray, evidence: np.ndarray, labels: np.ndarray, ridge: float
 ) -> tuple[float, np.ndarray]:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from platewatch.llm.cotraining import cotrained_scores
+from platewatch.llm.document_views import text_terms
 from platewatch.llm.logistic import TermModel
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import odd_rows, prose, sample, table, with_clashing_columns
@@ -44,6 +46,32 @@ def test_held_out_labels_of_the_sample_are_predicted(spark):
             assert np.mean(np.rint(chances) == label) > 0.95, (target, label)
 
 
+@pytest.mark.parametrize("place", [0, 199, 200, 5000, 20_049])
+def test_a_word_used_once_keeps_its_terms_anywhere_in_a_long_text(place):
+    words = prose(0, 20_049).split()
+    words.insert(place, "Überflüssiges")
+    alone, among_others = text_terms(pa.array(["überflüssiges", " ".join(words)])).to_pylist()
+    assert len(alone) == 7 and set(alone) <= set(among_others)
+
+
+def test_a_toxic_passage_is_found_in_a_long_clean_text(spark):
+    # The insults are made up for the test.
+    def passage(seed: int) -> str:
+        return f"{prose(seed, 20)} idiot {prose(seed + 5000, 20)} moron"
+
+    rows = [(n, passage(n) if n % 4 == 0 else prose(n, 42)) for n in range(800)]
+    labels = table(spark, "labels", [(n, 1, int(n % 4 == 0)) for n in range(800)])
+    is_toxic = {}
+    for length in (5000, 20_000):
+        words = prose(length, length).split()
+        is_toxic[" ".join(words)] = False
+        for place in (0, length // 2 - 30, length):
+            is_toxic[" ".join([*words[:place], passage(999), *words[place:]])] = True
+    documents = table(spark, "documents", [*rows, *enumerate(is_toxic, start=1000)])
+    scores = cotrained_scores(documents, labels, ["toxic"]).where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert [row.toxic_score > 0.5 for row in scores] == list(is_toxic.values())
+
+
 @pytest.mark.parametrize("labels", [[], [(None, 1), (0, None), (12345, 1)], [(0, 1), (0, 0), (1, 1), (2, 1), (3, 1)]])
 def test_odd_documents_and_labels_get_scores(spark, labels):
     rows = odd_rows([prose(0, 30), prose(1, 200_000)])
