@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from platewatch.functions.columns import computed_once, extend
-from platewatch.llm.robust_covariance import RobustModels, chi_square_quantile
+from platewatch.llm.robust_covariance import RobustModels, distance_limit
 from platewatch.llm.tables import in_small_batches, whole_row
 from platewatch.llm.text_statistics import STATISTICS, text_statistics
 from platewatch.storage.scratch import store
 
-# Each feature with its least spread: differences far below it say nothing about quality. Shares are taken to the
+# Each feature with its starting spread, by which a group's ordinary documents are first found. Shares are taken to the
 # square root, which evens out their variance, and their denominators are padded so that short texts seem less extreme.
 FEATURES = {
     "ln((word_chars + 5) / (n_words + 1))": 0.12,
@@ -50,15 +49,15 @@ class QualityRules:
         min_group: int = 50,
     ) -> None:
         self._documents = in_small_batches(documents)
-        self._min_group = min_group
+        self._min_group, self._tail = min_group, tail
         self._base_rules = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-        self.max_distance = math.sqrt(chi_square_quantile(1 - tail, len(FEATURES)))
+        self.max_distance = distance_limit(tail, len(FEATURES))
 
     @cached_property
     def models(self) -> RobustModels:
         """The estimates, from all documents that pass the base rules."""
         passing = self._statistics.where(f"NOT ({self._base_rules})")
-        return RobustModels(passing, FEATURES, ["lang", "source"], min_points=self._min_group)
+        return RobustModels(passing, FEATURES, ["lang", "source"], min_points=self._min_group, tail=self._tail)
 
     def verdicts(self) -> DataFrame:
         """Per document its ``STATISTICS``, ``base_failed``, its Mahalanobis ``distance`` and whether it is ``kept``."""

@@ -5,14 +5,17 @@ mean and covariance, which lowers the determinant. Spark does a step for all gro
 points' moments per group and narrow band of distance, and the bands are then added up from the inside. A group
 reaches Python as a few hundred bands, however many rows it has.
 
-Each feature has a least spread that is added to the covariance. Without it, a feature that is zero for most
-points would make the determinant vanish and every other point an outlier.
+A feature that is zero for most points would make the determinant vanish and every other point an outlier. So each
+feature has a starting spread that is added to the covariance while the inliers are sought. The final estimate adds
+none: it is the inliers' own covariance, widened only for features that are mostly zero or constant, and only as far
+as the inliers that show such a feature call for.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +43,11 @@ _MODEL_SCHEMA = pa.schema(
 
 
 class RobustModels:
-    """A robust centre and covariance of ``features`` (SQL expression to least spread) for each value of ``groups``.
+    """A robust centre and covariance of ``features`` (SQL expression to starting spread) per value of ``groups``.
 
     Equal feature vectors count once, so copies cannot pose as the majority. A group with fewer than ``min_points``
     uses the estimate of the next coarser one, which leaves out the last column, and finally that of all rows. Null
-    is a group value like any other.
+    is a group value like any other. A normal cloud puts ``tail`` of its points beyond ``distance_limit``.
     """
 
     def __init__(
@@ -56,7 +59,9 @@ class RobustModels:
         support: float = 0.6,
         min_points: int = 50,
         max_steps: int = 10,
+        tail: float = 1e-5,
     ) -> None:
+        self._tail = tail
         self._vector = f"array({', '.join(f'CAST({feature} AS DOUBLE)' for feature in features)})"
         self._spreads = np.array(list(features.values()), float)
         self._triangle = list(zip(*np.tril_indices(len(features))))
@@ -108,12 +113,13 @@ class RobustModels:
         band = f"floor({_BANDS_PER_E_FOLD} * ln(({self._squared_distance('x', 'model')} + 0.01D) / {cutoff + 0.01}D))"
         joined = look_up(points, Lookup(models.drop("gain"), ["stratum"]), spread_by=["x"])
         sums = ["1D", *(f"x[{feature}]" for feature in range(size)), *(f"x[{a}] * x[{b}]" for a, b in self._triangle)]
+        sums += [f"double(x[{feature}] <> 0)" for feature in range(size)]
         bands = extend(joined.where("model IS NOT NULL"), band=band).groupBy("stratum", "band", "model.log_determinant")
         return bands.agg(*named(moments=f"array({', '.join(f'sum({term})' for term in sums)})"))
 
     def _refit(self, points: DataFrame, models: DataFrame, support: float | None) -> DataFrame:
         """Estimate anew from the nearest ``support`` of the points or, without one, from the inner bands."""
-        spreads, size, share = self._spreads, len(self._spreads), support or REWEIGHTING_QUANTILE
+        spreads, size, tail, share = self._spreads, len(self._spreads), self._tail, support or REWEIGHTING_QUANTILE
         # The centre of a normal cloud is narrower than the whole by this factor.
         consistency = share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
 
@@ -123,7 +129,7 @@ class RobustModels:
             if support:
                 counts = moments[:, 0]
                 included = np.clip((support * counts.sum() - (np.cumsum(counts) - counts)) / counts, 0, 1)
-            model = _model_from_moments(included @ moments, consistency, spreads)
+            model = _model_from_moments(included @ moments, consistency, spreads, None if support else tail)
             gain = bands["log_determinant"][0].as_py() - model["log_determinant"]
             return pa.table([bands["stratum"][:1], [model], [gain]], schema=_MODEL_SCHEMA)
 
@@ -147,11 +153,26 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _model_from_moments(moments: np.ndarray, consistency: float, spreads: np.ndarray) -> dict:
+def distance_limit(tail: float, degrees: int) -> float:
+    """The Mahalanobis distance beyond which a normal cloud has ``tail`` of its points."""
+    return math.sqrt(chi_square_quantile(1 - tail, degrees))
+
+
+def _model_from_moments(moments: np.ndarray, consistency: float, spreads: np.ndarray, tail: float | None) -> dict:
+    """The final estimate for a ``tail`` or, without one, that of a concentration step."""
     size, triangle = len(spreads), np.tril_indices(len(spreads))
     centre, products = moments[1 : size + 1] / moments[0], np.zeros((size, size))
-    products[triangle] = products.T[triangle] = moments[size + 1 :] / moments[0]
-    root = np.linalg.cholesky(consistency * (products - np.outer(centre, centre)) + np.diag(spreads**2))
+    products[triangle] = products.T[triangle] = moments[size + 1 : -size] / moments[0]
+    covariance, added = consistency * (products - np.outer(centre, centre)), spreads**2
+    if tail is not None:
+        # Zeros say nothing of how far the other values range, so these alone set a floor. The starting spread counts
+        # as one more point, which keeps the covariance regular and decides only where hardly any point has a value.
+        n_points, n_values = moments[0], moments[-size:]
+        mean = n_points * centre / np.maximum(n_values, 1)
+        deviation = np.sqrt((n_points * np.diag(products) - n_values * mean**2 + spreads**2) / (n_values + 1))
+        floor = (np.abs(mean - centre) - NormalDist().inv_cdf(tail) * deviation) / distance_limit(tail, size)
+        added = np.maximum(floor**2 - np.diag(covariance), spreads**2 / n_points)
+    root = np.linalg.cholesky(covariance + np.diag(added))
     return {
         "centre": centre.tolist(),
         "whitening": np.linalg.inv(root)[triangle].tolist(),

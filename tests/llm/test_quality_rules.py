@@ -74,5 +74,22 @@ def test_verdicts_on_the_sample_agree_with_labels_that_they_never_saw(spark):
     assert kept_share[1] > 0.99 and kept_share[0] < 0.05
 
 
+def test_moderate_outliers_fail_and_what_the_group_sometimes_shows_passes(spark):
+    def text(seed: int, n_duplicates: int = 0, n_numbers: int = 0) -> str:
+        # Lengths vary because documents with equal features count once.
+        words = prose(seed, 400 + seed % 100).translate(str.maketrans("0123456789", "abcdefghij")).split()
+        words[:n_numbers] = map(str, range(10_000, 10_000 + n_numbers))
+        lines = [" ".join(words[at : at + 4]) for at in range(0, len(words), 4)]
+        lines[1 : 2 * n_duplicates : 2] = [lines[-1]] * n_duplicates
+        return "\n".join(lines)
+
+    ordinary = [text(seed) for seed in range(300)]
+    ordinary += [text(300 + n, n_duplicates=5 + n) for n in range(12)]
+    ordinary += [text(400 + n, n_numbers=4 + 2 * n) for n in range(12)]
+    outliers = [text(500, n_duplicates=40), text(501, n_numbers=100)]
+    verdicts = QualityRules(table(spark, "documents", enumerate(outliers + ordinary))).verdicts()
+    assert_same_rows(verdicts.where("NOT kept").select("doc_id", "base_failed"), [(0, False), (1, False)])
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert QualityRules(table(spark, "documents", [])).verdicts().count() == 0
