@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.columns import named
 from platewatch.llm.logistic import fit_logistic
-from platewatch.llm.page_tokens import Token, page_tokens
+from platewatch.llm.page_tokens import OWN_PROSE, Token, page_tokens
 from platewatch.llm.tables import bounded_sample, in_small_batches
 
 # Log-odds are multiplied by this, or the tiny scores of a long comment's words would add up to outweigh its tags.
@@ -109,9 +109,10 @@ def best_region(scores: Iterable[float], least: float = 0.0) -> slice:
 
 
 def _main_text(tokens: list[Token], score: Callable[[tuple[str, ...]], float]) -> str:
-    """The best region's blocks, but for mere links that are probably not its own, such as an advert in its midst."""
+    """The best region's blocks, but for links and doubtful ones that are probably not its own, such as adverts."""
     region = best_region((score(token.features) * max(token.n_words, 1) for token in tokens), _EVEN_ODDS)
-    own = (token for token in tokens[region] if "links" not in token.features or score(token.features) > _EVEN_ODDS)
+    unsure = {"links", "doubtful"}
+    own = (token for token in tokens[region] if unsure.isdisjoint(token.features) or score(token.features) > _EVEN_ODDS)
     return "\n".join(token.text for token in own if token.text)
 
 
@@ -121,7 +122,10 @@ def _feature_names(features: tuple[str, ...]) -> list[str]:
 
 
 def _marked_text(tokens: list[Token]) -> str:
-    return "\n".join(token.text for token in tokens if token.text and "article" in token.features)
+    def is_marked(features: tuple[str, ...]) -> bool:
+        return "article" in features or ("in article" in features and features[1] in OWN_PROSE)
+
+    return "\n".join(token.text for token in tokens if token.text and is_marked(token.features))
 
 
 def _labelled_features(tokens: list[Token], text: str) -> Iterator[tuple[tuple[str, ...], bool]]:

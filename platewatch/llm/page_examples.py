@@ -23,6 +23,9 @@ _INSETS = (
     "<table><tr><td>{}</td><td>{}</td></tr></table>",
     "<section><h3>{}</h3><p>{}</p></section>",
 )
+# Parts of an article whose id sounds like furniture, and the classes of furniture that stands in an article.
+_SECTIONS = ('<section id="legal-basis"><h2>{}</h2><p>{}</p></section>', '<div id="social-life"><h3>{}</h3>{}</div>')
+_INSERT_CLASSES = ("promo", "newsletter", "comments")
 
 
 def starter_pages(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
@@ -63,13 +66,29 @@ class _Layout:
             body, lines = body + form.format(*texts), lines + texts
             if self._chance.random() < 0.1:
                 body += self._part("ad", self._links())
+            if self._chance.random() < 0.05:
+                body += self._insert()
+            if self._chance.random() < 0.03:
+                texts = [self._words(1, 4), self._words(10, 120)]
+                body, lines = body + self._chance.choice(_SECTIONS).format(*texts), lines + texts
         if self._chance.random() < 0.3:
             body = f"<div>{body}</div>"
         if self._chance.random() < 0.15:
             return body, lines
         title = self._words(1, 10)
+        if self._style == "elements" and self._chance.random() < 0.2:
+            lead, byline = self._words(16, 50), self._words(2, 8)
+            header = f"<header><h1>{title}</h1><p>{lead}</p><p>{byline}</p></header>"
+            return f"<article>{header}{body}</article>", [title, lead, *lines]
         return self._chance.choice(_HEADLINES).format(title) + body, [title, *lines]
 
+    def _insert(self) -> str:
+        panel = self._chance.choice([self._links, self._comments, self._note])()
+        if self._chance.random() < 0.4:
+            return f'<div class="related">{panel}</div>'
+        content = self._chance.choice([panel, f"<h3>{self._words(1, 4)}</h3><p>{self._words(10, 60)}</p>"])
+        return f'<div class="{self._chance.choice(_INSERT_CLASSES)}">{content}</div>'
+
     def _part(self, purpose: str, content: str) -> str:
         if self._style == "table":
             return f"<table><tr><td>{content}</td></tr></table>"

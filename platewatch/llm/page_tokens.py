@@ -15,6 +15,12 @@ _SIGNATURE_WORDS = 5
 _SIGNED_SHARE = 0.2
 # A box is plain prose if this share of its text is neither linked nor in further boxes.
 _PLAIN_SHARE = 0.8
+# A block of up to so many words is short, and a suspect of up to so many without a heading is a mere note.
+_SHORT_WORDS = 15
+_NOTE_WORDS = 30
+
+# The features of doubtful words that read like a part of the article.
+OWN_PROSE = ("topic prose", "header prose")
 
 
 class Token(NamedTuple):
@@ -28,7 +34,8 @@ class Token(NamedTuple):
 def page_tokens(page: str | None) -> list[Token]:
     """The tags and non-empty blocks of a page in their order; a null page has no words."""
     elements, parts = read_page(page or "")
-    layout = _Layout(elements, [part for part in parts if part.text])
+    layout = _Layout(elements, [part for part in parts if part.text and not part.element.is_doubtful])
+    doubts = _doubts(elements, [part for part in parts if part.text and part.element.suspect])
     position, tokens = "before" if layout.headline else "without", []
     for element, text, n_linked in parts:
         position = "after" if text and element is layout.headline else position
@@ -36,13 +43,44 @@ def page_tokens(page: str | None) -> list[Token]:
         context = f"{position} headline", layout.mark_of(around), layout.places[around], element.group
         if text:
             n_words = text.count(" ") + 1
-            style = "links" if 2 * n_linked > len(text) else "long" if n_words > 15 else "short"
-            tokens.append(Token(("word", *context, style), text, n_words))
+            style = "links" if 2 * n_linked > len(text) else "long" if n_words > _SHORT_WORDS else "short"
+            if not element.is_doubtful:
+                tokens.append(Token(("word", *context, style), text, n_words))
+            elif layout.is_central(element):
+                is_lead = style == "long" or (style == "short" and n_words > _SIGNATURE_WORDS and text[-1] in ".!?")
+                doubt = doubts.get(element.suspect, "header prose" if is_lead else "header note")
+                mark = "in article" if layout.mark_of(element) == "article" else "in content"
+                tokens.append(Token(("word", doubt, "doubtful", mark), text, n_words))
         else:
             tokens.append(Token(("tag", *context, f"of {layout.role_of(element)}"), "", 0))
     return tokens
 
 
+def _doubts(elements: list[Element], blocks: list[Part]) -> dict[Element, str]:
+    """For each suspect, what its id or class suggests and how its text reads. One in a panel shares the panel's."""
+    by_suspect, openings, doubts = defaultdict(list), {}, {}
+    for block in blocks:
+        by_suspect[block.element.suspect].append(block)
+        openings.setdefault(block.element.box, block)
+    signed = {
+        box
+        for box, first in openings.items()
+        if box.group == "box" and not first.element.is_heading and first.text.count(" ") < _SIGNATURE_WORDS
+    }
+    for suspect in (element for element in elements if element.suspect is element):
+        own, purposes = by_suspect[suspect], suspect.purposes
+        unsigned = (block for block in own if block.element.box not in signed and block.element.box.name != "article")
+        prose = sum(len(block.text) - block.n_linked for block in unsigned)
+        is_titled = suspect.name == "section" or any(block.element.is_heading for block in own)
+        is_note = not is_titled and 0 < sum(block.text.count(" ") + 1 for block in own) <= _NOTE_WORDS
+        is_panel = prose < _PLAIN_SHARE * sum(len(block.text) for block in own)
+        label = "topic" if "named" not in purposes else "comments" if "comments" in purposes else "furniture"
+        doubts[suspect] = f"{label} {'panel' if is_panel else 'note' if is_note else 'prose'}"
+        if (around := doubts.get(suspect.parent.suspect)) and around not in OWN_PROSE:
+            doubts[suspect] = around
+    return doubts
+
+
 class _Layout:
     """Where a page says its content is, where its prose is densest, and where each element lies in relation."""
 
@@ -70,6 +108,10 @@ class _Layout:
             return "outside" if self._marked else "unmarked"
         return "article" if self._marked.name == "article" else "content"
 
+    def is_central(self, element: Element) -> bool:
+        """Whether the element lies in the marked content or in the densest box."""
+        return element in self._inside or self.places[element] != "elsewhere"
+
     def role_of(self, element: Element) -> str:
         """What an element's tags enclose."""
         if element in (self._marked, self._densest):

@@ -1,7 +1,8 @@
 """Reading a web page into elements, tags and blocks of text.
 
 Real pages leave tags open and close others twice, so the reader is forgiving, and linear in the page's length.
-Scripts, styles and elements that declare themselves to be page furniture count as markup: they yield no words.
+Scripts, styles and elements that are page furniture by their name or role count as markup: they yield no words.
+A word in a block's id or class only makes it a suspect, whose words are left to the scores.
 """
 
 from __future__ import annotations
@@ -47,6 +48,11 @@ _FURNITURE_WORD = re.compile(
     re.VERBOSE,
 )
 _COMMENTS_WORD = re.compile(r".*comment(?!ar).*|repl(y|ies)|respond|responses|discussion|disqus")
+# Those of these words that may as well name what a part of an article is about.
+_TOPIC_WORDS = frozenset(
+    """discussion responses related recommended popular side search social sharing legal copyright consent notice
+    notices notification alert dialog modal overlay foot""".split()
+)
 _CONTENT_WORDS = frozenset("main content article post entry story".split())
 # Classes such as 'has-sidebar' or 'tag-social' describe an element's surroundings or topic, not the element.
 _DESCRIPTIVE_WORDS = frozenset("has with without no tag category".split())
@@ -72,7 +78,20 @@ class Element:
         self.in_link = name == "a" or (parent is not None and parent.in_link)
         self.holds = {name, *purposes} & {"h1", "main", "article", "content"}
         self.n_characters = 0
-        self.is_furniture = self.in_header = self.in_content = False
+        self.in_article = name == "article" or (parent is not None and parent.in_article)
+        self.is_furniture = self.is_markup = self.in_header = self.in_content = False
+        # The nearest element, which may be itself, that claims to be furniture or comments.
+        self.suspect: Element | None = None
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether it is a heading of any rank."""
+        return self.group in _HEADINGS
+
+    @property
+    def is_doubtful(self) -> bool:
+        """Whether it lies in a suspect, or beside the headings of a header, where both leads and bylines stand."""
+        return self.suspect is not None or (self.in_header and not self.is_heading)
 
 
 class Part(NamedTuple):
@@ -135,34 +154,42 @@ def _decoded(text: str) -> str:
 
 
 def _purposes(name: str, attributes: str) -> set[str]:
-    """What an element says it is for, among 'hidden', 'comments', 'furniture', 'header', 'article' and 'content'."""
-    found = {"furniture" if name in _FURNITURE_ELEMENTS else "content" if name == "main" else name}
+    """What an element says it is for, among 'hidden', 'comments', 'furniture', 'header', 'article' and 'content'.
+
+    Comments and furniture are also 'declared' by a name or role, and 'named' by an id or class that is no topic.
+    """
+    found = {"furniture", "declared"} if name in _FURNITURE_ELEMENTS else {"content" if name == "main" else name}
     for key, quoted in _ATTRIBUTE.findall(attributes) if name != "body" else ():
         key, value = key.lower(), quoted.strip("\"'")
         setting = f"{key}={value}".lower().replace(" ", "")
         if key == "hidden" or setting == "aria-hidden=true" or (key == "style" and "display:none" in setting):
             found.add("hidden")
         if key in ("class", "role") or (key == "id" and _GROUP_OF.get(name) not in _HEADINGS):
-            found.update(map(_purpose_of_label, value.split()))
+            found.update(*(_purposes_of_label(name, key, label) for label in value.split()))
     return found
 
 
-def _purpose_of_label(label: str) -> str:
+def _purposes_of_label(name: str, key: str, label: str) -> set[str]:
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
     # In a generated name such as 'x7ad3', letters spell words by accident.
     if words & _DESCRIPTIVE_WORDS or re.search("[0-9][A-Za-z]", label):
-        return ""
+        return set()
     for purpose, pattern in [("comments", _COMMENTS_WORD), ("furniture", _FURNITURE_WORD)]:
-        if any(map(pattern.fullmatch, words)):
-            return purpose
-    return "header" if "header" in words else "content" if words & _CONTENT_WORDS else ""
+        if matches := set(filter(pattern.fullmatch, words)):
+            if key == "role":
+                return {purpose, "declared"}
+            # The id of a section, like that of an inline anchor, is often made from its heading.
+            if matches <= _TOPIC_WORDS or (name, key, purpose) == ("section", "id", "furniture"):
+                return {purpose} if name in _GROUP_OF or key != "id" else set()
+            return {purpose, "named"}
+    return {"header"} if "header" in words else {"content"} if words & _CONTENT_WORDS else set()
 
 
 def _mark_furniture(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         purposes = element.purposes
         element.is_furniture = "hidden" in purposes or ("comments" in purposes and "h1" not in element.holds)
-        if not element.is_furniture:
+        if not element.is_furniture or (element.in_article and not purposes & {"hidden", "declared", "named"}):
             element.parent.n_characters += element.n_characters
             element.parent.holds |= element.holds
     for element in elements:
@@ -172,25 +199,28 @@ def _mark_furniture(elements: list[Element]) -> None:
         is_wrapper = "main" in element.holds or (bool(signs) and 2 * element.n_characters > elements[0].n_characters)
         element.in_content = parent.in_content or bool(purposes & {"article", "content"})
         element.in_header = parent.in_header or ("header" in purposes and not is_wrapper)
-        element.is_furniture |= (
-            parent.is_furniture
-            or ("furniture" in purposes and not is_wrapper)
+        is_suspect = element.is_furniture or ("furniture" in purposes and not is_wrapper)
+        element.suspect = element if is_suspect else parent.suspect
+        element.is_markup = (
+            parent.is_markup
+            or (is_suspect and bool(purposes & {"hidden", "declared"}))
             or (element.in_header and not element.in_content)
         )
+        element.is_furniture = element.is_markup or element.suspect is not None
 
 
 def _tags_and_blocks(events: list[tuple[Element, str | None]]) -> Iterator[Part]:
     block, texts, linked = None, [], 0
     for element, text in events:
-        if element.parent.is_furniture:
+        if element.parent.is_markup:
             continue
         if text is not None:
-            # Of an article's own header, only the headings belong to the article.
-            if not element.is_furniture and (not element.in_header or element.block.group in _HEADINGS):
+            if not element.is_markup and element.suspect is element.block.suspect:
                 block, linked = element.block, linked + element.in_link * len(text)
                 texts.append(text)
         elif element.group != "inline":
             if joined := " ".join("".join(texts).split()):
                 yield Part(block, joined, min(linked, len(joined)))
             texts, linked = [], 0
-            yield Part(element, "", 0)
+            if not element.parent.is_furniture:
+                yield Part(element, "", 0)

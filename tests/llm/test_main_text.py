@@ -77,6 +77,24 @@ def test_the_story_is_found_in_each_layout(spark, weights, layout):
     assert extract_main_text(table(spark, "pages", [(1, "url", LAYOUTS[layout])]), weights).first().text == STORY
 
 
+def test_prose_in_the_article_is_kept_though_its_id_sounds_like_furniture(spark, weights):
+    thread = f'<div id="discussion"><h3>Replies</h3><div><b>Kim</b><p>{RANT}</p></div></div>'
+    labels = [("section", label) for label in ("discussion", "related-work", "side-effects", "advertising")]
+    pages = [
+        f"""<article><h1>A headline</h1><p>{FIRST}</p><{name} id="{label}"><h2>Part two</h2><p>{SECOND}</p>
+        <div class="ad"><p>{RANT}</p></div><p>The end.</p></{name}><ul class="related">{LINKS}</ul>{thread}</article>"""
+        for name, label in [*labels, ("div", "binary-search")]
+    ]
+    found = extract_main_text(table(spark, "pages", [(1, "url", page) for page in pages]), weights)
+    assert [row.text for row in found.collect()] == [STORY] * len(pages)
+
+
+def test_the_lead_in_an_articles_header_is_kept_without_the_byline(spark, weights):
+    page = f"<article><header><h1>A headline</h1><p>By someone</p><p>{SECOND}</p></header><p>{FIRST}</p></article>"
+    found = extract_main_text(table(spark, "pages", [(1, "url", page)]), weights)
+    assert found.first().text == f"A headline\n{SECOND}\n{FIRST}"
+
+
 def test_odd_pages(spark, weights):
     rows = [(number, None, page) for number, page in enumerate(ODD_PAGES)] + [(None, "url", FIRST)] * 2
     pages = with_clashing_columns(table(spark, "pages", rows)).selectExpr("*", "'stale' AS text")
