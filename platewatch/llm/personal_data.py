@@ -66,7 +66,6 @@ TAGGED_CHECKS: dict[str, Callable[[str], object]] = {
     "account": _is_account,
     "address": _digits,
     "mailbox": re.compile(r"(?i)[^\s@]++(?:@| [(\[]?at[)\]]? )(?:[\w-]++(?:\.| [(\[]?dot[)\]]? ))++\w++").fullmatch,
-    "name": lambda value: len(value.split()) <= 4,
     "ssn": lambda value: len(_digits(value)) == 9,
     "telephone": _is_phone,
 }

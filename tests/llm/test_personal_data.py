@@ -104,6 +104,15 @@ def test_masks_replace_personal_data_and_nothing_else(spark, tagger):
     assert_same_rows(found, [(doc_id, text in cases) for doc_id, text in rows])
 
 
+def test_long_names_are_masked_whole(spark, tagger):
+    cases = {
+        "Write to Dr. Maria Luisa Fernanda Garcia Lopez today.": "Write to Dr. [NAME] today.",
+        "my name is Juan Carlos Alberto Victor Mora Ruiz, hello": "my name is [NAME], hello",
+    }
+    masked = mask_personal_data(table(spark, "documents", enumerate(cases)), tagger)
+    assert_same_rows(masked.select("doc_id", "text"), list(enumerate(cases.values())))
+
+
 def test_the_sample_keeps_its_base_spans_and_gains_its_secrets(spark):
     texts = dict(sample(spark, "documents").select("doc_id", "text").collect())
     rows = personal_data_spans(spark, str(delivered("sf0.01"))).collect()
