@@ -53,7 +53,7 @@ def members_of(table: str, recalls: DataFrame, feeds: Feeds) -> DataFrame:
 
 def with_keys(members: DataFrame, table: str, first_key: int = 1) -> DataFrame:
     """Rows of a dimension for the given members."""
-    return conform(number_rows(members, key_of(table), _KEY_ORDER[table], start=first_key), table)
+    return conform(number_rows(members, key_of(table), _KEY_ORDER[table], start=first_key, wide=True), table)
 
 
 def _place_members(recalls: DataFrame, maps: CodeMaps) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from platewatch.functions.columns import extend, named, project, union_all
 from platewatch.functions.dates import date_key
-from platewatch.operators.lookup import Lookup, look_up
+from platewatch.operators.lookup import Lookup, look_up, swap_known_keys
 from platewatch.operators.numbering import number_by_position, number_rows
 from platewatch.staging.recalls import FEED_ORDER
 from platewatch.taxonomy.reasons import LEVELS
@@ -48,7 +48,18 @@ def with_dimension_keys(recalls: DataFrame, lookups: Mapping[str, Lookup], defau
         return recalls
     sought = {name: sql for key in lookups for name, sql in zip(lookups[key].on, MEMBER_BY_KEY[key].values())}
     keyed = look_up(project(recalls, "*", **sought), *lookups.values(), spread_by=FEED_ORDER).drop(*sought)
-    return extend(keyed, **{key: f"coalesce({key}, {default_key})" for key in lookups if key in REQUIRED_KEYS})
+    return with_default_keys(keyed, lookups, default_key)
+
+
+def with_default_keys(recalls: DataFrame, keys: Iterable[str], default_key: int) -> DataFrame:
+    """Put ``default_key`` where a required one of the ``keys`` is null."""
+    return extend(recalls, **{key: f"coalesce({key}, {default_key})" for key in keys if key in REQUIRED_KEYS})
+
+
+def keys_by_position(recalls: DataFrame, key: str, lookup: Lookup) -> DataFrame:
+    """The feed order and ``key`` of the recalls that name a member. The dimension must be built from these recalls."""
+    mentions = project(recalls, *FEED_ORDER, **dict(zip(lookup.on, MEMBER_BY_KEY[key].values())))
+    return swap_known_keys(mentions.dropna(subset=lookup.on), lookup, spread_by=FEED_ORDER)
 
 
 def build_health_impact(outbreaks: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from platewatch.staging.meat_sheets import published_totals, species_by_year
 from platewatch.staging.outbreaks import stage_outbreaks
 from platewatch.staging.recalls import FEED_ORDER, stage_recalls, with_countries
 from platewatch.storage import files
-from platewatch.storage.scratch import store
+from platewatch.storage.scratch import store, store_compactly
 from platewatch.storage.tables import empty_table, read_table
 from platewatch.taxonomy.reasons import LEVELS, classify_reasons
 from platewatch.warehouse import dimensions, facts, views
@@ -114,7 +114,7 @@ class DerivedWarehouse(Warehouse):
         self.strict = strict
         self._default_key = dimensions.UNKNOWN_KEY if strict else 1
         self._recalls = planned = Once(lambda: stage_recalls(feeds) if recalls is None else recalls)
-        self._stored_recalls = Once(lambda: store(planned(), "recalls"))
+        self._stored_recalls = Once(lambda: store_compactly(planned().drop("LandedAt"), "recalls"))
         self._index = Once(lambda: PositionIndex(self._recalls(), FEED_ORDER))
         self._tables = {name: Once(partial(self._build, name)) for name in GOLD_TABLES}
 
@@ -205,9 +205,12 @@ class DerivedWarehouse(Warehouse):
             growing = {key: lookups.pop(key) for key in GROWING_KEYS if key in lookups}
             rows = index.number(self._with_keys(rows, growing), "RecallKey")
         else:
-            # Only positions and names go through the joins. The long texts are shuffled once, to be numbered.
-            keys = self._with_keys(rows, lookups).select(*FEED_ORDER, *lookups)
-            rows, lookups = index.number(rows, "RecallKey", beside=keys), {}
+            # Only positions and hashes go through the large joins. The long texts are shuffled once, to be numbered.
+            small = {key: lookup for key, lookup in lookups.items() if lookup.is_small}
+            located = with_countries(rows, self.feeds.code_maps)
+            keys = {key: facts.keys_by_position(located, key, lookups[key]) for key in lookups if key not in small}
+            numbered = index.number(self._with_keys(rows, small), "RecallKey", beside=list(keys.values()))
+            rows, lookups = facts.with_default_keys(numbered, keys, self._default_key), {}
         return self._finish_facts(rows, lookups, columns)
 
     def _lookup_steps(self, columns: Sequence[str]) -> dict[str, Callable[[], Lookup]]:

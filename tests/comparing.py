@@ -25,6 +25,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert not surplus and not missing, f"surplus rows {surplus[:3]}, missing rows {missing[:3]}"
 
 
+def assert_compact(stored: DataFrame) -> None:
+    paths = stored.inputFiles()
+    assert paths and all(path.endswith(".zstd.parquet") for path in paths), paths
+
+
 def run_duckdb(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as in Spark, and the rows of a statement over the feeds in a folder."""
     connection = duckdb.connect()

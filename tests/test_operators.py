@@ -18,9 +18,9 @@ from platewatch.operators.changes import compare
 from platewatch.operators.code_maps import CodeMaps
 from platewatch.operators.components import connected_components
 from platewatch.operators.keywords import KeywordRules
-from platewatch.operators.lookup import Lookup, broadcast_limit, look_up
-from platewatch.operators.numbering import number_by_position, number_rows, preceding_total
-from tests.comparing import assert_same_rows
+from platewatch.operators.lookup import Lookup, broadcast_limit, look_up, swap_known_keys
+from platewatch.operators.numbering import PositionIndex, number_by_position, number_rows, preceding_total
+from tests.comparing import assert_compact, assert_same_rows
 
 
 def table(spark, **columns: list):
@@ -39,6 +39,12 @@ class TestNumbering:
         numbered = number_rows(table(spark, name=names), "key", ["name"], start=10)
         assert_same_rows(numbered, [(name, key) for key, name in enumerate(sorted(names), start=10)])
 
+    def test_wide_rows_get_the_same_numbers_from_compressed_files(self, spark):
+        names = [f"name {number}" for number in range(500)]
+        numbered = number_rows(table(spark, name=names), "key", ["name"], start=10, wide=True)
+        assert_same_rows(numbered, [(name, key) for key, name in enumerate(sorted(names), start=10)])
+        assert_compact(numbered)
+
     def test_equal_rows_get_different_numbers(self, spark):
         numbered = number_rows(table(spark, name=["same"] * 5).repartition(20), "key")
         assert_same_rows(numbered, [("same", key) for key in range(1, 6)])
@@ -51,6 +57,18 @@ class TestNumbering:
         numbered = number_by_position(source, "key", ["section", "position"])
         assert_same_rows(numbered, [(*row, key) for key, row in enumerate(rows, start=1)])
 
+    def test_tables_beside_may_each_cover_some_of_the_rows(self, spark):
+        rows = spark.range(20_000).selectExpr("id % 2 AS section", "id DIV 2 AS place")
+        thirds = rows.where("place % 3 = 0").selectExpr("*", "place + section AS third")
+        late = rows.where("section = 1").selectExpr("*", "-place AS late")
+        numbered = PositionIndex(rows, ["section", "place"]).number(rows, "key", beside=[thirds, late])
+        expected = [
+            (10_000 * section + place + 1, None if place % 3 else place + section, -place if section else None)
+            for section in (0, 1)
+            for place in range(10_000)
+        ]
+        assert_same_rows(numbered.select("key", "third", "late"), expected)
+
     def test_a_row_without_a_position_fails_the_job(self, spark):
         with pytest.raises(PySparkException, match="position is null in 1 rows"):
             number_by_position(table(spark, position=[1, None]), "key", ["position"])
@@ -85,6 +103,16 @@ class TestLookUp:
         assert_same_rows(joined(), self.EXPECTED)
         assert largest_partition_share(joined()) < 0.1
 
+    @pytest.mark.parametrize("hashes_collide", [False, True])
+    def test_known_keys_are_swapped_exactly(self, spark, set_conf, monkeypatch, hashes_collide):
+        set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        if hashes_collide:
+            monkeypatch.setattr("platewatch.operators.lookup._key_hash", lambda lookup: f"xxhash64({lookup.on[0]}) % 7")
+        rows = spark.range(300).selectExpr("id", "concat('name ', id % 100) AS name")
+        names = spark.range(100).selectExpr("concat('name ', id) AS name", "id AS key")
+        swapped = swap_known_keys(rows, Lookup(names, ["name"]), spread_by=["id"])
+        assert_same_rows(swapped, [(number, number % 100) for number in range(300)])
+
     @pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("123b", 123), ("10MB", 10 << 20), ("1g", 1 << 30)])
     def test_the_threshold_is_read_in_any_unit(self, spark, set_conf, setting, limit):
         set_conf({"spark.sql.autoBroadcastJoinThreshold": setting})

@@ -90,6 +90,20 @@ def test_the_star_scans_feeds_and_shuffles_long_texts_once(spark, feeds_dir, tmp
     assert sum(bool(re.search("ReasonForRecall|DistributionScope", shuffle)) for shuffle in shuffles) == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fact_recalls",
+    ],
+)
+def test_no_fact_carries_the_keys_of_its_neighbours(spark, feeds_dir, set_conf, executed_plans, name):
+    """Rows that wait for the classifier spill to disk, so a list of keys in each would take thousands of times more."""
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    all_queries()[name](spark, feeds_dir).collect()
+    plans = [plan for plan in map("\n".join, executed_plans()) if "keyword_hits" in plan and "row_number()" in plan]
+    assert plans and not any("collect_list" in plan for plan in plans)
+
+
 def test_registering_the_views_runs_no_job(spark, gold_dir):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "registering")

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from platewatch.storage.scratch import scratch_folder, shared_folder
+from platewatch.storage.scratch import releasing_shuffles, scratch_folder, shared_folder
 from platewatch.storage.tables import swap_in
 from platewatch.storage.versions import VersionedTable
 from tests.comparing import assert_same_rows
@@ -61,6 +61,17 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_shuffles_are_released_until_the_last_step_ends_or_fails(spark, set_conf):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    set_conf({setting: "false"})
+    with pytest.raises(InterruptedError), releasing_shuffles(spark):
+        with releasing_shuffles(spark):
+            assert spark.conf.get(setting) == "true"
+        assert spark.conf.get(setting) == "true"
+        raise InterruptedError
+    assert spark.conf.get(setting) == "false"
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
