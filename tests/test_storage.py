@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from platewatch.storage.scratch import releasing_shuffles, scratch_folder, shared_folder
-from platewatch.storage.tables import swap_in
+from platewatch.storage.tables import swap_in, write_table
 from platewatch.storage.versions import VersionedTable
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_compact, assert_same_rows
 
 
 def failing_rows(spark):
@@ -56,6 +56,13 @@ def test_no_table_is_swapped_in_unless_all_are_written(spark, tmp_path):
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in "ab"] == [1, 2]
 
 
+def test_a_written_table_is_compact_and_replaces_the_earlier_one(spark, tmp_path):
+    write_table(spark.range(5), str(tmp_path / "table"))
+    written = write_table(spark.range(2).repartition(2), str(tmp_path / "table"))
+    assert_same_rows(written, [(0,), (1,)])
+    assert_compact(written)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))
