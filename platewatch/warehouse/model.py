@@ -21,7 +21,7 @@ from platewatch.staging.meat_sheets import published_totals, species_by_year
 from platewatch.staging.outbreaks import stage_outbreaks
 from platewatch.staging.recalls import FEED_ORDER, stage_recalls, with_countries
 from platewatch.storage import files
-from platewatch.storage.scratch import store, store_compactly
+from platewatch.storage.scratch import store_compactly
 from platewatch.storage.tables import empty_table, read_table
 from platewatch.taxonomy.reasons import LEVELS, classify_reasons
 from platewatch.warehouse import dimensions, facts, views
@@ -139,7 +139,7 @@ class DerivedWarehouse(Warehouse):
         return count_directly(self._recalls(), self.feeds, attributes)
 
     def recalls_view(self) -> DataFrame:
-        return self._view(views.RECALLS_VIEW, fact_recalls=store(self.table("fact_recalls"), "facts"))
+        return self._view(views.RECALLS_VIEW, fact_recalls=store_compactly(self.table("fact_recalls"), "facts"))
 
     def newest_recalls(self, limit: int) -> DataFrame:
         recalls = self._recalls()

@@ -26,15 +26,16 @@ def _same(*names: str) -> dict[str, str]:
 
 
 # For each key of the recall facts: the attributes it leads to and the dimension columns that hold them.
+# Joins follow this order: those that may shuffle come while the facts are narrow, the shorter names first.
 ATTRIBUTES_BY_KEY = {
+    "CompanyKey": {"CompanyName": "CompanyName", "CompanyCity": "City", "CompanyState": "State"},
+    "ProductKey": {"ProductSource": "Source", **_same("ProductText", "ProductName", "ProductCategory", "ProductType")},
     "GeographyKey": _same("Country", "CountryCode", "State", "Region", "IsEUMember", "IsEFTA"),
     "OriginGeographyKey": {"OriginCountry": "Country", "OriginRegion": "Region"},
     "ClassificationKey": {
         **_same("OriginalClassification", "USAClassLevel", "IsPublicHealthAlert", "NotificationType"),
         **_same("RiskDecision", "SeverityLevel", "SeverityScore"),
     },
-    "ProductKey": {"ProductSource": "Source", **_same("ProductText", "ProductName", "ProductCategory", "ProductType")},
-    "CompanyKey": {"CompanyName": "CompanyName", "CompanyCity": "City", "CompanyState": "State"},
     "DateKey": _same("Year", "Quarter", "Month", "MonthName", "WeekOfYear", "Day", "FiscalYear", "FiscalQuarter"),
 }
 
@@ -90,8 +91,10 @@ def view_definitions(path_of: Callable[[str], str]) -> dict[str, str]:
         selected |= {name: f"by_{key}.{name}" for name in wanted}
     outbreaks, calendar = path_of("fact_health_impact"), ", ".join(_OUTBREAK_CALENDAR)
     with_days = _join_dimension("DateKey", _same(*_OUTBREAK_CALENDAR), outbreaks, path_of)
+    # The calendar does not grow with the data, so the widened facts are never shuffled for it.
+    hint = "/*+ BROADCAST(by_DateKey) */"
     return {
-        RECALLS_VIEW: f"SELECT {', '.join(selected.values())} FROM {facts} fact {' '.join(joins)}",
+        RECALLS_VIEW: f"SELECT {hint} {', '.join(selected.values())} FROM {facts} fact {' '.join(joins)}",
         HEALTH_VIEW: f"SELECT fact.* EXCEPT (DateKey), {calendar} FROM {outbreaks} fact {with_days}",
     }
 

@@ -95,6 +95,7 @@ def test_the_star_scans_feeds_and_shuffles_long_texts_once(spark, feeds_dir, tmp
     [
         "fact_recalls",
         "sql_quality_report",
+        "view_recalls_analysis",
     ],
 )
 def test_no_fact_carries_the_keys_of_its_neighbours(spark, feeds_dir, set_conf, executed_plans, name):
@@ -122,6 +123,16 @@ def test_a_query_on_the_view_joins_only_what_it_uses(spark, gold_dir, executed_p
     assert set(re.findall(r"dim_\w+", plan)) == joined and ("Join" in plan) == bool(joined)
 
 
+def test_the_view_shuffles_facts_before_it_widens_them(spark, gold_dir, set_conf, executed_plans):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    register_with_views(spark, gold_dir)
+    spark.table(views.RECALLS_VIEW).collect()
+    shuffles = [operator for operator in executed_plans()[-1] if re.match(r"\s*\(\d+\) Exchange", operator)]
+    by_key = {re.search(r"\w+Key", step.partition("Arguments:")[2])[0]: step for step in shuffles if "RecallID" in step}
+    assert not re.search("ProductName|SeverityLevel", by_key["CompanyKey"] + by_key["ProductKey"])
+    assert "DateKey" not in by_key
+
+
 def test_the_lasting_view_splits_member_one(spark, gold_dir, tmp_path, set_conf, monkeypatch):
     monkeypatch.setattr(views, "SLICE_ROWS", 10)
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
