@@ -56,6 +56,10 @@ def test_no_table_is_swapped_in_unless_all_are_written(spark, tmp_path):
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in "ab"] == [1, 2]
 
 
+def test_a_swapped_in_table_is_compact(spark, tmp_path):
+    assert_compact(swap_in(spark, {"a": spark.range(3)}, str(tmp_path))["a"])
+
+
 def test_a_written_table_is_compact_and_replaces_the_earlier_one(spark, tmp_path):
     write_table(spark.range(5), str(tmp_path / "table"))
     written = write_table(spark.range(2).repartition(2), str(tmp_path / "table"))
