@@ -20,7 +20,8 @@ from platewatch.operators.lookup import Lookup, look_up
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import stage_recalls
 from platewatch.storage import files
-from platewatch.storage.scratch import pin, scratch_folder
+from platewatch.storage.scratch import scratch_folder, store_compactly
+from platewatch.storage.tables import write_files
 from platewatch.warehouse import dimensions
 from platewatch.warehouse.facts import MEMBER_BY_KEY
 from platewatch.warehouse.model import DerivedWarehouse, StoredWarehouse
@@ -55,8 +56,8 @@ class _Extension(DerivedWarehouse):
 
     def _build_dimension(self, name: str) -> DataFrame:
         identity = list(MEMBER_BY_KEY[key_of(name)])
-        members = pin(dimensions.members_of(name, self._recalls(), self.feeds))
-        known = pin(named_by(self._star.table(name), members, *identity))
+        members = store_compactly(dimensions.members_of(name, self._recalls(), self.feeds), "members")
+        known = store_compactly(named_by(self._star.table(name), members, *identity), "known")
         newcomers = members.join(known, identity, "left_anti")
         return dimensions.with_keys(newcomers, name, self._last_keys[name] + 1).unionByName(known)
 
@@ -74,7 +75,7 @@ def add_recalls(recalls: DataFrame, feeds: Feeds, star_dir: str, load_number: in
     extension = _Extension(StoredWarehouse(spark, star_dir), recalls, feeds)
 
     def write(name: str) -> None:
-        extension.additions(name, load_number).write.parquet(files.child(load_dir, name))
+        write_files(extension.additions(name, load_number), files.child(load_dir, name))
 
     run_together(spark, {name: partial(write, name) for name in (*LOADED_TABLES, LOAD_LINEAGE)})
     files.touch(spark, files.child(load_dir, _READY))

@@ -11,7 +11,7 @@ from platewatch.plans.star_loads import load_recalls, star_incremental_load
 from platewatch.quality.warehouse_checks import dq_orphans
 from platewatch.storage import files
 from platewatch.warehouse.model import StoredWarehouse
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_compact, assert_same_rows
 from tests.feed_files import eu_notice, food_recall, write_feeds
 
 
@@ -51,3 +51,11 @@ def test_two_loads_hold_the_facts_and_members_of_one_build(spark, feeds_dir, gol
         assert_same_rows(*(facts.select(key).distinct() for facts in (loaded, built)))
     load_numbers = [row.LoadNumber for row in loaded.orderBy("RecallKey").collect()]
     assert load_numbers == sorted(load_numbers) and set(load_numbers) == {1, 2}
+
+
+def test_a_load_adds_compact_files(spark, tmp_path):
+    arrivals = write_feeds(tmp_path / "feeds", fda_enforcement=[food_recall("A", product_description="soup")])
+    star = StoredWarehouse(spark, str(tmp_path / "star"))
+    load_recalls(spark, arrivals, star.folder, 1)
+    for name in ("fact_recalls", "dim_product"):
+        assert_compact(star.table(name))
