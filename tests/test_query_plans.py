@@ -101,6 +101,7 @@ def test_the_star_scans_feeds_and_shuffles_long_texts_once(spark, feeds_dir, tmp
         "star_incremental_load",
         "star_schema_build",
         "star_validation_report",
+        "warehouse_full_refresh",
     ],
 )
 def test_no_fact_carries_the_keys_of_its_neighbours(spark, feeds_dir, set_conf, executed_plans, name):
