@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.concurrency import run_together
-from platewatch.functions.columns import literal, project, union_all
+from platewatch.functions.columns import extend, literal, project, union_all
 from platewatch.plans.builds import save_star
 from platewatch.plans.landing import text_controls
 from platewatch.sources.downloads import read_download
@@ -22,6 +22,7 @@ from platewatch.staging.outbreaks import is_snapshot
 from platewatch.storage import files
 from platewatch.storage.tables import empty_table, write_table
 from platewatch.warehouse.model import DerivedWarehouse, StoredWarehouse
+from platewatch.warehouse.schemas import key_of
 from platewatch.warehouse.views import with_attributes
 
 log = logging.getLogger(__name__)
@@ -89,12 +90,13 @@ def _newest_snapshot(spark: SparkSession, download_dir: str) -> DataFrame:
 
 
 def _traced_facts(star: StoredWarehouse, lineage: DataFrame) -> DataFrame:
-    recalls = with_attributes(star.table("fact_recalls"), star.table, _TRACED_COLUMNS, ["RecallKey"])
-    outbreaks, shared = star.table("fact_health_impact"), ["DateKey", "Illnesses"]
-    parts = [
-        project(recalls, *shared, *_TRACED_COLUMNS, FactKey="RecallKey", RecordID="RecallID", IsOutbreak="false"),
-        project(outbreaks, *shared, FactKey="HealthImpactKey", RecordID="OutbreakID", IsOutbreak="true"),
-    ]
-    records = project(lineage, "Feed", "FactKey", Position="RowId", IsOutbreak="Feed = 'cdc_outbreaks'")
-    traced = union_all(parts).join(records, ["IsOutbreak", "FactKey"], "left")
-    return traced.select("Feed", "Position", "FactKey", "RecordID", *shared, *_TRACED_COLUMNS)
+    def traced(fact: str, record_id: str, of_its_feeds: str) -> DataFrame:
+        records = project(lineage.where(of_its_feeds), "Feed", "FactKey", Position="RowId")
+        return extend(star.table(fact), FactKey=key_of(fact), RecordID=record_id).join(records, "FactKey", "left")
+
+    # The recalls meet their records before the dimensions' texts widen them.
+    recalls = traced("fact_recalls", "RecallID", "Feed <> 'cdc_outbreaks'")
+    described = with_attributes(recalls, star.table, _TRACED_COLUMNS, ["FactKey"])
+    outbreaks = traced("fact_health_impact", "OutbreakID", "Feed = 'cdc_outbreaks'")
+    shared = ["Feed", "Position", "FactKey", "RecordID", "DateKey", "Illnesses"]
+    return union_all([described.select(*shared, *_TRACED_COLUMNS), outbreaks.select(*shared)])
