@@ -17,7 +17,7 @@ from platewatch.staging.adverse import HAS_PRODUCT, IS_NOT_COSMETIC, stage_adver
 from platewatch.staging.meat_sheets import published_totals
 from platewatch.staging.widths import DECLARED_WIDTHS, WHOLE_TEXTS
 from platewatch.storage import files
-from platewatch.storage.scratch import scratch_folder
+from platewatch.storage.scratch import releasing_stored_rows, scratch_folder
 from platewatch.storage.tables import is_complete, write_table
 from platewatch.taxonomy.reasons import UNCLASSIFIED
 from platewatch.warehouse.facts import PUBLISHED_MEAT_YEARS, SUMMARY_INPUTS, build_adverse_events, build_yearly_summary
@@ -35,7 +35,8 @@ def write_star(
     With ``whole_texts`` nothing is cut to a declared width, neither for storing nor for classifying.
     """
     feeds = Feeds(spark, input_dir, WHOLE_TEXTS if whole_texts else DECLARED_WIDTHS)
-    return save_star(DerivedWarehouse(feeds, strict=strict), output_dir)
+    with releasing_stored_rows(spark):
+        return save_star(DerivedWarehouse(feeds, strict=strict), output_dir)
 
 
 def save_star(warehouse: DerivedWarehouse, output_dir: str) -> DataFrame:
@@ -48,8 +49,10 @@ def save_star(warehouse: DerivedWarehouse, output_dir: str) -> DataFrame:
         texts = {column: without_placeholder(column) for column, data_type in table.dtypes if data_type == "string"}
         return write_table(extend(table, **texts), files.child(output_dir, name))
 
-    written = run_together(spark, {name: partial(write, name) for name in STAR_TABLES})
-    _log_coverage(written["fact_recalls"])
+    # Shuffling the recalls takes the most disk, so the other tables are written once that is free again.
+    facts = write("fact_recalls")
+    others = {name: partial(write, name) for name in STAR_TABLES if name != "fact_recalls"}
+    run_together(spark, others | {"coverage": partial(_log_coverage, facts)})
     return table_sizes(StoredWarehouse(spark, output_dir), STAR_TABLES, MinKey="min(Key)", MaxKey="max(Key)")
 
 

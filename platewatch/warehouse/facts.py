@@ -11,6 +11,7 @@ from platewatch.functions.dates import date_key
 from platewatch.operators.lookup import Lookup, look_up, swap_known_keys
 from platewatch.operators.numbering import number_by_position, number_rows
 from platewatch.staging.recalls import FEED_ORDER
+from platewatch.storage.scratch import store_compactly
 from platewatch.taxonomy.reasons import LEVELS
 from platewatch.warehouse.calendar import calendar_day
 from platewatch.warehouse.dimensions import CLASS, ORIGIN, PLACE, UNKNOWN_KEY
@@ -57,9 +58,13 @@ def with_default_keys(recalls: DataFrame, keys: Iterable[str], default_key: int)
 
 
 def keys_by_position(recalls: DataFrame, key: str, lookup: Lookup) -> DataFrame:
-    """The feed order and ``key`` of the recalls that name a member. The dimension must be built from these recalls."""
+    """The feed order and ``key`` of the recalls that name a member. The dimension must be built from these recalls.
+
+    They are stored, so that the join's shuffle files are gone before the recalls themselves are shuffled.
+    """
     mentions = project(recalls, *FEED_ORDER, **dict(zip(lookup.on, MEMBER_BY_KEY[key].values())))
-    return swap_known_keys(mentions.dropna(subset=lookup.on), lookup, spread_by=FEED_ORDER)
+    keys = swap_known_keys(mentions.dropna(subset=lookup.on), lookup, spread_by=FEED_ORDER)
+    return store_compactly(keys.sortWithinPartitions(*FEED_ORDER), "keys")
 
 
 def build_health_impact(outbreaks: DataFrame) -> DataFrame:

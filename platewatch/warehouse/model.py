@@ -208,7 +208,9 @@ class DerivedWarehouse(Warehouse):
             # Only positions and hashes go through the large joins. The long texts are shuffled once, to be numbered.
             small = {key: lookup for key, lookup in lookups.items() if lookup.is_small}
             located = with_countries(rows, self.feeds.code_maps)
-            keys = {key: facts.keys_by_position(located, key, lookups[key]) for key in lookups if key not in small}
+            large = [key for key in lookups if key not in small]
+            joins = {key: partial(facts.keys_by_position, located, key, lookups[key]) for key in large}
+            keys = run_together(self.spark, joins)
             numbered = index.number(self._with_keys(rows, small), "RecallKey", beside=list(keys.values()))
             rows, lookups = facts.with_default_keys(numbered, keys, self._default_key), {}
         return self._finish_facts(rows, lookups, columns)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.sources.schemas import FEED_SCHEMAS
+from platewatch.storage.scratch import shared_folder
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -30,6 +32,11 @@ def assert_compact(stored: DataFrame) -> None:
     assert paths and all(path.endswith(".zstd.parquet") for path in paths), paths
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """The Parquet files in the session's shared folder."""
+    return set(Path(shared_folder(spark)).rglob("*.parquet"))
+
+
 def run_duckdb(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as in Spark, and the rows of a statement over the feeds in a folder."""
     connection = duckdb.connect()

@@ -13,7 +13,7 @@ from platewatch.staging.recalls import RECALL_FEEDS
 from platewatch.storage import files
 from platewatch.warehouse import dimensions, views
 from platewatch.warehouse.catalog import register_in_database, register_with_views
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, scratch_files
 
 
 @pytest.fixture
@@ -90,6 +90,15 @@ def test_the_star_scans_feeds_and_shuffles_long_texts_once(spark, feeds_dir, tmp
     assert sum(bool(re.search("ReasonForRecall|DistributionScope", shuffle)) for shuffle in shuffles) == 1
 
 
+def test_the_star_needs_the_disk_of_one_step_at_a_time(spark, feeds_dir, tmp_path, set_conf, executed_plans):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    before = scratch_files(spark)
+    assert write_star(spark, feeds_dir, str(tmp_path)).where("RowCount > 0").count() == 7
+    assert scratch_files(spark) == before
+    first_write = next(plan for plan in map("\n".join, executed_plans()) if str(tmp_path) in plan)
+    assert f"{tmp_path}/fact_recalls" in first_write and "_slice" not in first_write
+
+
 @pytest.mark.parametrize(
     "name",
     [

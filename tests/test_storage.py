@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from platewatch.storage.scratch import releasing_shuffles, scratch_folder, shared_folder
+from platewatch.concurrency import run_together
+from platewatch.storage.scratch import releasing_shuffles, releasing_stored_rows, scratch_folder, shared_folder, store
 from platewatch.storage.tables import swap_in, write_table
 from platewatch.storage.versions import VersionedTable
-from tests.comparing import assert_compact, assert_same_rows
+from tests.comparing import assert_compact, assert_same_rows, scratch_files
 
 
 def failing_rows(spark):
@@ -83,6 +84,19 @@ def test_shuffles_are_released_until_the_last_step_ends_or_fails(spark, set_conf
     assert spark.conf.get(setting) == "false"
 
 
+def test_a_step_releases_only_the_rows_that_it_stored_even_if_it_fails(spark):
+    earlier = store(spark.range(1), "test")
+    before = scratch_files(spark)
+    with pytest.raises(InterruptedError), releasing_stored_rows(spark):
+        outer = store(spark.range(2), "test")
+        with releasing_stored_rows(spark):
+            run_together(spark, {"inner": lambda: store(spark.range(3), "test")})
+        assert outer.count() == 2 and scratch_files(spark) > before
+        raise InterruptedError
+    assert scratch_files(spark) == before
+    assert earlier.count() == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
