@@ -57,10 +57,12 @@ def refresh_catalog(spark: SparkSession, gold_dir: str) -> DataFrame:
 def scratch_tables(spark: SparkSession, input_dir: str, *, with_summary: bool = True) -> str:
     """Write the gold tables to a scratch folder and return that folder."""
     folder = scratch_folder(spark, "tables")
-    builds = {"star": write_star, "adverse events": write_adverse_events, "species": write_species}
-    run_together(spark, {name: partial(build, spark, input_dir, folder) for name, build in builds.items()})
+    # The star needs the most disk, so nothing is built beside it.
+    write_star(spark, input_dir, folder)
+    builds = {"adverse events": write_adverse_events, "species": write_species}
     if with_summary:
-        write_yearly_summary(spark, input_dir, folder)
+        builds["yearly summary"] = write_yearly_summary
+    run_together(spark, {name: partial(build, spark, input_dir, folder) for name, build in builds.items()})
     return folder
 
 

@@ -81,7 +81,7 @@ def with_report_date_key(reports: DataFrame) -> DataFrame:
 
 def build_adverse_events(reports: DataFrame) -> DataFrame:
     """``fact_adverse_events`` from staged consumer reports, which have no order to number them by."""
-    return conform(with_report_date_key(number_rows(reports, "AdverseEventKey")), "fact_adverse_events")
+    return conform(with_report_date_key(number_rows(reports, "AdverseEventKey", wide=True)), "fact_adverse_events")
 
 
 def build_yearly_summary(recall_facts: DataFrame, meat_totals: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from platewatch.warehouse.catalog import register_in_database
 from platewatch.warehouse.model import StoredWarehouse, open_warehouse
 from platewatch.warehouse.schemas import GOLD_SCHEMAS
 from platewatch.warehouse.views import HEALTH_VIEW, RECALLS_VIEW
-from tests.comparing import assert_same_rows, run_duckdb
+from tests.comparing import assert_compact, assert_same_rows, run_duckdb, scratch_files
 from tests.feed_files import delivered_table, food_recall, write_feeds, write_rows
 
 
@@ -97,6 +97,15 @@ def test_adverse_events_are_numbered_without_gaps(spark, tmp_path, caplog):
     assert "5 consumer reports read, 1 on cosmetics skipped, 3 kept" in caplog.text
 
 
+def test_adverse_events_are_kept_compactly_and_only_until_they_are_written(spark, tmp_path):
+    folder = write_feeds(tmp_path, adverse_reports=[{"products": [{"industry_name": "Cheeses"}]}] * 2)
+    assert_compact(open_warehouse(spark, folder).table("fact_adverse_events"))
+    before = scratch_files(spark)
+    events = write_adverse_events(spark, folder, str(tmp_path / "out"))
+    assert scratch_files(spark) == before
+    assert_same_rows(events.select("AdverseEventKey"), [(1,), (2,)])
+
+
 def test_the_yearly_summary_goes_on_without_a_sheet_but_not_without_facts(spark, gold_dir, tmp_path, caplog):
     folder = write_feeds(tmp_path, fsis_sheets=[{"file_name": "summary_2023.csv", "line_no": 0, "c1": "5.5"}])
     with pytest.raises(FileNotFoundError):
