@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.concurrency import run_together
 from platewatch.functions.columns import named, one_of, parameter_table, project, union_all
 from platewatch.functions.numbers import total
 from platewatch.operators.picking import leading
 from platewatch.quality.warehouse_checks import count_missing, count_orphans
-from platewatch.storage.scratch import pin
+from platewatch.storage.scratch import store_compactly
 from platewatch.warehouse.model import StoredWarehouse, Warehouse
 from platewatch.warehouse.schemas import GOLD_TABLES, RELATIONSHIPS, STAR_TABLES, key_of
 
 TOP_ITEMS = 15
+# For each distribution: the attributes that it reads, its item, and the recalls that count for that item.
+_DISTRIBUTIONS = {
+    "source": (["Source"], "Source", "Recalls"),
+    "valid_dates": (["Source", "RecallDate"], "Source", "nvl2(RecallDate, Recalls, 0L)"),
+    "class": (["Source", "USAClassLevel"], "concat(Source, '|', USAClassLevel)", "Recalls"),
+    "year": (["Source", "Year"], "concat(Year, '|', Source)", "Recalls"),
+    "state": (["State"], "State", "Recalls"),
+    "category": (["ProductCategory"], "ProductCategory", "Recalls"),
+}
 _RANKED = ("state", "category")
 _CHECKED_KEYS = ("GeographyKey", "ClassificationKey")
 
@@ -34,16 +45,15 @@ def _section(rows: DataFrame, name: str, item: str, value: str) -> DataFrame:
 
 
 def _distributions(warehouse: Warehouse) -> DataFrame:
-    counts = warehouse.recall_counts("Source", "RecallDate", "Year", "USAClassLevel", "State", "ProductCategory")
-    items = """stack(6,
-        'source', Source, Recalls,
-        'valid_dates', Source, nvl2(RecallDate, Recalls, 0L),
-        'class', concat(Source, '|', USAClassLevel), Recalls,
-        'year', concat(Year, '|', Source), Recalls,
-        'state', State, Recalls,
-        'category', ProductCategory, Recalls) AS (Section, Item, Value)"""
-    per_item = counts.selectExpr(items).where("Item IS NOT NULL").groupBy("Section", "Item")
-    values = pin(per_item.agg(*named(Value=total("Value"))))
+    """Each distribution is counted by its own keys. By all of them at once, nearly every fact would be shuffled."""
+
+    def count(name: str) -> DataFrame:
+        attributes, item, value = _DISTRIBUTIONS[name]
+        return _section(warehouse.recall_counts(*attributes), name, item, value)
+
+    counts = run_together(warehouse.spark, {name: partial(count, name) for name in _DISTRIBUTIONS})
+    per_item = union_all(counts.values()).where("Item IS NOT NULL").groupBy("Section", "Item")
+    values = store_compactly(per_item.agg(*named(Value=total("Value"))), "distributions")
     ranked = [leading(values.where(f"Section = '{name}'"), TOP_ITEMS, by="Value", ties="Item") for name in _RANKED]
     return union_all([values.where(f"NOT {one_of('Section', _RANKED)}"), *ranked])
 

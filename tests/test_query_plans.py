@@ -7,6 +7,7 @@ import re
 import pytest
 
 from platewatch.plans.builds import write_star
+from platewatch.quality.validation import validate_star
 from platewatch.registry import all_queries
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import RECALL_FEEDS
@@ -121,6 +122,13 @@ def test_no_fact_carries_the_keys_of_its_neighbours(spark, feeds_dir, set_conf,
     assert plans and not any("collect_list" in plan for plan in plans)
 
 
+def test_validation_shuffles_counts_per_key_rather_than_per_fact(spark, gold_dir, executed_plans):
+    validate_star(spark, gold_dir).collect()
+    shuffles = [step for plan in executed_plans() for step in plan if re.match(r"\s*\(\d+\) Exchange", step)]
+    keys = [set(re.findall(r"(Product|Geography|Classification|Date)Key", shuffle)) for shuffle in shuffles]
+    assert {"Product"} in keys and max(map(len, keys)) == 1
+
+
 def test_registering_the_views_runs_no_job(spark, gold_dir):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "registering")
