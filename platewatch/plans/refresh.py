@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.concurrency import run_together
 from platewatch.plans.builds import write_adverse_events, write_species, write_star, write_yearly_summary
 from platewatch.plans.gold import publish
-from platewatch.quality.validation import table_sizes, validate_star
+from platewatch.quality.validation import key_counts, validate_star
 from platewatch.storage import files
-from platewatch.storage.scratch import scratch_folder
+from platewatch.storage.scratch import releasing_stored_rows, scratch_folder
 from platewatch.storage.tables import is_complete, write_table
 from platewatch.warehouse.model import StoredWarehouse
 from platewatch.warehouse.schemas import GOLD_TABLES, STAR_TABLES
@@ -49,7 +49,8 @@ def _progress_folder(spark: SparkSession, staging_dir: str) -> str:
 
 
 def _write_validation_report(spark: SparkSession, gold_dir: str) -> None:
-    write_table(validate_star(spark, gold_dir, all_tables=True), files.child(gold_dir, "validation_report"))
+    with releasing_stored_rows(spark):
+        write_table(validate_star(spark, gold_dir, all_tables=True), files.child(gold_dir, "validation_report"))
 
 
 def refresh(
@@ -82,7 +83,7 @@ def refresh(
         run_together(spark, {stage: partial(run, stage) for stage in step if stage not in finished})
         if stop_after in step and step is not STEPS[-1]:
             return None
-    return table_sizes(StoredWarehouse(spark, gold_dir), GOLD_TABLES, DistinctKeys="count(DISTINCT Key)")
+    return key_counts(StoredWarehouse(spark, gold_dir), GOLD_TABLES)
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

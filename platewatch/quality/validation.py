@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.concurrency import run_together
-from platewatch.functions.columns import named, one_of, parameter_table, project, union_all
+from platewatch.functions.columns import extend, named, one_of, parameter_table, project, union_all
 from platewatch.functions.numbers import total
 from platewatch.operators.picking import leading
 from platewatch.quality.warehouse_checks import count_missing, count_orphans
@@ -30,14 +30,28 @@ _RANKED = ("state", "category")
 _CHECKED_KEYS = ("GeographyKey", "ClassificationKey")
 
 
-def table_sizes(warehouse: Warehouse, tables: Sequence[str], **key_figures: str) -> DataFrame:
-    """``TableName`` and ``RowCount`` of each table, plus any named aggregates over its own ``Key``."""
+def _own_keys(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     keys = [
         project(warehouse.table(name), TableName=f"'{name}'", Key=f"bigint({key_of(name)})", Rows="1")
         for name in tables
     ]
     every_table = parameter_table(warehouse.spark, ["TableName"], [[name] for name in tables])
-    return union_all([*keys, every_table]).groupBy("TableName").agg(*named(RowCount=total("Rows"), **key_figures))
+    return union_all([*keys, every_table])
+
+
+def table_sizes(warehouse: Warehouse, tables: Sequence[str], **key_figures: str) -> DataFrame:
+    """``TableName`` and ``RowCount`` of each table, plus any named aggregates over its own ``Key``."""
+    return _own_keys(warehouse, tables).groupBy("TableName").agg(*named(RowCount=total("Rows"), **key_figures))
+
+
+def key_counts(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
+    """``TableName``, ``RowCount`` and the exact number of ``DistinctKeys`` of each table.
+
+    Keys are shuffled as bits, with 64 neighbouring ones in a row.
+    """
+    seen = named(Rows=total("Rows"), Bits="bit_or(shiftleft(1L, int(Key & 63)))")
+    words = extend(_own_keys(warehouse, tables), Word="shiftright(Key, 6)").groupBy("TableName", "Word").agg(*seen)
+    return words.groupBy("TableName").agg(*named(RowCount=total("Rows"), DistinctKeys=total("bit_count(Bits)")))
 
 
 def _section(rows: DataFrame, name: str, item: str, value: str) -> DataFrame:

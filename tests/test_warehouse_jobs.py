@@ -18,7 +18,7 @@ from platewatch.plans.gold import publish, refresh_catalog
 from platewatch.plans.review_export import export_review
 from platewatch.plans.schema_update import update_schemas
 from platewatch.quality.sql_script import STATEMENTS, run_quality_script
-from platewatch.quality.validation import validate_star
+from platewatch.quality.validation import key_counts, validate_star
 from platewatch.quality.warehouse_checks import dq_orphans
 from platewatch.warehouse.catalog import register_in_database
 from platewatch.warehouse.model import StoredWarehouse, open_warehouse
@@ -232,6 +232,22 @@ def test_the_review_sheets_are_ordered_and_readable_as_plain_csv(spark, feeds_di
         assert_same_rows(sheet(name), [map(str, row) for row in run_duckdb(duckdb_sql(statement), feeds_dir)[1]])
 
 
+def test_distinct_keys_are_counted_exactly(spark, tmp_path):
+    distinct = [*range(-130, 130), -(2**63), 2**63 - 1, 2**40]
+    keys = [(key,) for key in [*distinct, 1, 63, -1, None, None]]
+    spark.createDataFrame(keys, "RecallKey bigint").write.parquet(str(tmp_path / "fact_recalls"))
+    counts = key_counts(StoredWarehouse(spark, str(tmp_path)), ["fact_recalls", "dim_date"])
+    assert_same_rows(counts, [("fact_recalls", len(keys), len(distinct)), ("dim_date", 0, 0)])
+
+
+def test_a_refresh_leaves_only_its_staged_and_gold_tables(spark, tmp_path):
+    folder = write_feeds(tmp_path, fda_enforcement=[food_recall("A"), food_recall("B")])
+    before = scratch_files(spark)
+    counts = refresh.refresh(spark, folder, str(tmp_path / "staging"), str(tmp_path / "gold"))
+    assert scratch_files(spark) == before
+    assert ("fact_recalls", 2, 2) in counts.collect()
+
+
 def test_a_refresh_resumes_behind_its_finished_stages(spark, feeds_dir, gold_dir, tmp_path, monkeypatch):
     staging, gold = str(tmp_path / "staging"), str(tmp_path / "gold")
 
