@@ -18,7 +18,7 @@ from platewatch.staging.meat_sheets import published_totals
 from platewatch.staging.widths import DECLARED_WIDTHS, WHOLE_TEXTS
 from platewatch.storage import files
 from platewatch.storage.scratch import releasing_stored_rows, scratch_folder
-from platewatch.storage.tables import is_complete, write_table
+from platewatch.storage.tables import is_complete, write_in_parts, write_table
 from platewatch.taxonomy.reasons import UNCLASSIFIED
 from platewatch.warehouse.facts import PUBLISHED_MEAT_YEARS, SUMMARY_INPUTS, build_adverse_events, build_yearly_summary
 from platewatch.warehouse.model import DerivedWarehouse, StoredWarehouse
@@ -45,9 +45,9 @@ def save_star(warehouse: DerivedWarehouse, output_dir: str) -> DataFrame:
     warehouse.share_staging()
 
     def write(name: str) -> DataFrame:
-        table = warehouse.table(name)
-        texts = {column: without_placeholder(column) for column, data_type in table.dtypes if data_type == "string"}
-        return write_table(extend(table, **texts), files.child(output_dir, name))
+        parts = warehouse.parts(name)
+        texts = {column: without_placeholder(column) for column, data_type in parts[0].dtypes if data_type == "string"}
+        return write_in_parts([extend(part, **texts) for part in parts], files.child(output_dir, name))
 
     # Shuffling the recalls takes the most disk, so the other tables are written once that is free again.
     facts = write("fact_recalls")

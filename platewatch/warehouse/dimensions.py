@@ -37,6 +37,8 @@ _KEY_ORDER = {
     "dim_product": FEED_ORDER,
     "dim_company": ("RowId",),
 }
+# Columns that often repeat another one are filled in only after the members have been shuffled and stored.
+_FILLED_IN_LAST = {"dim_product": {"ProductName": "coalesce(OwnName, ProductText)"}}
 
 
 def members_of(table: str, recalls: DataFrame, feeds: Feeds) -> DataFrame:
@@ -53,7 +55,8 @@ def members_of(table: str, recalls: DataFrame, feeds: Feeds) -> DataFrame:
 
 def with_keys(members: DataFrame, table: str, first_key: int = 1) -> DataFrame:
     """Rows of a dimension for the given members."""
-    return conform(number_rows(members, key_of(table), _KEY_ORDER[table], start=first_key, wide=True), table)
+    numbered = number_rows(members, key_of(table), _KEY_ORDER[table], start=first_key, wide=True)
+    return conform(extend(numbered, **_FILLED_IN_LAST.get(table, {})), table)
 
 
 def _place_members(recalls: DataFrame, maps: CodeMaps) -> DataFrame:
@@ -104,14 +107,15 @@ def _class_members(recalls: DataFrame) -> DataFrame:
 
 
 def _product_members(recalls: DataFrame, feeds: Feeds) -> DataFrame:
-    """Each source's distinct product texts with name, category and type."""
+    """Each source's distinct product texts with category, type and, where the name differs, their ``OwnName``."""
     name = f"""CASE
         WHEN Source = 'FDA' THEN {feeds.widths.long("Description")}
         WHEN Source <> 'RASFF' THEN ProductText
         WHEN {stripped("Product")} <> '' THEN {feeds.widths.long("Product")}
         ELSE coalesce(Category, 'Unknown Product') END"""
+    own_name = f"nullif({name}, ProductText)"
     categorized = with_product_category(recalls.where("ProductText IS NOT NULL"), feeds.keyword_rules)
-    mentions = project(categorized, "Source", "ProductText", "ProductCategory", *FEED_ORDER, ProductName=name)
+    mentions = project(categorized, "Source", "ProductText", "ProductCategory", *FEED_ORDER, OwnName=own_name)
     members = first_rows(mentions, ["Source", "ProductText"], FEED_ORDER)
     return with_product_type(members, feeds.keyword_rules, feeds.code_maps)
 

@@ -11,7 +11,7 @@ from platewatch.functions.dates import date_key
 from platewatch.operators.lookup import Lookup, look_up, swap_known_keys
 from platewatch.operators.numbering import number_by_position, number_rows
 from platewatch.staging.recalls import FEED_ORDER
-from platewatch.storage.scratch import store_compactly
+from platewatch.storage.scratch import releasing_shuffles, store_compactly
 from platewatch.taxonomy.reasons import LEVELS
 from platewatch.warehouse.calendar import calendar_day
 from platewatch.warehouse.dimensions import CLASS, ORIGIN, PLACE, UNKNOWN_KEY
@@ -96,5 +96,6 @@ def build_yearly_summary(recall_facts: DataFrame, meat_totals: DataFrame) -> Dat
     figures = named(RecallCount="count(DISTINCT RecallID)", IsKept=f"bool_or({is_kept})")
     counted = extend(recall_facts, Year="year(RecallDate)").groupBy(*grain).agg(*figures).where("IsKept")
     published = extend(meat_totals, Source="'FSIS'", **dict.fromkeys(LEVELS, "'Summary Only'"))
-    numbered = number_rows(union_all([counted, published]), "YearlySummaryKey", grain)
+    with releasing_shuffles(recall_facts.sparkSession):
+        numbered = number_rows(union_all([counted, published]), "YearlySummaryKey", grain)
     return conform(numbered.where(f"Year BETWEEN {SUMMARY_YEARS[0]} AND {SUMMARY_YEARS[-1]}"), "fact_yearly_summary")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.concurrency import Once, run_together
@@ -19,7 +20,7 @@ from platewatch.sources.feeds import Feeds
 from platewatch.staging.adverse import stage_adverse_reports
 from platewatch.staging.meat_sheets import published_totals, species_by_year
 from platewatch.staging.outbreaks import stage_outbreaks
-from platewatch.staging.recalls import FEED_ORDER, stage_recalls, with_countries
+from platewatch.staging.recalls import FEED_ORDER, stage_recalls, store_recalls, with_countries
 from platewatch.storage import files
 from platewatch.storage.scratch import store_compactly
 from platewatch.storage.tables import empty_table, read_table
@@ -40,6 +41,10 @@ from platewatch.warehouse.schemas import (
 
 log = logging.getLogger(__name__)
 
+# Each part of the recall facts is a job of its own, so there are few parts and no small ones.
+MOST_PARTS = 4
+LEAST_PART_ROWS = 100_000
+
 
 class Warehouse(ABC):
     """What reports and checks read."""
@@ -114,7 +119,7 @@ class DerivedWarehouse(Warehouse):
         self.strict = strict
         self._default_key = dimensions.UNKNOWN_KEY if strict else 1
         self._recalls = planned = Once(lambda: stage_recalls(feeds) if recalls is None else recalls)
-        self._stored_recalls = Once(lambda: store_compactly(planned().drop("LandedAt"), "recalls"))
+        self._stored_recalls = Once(lambda: store_recalls(planned()))
         self._index = Once(lambda: PositionIndex(self._recalls(), FEED_ORDER))
         self._tables = {name: Once(partial(self._build, name)) for name in GOLD_TABLES}
 
@@ -133,6 +138,17 @@ class DerivedWarehouse(Warehouse):
             return facts.with_report_date_key(self._adverse_reports).select(*columns)
         return self._tables[name]().select(*columns)
 
+    def parts(self, name: str) -> list[DataFrame]:
+        """A gold table as parts to write in turn. Large recall facts have several, each shuffling only its own rows."""
+        if name != "fact_recalls":
+            return [self.table(name)]
+        self.share_staging()
+        rows = self._recalls().count()
+        parts = min(rows // LEAST_PART_ROWS, MOST_PARTS)
+        if parts <= 1:
+            return [self.table(name)]
+        return self._recall_fact_parts(list(GOLD_SCHEMAS[name]), math.ceil(rows / parts))
+
     def recall_counts(self, *attributes: str) -> DataFrame:
         if self.strict or not COUNTABLE.issuperset(attributes):
             return super().recall_counts(*attributes)
@@ -193,6 +209,9 @@ class DerivedWarehouse(Warehouse):
 
     def _recall_facts(self, columns: Sequence[str]) -> DataFrame:
         """Columns of the recall facts. Only the dimensions behind them are built, side by side with the index."""
+        return self._recall_fact_parts(columns)[0]
+
+    def _recall_fact_parts(self, columns: Sequence[str], part_rows: int | None = None) -> list[DataFrame]:
         steps = self._lookup_steps(columns) | ({"index": self._index} if "RecallKey" in columns else {})
         if len(steps) > 1:
             self.share_staging()
@@ -200,10 +219,11 @@ class DerivedWarehouse(Warehouse):
         rows, index = self._recalls(), lookups.pop("index", None)
         if not index:
             rows = rows if set(LEVELS).isdisjoint(columns) else self.feeds.spread(rows, "RowId")
-        elif all(lookup.is_small for lookup in lookups.values()):
+            return [self._finish_facts(rows, lookups, columns)]
+        if all(lookup.is_small for lookup in lookups.values()):
             # With their keys in hand, the names of products and firms need not be shuffled.
             growing = {key: lookups.pop(key) for key in GROWING_KEYS if key in lookups}
-            rows = index.number(self._with_keys(rows, growing), "RecallKey")
+            rows, keys = self._with_keys(rows, growing), {}
         else:
             # Only positions and hashes go through the large joins. The long texts are shuffled once, to be numbered.
             small = {key: lookup for key, lookup in lookups.items() if lookup.is_small}
@@ -211,9 +231,13 @@ class DerivedWarehouse(Warehouse):
             large = [key for key in lookups if key not in small]
             joins = {key: partial(facts.keys_by_position, located, key, lookups[key]) for key in large}
             keys = run_together(self.spark, joins)
-            numbered = index.number(self._with_keys(rows, small), "RecallKey", beside=list(keys.values()))
-            rows, lookups = facts.with_default_keys(numbered, keys, self._default_key), {}
-        return self._finish_facts(rows, lookups, columns)
+            rows, lookups = self._with_keys(rows, small), {}
+
+        def part(run: Column) -> DataFrame:
+            numbered = index.number(rows.where(run), "RecallKey", beside=[table.where(run) for table in keys.values()])
+            return self._finish_facts(facts.with_default_keys(numbered, keys, self._default_key), lookups, columns)
+
+        return [part(run) for run in (index.runs(part_rows) if part_rows else [F.lit(True)])]
 
     def _lookup_steps(self, columns: Sequence[str]) -> dict[str, Callable[[], Lookup]]:
         def lookup(key: str) -> Lookup:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import pytest
@@ -69,6 +69,15 @@ class TestNumbering:
         ]
         assert_same_rows(numbered.select("key", "third", "late"), expected)
 
+    def test_runs_hold_every_row_once_and_keep_its_number(self, spark):
+        positions = [-(2**63), *range(-90_000, 90_000, 1024), 2**63 - 1]
+        rows = [(section, position) for section in (0, 1, 2) for position in positions]
+        source = table(spark, section=[row[0] for row in rows], position=[row[1] for row in rows]).repartition(5)
+        index = PositionIndex(source, ["section", "position"])
+        parts = [index.number(source.where(run), "key").collect() for run in index.runs(140)]
+        assert len(parts) == 4 and max(map(len, parts)) < 144
+        assert_same_rows(chain(*parts), [(*row, key) for key, row in enumerate(rows, start=1)])
+
     def test_a_row_without_a_position_fails_the_job(self, spark):
         with pytest.raises(PySparkException, match="position is null in 1 rows"):
             number_by_position(table(spark, position=[1, None]), "key", ["position"])

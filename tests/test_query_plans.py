@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -12,9 +13,10 @@ from platewatch.registry import all_queries
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.recalls import RECALL_FEEDS
 from platewatch.storage import files
-from platewatch.warehouse import dimensions, views
+from platewatch.warehouse import dimensions, facts, model, views
 from platewatch.warehouse.catalog import register_in_database, register_with_views
 from tests.comparing import assert_same_rows, scratch_files
+from tests.feed_files import food_recall, write_feeds
 
 
 @pytest.fixture
@@ -100,6 +102,55 @@ def test_the_star_needs_the_disk_of_one_step_at_a_time(spark, feeds_dir, tmp_pat
     assert f"{tmp_path}/fact_recalls" in first_write and "_slice" not in first_write
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_large_facts_are_shuffled_and_written_part_by_part(
+    spark, tmp_path, set_conf, monkeypatch, executed_plans, broadcast_limit
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr(model, "LEAST_PART_ROWS", 50)
+    recalls = [
+        food_recall(f"F-{n}", row_id=1000 * n, product_description=f"jam {n % 7}", recalling_firm=f"Firm {n % 3}")
+        for n in range(200)
+    ]
+    feeds = write_feeds(tmp_path, fda_enforcement=[*recalls, food_recall("nameless", row_id=1 << 40)])
+    write_star(spark, feeds, str(tmp_path / "star"))
+    path = str(tmp_path / "star" / "fact_recalls")
+    writes = [plan for plan in map("\n".join, executed_plans()) if path in plan and "row_number()" in plan]
+    assert len(writes) == 4
+    expected = [(n + 1, f"F-{n}", n % 7 + 1, n % 3 + 1) for n in range(200)] + [(201, "nameless", 1, 1)]
+    assert_same_rows(spark.read.parquet(path).select("RecallKey", "RecallID", "ProductKey", "CompanyKey"), expected)
+
+
+def test_no_step_holds_two_shuffles_of_the_product_texts(spark, feeds_dir, executed_plans):
+    all_queries()["dim_product"](spark, feeds_dir).collect()
+    shuffles = [[step for step in plan if re.match(r"\s*\(\d+\) Exchange", step)] for plan in executed_plans()]
+    assert max(sum("ProductText" in step for step in steps) for steps in shuffles) == 1
+
+
+def test_an_intermediate_table_holds_a_short_description_once(spark, tmp_path):
+    short, long = "plum jam", "pear " * 60
+    recalls = [food_recall("F-1", product_description=text) for text in (short, long, "", None)]
+    warehouse = model.DerivedWarehouse(Feeds(spark, write_feeds(tmp_path, fda_enforcement=recalls)))
+    warehouse.share_staging()
+    before = scratch_files(spark)
+    assert_same_rows(warehouse.table("dim_product", "ProductText", "ProductName"), [(short, short), (long[:200], long)])
+    stored = [spark.read.parquet(str(folder)) for folder in {path.parent for path in scratch_files(spark) - before}]
+    assert [sum(row.count(short) for row in table.collect()) for table in stored] == [1, 1]
+
+
+def test_the_yearly_summary_leaves_no_shuffle_files(spark, gold_dir):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    totals = spark.createDataFrame([(2022, 3, 40)], "Year int, RecallCount bigint, PoundsRecalled bigint")
+    summary = facts.build_yearly_summary(model.StoredWarehouse(spark, gold_dir).table("fact_recalls"), totals)
+    assert len(summary.collect()) > 1
+    assert shuffle_files() <= before
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from platewatch.concurrency import run_together
 from platewatch.storage.scratch import releasing_shuffles, releasing_stored_rows, scratch_folder, shared_folder, store
-from platewatch.storage.tables import swap_in, write_table
+from platewatch.storage.tables import is_complete, swap_in, write_in_parts, write_table
 from platewatch.storage.versions import VersionedTable
 from tests.comparing import assert_compact, assert_same_rows, scratch_files
 
@@ -68,6 +68,16 @@ def test_a_written_table_is_compact_and_replaces_the_earlier_one(spark, tmp_path
     assert_compact(written)
 
 
+def test_a_table_written_in_parts_is_complete_only_with_its_last_part(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_table(spark.range(5), path)
+    with pytest.raises(PySparkException, match="stopped"):
+        write_in_parts([spark.range(2), failing_rows(spark)], path)
+    assert not is_complete(spark, path)
+    assert_same_rows(write_in_parts([spark.range(2), spark.range(7, 8), spark.range(0)], path), [(0,), (1,), (7,)])
+    assert is_complete(spark, path)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))
