@@ -7,12 +7,13 @@ A download folder has a subfolder per feed, named like the feed, with any number
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from platewatch.concurrency import run_together
-from platewatch.functions.columns import extend, literal, project, union_all
+from platewatch.functions.columns import extend, literal, named, project, union_all
 from platewatch.plans.builds import save_star
 from platewatch.plans.landing import text_controls
 from platewatch.sources.downloads import read_download
@@ -72,10 +73,18 @@ def write_star_from_downloads(
     warehouse = DerivedWarehouse(feeds)
     save_star(warehouse, output_dir)
     origins = union_all(map(warehouse.lineage, ["fact_recalls", "fact_health_impact"]))
-    lineage = write_table(origins, files.child(output_dir, "fact_lineage"))
-    for feed, n_facts in sorted(lineage.groupBy("Feed").count().collect()):
-        log.info("%s: %d facts written", feed, n_facts)
-    return _traced_facts(StoredWarehouse(spark, output_dir), lineage)
+    lineage = _write_lineage(origins, files.child(output_dir, "fact_lineage"))
+    return _traced_facts(StoredWarehouse(spark, output_dir), lineage, warehouse.member_counts)
+
+
+def _write_lineage(origins: DataFrame, path: str) -> DataFrame:
+    counted = Observation()
+    per_feed = named(**{feed: f"count_if(Feed = {literal(feed)})" for feed in (*RECORD_IDS, "cdc_outbreaks")})
+    lineage = write_table(origins.observe(counted, *per_feed), path)
+    for feed, n_facts in sorted(counted.get.items()):
+        if n_facts:
+            log.info("%s: %d facts written", feed, n_facts)
+    return lineage
 
 
 def _newest_snapshot(spark: SparkSession, download_dir: str) -> DataFrame:
@@ -89,14 +98,17 @@ def _newest_snapshot(spark: SparkSession, download_dir: str) -> DataFrame:
     return read_download(spark, files.child(folder, chosen), "cdc_outbreaks")
 
 
-def _traced_facts(star: StoredWarehouse, lineage: DataFrame) -> DataFrame:
+def _traced_facts(star: StoredWarehouse, lineage: DataFrame, member_counts: Mapping[str, int]) -> DataFrame:
     def traced(fact: str, record_id: str, of_its_feeds: str) -> DataFrame:
         records = project(lineage.where(of_its_feeds), "Feed", "FactKey", Position="RowId")
         return extend(star.table(fact), FactKey=key_of(fact), RecordID=record_id).join(records, "FactKey", "left")
 
     # The recalls meet their records before the dimensions' texts widen them.
     recalls = traced("fact_recalls", "RecallID", "Feed <> 'cdc_outbreaks'")
-    described = with_attributes(recalls, star.table, _TRACED_COLUMNS, ["FactKey"])
+    untraced = star.table("fact_recalls")
+    described = with_attributes(
+        recalls, star.table, _TRACED_COLUMNS, ["FactKey"], member_counts=member_counts, hot_keys_from=untraced
+    )
     outbreaks = traced("fact_health_impact", "OutbreakID", "Feed = 'cdc_outbreaks'")
     shared = ["Feed", "Position", "FactKey", "RecordID", "DateKey", "Illnesses"]
     return union_all([described.select(*shared, *_TRACED_COLUMNS), outbreaks.select(*shared)])

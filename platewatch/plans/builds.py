@@ -6,7 +6,8 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from platewatch.concurrency import run_together
 from platewatch.functions.columns import extend, named
@@ -15,6 +16,7 @@ from platewatch.quality.validation import table_sizes
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.adverse import HAS_PRODUCT, IS_NOT_COSMETIC, stage_adverse_reports
 from platewatch.staging.meat_sheets import published_totals
+from platewatch.staging.recalls import SOURCES
 from platewatch.staging.widths import DECLARED_WIDTHS, WHOLE_TEXTS
 from platewatch.storage import files
 from platewatch.storage.scratch import releasing_stored_rows, scratch_folder
@@ -44,26 +46,36 @@ def save_star(warehouse: DerivedWarehouse, output_dir: str) -> DataFrame:
     spark = warehouse.spark
     warehouse.share_staging()
 
-    def write(name: str) -> DataFrame:
+    def cleaned_parts(name: str) -> list[DataFrame]:
         parts = warehouse.parts(name)
         texts = {column: without_placeholder(column) for column, data_type in parts[0].dtypes if data_type == "string"}
-        return write_in_parts([extend(part, **texts) for part in parts], files.child(output_dir, name))
+        return [extend(part, **texts) for part in parts]
+
+    def write(name: str) -> DataFrame:
+        return write_in_parts(cleaned_parts(name), files.child(output_dir, name))
 
     # Shuffling the recalls takes the most disk, so the other tables are written once that is free again.
-    facts = write("fact_recalls")
-    others = {name: partial(write, name) for name in STAR_TABLES if name != "fact_recalls"}
-    run_together(spark, others | {"coverage": partial(_log_coverage, facts)})
+    coverage = {Observation(): part for part in cleaned_parts("fact_recalls")}
+    facts = [part.observe(counted, *map(_coverage_of, SOURCES)) for counted, part in coverage.items()]
+    write_in_parts(facts, files.child(output_dir, "fact_recalls"))
+    _log_coverage(list(coverage))
+    run_together(spark, {name: partial(write, name) for name in STAR_TABLES if name != "fact_recalls"})
     return table_sizes(StoredWarehouse(spark, output_dir), STAR_TABLES, MinKey="min(Key)", MaxKey="max(Key)")
 
 
-def _log_coverage(facts: DataFrame) -> None:
-    figures = named(
-        Recalls="count(*)",
-        Dated="100 * count(RecallDate) / count(*)",
-        Unclassified=f"100 * count_if(RecallCategory = '{UNCLASSIFIED}') / count(*)",
-    )
-    for source in sorted(facts.groupBy("Source").agg(*figures).collect()):
-        log.info("%s: %d recalls, %.1f%% with a valid date, %.1f%% unclassified", *source)
+def _coverage_of(source: str) -> Column:
+    """The numbers of a source's recalls: all, the dated and the unclassified ones."""
+    conditions = ("true", "RecallDate IS NOT NULL", f"RecallCategory = '{UNCLASSIFIED}'")
+    return F.array(*(F.expr(f"count_if(Source = '{source}' AND {holds})") for holds in conditions)).alias(source)
+
+
+def _log_coverage(parts: Sequence[Observation]) -> None:
+    counts = [part.get for part in parts]
+    for source in SOURCES:
+        recalls, dated, unclassified = map(sum, zip(*(part[source] for part in counts)))
+        if recalls:
+            shares = 100 * dated / recalls, 100 * unclassified / recalls
+            log.info("%s: %d recalls, %.1f%% with a valid date, %.1f%% unclassified", source, recalls, *shares)
 
 
 def write_adverse_events(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -34,13 +34,13 @@ SUMMARY_YEARS = range(2012, 2026)
 SUMMARY_INPUTS = ("RecallID", "RecallDate", "Source", *LEVELS)
 
 
-def member_lookup(dimension: DataFrame, key: str) -> Lookup:
+def member_lookup(dimension: DataFrame, key: str, member_count: int | None = None) -> Lookup:
     """The table in which staged recalls find one of their keys."""
     own_key = key_of(DIMENSION_BY_KEY[key])
     identity = {f"_{key}_{column}": column for column in MEMBER_BY_KEY[key]}
     # A firm or country that happens to be called 'Unknown' must not also match the added member.
     members = dimension.where(f"{own_key} <> {UNKNOWN_KEY}")
-    return Lookup(project(members, **identity, **{key: own_key}), list(identity))
+    return Lookup(project(members, **identity, **{key: own_key}), list(identity), member_count)
 
 
 def with_dimension_keys(recalls: DataFrame, lookups: Mapping[str, Lookup], default_key: int) -> DataFrame:
@@ -63,13 +63,19 @@ def keys_by_position(recalls: DataFrame, key: str, lookup: Lookup) -> DataFrame:
     They are stored, so that the join's shuffle files are gone before the recalls themselves are shuffled.
     """
     mentions = project(recalls, *FEED_ORDER, **dict(zip(lookup.on, MEMBER_BY_KEY[key].values())))
-    keys = swap_known_keys(mentions.dropna(subset=lookup.on), lookup, spread_by=FEED_ORDER)
+    # Unlike ``dropna``, this condition reaches the scan, which then skips the feeds that name no such member.
+    names_a_member = " AND ".join(f"{column} IS NOT NULL" for column in lookup.on)
+    keys = swap_known_keys(mentions.where(names_a_member), lookup, spread_by=FEED_ORDER)
     return store_compactly(keys.sortWithinPartitions(*FEED_ORDER), "keys")
 
 
-def build_health_impact(outbreaks: DataFrame) -> DataFrame:
-    """``fact_health_impact`` from staged outbreaks. One without an id is named after its key."""
-    numbered = number_by_position(outbreaks, "HealthImpactKey", ["RowId"])
+def number_outbreaks(outbreaks: DataFrame) -> DataFrame:
+    """Add ``HealthImpactKey`` to staged outbreaks."""
+    return number_by_position(outbreaks, "HealthImpactKey", ["RowId"])
+
+
+def build_health_impact(numbered: DataFrame) -> DataFrame:
+    """``fact_health_impact`` from numbered outbreaks. One without an id is named after its key."""
     identified = extend(numbered, OutbreakID="coalesce(OutbreakID, concat('CDC-', HealthImpactKey))")
     return conform(identified, "fact_health_impact")
 

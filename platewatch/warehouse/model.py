@@ -8,14 +8,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.concurrency import Once, run_together
 from platewatch.functions.columns import extend, named, project
 from platewatch.functions.dates import date_key
 from platewatch.operators.lookup import Lookup
-from platewatch.operators.numbering import PositionIndex, number_by_position
+from platewatch.operators.numbering import PositionIndex
 from platewatch.sources.feeds import Feeds
 from platewatch.staging.adverse import stage_adverse_reports
 from platewatch.staging.meat_sheets import published_totals, species_by_year
@@ -111,16 +111,19 @@ class DerivedWarehouse(Warehouse):
 
     A recall that names no state, class, product or firm is credited to that dimension's member 1. With
     ``strict`` it points to an added 'Unknown' member instead. ``recalls`` stands in for all staged recalls.
+    ``member_counts`` tells for each dimension built so far how many members the recalls gave it.
     """
 
     def __init__(self, feeds: Feeds, *, strict: bool = False, recalls: DataFrame | None = None) -> None:
         self.spark = feeds.spark
         self.feeds = feeds
         self.strict = strict
+        self.member_counts: dict[str, int] = {}
         self._default_key = dimensions.UNKNOWN_KEY if strict else 1
         self._recalls = planned = Once(lambda: stage_recalls(feeds) if recalls is None else recalls)
         self._stored_recalls = Once(lambda: store_recalls(planned()))
         self._index = Once(lambda: PositionIndex(self._recalls(), FEED_ORDER))
+        self._numbered_outbreaks = Once(lambda: facts.number_outbreaks(self._outbreaks))
         self._tables = {name: Once(partial(self._build, name)) for name in GOLD_TABLES}
 
     def share_staging(self) -> None:
@@ -143,7 +146,7 @@ class DerivedWarehouse(Warehouse):
         if name != "fact_recalls":
             return [self.table(name)]
         self.share_staging()
-        rows = self._recalls().count()
+        rows = self._index().row_count()
         parts = min(rows // LEAST_PART_ROWS, MOST_PARTS)
         if parts <= 1:
             return [self.table(name)]
@@ -174,8 +177,7 @@ class DerivedWarehouse(Warehouse):
         if fact == "fact_recalls":
             numbered = self._index().number(self._recalls().select("Feed", *FEED_ORDER), "FactKey")
         else:
-            records = project(self._outbreaks, "RowId", Feed="'cdc_outbreaks'")
-            numbered = number_by_position(records, "FactKey", ["RowId"])
+            numbered = project(self._numbered_outbreaks(), "RowId", Feed="'cdc_outbreaks'", FactKey=key_of(fact))
         return numbered.select("Feed", "RowId", "FactKey")
 
     @cached_property
@@ -193,7 +195,7 @@ class DerivedWarehouse(Warehouse):
             case "fact_recalls":
                 return self._recall_facts(list(GOLD_SCHEMAS[name]))
             case "fact_health_impact":
-                return facts.build_health_impact(self._outbreaks)
+                return facts.build_health_impact(self._numbered_outbreaks())
             case "fact_adverse_events":
                 return facts.build_adverse_events(self._adverse_reports)
             case "fact_fsis_species":
@@ -205,7 +207,10 @@ class DerivedWarehouse(Warehouse):
         return dimensions.with_unknown_member(dimension, name) if self.strict else dimension
 
     def _build_dimension(self, name: str) -> DataFrame:
-        return dimensions.with_keys(dimensions.members_of(name, self._recalls(), self.feeds), name)
+        members, counted = dimensions.members_of(name, self._recalls(), self.feeds), Observation()
+        dimension = dimensions.with_keys(members.observe(counted, *named(Members="count(*)")), name)
+        self.member_counts[name] = counted.get["Members"]
+        return dimension
 
     def _recall_facts(self, columns: Sequence[str]) -> DataFrame:
         """Columns of the recall facts. Only the dimensions behind them are built, side by side with the index."""
@@ -241,7 +246,8 @@ class DerivedWarehouse(Warehouse):
 
     def _lookup_steps(self, columns: Sequence[str]) -> dict[str, Callable[[], Lookup]]:
         def lookup(key: str) -> Lookup:
-            return facts.member_lookup(self.table(DIMENSION_BY_KEY[key]), key)
+            dimension = self.table(DIMENSION_BY_KEY[key])
+            return facts.member_lookup(dimension, key, self.member_counts.get(DIMENSION_BY_KEY[key]))
 
         return {key: partial(lookup, key) for key in facts.MEMBER_BY_KEY if key in columns}
 

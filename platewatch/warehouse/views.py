@@ -59,17 +59,27 @@ def keys_leading_to(attributes: Sequence[str]) -> list[str]:
 
 
 def with_attributes(
-    facts: DataFrame, table: Callable[[str], DataFrame], attributes: Sequence[str], spread_by: Sequence[str]
+    facts: DataFrame,
+    table: Callable[[str], DataFrame],
+    attributes: Sequence[str],
+    spread_by: Sequence[str],
+    *,
+    member_counts: Mapping[str, int] | None = None,
+    hot_keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add dimension attributes to recall facts, joining only the dimensions that hold them."""
+    """Add dimension attributes to recall facts, joining only the dimensions that hold them.
+
+    ``member_counts`` by dimension and ``hot_keys_from`` only save scans; see ``Lookup`` and ``look_up``.
+    """
 
     def lookup(key: str) -> Lookup:
         dimension = DIMENSION_BY_KEY[key]
         wanted = {name: column for name, column in ATTRIBUTES_BY_KEY[key].items() if name in attributes}
-        return Lookup(project(table(dimension), **{key: key_of(dimension)}, **wanted), [key])
+        members = project(table(dimension), **{key: key_of(dimension)}, **wanted)
+        return Lookup(members, [key], (member_counts or {}).get(dimension))
 
     lookups = run_together(facts.sparkSession, {key: partial(lookup, key) for key in keys_leading_to(attributes)})
-    return look_up(facts, *lookups.values(), spread_by=spread_by)
+    return look_up(facts, *lookups.values(), spread_by=spread_by, hot_keys_from=hot_keys_from)
 
 
 def open_view(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import re
 from pathlib import Path
 
 import pytest
 
+from platewatch.plans.agency_files import write_star_from_downloads
 from platewatch.plans.builds import write_star
 from platewatch.quality.validation import validate_star
 from platewatch.registry import all_queries
@@ -16,7 +19,8 @@ from platewatch.storage import files
 from platewatch.warehouse import dimensions, facts, model, views
 from platewatch.warehouse.catalog import register_in_database, register_with_views
 from tests.comparing import assert_same_rows, scratch_files
-from tests.feed_files import food_recall, write_feeds
+from tests.feed_files import food_recall, meat_recall, write_feeds
+from tests.test_downloads import write_downloads
 
 
 @pytest.fixture
@@ -121,6 +125,55 @@ def test_large_facts_are_shuffled_and_written_part_by_part(
     assert_same_rows(spark.read.parquet(path).select("RecallKey", "RecallID", "ProductKey", "CompanyKey"), expected)
 
 
+def test_a_star_from_downloads_reads_no_table_just_to_count_it(spark, tmp_path, set_conf, executed_plans):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1b"})
+    folder = write_downloads(tmp_path, "fsis", "cdc")
+    # The repeated, nameless and empty records are made up for the test.
+    jam = food_recall("F-1", product_description="jam", recalling_firm="Acme")
+    tea = food_recall("F-2", product_description="tea", recalling_firm="Best")
+    (tmp_path / "fda_enforcement").mkdir()
+    (tmp_path / "fda_enforcement/all.json").write_text(json.dumps({"results": [jam, {}, tea, tea, food_recall(None)]}))
+    traced = write_star_from_downloads(spark, folder, str(tmp_path / "star")).collect()
+    assert_same_rows(
+        [(row.Feed, row.Position, row.FactKey, row.RecordID, row.ProductName, row.CompanyName) for row in traced],
+        [
+            ("fda_enforcement", 1, 1, "F-1", "jam", "Acme"),
+            ("fda_enforcement", 3, 2, "F-2", "tea", "Best"),
+            ("fda_enforcement", 4, 3, "F-2", "tea", "Best"),
+            ("fda_enforcement", 5, 4, None, "jam", "Acme"),
+            ("fsis_recalls", 1, 5, "M-1", "jam", "Acme"),
+            ("fsis_recalls", 2, 6, "M-2", "jam", "Acme"),
+            ("cdc_outbreaks", 2, 1, "CDC-1", None, None),
+        ],
+    )
+    scans = [step for plan in executed_plans() for step in plan if "Location:" in step]
+    expected = {
+        # The sizes of the files, the hot ones among them, and the numbered copy.
+        r"platewatch-fda_enforcement-\w+/rows": 3,
+        # The index, four dimensions, a sketch and a join for each of five keys, the facts and their lineage.
+        r"platewatch-recalls-\w+/rows": 17,
+        "feeds/cdc_outbreaks.parquet": 4,
+        "star/fact_recalls": 2,
+        "star/fact_lineage": 2,
+        "star/dim_product": 1,
+    }
+    assert {table: sum(bool(re.search(f"{table}]", scan)) for scan in scans) for table in expected} == expected
+    assert all("IsNotNull(Firm)" in scan for scan in scans if "Firm:string" in scan)
+
+
+def test_the_coverage_adds_up_over_the_parts_of_the_facts(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(model, "LEAST_PART_ROWS", 2)
+    recalls = [food_recall("F-1", row_id=n << 20, reason_for_recall="listeria") for n in range(3)]
+    undated = food_recall(None, row_id=1 << 30, recall_initiation_date=None)
+    feeds = write_feeds(tmp_path, fda_enforcement=[*recalls, undated], fsis_recalls=[meat_recall()])
+    with caplog.at_level(logging.INFO, "platewatch.plans.builds"):
+        write_star(spark, feeds, str(tmp_path / "star"))
+    assert caplog.messages == [
+        "FDA: 4 recalls, 75.0% with a valid date, 25.0% unclassified",
+        "FSIS: 1 recalls, 0.0% with a valid date, 100.0% unclassified",
+    ]
+
+
 def test_no_step_holds_two_shuffles_of_the_product_texts(spark, feeds_dir, executed_plans):
     all_queries()["dim_product"](spark, feeds_dir).collect()
     shuffles = [[step for step in plan if re.match(r"\s*\(\d+\) Exchange", step)] for plan in executed_plans()]
