@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import json
 import random
 import shutil
@@ -49,6 +51,39 @@ def test_an_empty_table_survives_a_file_format(spark, tmp_path, file_format):
     assert file_format.read(spark, str(tmp_path), texts("a")).collect() == []
 
 
+def test_finding_the_csv_headers_scans_no_records(spark, tmp_path):
+    Csv().write(spark.range(0, 100, 1, 3), str(tmp_path))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "headers")
+    rows = Csv().read(spark, str(tmp_path), {"id": "bigint"})
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert context.statusTracker().getJobIdsForGroup("headers") == []
+    assert_same_rows(rows, spark.range(100))
+
+
+def test_each_csv_file_is_read_under_its_own_header(spark, tmp_path):
+    # The odd files, and the broken byte in one heading, are made up for the test.
+    contents = {
+        "plain.csv": b'a,b\n1,x\n1,x\n,""\n',
+        "a list+50%20 #\u00e9.csv": b"\xef\xbb\xbfb,a\r\nx,2\r\n",
+        "deeper/late.csv": b"\n\nb,c,a\nx,y,3\n",
+        "returns.csv": b"c\xff,a\ry,4\r",
+        "packed.csv.gz": gzip.compress(b"b,a\nx,5\n"),
+        "packed.csv.bz2": bz2.compress(b"a\n6\n"),
+        "header_only.csv": b"b",
+        "blank.csv": b"\n\n",
+        "nothing_packed.csv.gz": gzip.compress(b""),
+        "_hidden.csv": b"a,b\n7,x\n",
+        **dict.fromkeys(["empty.csv", "empty.csv.gz", "empty.csv.bz2"], b""),
+    }
+    (tmp_path / "deeper").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    expected = [("1", "x"), ("1", "x"), (None, ""), ("2", "x"), ("3", "x"), ("4", None), ("5", "x"), ("6", None)]
+    assert_same_rows(Csv().read(spark, str(tmp_path), texts("a", "b")), expected)
+
+
 def test_a_document_holds_at_most_a_thousand_records(spark, tmp_path):
     JsonDocuments("results").write(spark.range(0, 2500, 1, 1), str(tmp_path))
     assert sorted(len(json.loads(path.read_text())["results"]) for path in tmp_path.glob("part-*")) == [500, 1000, 1000]
