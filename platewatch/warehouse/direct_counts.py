recall_events_summary: drop the shuffle that counted almost unique rows

Symptom: The event summary wrote and read 142 MB of shuffle for 0.04 GB of input, at ten times sf0.1.
Evidence: Its first shuffle grouped recalls by event, product and full reason text. That moved 71 MB and still left 761,276 rows, whose product texts were then shuffled again.
Fix: Skip that first count when members are wanted per event or recall. Reasons are classified before any shuffle, and the roll-up adds the rows up as it did before, spread by event and product.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 532 -> 519 s, shuffle 1.51 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 235 -> 0 MB; at 6 GB of input CPU 1714 -> 1541 s, shuffle 9.23 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 336 -> 0 MB; with hot keys, at 1 GB of input CPU 660 -> 504 s, shuffle 1.50 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 235 -> 0 MB.

@@ -2,7 +2,8 @@
 
 A report that only counts needs no surrogate keys. The recalls are reduced in one pass to the few columns
 behind the wanted attributes, and everything else happens on those counts. The figures equal those of the
-star, where a recall without a member is credited to the dimension's first one.
+star, where a recall without a member is credited to the dimension's first one. Where members are wanted per
+recall or event, there is little to reduce, and each recall stays a row of its own.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ PRODUCT_KIND = Member(("ProductCategory",), (*_PRODUCT, "ProductCategory"), "Pro
 COMPANY = Member(("CompanyName",), ("CompanyName",), "CompanyName IS NOT NULL")
 COMPANY_SITE = Member(("CompanyState",), ("CompanyName", "CompanyState"), "CompanyName IS NOT NULL")
 MEMBERS = (PLACE, SEVERITY, PRODUCT, PRODUCT_KIND, COMPANY, COMPANY_SITE)
+# Their attributes come from a window over each member's rows, which only counting keeps small.
+_FIRST_REPORTED = (PRODUCT_KIND, COMPANY_SITE)
 
 _CALENDAR = tuple(ATTRIBUTES_BY_KEY["DateKey"])
 _STAGED_NAMES = {"ProductSource": "Source", "CompanyName": "Firm", "CompanyState": "State"}
@@ -56,6 +59,8 @@ _OWN = {
     **dict.fromkeys(LEVELS, "ReasonForRecall"),
     "OriginCountry": "OriginText",
 }
+# Few recalls are alike in one of these and in their members too.
+_IDENTIFIERS = ("RecallID", "EventID")
 # The first place is the first US state or, if there is none, the USA as a whole.
 _NATIONWIDE = {"Country": "United States", "Region": "USA"}
 
@@ -69,10 +74,13 @@ def count_directly(recalls: DataFrame, feeds: Feeds, attributes: Sequence[str])
     grain = {name for member in members for name in member.inputs} | {_OWN[name] for name in wanted & _OWN.keys()}
 
     rows = _with_columns(recalls, feeds, grain)
-    if members:
+    if not members:
+        counts = rows.groupBy(*sorted(grain)).agg(*named(Recalls="count(*)"))
+    elif grain.isdisjoint(_IDENTIFIERS) or any(member in _FIRST_REPORTED for member in members):
         counts = pin(rows.groupBy("FeedRank", *sorted(grain)).agg(*named(Recalls="count(*)", RowId="min(RowId)")))
     else:
-        counts = rows.groupBy(*sorted(grain)).agg(*named(Recalls="count(*)"))
+        # Counting here would shuffle the texts of nearly every recall, and the caller adds the rows up anyway.
+        counts = pin(project(rows, *FEED_ORDER, *sorted(grain), Recalls="1L"))
 
     if not grain.isdisjoint(["CountryText", "OriginText"]):
         counts = with_countries(counts, feeds.code_maps)
@@ -103,7 +111,7 @@ def _resolve_members(counts: DataFrame, feeds: Feeds, members: Sequence[Member])
     if SEVERITY in members:
         counts = with_severity(counts)
     defaults = _first_members(counts, members)
-    for member in (PRODUCT_KIND, COMPANY_SITE):
+    for member in _FIRST_REPORTED:
         if member in members:
             counts = _as_first_reported(counts, member)
     return counts.withColumns(defaults)

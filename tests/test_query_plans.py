@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -180,6 +181,36 @@ def test_no_step_holds_two_shuffles_of_the_product_texts(spark, feeds_dir, execu
     assert max(sum("ProductText" in step for step in steps) for steps in shuffles) == 1
 
 
+def test_the_event_summary_shuffles_products_once_and_reasons_never(spark, feeds_dir, executed_plans):
+    all_queries()["recall_events_summary"](spark, feeds_dir).collect()
+    shuffles = [step for plan in executed_plans() for step in plan if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert [sum(text in shuffle for shuffle in shuffles) for text in ("ProductText", "ReasonForRecall")] == [1, 0]
+
+
+def test_the_event_summary_counts_repeats_and_defaults_to_the_first_members(spark, tmp_path):
+    # The repeated and incomplete records are made up for the test.
+    tea = food_recall("F-2", row_id=2, event_id="A", product_description="tea", classification="Class III")
+    recalls = [
+        food_recall("F-1", product_description="jam", classification="Class II"),
+        tea,
+        tea,
+        food_recall("F-3", event_id="B", product_description="jam", reason_for_recall="listeria"),
+        food_recall(None, event_id="B", recall_initiation_date="20190301"),
+        food_recall(None, event_id="C", product_description="", recall_initiation_date=None),
+        food_recall("F-4", event_id=""),
+    ]
+    folder = write_feeds(tmp_path, fda_enforcement=recalls, fsis_recalls=[meat_recall(recall_number="A"), {}])
+    assert_same_rows(
+        all_queries()["recall_events_summary"](spark, folder),
+        [
+            ("FDA", "A", 2, 1, date(2020, 1, 15), 2, "Other"),
+            ("FDA", "B", 2, 1, date(2019, 3, 1), 5, "Biological Contamination, Other"),
+            ("FDA", "C", 1, 1, None, 5, "Other"),
+            ("FSIS", "A", 1, 1, None, 5, "Other"),
+        ],
+    )
+
+
 def test_an_intermediate_table_holds_a_short_description_once(spark, tmp_path):
     short, long = "plum jam", "pear " * 60
     recalls = [food_recall("F-1", product_description=text) for text in (short, long, "", None)]
